@@ -140,7 +140,7 @@ def orphan_key_repair(spark: SparkSession, source: Source) -> DataFrame:
             "table_name",
             "key AS orphan_key",
             "row_count",
-            "coalesce(array('spaces', 'case', 'truncated')[first.test], 'unknown') AS cause",
+            "decode(first.test, 0, 'spaces', 1, 'case', 2, 'truncated', 'unknown') AS cause",
             "coalesce(first.found.candidates, 0) AS candidates",
             "IF(first.found.candidates = 1, first.found.key, NULL) AS repaired_key",
         )

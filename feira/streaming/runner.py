@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 
 from feira.errors import require
 from feira.operators.frames import stack
-from feira.session import measured
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import TableSpec
 from feira.sources.shop import Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable
+from feira.sources.tables import KeyedTable, StoredTable, materialize
 
 # A backlog is worked off in at least so many batches, of at most so many files.
 _BATCHES = 3
@@ -76,8 +75,7 @@ class StreamJob:
 
         def with_state_saved(changed: DataFrame, batch: str) -> None:
             # State is saved as the rows are computed, so they must be even if the step skips them.
-            with measured(changed):
-                step(changed, batch)
+            step(materialize(changed).read(), batch)
 
         self._run(totals, with_state_saved, "update")
 
