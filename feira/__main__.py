@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Sequence
 
-from feira.jobs import FAMILIES, JOBS
+from feira.jobs import FAMILIES, JOBS, Job
 from feira.plans.marts.catalogue import in_report_order
 from feira.session import build_session
 from feira.sources.folders import work_folder
@@ -28,6 +29,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_jobs()
     elif arguments.job not in JOBS:
         parser.error(f"there is no job {arguments.job!r}; 'list' shows them all")
+    elif unknown := dict(arguments.option).keys() - _options(JOBS[arguments.job]).keys():
+        parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
     else:
         _run_job(arguments)
 
@@ -35,11 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("feira", description="Marketplace analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="show every job and what it is for")
+    commands.add_parser("list", help="show every job, what it is for, and its options")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder with the tables as <table>.parquet")
     run.add_argument("--work", help="folder for stored results; give it again to resume")
+    run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=JSON")
     run.add_argument("--output", help="new folder to write the result to, instead of showing it")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -47,16 +51,28 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _option(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
+def _options(job: Job) -> dict[str, object]:
+    """A job's keyword-only parameters with their defaults."""
+    return job.__kwdefaults__ or {}
+
+
 def _list_jobs() -> None:
     for family, jobs in FAMILIES.items():
         print(f"{family}:")
         for name, job in jobs.items():
             print(f"  {name:34} {inspect.getdoc(job).splitlines()[0]}")
+            for option, default in _options(job).items():
+                print(f"      --option {option}={json.dumps(default, separators=(',', ':'))}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     spark, job = build_session(arguments.master), JOBS[arguments.job]
-    options = {}
+    options = dict(arguments.option)
     if "work_dir" in inspect.signature(job).parameters:
         options["work_dir"] = work_folder(spark, arguments.work).path
         print(f"Work folder: {options['work_dir']}")

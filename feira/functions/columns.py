@@ -19,6 +19,11 @@ def named(**values: Column | str) -> list[Column]:
     ]
 
 
+def sql_double(value: float) -> str:
+    """A finite number as SQL text that gives back the very same double."""
+    return f"{float(value)!r}D"
+
+
 def as_int(count: Column | str) -> Column:
     """Narrow a whole number to 32 bits. One that does not fit becomes null; it never wraps."""
     return as_column(count).try_cast("int")

@@ -1,55 +1,36 @@
 """Exact arithmetic for amounts that are stored as doubles.
 
-A sum of doubles depends on the order of its terms, so a total that lies on half a cent could be
+A sum of doubles depends on the order of its terms, so a mean that lies on half a cent could be
 rounded up in one run and down in the next. Every figure that is published to the cent is therefore
-summed and divided as a decimal.
+summed in cents. Those are whole numbers, which doubles add exactly and in any order up to 9e15,
+and much faster than wide decimals. Dividing two of them gives a half only if it really is one.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions.columns import as_column
-
 MONEY = "decimal(18,2)"
 
 
-def exact_sum(amount: str) -> Column:
-    """Aggregate: the decimal sum of a double expression, each term taken to six places.
-
-    Terms are added as whole millionths. Below a billion a double gives those exactly, which
-    spares the conversion through text that a cast from double to decimal makes.
-    """
-    millionths = f"""
-        CASE WHEN abs({amount}) < 1e9
-             THEN CAST(CAST(rint(({amount}) * 1e6) AS bigint) AS decimal(26,0))
-             ELSE CAST(CAST({amount} AS decimal(26,6)) * 1000000 AS decimal(26,0))
-        END"""
-    return F.expr(f"sum({millionths}) * 0.000001BD")
-
+def sum_cents(amount: str) -> Column:
+    """Aggregate: the sum of an amount in cents. Fractions of a cent are kept to four places."""
+    return F.expr(f"sum(rint(({amount}) * 1e6) / 1e4)")
 
-def to_the_cent(amount: Column | str) -> Column:
-    """Take an exact amount to two places, halves away from zero."""
-    return as_column(amount).cast(MONEY)
 
+def to_money(cents: str, per: str = "1", *, half_even: bool = False) -> Column:
+    """Cents divided by ``per`` as an amount, halves away from zero; null if ``per`` is 0."""
+    quotient = f"try_divide(rint(({cents}) * 1e4), rint(({per}) * 1e4))"
+    rounded = f"rint({quotient})" if half_even else f"round({quotient})"
+    return F.expr(f"try_cast(try_cast({rounded} AS bigint) * 0.01BD AS {MONEY})")
 
-def ratio(dividend: Column | str, divisor: Column | str, *, half_even: bool = False) -> Column:
-    """Divide exact numbers to two places, halves away from zero; null for a divisor of 0.
 
-    Spark's decimal division rounds its own result, and rounding that again can turn 0.1249996
-    into 0.13. Cutting the quotient off after three places keeps it on its side of the half.
-    """
-    scaled = as_column(dividend) * 1000
-    divisor = F.nullifzero(as_column(divisor))
-    cut = F.call_function("div", scaled, divisor) * Decimal("0.001")
-    if half_even:
-        cut = F.when(scaled % divisor == 0, F.bround(cut, 2)).otherwise(cut)
-    return to_the_cent(cut)
+def ratio(dividend: str, divisor: str) -> Column:
+    """One count or sum of cents divided by another, to two places; null for a divisor of 0."""
+    return to_money(f"({dividend}) * 1e2", divisor)
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if the whole is 0."""
-    return ratio(as_column(part) * 100, whole)
+    return ratio(f"({part}) * 1e2", whole)

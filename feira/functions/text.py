@@ -6,6 +6,8 @@ rest, so a caller can tell a missing value (null text) from a faulty one (text,
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,13 @@ _MOMENT_LENGTH = len("yyyy-MM-dd HH:mm:ss")
 
 # A CSV field is wrapped in quotes, with inner quotes doubled, or holds neither quote nor comma.
 # Possessive quantifiers keep the match linear and off the stack, however long the field is.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
+_WRAPPED, _PLAIN = r'(?:[^"]++|"")*+', r'[^,"]*+'
+_CSV_FIELD = f'(?:"{_WRAPPED}"|{_PLAIN})'
+_CSV_CONTENT = f'"?+((?<="){_WRAPPED}|{_PLAIN})"?,'
+
+# The lower-case Latin-1 letters, and each one without its accent.
+_ACCENTED = "".join(map(chr, range(ord("à"), ord("ÿ") + 1)))
+_UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def tidy(text: Column | str) -> Column:
@@ -33,6 +41,11 @@ def clean_key(key: Column | str) -> Column:
     return F.lower(F.trim(as_column(key)))
 
 
+def folded(text: Column | str) -> Column:
+    """Like ``clean_key``, and also without accents, be they part of a letter or marks after it."""
+    return F.regexp_replace(F.translate(clean_key(text), _ACCENTED, _UNACCENTED), r"\p{M}", "")
+
+
 def to_moment(text: Column) -> Column:
     """Read a real moment written ``yyyy-MM-dd HH:mm:ss``."""
     return F.when(_spelt(text, _MOMENT), text.try_cast("timestamp_ntz"))
@@ -64,21 +77,19 @@ def to_nearest_int(text: Column) -> Column:
 
 
 def csv_fields(record: Column) -> Column:
-    """Split one CSV record into its values; null if the record is null or its quoting is broken.
+    """Split one CSV record for ``csv_value``; null if the record is null or its quoting is broken.
 
     ``from_csv`` repairs broken quoting and pads or cuts the field list, which hides the very
     faults that a load has to set aside.
     """
     quoted_properly = _spelt(record, f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+")
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(~record.contains('"'), F.split(record, ",")).when(
-        quoted_properly, F.transform(as_written, _unquoted)
-    )
+    unwrapped = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_CONTENT), 1)
+    return F.when(~record.contains('"'), F.split(record, ",")).when(quoted_properly, unwrapped)
 
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def csv_value(fields: str, place: int) -> Column:
+    """The tidied value at ``place``, from 0, in a column of ``csv_fields``; null beyond its end."""
+    return tidy(f"""replace(get({fields}, {place:d}), '""', '"')""")
 
 
 def _spelt(text: Column, pattern: str) -> Column:

@@ -1,20 +1,20 @@
-"""K-Means and silhouettes for several clusterings at once.
+"""K-Means and silhouettes as DataFrame aggregations.
 
 MLlib's K-Means cannot start from given centres, and reads the data once per iteration for every
-model and every restart. Here one scan with a map-side aggregation advances all models together,
-and good starting centres make a few such scans enough.
+model and every restart. Here one aggregation advances all models together, and good starting
+centres make a few such passes enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from feira.functions.columns import named
+from feira.functions.columns import named, sql_double
+from feira.operators.frames import stack_labelled
 from feira.operators.seeding import Grid
 
 _MAX_PASSES = 50
@@ -54,54 +54,45 @@ class Fit:
         return np.where(self.clusters.sizes[:, None] > 0, self.clusters.means, self.centres)
 
 
-def nearest_centre(features: Sequence[str], centres: np.ndarray) -> Column:
-    """The number of the centre nearest to the row's ``features``; of equals, the lowest."""
-    return F.expr(_lowest(_distances(features, map(_literal, centres))))
-
-
-def assign(points: DataFrame, models: Sequence[np.ndarray]) -> DataFrame:
-    """Repeat each point for every set of centres (``model``), with its ``cluster`` there.
-
-    The centres enter as data, so Spark compiles the stage once for all iterations.
-    """
-    width = max(map(len, models))
-    # Repeating centres evens out the sets' sizes; a repeat loses the tie to its original.
-    padded = np.array([np.resize(centres, (width, centres.shape[1])) for centres in models])
-    cluster = _lowest(_distances(points.columns, (f"centres[{n}]" for n in range(width))))
-    return points.selectExpr("*", f"posexplode({_literal(padded)}) AS (model, centres)").selectExpr(
-        *points.columns, "model", f"{cluster} AS cluster"
+def with_nearest(
+    points: DataFrame, features: Sequence[str], centres: Sequence, name: str = "cluster"
+) -> DataFrame:
+    """Add the number of the centre that is nearest to each point; of equals, the lowest."""
+    distances = {f"_to_{n}": _distance(features, centre) for n, centre in enumerate(centres)}
+    cases = " ".join(f"WHEN {column} THEN {n}" for n, column in enumerate(distances))
+    return (
+        points.select("*", *named(**distances))
+        .selectExpr("*", f"least({', '.join(distances)}, NULL) AS _least")
+        .selectExpr(*points.columns, f"CASE _least {cases} END AS {name}")
     )
 
 
-def summarise(assigned: DataFrame, features: Sequence[str], ks: Sequence[int]) -> list[Clusters]:
-    """The clusters of each ``model`` in ``assigned``, given how many each one has."""
-    summaries = [Clusters(np.zeros(k, int), np.zeros((k, len(features))), np.zeros(k)) for k in ks]
+def summarise(clusterings: Mapping[int, DataFrame], features: Sequence[str]) -> dict[int, Clusters]:
+    """For each k, the clusters of a frame whose ``cluster`` column runs from 0 to k - 1."""
+    summaries = {
+        k: Clusters(np.zeros(k, int), np.zeros((k, len(features))), np.zeros(k))
+        for k in clusterings
+    }
     figures = named(
         size="count(*)",
         mean=f"array({', '.join(f'avg({name})' for name in features)})",
         spread=" + ".join(f"var_pop({name})" for name in features),
     )
-    for row in assigned.groupBy("model", "cluster").agg(*figures).collect():
-        clusters = summaries[row.model]
+    for row in stack_labelled(clusterings, "k").groupBy("k", "cluster").agg(*figures).collect():
+        clusters = summaries[row.k]
         clusters.sizes[row.cluster] = row.size
         clusters.means[row.cluster] = row.mean
         clusters.spreads[row.cluster] = row.spread
     return summaries
 
 
-def assess(points: DataFrame, models: Sequence[np.ndarray]) -> list[Fit]:
-    """In one pass, assign all points under each set of centres."""
-    summaries = summarise(assign(points, models), points.columns, list(map(len, models)))
-    return [Fit(centres, clusters) for centres, clusters in zip(models, summaries)]
-
-
 def iterate_from(points: DataFrame, centres: np.ndarray, iterations: int) -> Fit:
     """The last assignment of so many iterations of Lloyd's algorithm."""
-    (fit,) = assess(points, [centres])
+    (fit,) = _assess(points, [centres]).values()
     for _ in range(iterations - 1):
         if np.array_equal(fit.moved(), fit.centres):
             break
-        (fit,) = assess(points, [fit.moved()])
+        (fit,) = _assess(points, [fit.moved()]).values()
     return fit
 
 
@@ -112,52 +103,46 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], seed: int = 0) -> dict[int,
     ``points`` is read several times and should be cached.
     """
     grid = Grid.of(points, max(ks))
-    feasible = sorted({min(k, len(grid)) for k in ks} - {0})
-    moving = {k: grid.starting_centres(k, seed) for k in feasible}
+    moving = [grid.starting_centres(k, seed) for k in sorted({min(k, len(grid)) for k in ks} - {0})]
     fits: dict[int, Fit] = {}
     for _ in range(_MAX_PASSES):
         if not moving:
             break
-        fits.update(zip(moving, assess(points, list(moving.values()))))
-        moving = {k: _next_centres(points, fits[k]) for k in moving if not _has_settled(fits[k])}
+        fits.update(_assess(points, moving))
+        moving = [_next_centres(points, fit) for fit in fits.values() if not _has_settled(fit)]
     return fits
 
 
-def with_silhouette(
-    assigned: DataFrame, features: Sequence[str], summaries: Sequence[Clusters]
-) -> DataFrame:
-    """Add each point's exact ``silhouette`` under squared Euclidean distance.
+def with_silhouette(points: DataFrame, features: Sequence[str], clusters: Clusters) -> DataFrame:
+    """Add each point's exact ``silhouette`` in its ``cluster``, under squared Euclidean distance.
 
     No two points are compared: the mean squared distance to a cluster's points is the squared
     distance to their mean plus their spread. A point alone in its cluster, or in the only
     cluster, has silhouette 0.
     """
-    width = max(len(clusters.sizes) for clusters in summaries)
-    spread, size = len(features), len(features) + 1
-    table = np.zeros((len(summaries), width, size + 1))
-    for rows, clusters in zip(table, summaries):
-        figures = np.column_stack([clusters.means, clusters.spreads, clusters.sizes])
-        rows[: len(figures)] = figures
-
-    def mean_distance(cluster: str) -> str:
-        return f"({_distance(features, cluster)} + {cluster}[{spread}])"
-
-    own = "clusters[cluster]"
-    to_others = [
-        f"IF(cluster <> {n} AND clusters[{n}][{size}] > 0, {mean_distance(f'clusters[{n}]')}, NULL)"
-        for n in range(width)
-    ]
+    mean_distances, own, others = {}, [], []
+    for n, (size, mean, spread) in enumerate(zip(clusters.sizes, clusters.means, clusters.spreads)):
+        mean_distances[f"_to_{n}"] = f"{_distance(features, mean)} + {sql_double(spread)}"
+        # Within its own cluster a point is not compared with itself.
+        own.append(f"WHEN {n} THEN _to_{n} * try_divide({size}, {size - 1})")
+        others.append(f"IF(cluster <> {n} AND {size} > 0, _to_{n}, NULL)")
     return (
-        assigned.selectExpr("*", f"{_literal(table)}[model] AS clusters")
+        points.select("*", *named(**mean_distances))
+        .selectExpr("*", f"CASE cluster {' '.join(own)} END AS _a")
+        .selectExpr("*", f"least({', '.join(others)}, NULL) AS _b")
         .selectExpr(
-            *assigned.columns,
-            f"try_divide({mean_distance(own)} * {own}[{size}], {own}[{size}] - 1) AS a",
-            f"least({', '.join(to_others)}, NULL) AS b",
+            *points.columns, "coalesce(try_divide(_b - _a, greatest(_a, _b)), 0) AS silhouette"
         )
-        .selectExpr(*assigned.columns, "coalesce(try_divide(b - a, greatest(a, b)), 0) AS silhouette")
     )
 
 
+def _assess(points: DataFrame, models: Sequence[np.ndarray]) -> dict[int, Fit]:
+    """Assign all points under each set of centres; the sets differ in their number, k."""
+    assigned = {len(centres): with_nearest(points, points.columns, centres) for centres in models}
+    summaries = summarise(assigned, points.columns)
+    return {len(centres): Fit(centres, summaries[len(centres)]) for centres in models}
+
+
 def _has_settled(fit: Fit) -> bool:
     negligible = _SETTLED * fit.inertia + np.finfo(float).eps
     return bool(fit.clusters.sizes.all()) and fit.slack <= negligible
@@ -165,27 +150,14 @@ def _has_settled(fit: Fit) -> bool:
 
 def _next_centres(points: DataFrame, fit: Fit) -> np.ndarray:
     """The moved centres, of which one without points goes to the point that is worst served."""
-    centres = fit.moved()
+    centres, features = fit.moved(), points.columns
     if not fit.clusters.sizes.all():
-        distance = f"array_min({_distances(points.columns, map(_literal, centres))})"
-        farthest = points.agg(F.max_by(F.array(*points.columns), F.expr(distance))).first()[0]
-        centres[fit.clusters.sizes.argmin()] = farthest
+        distance = f"least({', '.join(_distance(features, centre) for centre in centres)})"
+        farthest = points.selectExpr(f"max_by(array({', '.join(features)}), {distance})")
+        centres[fit.clusters.sizes.argmin()] = farthest.first()[0]
     return centres
 
 
-def _literal(values: np.ndarray) -> str:
-    if values.ndim == 0:
-        return f"{float(values)!r}D"
-    return f"array({', '.join(map(_literal, values))})"
-
-
-def _distance(features: Sequence[str], centre: str) -> str:
-    return " + ".join(f"pow({name} - {centre}[{axis}], 2)" for axis, name in enumerate(features))
-
-
-def _distances(features: Sequence[str], centres: Iterable[str]) -> str:
-    return f"array({', '.join(_distance(features, centre) for centre in centres)})"
-
-
-def _lowest(values: str) -> str:
-    return f"int(array_position({values}, array_min({values})) - 1)"
+def _distance(features: Sequence[str], centre: Sequence[float]) -> str:
+    offsets = [f"({name} - {sql_double(value)})" for name, value in zip(features, centre)]
+    return " + ".join(f"{offset} * {offset}" for offset in offsets)

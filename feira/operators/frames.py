@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,7 +19,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+def stack_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, with a first column ``label`` that says which frame each is from."""
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
@@ -43,16 +43,40 @@ def unpivot_figures(
     return frame.agg(F.array(*rows).alias("report")).selectExpr("inline(report)")
 
 
-def latest_per_key(
-    frame: DataFrame, key: Sequence[str], version: Column | str, **measures: Column | str
-) -> DataFrame:
-    """The row with the greatest ``version`` of each key, and ``measures`` over all its rows.
+def latest_per_key(frame: DataFrame, key: Sequence[str], *version: str) -> DataFrame:
+    """Each key's row with the greatest ``version`` expressions, null being the least.
+
+    Spark cuts each task's rows down to one per key before the shuffle (``WindowGroupLimit`` in
+    the plan), so a key with very many versions or copies does not pile up in one task.
+    """
+    latest_first = Window.partitionBy(*key).orderBy(*[F.expr(part).desc() for part in version])
+    ranked = frame.withColumn("_rank", F.row_number().over(latest_first))
+    return ranked.where("_rank = 1").drop("_rank")
+
+
+def rows_per_key(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Each value of ``key``, with one column per frame that counts its rows there.
+
+    This tells what joins of the frames would lose or multiply, in one shuffle and without pairs.
+    """
+    keys = {number: frame.select(key) for number, frame in enumerate(frames.values())}
+    counts = {name: f"count_if(_frame = {number})" for number, name in enumerate(frames)}
+    return stack_labelled(keys, "_frame").groupBy(key).agg(*named(**counts))
+
+
+def unseen_rows(frame: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct rows of ``frame`` that ``history``, which may be far larger, does not hold.
 
-    As an aggregate this keeps one row per key and task before the shuffle, however many
-    versions or copies a key has.
+    The history is first narrowed by the rows' hashes. These take little room, so Spark can often
+    broadcast them and need not shuffle the history. What is left is compared exactly.
     """
-    others = [name for name in frame.columns if name not in key]
-    latest = frame.groupBy(*key).agg(
-        *named(_latest=F.max_by(F.struct(*others), version), **measures)
+    row_hash = F.xxhash64(*frame.columns)
+    hashes = frame.select(row_hash.alias("_hash")).distinct()
+    suspects = history.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    return (
+        stack_labelled({False: frame, True: suspects}, "_seen")
+        .groupBy(*frame.columns)
+        .agg(*named(_seen="bool_or(_seen)"))
+        .where("NOT _seen")
+        .drop("_seen")
     )
-    return latest.selectExpr(*[n if n in key else f"_latest.{n}" for n in frame.columns], *measures)

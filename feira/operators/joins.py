@@ -13,9 +13,14 @@ from feira.sources.folders import file_size
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# A key with more than one in this many rows is hot, and is spread over as many tasks.
+# So many of the most frequent keys are spread, each over so many tasks. Any other key has under
+# 1% of the rows and is left to Spark's own handling of skewed joins.
+_HOT_KEYS = 100
 _SALTS = 1000
 
+# Frequencies are estimated on this share of the rows. That only steers how the rows are spread.
+_ESTIMATED_ON = 0.01
+
 
 def join_lookup(
     facts: DataFrame,
@@ -26,16 +31,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join many facts to a stored table with one row per key, however hot some keys are.
 
-    A lookup whose files hold at most ``broadcast_bytes`` is broadcast. Otherwise one pass over
-    the facts' keys finds the hot ones, and only those are salted: their facts are spread over
-    many tasks and their lookup rows are repeated in each.
+    A lookup whose files hold at most ``broadcast_bytes`` is broadcast. Otherwise the hot keys are
+    salted: their facts are spread over many tasks and their lookup rows are repeated in each.
+    ``how`` is "inner", "left" or "left_semi".
     """
     if _files_fit(lookup, broadcast_bytes):
         return facts.join(F.broadcast(lookup), key, how)
-    frequent = facts.freqItems([key], support=1 / _SALTS).first()[0]
-    is_hot = F.col(key).isin([value for value in frequent if value is not None])
-    # Unlike a random salt, the partition number stays the same when a lost task is run again;
-    # unlike a hash of the row, it also spreads identical rows.
+    is_hot = F.col(key).isin(_hot_keys(facts, key))
+    # Unlike a hash of the row, the number of its partition also spreads identical rows.
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % _SALTS).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
     return (
@@ -60,7 +63,12 @@ def join_null_safe(
 
 
 def _files_fit(frame: DataFrame, limit: int) -> bool:
-    """Whether ``frame`` reads files of at most ``limit`` bytes; other sources have no known size."""
+    """Whether ``frame`` reads files of at most ``limit`` bytes; other sources tell no size."""
     files = frame.inputFiles()
     sizes = (file_size(frame.sparkSession, unquote(uri)) for uri in files)
     return bool(files) and all(total <= limit for total in accumulate(sizes))
+
+
+def _hot_keys(facts: DataFrame, key: str) -> list:
+    counts = facts.select(key).dropna().sample(_ESTIMATED_ON, seed=0).groupBy(key).count()
+    return [row[0] for row in counts.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)]

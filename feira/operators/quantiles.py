@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.functions.columns import named
+from feira.functions.columns import named, sql_double
 from feira.operators.joins import join_null_safe
 
 # Keeps the error of an estimated quantile within one in this many positions.
@@ -105,20 +105,22 @@ def median_by(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
     No task sees a whole group: one window runs over a group's bucket counts, the other over the
     distinct values of the one or two buckets in its middle.
     """
-    values = frame.where(F.isnotnull(column)).selectExpr(
-        key, f"{column} AS value", f"{_coarse_bucket(column)} AS bucket"
+    distinct = (
+        frame.where(F.isnotnull(column))
+        .groupBy(key, *named(value=column))
+        .agg(*named(size="count(*)"))
+        .withColumn("bucket", F.expr(_coarse_bucket("value")))
     )
     group = Window.partitionBy(key)
     holds_middle = "start <= total DIV 2 AND start + size > (total - 1) DIV 2"
     middle_buckets = (
-        values.groupBy(key, "bucket")
-        .agg(*named(size="count(*)"))
+        distinct.groupBy(key, "bucket")
+        .agg(*named(size="sum(size)"))
         .withColumn("total", F.sum("size").over(group))
         .withColumn("start", F.sum("size").over(group.orderBy("bucket")) - F.col("size"))
         .where(holds_middle)
         .drop("size")
     )
-    distinct = values.groupBy(key, "bucket", "value").agg(*named(size="count(*)"))
     running = F.sum("size").over(Window.partitionBy(key, "bucket").orderBy("value"))
     return (
         join_null_safe(distinct, middle_buckets, [key, "bucket"])
@@ -136,7 +138,8 @@ def _coarse_bucket(value: str) -> str:
 
 def _fine_bucket(within: _Bucket) -> str:
     """Equal slices of one bucket; null for values outside it."""
-    value, low, high = f"CAST({within.column} AS double)", f"{within.low!r}D", f"{within.high!r}D"
+    value = f"CAST({within.column} AS double)"
+    low, high = sql_double(within.low), sql_double(within.high)
     piece = f"floor(({value} - {low}) / ({high} - {low}) * {_FINE_BUCKETS})"
     return f"IF({value} BETWEEN {low} AND {high}, {piece}, NULL)"
 

@@ -53,7 +53,7 @@ class Grid:
         return len(self.weights)
 
     def starting_centres(self, k: int, seed: int) -> np.ndarray:
-        """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), in sorted order."""
+        """The best of several k-means++ starts (Arthur and Vassilvitskii, 2007), sorted."""
         random = np.random.default_rng([seed, k])
         tries = [self._settled(self._scattered(k, random)) for _ in range(_TRIES)]
         best = min(tries, key=lambda centres: self.weights @ self._distances(centres).min(axis=1))
@@ -78,4 +78,4 @@ class Grid:
         return centres
 
     def _distances(self, centres: np.ndarray) -> np.ndarray:
-        return sum(np.subtract.outer(own, other) ** 2 for own, other in zip(self.means.T, centres.T))
+        return sum(np.subtract.outer(*axis) ** 2 for axis in zip(self.means.T, centres.T))

@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.errors import require
-from feira.operators.frames import stack
+from feira.operators.frames import small_frame
 from feira.plans import gold, marts, quality, segments
 from feira.plans.ingest.feeds import CSV_EXPORTS, CsvExport
 from feira.plans.ingest.intake import Intake
 from feira.plans.ingest.merges import MergedOrders, MergedTable
+from feira.plans.segments.segmentation import describe_segments
 from feira.session import run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import LANDING, ORDER_CHANGES, ORDERS, RAW_TABLES, SILVER_TABLES
@@ -26,26 +27,23 @@ _CHECKS = (
     quality.repeated_keys_report,
 )
 
-# The jobs that run on the checked silver tables, with the layer and name of their main table.
-_PRODUCTS = {
-    marts.sales_mart_build: ("marts", "sales_mart"),
-    gold.customer_gold_features: ("gold", "customer_features"),
-    segments.vip_churn_segments: ("dashboard", "vips_at_risk"),
-    segments.segment_profiles: ("dashboard", "segment_profiles"),
-    marts.dashboard_summary: ("dashboard", "summary"),
+# The tables that a run stores, by layer, beside the two families of marts.
+_TABLES = {
+    "intake": ["ledger"],
+    "silver": [spec.name for spec in SILVER_TABLES],
+    "quarantine": [spec.name for spec in SILVER_TABLES],
+    "checks": [check.__name__ for check in _CHECKS],
+    "marts": ["sales_mart"],
+    "gold": ["rfm", "customer_features", "customer_segments"],
+    "models": ["segment_count_trials", "best_segments"],
+    "dashboard": ["summary", "segments", "vips_at_risk"],
 }
 
-# Further tables that those jobs store on their way.
-_BY_PRODUCTS = (("gold", "rfm"), ("gold", "customer_segments"), ("models", "segment_count_trials"))
-
 _INTAKE_BATCH = "intake run "
 
 
 def raw_to_gold_run(
-    spark: SparkSession,
-    source: Source,
-    work_dir: WorkDir = None,
-    most_incomplete: float = 1.0,
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, most_incomplete: float = 1.0
 ) -> DataFrame:
     """Merge the landed files and the order feed into silver, check it, and build all that follows.
 
@@ -60,63 +58,70 @@ def raw_to_gold_run(
     if report.holds(version):
         return report.read()
 
+    # A table with a wrong schema stops the run before anything is written.
     shop.tables(*RAW_TABLES, *SILVER_TABLES)
-    intake = Intake(work)
-    intake.take_in(shop.table(LANDING))
-    merged = _merge_feeds(shop, intake, work)
-    silver = Shop(spark, {name: table.read() for name, table in merged.items()}, version)
-
-    steps = [partial(_stored_check, check, silver, work) for check in _CHECKS]
-    checks = dict(zip((check.__name__ for check in _CHECKS), run_together(spark, steps)))
-    orphans = checks["orphan_reconciliation"].first()
-    require(
-        orphans.gap <= most_incomplete * orphans.total_orders,
-        f"{orphans.gap} of {orphans.total_orders} orders lack a customer, an item or a payment",
-    )
-
-    jobs = [marts.item_marts_rebuild, marts.count_marts_rebuild, *_PRODUCTS]
-    item_marts, count_marts, *products = run_together(
-        spark, [partial(job, spark, silver, work) for job in jobs]
-    )
-    tables = {
-        ("intake", "ledger"): intake.ledger.read(),
-        **{("silver", name): table.read() for name, table in merged.items()},
-        **{("quarantine", name): table.quarantine.read() for name, table in merged.items()},
-        **{("checks", name): result for name, result in checks.items()},
-        **dict(zip(_PRODUCTS.values(), products)),
-        **{(layer, name): StoredTable(work / layer / name).read() for layer, name in _BY_PRODUCTS},
-    }
-    sizes = [
-        table.selectExpr(f"'{layer}' AS layer", f"'{name}' AS table_name", "count(*) AS row_count")
-        for (layer, name), table in tables.items()
-    ]
-    released = stack([item_marts, count_marts]).selectExpr(
-        "'marts' AS layer", "mart AS table_name", "row_count"
-    )
-    return report.replace(stack([*sizes, released]).coalesce(1), version)
+    silver = Shop(spark, _merge_feeds(shop, work), version)
+    _check(silver, work, most_incomplete)
+    sizes = [("marts", name, rows) for name, rows in _build(silver, work).items()]
+    for layer, names in _TABLES.items():
+        sizes += [(layer, name, StoredTable(work / layer / name).rows) for name in names]
+    ddl = "layer string, table_name string, row_count bigint"
+    return report.replace(small_frame(spark, sorted(sizes), ddl), version)
 
 
-def _merge_feeds(shop: Shop, intake: Intake, work: Folder) -> dict[str, MergedTable]:
+def _merge_feeds(shop: Shop, work: Folder) -> dict[str, DataFrame]:
     """The six silver tables with their feeds merged in, compacted for the many reads to come."""
+    intake = Intake(work)
+    intake.take_in(shop.table(LANDING))
 
-    def orders() -> MergedTable:
-        merged = MergedOrders(shop, work)
-        merged.apply(shop.table(ORDER_CHANGES), f"feed {shop.version(ORDER_CHANGES)}")
+    def merge(merged: MergedTable, rows: DataFrame, batch: str) -> DataFrame:
+        merged.apply(rows, batch)
         merged.table.compact()
-        return merged
+        return merged.read()
+
+    def orders() -> DataFrame:
+        batch = f"feed {shop.version(ORDER_CHANGES)}"
+        return merge(MergedOrders(shop, work), shop.table(ORDER_CHANGES), batch)
 
-    def landed(export: CsvExport) -> MergedTable:
+    def landed(export: CsvExport) -> DataFrame:
         merged = MergedTable(shop, export, work)
-        runs = [b for b in merged.table.batches if b and b.startswith(_INTAKE_BATCH)]
+        runs = [batch for batch in merged.applied if batch.startswith(_INTAKE_BATCH)]
         done = int(runs[-1].removeprefix(_INTAKE_BATCH)) if runs else 0
-        merged.apply(intake.bronze(export.dataset, done), f"{_INTAKE_BATCH}{intake.runs}")
-        merged.table.compact()
-        return merged
+        return merge(merged, intake.bronze(export.dataset, done), f"{_INTAKE_BATCH}{intake.runs}")
 
     steps = {ORDERS.name: orders, **{e.target.name: partial(landed, e) for e in CSV_EXPORTS}}
     return dict(zip(steps, run_together(shop.spark, steps.values())))
 
 
-def _stored_check(check: Callable[..., DataFrame], silver: Shop, work: Folder) -> DataFrame:
-    table = StoredTable(work / "checks" / check.__name__)
-    return table.replace(check(silver.spark, silver), silver.version())
+def _check(silver: Shop, work: Folder, most_incomplete: float) -> None:
+    """Store the checks of the merged tables, and stop if too many orders are incomplete."""
+
+    def store(check: Callable[..., DataFrame]) -> DataFrame:
+        table = StoredTable(work / "checks" / check.__name__)
+        return table.replace(check(silver.spark, silver), silver.version())
+
+    results = dict(zip(_CHECKS, run_together(silver.spark, [partial(store, c) for c in _CHECKS])))
+    orphans = results[quality.orphan_reconciliation].first()
+    require(
+        orphans.gap <= most_incomplete * orphans.total_orders,
+        f"{orphans.gap} of {orphans.total_orders} orders lack a customer, an item or a payment",
+    )
+
+
+def _build(silver: Shop, work: Folder) -> dict[str, int]:
+    """Build marts, gold, model and dashboard tables; give the sizes of the two families' marts."""
+    jobs = [
+        marts.item_marts_rebuild,
+        marts.count_marts_rebuild,
+        marts.sales_mart_build,
+        marts.dashboard_summary,
+        gold.customer_gold_features,
+        segments.vip_churn_segments,
+    ]
+    spark = silver.spark
+    item_marts, count_marts, *_ = run_together(
+        spark, [partial(job, spark, silver, work) for job in jobs]
+    )
+    described = describe_segments(StoredTable(work / "gold/customer_segments").read(), "segment")
+    StoredTable(work / "dashboard/segments").replace(described, silver.version())
+    return {row.mart: row.row_count for row in item_marts.collect() + count_marts.collect()}

@@ -5,27 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
 from feira.functions.moments import days, moment, whole_days
-from feira.functions.money import to_the_cent
+from feira.functions.money import to_money
 from feira.operators.frames import small_frame
 from feira.operators.quantiles import exact_quantiles
 from feira.operators.ranking import with_position
 from feira.plans.gold.rfm import FEATURES, customer_rfm
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import VIP_ORDERS
-from feira.session import run_together
-from feira.sources.folders import Folder, WorkDir, work_folder
+from feira.sources.folders import WorkDir, work_folder
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import CommitLog, StoredTable, Written, materialize
+from feira.sources.tables import StoredTable, materialize
 
 CHURN_DAYS = 180
 
@@ -35,7 +32,7 @@ _IS_HELD_OUT = "pmod(xxhash64(customer_unique_id), 4) = 0"
 
 @dataclass(frozen=True)
 class Timeline:
-    """Who bought when for how much, materialized, for jobs that look back from the latest purchase."""
+    """Who bought when for how much, materialized, for jobs that look back from the latest sale."""
 
     purchases: DataFrame
     latest: datetime | None
@@ -43,7 +40,7 @@ class Timeline:
     @classmethod
     def of(cls, shop: Shop) -> Timeline:
         """The timeline of the shop's purchases."""
-        rows = purchases(shop).select("customer_unique_id", "data_compra", "exact_paid")
+        rows = purchases(shop).select("customer_unique_id", "data_compra", "paid_cents")
         written = materialize(rows, latest="max(data_compra)")
         return cls(written.read(), written.figures["latest"])
 
@@ -52,82 +49,110 @@ class Timeline:
         return moment(self.latest) - days(count)
 
 
-def with_threshold(rfm: DataFrame) -> DataFrame:
-    """Add ``threshold_days``, the median recency: whoever stays away longer counts as at risk."""
-    (median,) = exact_quantiles(rfm, ["recency_days"], [0.5])["recency_days"]
-    return rfm.withColumn("threshold_days", F.lit(median).cast("double"))
+@dataclass(frozen=True)
+class ChurnModel:
+    """A logistic regression on the unscaled RFM features. It scores as a plain expression."""
+
+    intercept: float
+    weights: list[float]
+
+    @classmethod
+    def train(cls, customers: DataFrame) -> ChurnModel:
+        """Fit to RFM measures and the outcome ``churned``; without customers the odds are even."""
+        if customers.isEmpty():
+            return cls(0.0, [0.0] * len(FEATURES))
+        features = array_to_vector(F.array(*map(F.expr, FEATURES.values())))
+        examples = customers.select(*named(features=features, label="double(churned)"))
+        fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(examples)
+        return cls(fitted.intercept, fitted.coefficients.toArray().tolist())
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> ChurnModel:
+        """The model that ``as_table`` described."""
+        return cls(*table.select("intercept", "weights").first())
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored like any other result."""
+        row = (list(FEATURES.values()), self.weights, self.intercept)
+        ddl = "features array<string>, weights array<double>, intercept double"
+        return small_frame(spark, [row], ddl)
+
+    def score(self, rfm: DataFrame) -> DataFrame:
+        """Add each customer's ``probability`` of churning."""
+        terms = [F.expr(value) * weight for value, weight in zip(FEATURES.values(), self.weights)]
+        return rfm.withColumn("probability", 1 / (1 + F.exp(-sum(terms, self.intercept))))
+
+
+def with_risk(rfm: DataFrame, vip_orders: int = VIP_ORDERS, quantile: float = 0.5) -> DataFrame:
+    """Flag who ``is_vip`` and who is ``at_risk``: away for more than ``threshold_days``.
+
+    The threshold is the exact ``quantile`` of everyone's recency, VIP or not.
+    """
+    (threshold,) = exact_quantiles(rfm, ["recency_days"], [quantile])["recency_days"]
+    return rfm.withColumn("threshold_days", F.lit(threshold).cast("double")).select(
+        "*", *named(is_vip=f"frequency >= {vip_orders:d}", at_risk="recency_days > threshold_days")
+    )
 
-def vips_at_risk(rfm: DataFrame) -> DataFrame:
-    """The VIP customers who have stayed away longer than the typical customer."""
-    return with_threshold(rfm).where(f"frequency >= {VIP_ORDERS} AND recency_days > threshold_days")
 
+def vips_at_risk(rfm: DataFrame, vip_orders: int = VIP_ORDERS, quantile: float = 0.5) -> DataFrame:
+    """The customers who get both flags from ``with_risk``."""
+    flagged = with_risk(rfm, vip_orders, quantile)
+    return flagged.where("is_vip AND at_risk").drop("is_vip", "at_risk")
 
-def vip_churn_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """The VIP customers at risk, numbered by what they have spent, as a list to work through."""
-    at_risk = vips_at_risk(customer_rfm(purchases(open_shop(spark, source))))
+
+def vip_churn_risk(
+    spark: SparkSession, source: Source, *, vip_orders: int = VIP_ORDERS, quantile: float = 0.5
+) -> DataFrame:
+    """The VIPs who have stayed away longer than the typical customer, biggest spenders first."""
+    at_risk = vips_at_risk(customer_rfm(purchases(open_shop(spark, source))), vip_orders, quantile)
     return with_position(at_risk, [F.desc("monetary"), "customer_unique_id"], "priority")
 
 
-def churn_backtest(spark: SparkSession, source: Source) -> DataFrame:
+def churn_backtest(
+    spark: SparkSession,
+    source: Source,
+    *,
+    horizon_days: int = CHURN_DAYS,
+    vip_orders: int = VIP_ORDERS,
+    quantile: float = 0.5,
+) -> DataFrame:
     """Apply the VIP and at-risk rules as of 180 days ago, and count who has not bought since."""
-    customers = _customers_at_cutoff(open_shop(spark, source)).drop("customer_unique_id", "monetary")
+    customers = _customers_at_cutoff(open_shop(spark, source), horizon_days)
+    outcomes = materialize(customers.select("recency_days", "frequency", "churned")).read()
     return (
-        with_threshold(materialize(customers).read())
-        .groupBy(*named(is_vip=f"frequency >= {VIP_ORDERS}", at_risk="recency_days > threshold_days"))
+        with_risk(outcomes, vip_orders, quantile)
+        .groupBy("is_vip", "at_risk")
         .agg(*named(customers="count(*)", churned="count_if(churned)"))
         .selectExpr("*", "churned / customers AS churn_rate")
     )
 
 
-def churn_probability(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
+def churn_probability(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, horizon_days: int = CHURN_DAYS
+) -> DataFrame:
     """Learn each customer's probability of not buying again within 180 days.
 
-    A logistic regression sees only what was known 180 days before the latest purchase. A quarter
-    of the customers is held out of the training, and the model's quality on them is stored.
+    The model sees only what was known 180 days before the latest purchase. A quarter of the
+    customers is held out of the training, and the model's quality on them is stored beside it.
     """
-    shop, folder = open_shop(spark, source), work_folder(spark, work_dir) / "models/churn"
-    scores = StoredTable(folder / "scores")
-    version = shop.version(*PURCHASE_TABLES)
-    if scores.holds(version):
-        return scores.read()
-
-    customers = materialize(
-        _customers_at_cutoff(shop).withColumn("held_out", F.expr(_IS_HELD_OUT)),
-        training="count_if(NOT held_out)",
+    shop, folder = open_shop(spark, source), work_folder(spark, work_dir) / "models"
+    version = f"{shop.version(*PURCHASE_TABLES)}, {horizon_days} days"
+    known = _customers_at_cutoff(shop, horizon_days).withColumn("held_out", F.expr(_IS_HELD_OUT))
+    customers = materialize(known).read()
+    saved = StoredTable(folder / "churn").refresh(
+        lambda: ChurnModel.train(customers.where("NOT held_out")).as_table(spark), version
     )
-    if customers.figures["training"]:
-        training = customers.read().where("NOT held_out")
-        model = _churn_estimator().fit(training.selectExpr("*", "double(churned) AS label"))
-        scored = model.transform(customers.read())
-        scored = scored.withColumn("probability", vector_to_array("probability")[1])
-    else:
-        model, scored = None, customers.read().withColumn("probability", F.lit(0.5))
-
-    def score_and_assess() -> Written:
-        draft = scores.draft(
-            scored.select("customer_unique_id", "frequency", "churned", "held_out", "probability")
-        )
-        StoredTable(folder / "quality").replace(_quality(draft.read().where("held_out")), version)
-        return draft
-
-    draft, _ = run_together(spark, [score_and_assess, lambda: _save(model, folder / "model")])
-    scores.publish(draft, version)
-    return scores.read()
-
-
-def load_churn_model(spark: SparkSession, work_dir: WorkDir) -> PipelineModel:
-    """The model that ``churn_probability`` last saved; it scores any table of RFM measures."""
-    folder = work_folder(spark, work_dir) / "models/churn/model"
-    if not (saved := CommitLog(folder).latest):
-        raise FileNotFoundError(f"no model has been saved at {folder.path}")
-    return PipelineModel.load((folder / saved["name"]).path)
+    scored = ChurnModel.from_table(saved).score(customers)
+    StoredTable(folder / "churn_quality").refresh(
+        lambda: _quality(scored.where("held_out")), version
+    )
+    return scored.select("customer_unique_id", "frequency", "churned", "held_out", "probability")
 
 
-def _customers_at_cutoff(shop: Shop) -> DataFrame:
+def _customers_at_cutoff(shop: Shop, horizon_days: int) -> DataFrame:
     """Everyone's RFM measures as of the cutoff, and whether they have ``churned`` since."""
     timeline = Timeline.of(shop)
-    cutoff = timeline.days_back(CHURN_DAYS)
+    cutoff = timeline.days_back(horizon_days)
     return (
         timeline.purchases.withColumn("known", F.col("data_compra") <= cutoff)
         .groupBy("customer_unique_id")
@@ -135,7 +160,7 @@ def _customers_at_cutoff(shop: Shop) -> DataFrame:
             *named(
                 recency_days=whole_days("max(data_compra) FILTER (WHERE known)", cutoff),
                 frequency=as_int("count_if(known)"),
-                monetary=to_the_cent("coalesce(sum(exact_paid) FILTER (WHERE known), 0)"),
+                monetary=to_money("coalesce(sum(paid_cents) FILTER (WHERE known), 0)"),
                 churned="every(known)",
             )
         )
@@ -143,25 +168,6 @@ def _customers_at_cutoff(shop: Shop) -> DataFrame:
     )
 
 
-def _churn_estimator() -> Pipeline:
-    inputs = {name.replace("z_", "x_"): value for name, value in FEATURES.items()}
-    columns = ", ".join(f"{value} AS {name}" for name, value in inputs.items())
-    return Pipeline(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
-            VectorAssembler(inputCols=list(inputs), outputCol="features"),
-            LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4),
-        ]
-    )
-
-
-def _save(model: PipelineModel | None, folder: Folder) -> None:
-    if model is not None:
-        target = folder.new_child("model")
-        model.save(target.path)
-        CommitLog(folder).commit(name=target.name)
-
-
 def _quality(held_out: DataFrame) -> DataFrame:
     """How well the probabilities rank (ROC area) and fit (Brier score) the held-out customers."""
     outcomes = held_out.selectExpr("probability", "double(churned) AS label")

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
-from feira.functions.money import to_the_cent
+from feira.functions.money import to_money
 from feira.operators.joins import join_lookup
 from feira.operators.ranking import with_position
 from feira.plans.orders import ORDER_TABLES, categorised_items, item_totals, purchases
 from feira.plans.rules import is_late
 from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import ITEMS, PRODUCTS
-from feira.sources.shop import Source, open_shop
+from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
 
 _CATEGORY = "product_category_name"
@@ -29,36 +28,35 @@ def customer_category_features(
     """
     shop = open_shop(spark, source)
     version = shop.version(PRODUCTS)
-    products, *_ = shop.tables(PRODUCTS, *ORDER_TABLES)
-    numbering = StoredTable(work_folder(spark, work_dir) / "gold/category_numbers")
-    if not numbering.holds(version):
-        categories = products.select(_CATEGORY).dropna().distinct()
-        numbered = with_position(categories, [_CATEGORY], "number")
-        numbering.replace(numbered.withColumn("number", as_int("number")), version)
-
-    catalogue = join_lookup(products.select("product_id", _CATEGORY), numbering.read(), _CATEGORY)
-    sold = shop.table(ITEMS).select("order_id", "product_id")
-    return (
-        join_lookup(sold, catalogue, "product_id", "left")
-        .groupBy("order_id", _CATEGORY, *named(number="coalesce(number, 0)"))
+    items, products = shop.tables(ITEMS, PRODUCTS)
+    numbering = StoredTable(work_folder(spark, work_dir) / "gold/category_numbers").refresh(
+        lambda: _numbered_categories(products), version
+    )
+    catalogue = join_lookup(products, numbering, _CATEGORY).select("product_id", "number")
+    carts = (
+        join_lookup(items, catalogue, "product_id", "left")
+        .groupBy("order_id", *named(number="coalesce(number, 0)"))
         .agg(*named(items="count(*)"))
-        .join(purchases(shop), "order_id")
-        .groupBy("customer_unique_id", _CATEGORY, "number")
+    )
+    people = (
+        purchases(shop, carts)
+        .where("items IS NOT NULL")
+        .groupBy("customer_unique_id", "number")
         .agg(*named(items="sum(items)"))
         # A person has at most one row per category by now, however much they bought.
         .groupBy("customer_unique_id")
         .agg(
             *named(
-                vector="array_sort(collect_list(struct(number, items)))",
-                top_category=f"max_by({_CATEGORY}, IF(number > 0, struct(items, -number), NULL))",
+                vector="sort_array(collect_list(struct(number, items)))",
+                number="max_by(number, struct(number > 0, items, -number))",
             )
         )
-        .selectExpr(
-            "customer_unique_id",
-            "vector.number AS category_numbers",
-            "vector.items AS item_counts",
-            "top_category",
-        )
+    )
+    return join_lookup(people, numbering, "number", "left").selectExpr(
+        "customer_unique_id",
+        "vector.number AS category_numbers",
+        "vector.items AS item_counts",
+        f"{_CATEGORY} AS top_category",
     )
 
 
@@ -67,33 +65,39 @@ def customer_gold_features(
 ) -> DataFrame:
     """Store one wide row per person: spend, cart, freight, variety, delays and latest state."""
     shop = open_shop(spark, source)
-    version = shop.version(*ORDER_TABLES, PRODUCTS)
-    shop.tables(*ORDER_TABLES, PRODUCTS)
+    table = StoredTable(work_folder(spark, work_dir) / "gold/customer_features")
+    return table.refresh(lambda: _wide_features(shop), shop.version(*ORDER_TABLES, PRODUCTS))
+
+
+def _numbered_categories(products: DataFrame) -> DataFrame:
+    categories = products.select(_CATEGORY).dropna().distinct()
+    return with_position(categories, [_CATEGORY], "number").withColumn("number", as_int("number"))
+
+
+def _wide_features(shop: Shop) -> DataFrame:
+    # The catalogue's list of categories bounds both sets, however much someone buys.
     carts = item_totals(categorised_items(shop, "left"), categories=f"collect_set({_CATEGORY})")
 
     # An order gets a row for each of its categories, so its own figures count on the first only.
     def over_orders(value: str) -> str:
         return f"coalesce(sum(IF(place > 0, NULL, {value})), 0)"
 
-    features = (
-        purchases(shop)
+    return (
+        purchases(shop, carts)
         .withColumn("late", is_late())
-        .join(carts, "order_id", "left")
         .selectExpr("*", "posexplode_outer(categories) AS (place, category)")
         .groupBy("customer_unique_id")
         .agg(
             *named(
                 orders=as_int(over_orders("1")),
-                paid=to_the_cent(over_orders("exact_paid")),
+                paid=to_money(over_orders("paid_cents")),
                 max_installments="max(max_installments)",
                 items=over_orders("item_rows"),
-                goods=to_the_cent(over_orders("exact_goods")),
-                freight=to_the_cent(over_orders("exact_freight")),
-                categories=as_int("count(DISTINCT category)"),
+                goods=to_money(over_orders("goods_cents")),
+                freight=to_money(over_orders("freight_cents")),
+                categories="size(collect_set(category))",
                 late_orders=as_int(over_orders("int(late)")),
                 last_state="max_by(customer_state, struct(data_compra, order_id))",
             )
         )
     )
-    table = StoredTable(work_folder(spark, work_dir) / "gold/customer_features")
-    return table.replace(features, version)

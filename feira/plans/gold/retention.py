@@ -57,37 +57,30 @@ def repurchase_gaps(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(bought="count(*)", earliest="min(data_compra)", latest="max(data_compra)"))
         .select(
             "bought",
-            F.sum("bought").over(by_day).alias("last_number"),
-            whole_days(F.lag("latest").over(by_day), "earliest").alias("first_gap"),
+            (F.sum("bought").over(by_day) - F.col("bought")).alias("bought_before"),
+            whole_days(F.lag("latest").over(by_day), "earliest").alias("days_away"),
         )
-        .selectExpr("*", "last_number - bought + 1 AS first_number")
-        .where("last_number > 1")
     )
-    # Each person has one purchase of each early number, so those also count the people. Of the
-    # later ones, only the day's first can have a gap above 0.
-    later = f"greatest(last_number - greatest(first_number, {_LAST_NUMBER}), 0)"
-    entries = [
-        *(
-            f"{number}, IF(first_number = {number}, first_gap, 0), true,"
-            f" bigint({number} BETWEEN first_number AND last_number)"
-            for number in range(2, _LAST_NUMBER + 1)
-        ),
-        f"{_LAST_NUMBER}, first_gap, false, bigint(first_number > {_LAST_NUMBER})",
-        f"{_LAST_NUMBER}, 0, false, {later}",
-    ]
-    gaps = shopping_days.selectExpr(
-        f"stack({len(entries)}, {', '.join(entries)}) AS (purchase_number, days, new_person, gaps)"
+    # A day's first few purchases get a row each. One more row stands for all the rest, which are
+    # alike: they are reported under the last number, with a gap of 0.
+    numbered = shopping_days.selectExpr(
+        "*", f"explode(sequence(1, least(bought, {_LAST_NUMBER + 1}))) AS place"
+    ).selectExpr(
+        "bought_before + place AS number",
+        "IF(place = 1, days_away, 0) AS days",
+        f"IF(place > {_LAST_NUMBER}, bought - {_LAST_NUMBER}, 1) AS weight",
     )
-    # The exact percentile keeps one counter per distinct number of days, which the calendar bounds.
-    quantiles = "percentile(days, array(0.5, 0.9), gaps)"
+    # An exact percentile keeps a counter per distinct number of days, which the calendar bounds.
+    quantiles = "percentile(days, array(0.5, 0.9), weight)"
     return (
-        gaps.where("gaps > 0")
-        .groupBy("purchase_number")
+        numbered.where("number > 1")
+        .groupBy(*named(purchase_number=f"int(least(number, {_LAST_NUMBER}))"))
         .agg(
             *named(
-                gaps="sum(gaps)",
-                customers="count_if(new_person)",
-                mean_days="sum(days * gaps) / sum(gaps)",
+                gaps="sum(weight)",
+                # Everyone in a group has exactly one purchase with the group's own number.
+                customers=f"count_if(number <= {_LAST_NUMBER})",
+                mean_days="sum(days * weight) / sum(weight)",
                 median_days=f"{quantiles}[0]",
                 p90_days=f"{quantiles}[1]",
             )

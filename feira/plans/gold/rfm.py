@@ -9,22 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.errors import require
-from feira.functions.columns import as_int, named
+from feira.functions.columns import as_int, named, sql_double
 from feira.functions.moments import moment, whole_days
-from feira.functions.money import to_the_cent
+from feira.functions.money import to_money
 from feira.operators.frames import small_frame, unpivot_figures
 from feira.operators.quantiles import APPROXIMATE_ACCURACY, values_at_ranks
-from feira.plans.orders import PURCHASE_TABLES, orders_with_payments, purchases
+from feira.plans.orders import PURCHASE_TABLES, orders_paid_or_not, purchases
 from feira.plans.rules import is_standing
-from feira.session import cached, run_together
+from feira.session import run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.schemas import ORDERS
 from feira.sources.shop import Source, open_shop
 from feira.sources.tables import StoredTable, materialize
 
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
 RFM_COLUMNS = ("customer_unique_id", *RFM_MEASURES)
 
-# Frequency and spend are so skewed that, without the logarithm, a few resellers would set the scale.
+# Frequency and spend are so skewed that without a logarithm a few resellers would set the scale.
 FEATURES = {
     "z_recency": "double(recency_days)",
     "z_frequency": "log1p(frequency)",
@@ -38,8 +39,8 @@ _QUINTILES = range(1, 5)
 class Scaling:
     """The mean and sample deviation of each feature; a constant feature has deviation 0."""
 
-    means: dict[str, float]
-    deviations: dict[str, float]
+    means: list[float]
+    deviations: list[float]
 
     @classmethod
     def fit(cls, rfm: DataFrame) -> Scaling:
@@ -52,16 +53,15 @@ class Scaling:
             for name, value in FEATURES.items()
         }
         rows = unpivot_figures(rfm, figures, label="feature").collect()
-        return cls({r.feature: r.mean for r in rows}, {r.feature: r.deviation for r in rows})
+        return cls([row.mean for row in rows], [row.deviation for row in rows])
 
     def apply(self, rfm: DataFrame) -> DataFrame:
         """Add the standardized features."""
-
-        def standardized(name: str) -> str:
-            mean, deviation = self.means[name], self.deviations[name]
-            return f"({FEATURES[name]} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
-
-        return rfm.selectExpr("*", *[f"{standardized(name)} AS {name}" for name in FEATURES])
+        standardized = {
+            name: f"({FEATURES[name]} - {sql_double(mean)}) / {sql_double(unit)}" if unit else "0D"
+            for name, mean, unit in zip(FEATURES, self.means, self.deviations)
+        }
+        return rfm.select("*", *named(**standardized))
 
 
 def customer_rfm(bought: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def customer_rfm(bought: DataFrame) -> DataFrame:
 
     Recency runs to the latest of these purchases, so the same data give the same answer any day.
     """
-    histories = materialize(_histories(bought).drop("first_purchase"), latest="max(last_purchase)")
+    needed = _histories(bought).drop("first_purchase", "orders")
+    histories = materialize(needed, latest="max(last_purchase)")
     return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS)
 
 
@@ -81,24 +82,32 @@ def rfm_gold_build(spark: SparkSession, source: Source, work_dir: WorkDir = None
     if table.holds(version):
         return table.read()
 
-    judged = orders_with_payments(shop).select(
-        "customer_unique_id", "data_compra", "exact_paid", _reason_left_out().alias("reason")
+    # Orders that are left out are summed per reason, in the same pass as purchases per person.
+    judged = (
+        orders_paid_or_not(shop)
+        .withColumn("reason", _reason_left_out())
+        .withColumn("customer_unique_id", F.expr("IF(reason IS NULL, customer_unique_id, NULL)"))
     )
-    with cached(judged):
-        tally = judged.groupBy("reason").agg(F.count("*"), F.max("data_compra")).collect()
-        by_reason = {reason: (orders, latest) for reason, orders, latest in tally}
-        bought, latest = by_reason.pop(None, (0, None))
-        people = _with_recency(_histories(judged.where("reason IS NULL")), latest).select(
-            "customer_unique_id", "first_purchase", "last_purchase", "reference_time", *RFM_MEASURES
-        )
-        draft = table.draft(people, purchases="coalesce(sum(frequency), 0)")
-    counted = draft.figures["purchases"]
-    require(counted == bought, f"the frequencies add up to {counted}, not to {bought} purchases")
-    left_out = [(reason, orders) for reason, (orders, _) in by_reason.items()]
-    StoredTable(gold / "rfm_orders_left_out").replace(
-        small_frame(spark, left_out, "reason string, orders bigint"), version
+    groups = materialize(
+        _histories(judged, "reason"), latest="max(IF(reason IS NULL, last_purchase, NULL))"
+    )
+    people = _with_recency(groups.read().where("reason IS NULL"), groups.figures["latest"]).select(
+        "customer_unique_id", "first_purchase", "last_purchase", "reference_time", *RFM_MEASURES
     )
-    table.publish(draft, version)
+    reasons = groups.read().where("reason IS NOT NULL").select("reason", "orders")
+    left_out = StoredTable(gold / "rfm_orders_left_out")
+    kept, dropped, orders = run_together(
+        spark,
+        [
+            lambda: table.draft(people, orders="coalesce(sum(frequency), 0)"),
+            lambda: left_out.draft(reasons, orders="coalesce(sum(orders), 0)"),
+            shop.table(ORDERS).count,
+        ],
+    )
+    counted, bought = kept.figures["orders"], orders - dropped.figures["orders"]
+    require(counted == bought, f"the frequencies add up to {counted}, not to {bought} purchases")
+    left_out.publish(dropped, version)
+    table.publish(kept, version)
     return table.read()
 
 
@@ -120,8 +129,8 @@ def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
 
     def score(name: str) -> str:
         ranked = borders[name]
-        values = [ranked.at[n - 1] for n in beaten(ranked.count) if n]
-        return " + ".join(["1", *[f"int(double({merits[name]}) > {value!r}D)" for value in values]])
+        values = [sql_double(ranked.at[n - 1]) for n in beaten(ranked.count) if n]
+        return " + ".join(["1", *[f"int(double({merits[name]}) > {value})" for value in values]])
 
     return rfm.select("*", *named(**{name: score(name) for name in merits})).selectExpr(
         "*", "concat(r_score, f_score, m_score) AS rfm_code"
@@ -163,7 +172,7 @@ def rfm_scaled_features(spark: SparkSession, source: Source, work_dir: WorkDir =
         scaling = Scaling.fit(rfm)
         parameters = small_frame(
             spark,
-            [(name, scaling.means[name], scaling.deviations[name]) for name in FEATURES],
+            zip(FEATURES, scaling.means, scaling.deviations),
             "feature string, mean double, deviation double",
         )
         draft, _ = run_together(
@@ -177,13 +186,14 @@ def rfm_scaled_features(spark: SparkSession, source: Source, work_dir: WorkDir =
     return features.read()
 
 
-def _histories(bought: DataFrame) -> DataFrame:
-    return bought.groupBy("customer_unique_id").agg(
+def _histories(bought: DataFrame, *also_by: str) -> DataFrame:
+    return bought.groupBy("customer_unique_id", *also_by).agg(
         *named(
             first_purchase="min(data_compra)",
             last_purchase="max(data_compra)",
+            orders="count(*)",
             frequency=as_int("count(*)"),
-            monetary=to_the_cent("coalesce(sum(exact_paid), 0)"),
+            monetary=to_money("coalesce(sum(paid_cents), 0)"),
         )
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.functions.text import (
     csv_fields,
+    csv_value,
     tidy,
     to_amount,
     to_integer,
@@ -61,27 +62,29 @@ class Feed(ABC):
         return shop.table(self.source)
 
     def screen(self, rows: DataFrame) -> DataFrame:
-        """The target's typed columns for every raw row, with its verdict and version."""
-        fields = self._fields(rows.select(F.struct(*self.source.columns).alias(_RAW)))
-        values = fields.withColumns(
-            {
-                name: self.conversions.get(name, _as_text)(F.col(f"_text.{name}"))
-                for name in self.target.columns
-            }
-        )
-        faults = [(f"_text.{n} IS NULL", f"{n} is missing") for n in self.key + self.required]
+        """The target's typed columns for every raw row, with its verdict and version.
+
+        Cache the result before filtering it, or Spark parses each row again for the filter.
+        """
+        names = self.target.columns
+        values = {n: self.conversions.get(n, _as_text)(F.col(f"_text_{n}")) for n in names}
+        faults = [(f"_text_{n} IS NULL", f"{n} is missing") for n in self.key + self.required]
         faults += [
-            (f"_text.{name} IS NOT NULL AND {name} IS NULL", f"{name} does not convert")
+            (f"_text_{name} IS NOT NULL AND {name} IS NULL", f"{name} does not convert")
             for name in self.conversions
         ]
         cases = " ".join(f"WHEN {test} THEN '{reason}'" for test, reason in faults)
-        recency = self.recency if self.recency in self.target.columns else f"{_RAW}.{self.recency}"
-        return values.selectExpr("*", f"coalesce(_fault, CASE {cases} END) AS {_REASON}").selectExpr(
-            *self.target.columns,
-            f"struct({recency} AS at, {_RAW}.{self.sequence} AS sequence) AS {VERSION}",
-            f"IF(_header, '{HEADER}', IF({_REASON} IS NULL, '{GOOD}', '{BAD}')) AS {VERDICT}",
-            _REASON,
-            f"IF({_REASON} IS NULL, NULL, {_RAW}) AS {_RAW}",
+        return (
+            self._with_texts(rows)
+            .withColumns({_RAW: F.struct(*self.source.columns), **values})
+            .selectExpr("*", f"coalesce(_fault, CASE {cases} END) AS {_REASON}")
+            .selectExpr(
+                *names,
+                f"struct({self.recency} AS at, {self.sequence} AS sequence) AS {VERSION}",
+                f"IF(_header, '{HEADER}', IF({_REASON} IS NULL, '{GOOD}', '{BAD}')) AS {VERDICT}",
+                _REASON,
+                f"IF({_REASON} IS NULL, NULL, {_RAW}) AS {_RAW}",
+            )
         )
 
     def rejects(self, screened: DataFrame) -> DataFrame:
@@ -89,10 +92,10 @@ class Feed(ABC):
         bad = screened.where(f"{VERDICT} = '{BAD}'")
         return bad.selectExpr(f"{_RAW}.*", f"{_REASON} AS reason")
 
-    def latest(self, screened: DataFrame, **measures: str) -> DataFrame:
-        """Each key's latest good row with its version, and ``measures`` over all its good rows."""
+    def latest(self, screened: DataFrame) -> DataFrame:
+        """Each key's latest good row, with its version."""
         good = screened.where(f"{VERDICT} = '{GOOD}'").select(*self.target.columns, VERSION)
-        return latest_per_key(good, self.key, VERSION, **measures)
+        return latest_per_key(good, self.key, f"{VERSION}.at", f"{VERSION}.sequence")
 
     def silver_version(self) -> Column:
         """The version of a row that was in silver before the feed was merged in.
@@ -104,8 +107,8 @@ class Feed(ABC):
         return F.lit(None).cast("struct<at: timestamp_ntz, sequence: bigint>")
 
     @abstractmethod
-    def _fields(self, raw: DataFrame) -> DataFrame:
-        """Add the trimmed fields as ``_text``, ``_header``, and any ``_fault`` of the layout."""
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add each tidied field as ``_text_<column>``, ``_header``, and any layout ``_fault``."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -115,9 +118,9 @@ class ChangeFeed(Feed):
     source: ClassVar[TableSpec] = schemas.ORDER_CHANGES
     sequence: ClassVar[str] = "change_id"
 
-    def _fields(self, raw: DataFrame) -> DataFrame:
-        text = F.struct(*[tidy(f"{_RAW}.{name}").alias(name) for name in self.target.columns])
-        return raw.select(_RAW, *named(_text=text, _header="false", _fault="string(NULL)"))
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        texts = {f"_text_{name}": tidy(name) for name in self.target.columns}
+        return rows.select("*", *named(**texts, _header="false", _fault="string(NULL)"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -137,20 +140,19 @@ class CsvExport(Feed):
     def rows(self, shop: Shop) -> DataFrame:
         return super().rows(shop).where(F.col("dataset") == self.dataset)
 
-    def _fields(self, raw: DataFrame) -> DataFrame:
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
         names = list(self.target.columns)
-        text = F.struct(*[tidy(f"get(_all, {n})").alias(name) for n, name in enumerate(names)])
-        header = " AND ".join(
-            f"trim(get(_all, {n})) <=> '{name}'"
-            for n, name in enumerate(names[: self.header_fields])
-        )
+        header = " AND ".join(f"_text_{name} <=> '{name}'" for name in names[: self.header_fields])
         fault = f"""
-            CASE WHEN {_RAW}.csv_text IS NULL THEN 'the record is null'
+            CASE WHEN csv_text IS NULL THEN 'the record is null'
                  WHEN _all IS NULL THEN 'the quoting is broken'
                  WHEN size(_all) <> {len(names)} THEN size(_all) || ' fields, not {len(names)}'
             END"""
-        split = raw.withColumn("_all", csv_fields(F.col(f"{_RAW}.csv_text")))
-        return split.select(_RAW, *named(_text=text, _header=header, _fault=fault))
+        return (
+            rows.withColumn("_all", csv_fields(F.col("csv_text")))
+            .withColumns({f"_text_{name}": csv_value("_all", n) for n, name in enumerate(names)})
+            .select("*", *named(_header=header, _fault=fault))
+        )
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from feira.functions.columns import named
 from feira.functions.text import csv_fields
 from feira.operators.frames import small_frame
 from feira.plans.ingest.feeds import CSV_EXPORTS
-from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import LANDING
 from feira.sources.shop import Source, open_shop
@@ -17,64 +16,60 @@ from feira.sources.tables import StoredTable
 
 _FILE = ["dataset", "file_name"]
 _CLASSES = ("blank", "headers", "malformed", "wellformed")
+_SET_ASIDE = "set_aside"
 
 
 class Intake:
     """The ledger of landed files, and their well-formed records in ``bronze/<dataset>``.
 
-    A run writes its records aside, commits the ledger, and only then moves the records into
+    A run writes its records to a pending folder, commits the ledger, and only then moves them into
     bronze. Stopped before the commit, it has changed nothing; stopped after it, the next run
-    finishes the move.
+    finishes the move. Records that are not well-formed are kept in ``intake/set_aside``.
     """
 
     def __init__(self, work: Folder) -> None:
         self.ledger = StoredTable(work / "intake/ledger")
+        self._work = work
         self._pending = work / "intake/pending"
-        self._bronze = work / "bronze"
+
+    @property
+    def runs(self) -> int:
+        """How many runs have taken files in."""
+        return self.ledger.commits
 
     def take_in(self, records: DataFrame) -> None:
         """Take in the files among ``records`` that the ledger does not have."""
         self._finish_last_run()
         if self.ledger.exists():
             records = records.join(self.ledger.read(), _FILE, "left_anti")
-        run = self._pending.new_child("intake")
-        with cached(_classified(records)) as classified:
-            if self.ledger.exists() and classified.isEmpty():
+            if records.isEmpty():
                 return
-            wellformed = classified.where("class = 'wellformed'").drop("class")
-            files = classified.groupBy(*_FILE).agg(
-                *named(loaded_at="max(loaded_at)", records="count(*)"),
-                *named(**{name: f"count_if(class = '{name}')" for name in _CLASSES}),
-            )
-            _, entries = run_together(
-                records.sparkSession,
-                [
-                    lambda: wellformed.write.partitionBy("dataset").parquet(run.path),
-                    lambda: self.ledger.draft(files),
-                ],
-            )
-        self.ledger.extend(entries, run.name)
+        run, classified = self._pending.new_child("intake"), _classified(records)
+        classified.write.partitionBy("target").parquet(run.path)
+        stored = run.spark.read.schema(classified.schema).parquet(run.path)
+        files = stored.groupBy(*_FILE).agg(
+            *named(loaded_at="max(loaded_at)", records="count(*)"),
+            *named(**{name: f"count_if(class = '{name}')" for name in _CLASSES}),
+        )
+        self.ledger.append(files, run.name)
         self._finish_last_run()
 
-    @property
-    def runs(self) -> int:
-        """How many runs have taken files in."""
-        return self.ledger.commits
-
     def bronze(self, dataset: str, after_run: int = 0) -> DataFrame:
         """A dataset's well-formed records from the runs after ``after_run``, as they landed."""
-        folder = self._bronze / dataset
+        folder = self._work / "bronze" / dataset
         if not folder.exists():
             return small_frame(folder.spark, [], LANDING.ddl)
         records = folder.spark.read.schema(f"{LANDING.ddl}, run int").parquet(folder.path)
-        return records.where(F.col("run") > after_run).withColumn("dataset", F.lit(dataset))
+        return records.where(F.col("run") > after_run).drop("run")
 
     def _finish_last_run(self) -> None:
-        for run in self.ledger.batches[-1:]:
-            for name in (self._pending / run).names():
-                if name.startswith("dataset="):
-                    dataset = self._bronze / name.removeprefix("dataset=")
-                    (self._pending / run / name).move_into(dataset, f"run={self.runs}")
+        if not self.ledger.exists():
+            return
+        run = self._pending / self.ledger.batches[-1]
+        for name in run.names():
+            if (target := name.removeprefix("target=")) != name:
+                layer = "intake" if target == _SET_ASIDE else "bronze"
+                (run / name).move_into(self._work / layer / target, f"run={self.runs}")
 
 
 def landing_file_audit(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
@@ -85,7 +80,7 @@ def landing_file_audit(spark: SparkSession, source: Source, work_dir: WorkDir =
 
 
 def _classified(records: DataFrame) -> DataFrame:
-    """Add each record's ``class``, judged by its layout alone."""
+    """Add each record's ``class``, judged by its layout alone, and the ``target`` folder for it."""
     text = F.col("csv_text")
     first_columns = sorted({next(iter(export.target.columns)) for export in CSV_EXPORTS})
     widths = " ".join(f"WHEN '{e.dataset}' THEN {len(e.target.columns)}" for e in CSV_EXPORTS)
@@ -95,4 +90,4 @@ def _classified(records: DataFrame) -> DataFrame:
         .when(text.rlike(rf"\A({'|'.join(first_columns)}),"), "headers")
         .when(F.size(csv_fields(text)) == F.expr(f"CASE dataset {widths} END"), "wellformed")
         .otherwise("malformed"),
-    )
+    ).selectExpr("*", f"IF(class = 'wellformed', dataset, '{_SET_ASIDE}') AS target")

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from feira.errors import require
-from feira.functions.columns import named
 from feira.plans.ingest import feeds
 from feira.plans.ingest.feeds import Feed
 from feira.session import cached, run_together
@@ -19,8 +16,8 @@ from feira.sources.tables import StoredTable
 def load_feed(spark: SparkSession, source: Source, work_dir: WorkDir, feed: Feed) -> DataFrame:
     """Store each key's latest good row in ``loads/<table>/silver``, and bad rows beside it.
 
-    Neither is published unless the headers, the rejects as stored and the rows behind the silver
-    table add up to the rows read. A run on unchanged input writes nothing.
+    Neither is published unless the headers, the good rows and the rejects as stored add up to the
+    rows read. A run on unchanged input writes nothing.
     """
     shop = open_shop(spark, source)
     folder = work_folder(spark, work_dir) / "loads" / feed.target.name
@@ -34,20 +31,15 @@ def load_feed(spark: SparkSession, source: Source, work_dir: WorkDir, feed: Feed
         verdicts, read = run_together(
             spark, [screened.groupBy(feeds.VERDICT).count().collect, rows.count]
         )
-        good = Observation()
-        current = (
-            feed.latest(screened, _copies="count(*)")
-            .observe(good, *named(rows="coalesce(sum(_copies), 0)"))
-            .select(*feed.target.columns)
-        )
         kept, rejected = run_together(
             spark,
-            [lambda: silver.draft(current), lambda: quarantine.draft(feed.rejects(screened))],
+            [
+                lambda: silver.draft(feed.latest(screened).drop(feeds.VERSION)),
+                lambda: quarantine.draft(feed.rejects(screened)),
+            ],
         )
-    accounted = Counter(
-        headers=dict(verdicts).get(feeds.HEADER, 0), good=good.get["rows"], bad=rejected.rows
-    )
-    require(accounted.total() == read, f"{feed.target.name}: read {read} rows, found {accounted}")
+    found = {**dict(verdicts), feeds.BAD: rejected.rows}
+    require(sum(found.values()) == read, f"{feed.target.name}: read {read} rows, found {found}")
     quarantine.publish(rejected, version)
     silver.publish(kept, version)
     return silver.read()

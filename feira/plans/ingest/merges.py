@@ -5,62 +5,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.operators.frames import stack
 from feira.plans.ingest.feeds import ITEM_EXPORT, ORDER_FEED, VERSION, Feed, newer_than_stored
-from feira.session import cached, run_together
+from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable
+from feira.sources.tables import KeyedTable, StoredTable, materialize
 
 
 class MergedTable:
     """A silver table with a feed merged in, stored in ``silver/<table>``.
 
-    A feed row replaces all silver rows with its key, and is itself only replaced by a later
-    version. So the result does not depend on how the feed is split, ordered or repeated.
-    The column ``origin`` tells whether a row was kept, replaced original rows or was added.
+    The first batch writes the whole table and later ones only their changes, until the original
+    itself changes. A feed row replaces all silver rows with its key, and is itself only replaced
+    by a later version. So the result does not depend on how the feed is split, ordered or
+    repeated. The column ``origin`` tells whether a row was kept, replaced others or was added.
     """
 
     _UNTOUCHED = "'kept' AS origin"
 
     def __init__(self, shop: Shop, feed: Feed, work: Folder) -> None:
-        """Open the table, first copying the original unless it stems from this version of it."""
-        copy = f"silver {shop.version(feed.target)}"
+        self._basis = f"silver {shop.version(feed.target)}"
         self._feed = feed
         self._key = list(feed.key)
         self._original = shop.table(feed.target)
         self.table = KeyedTable(work / "silver" / feed.target.name, feed.key)
         self.quarantine = StoredTable(work / "quarantine" / feed.target.name)
-        if not self.table.holds(copy):
-            version = feed.silver_version().alias(VERSION)
-            self.table.replace(self._original.select("*", version, F.expr(self._UNTOUCHED)), copy)
 
-    def apply(self, rows: DataFrame, batch: str | None = None) -> None:
+    @property
+    def applied(self) -> list[str]:
+        """The recent batches that have been merged into this version of the original."""
+        return self.table.batches[1:] if self.table.holds(self._basis) else []
+
+    def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge raw rows in one commit, and quarantine the bad ones that are new."""
-        if self.table.holds(batch):
+        if batch in self.applied:
             return
-        feed = self._feed
-        as_stored = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self._original.dtypes]
-        with cached(feed.screen(rows)) as screened:
-            newer = newer_than_stored(feed.latest(screened), self.table.all_versions(), self._key)
-            touched = screened.select(*self._key).distinct()
-            changes = self._labelled(newer.selectExpr(*as_stored, VERSION), touched)
-            rejects = feed.rejects(screened)
-            draft, _ = run_together(
-                rows.sparkSession,
-                [
-                    lambda: self.table.draft(changes),
-                    lambda: self.quarantine.append_unseen(rejects, [feed.sequence], batch),
-                ],
-            )
-        self.table.extend(draft, batch)
+        original = self._original.select(
+            "*", self._feed.silver_version().alias(VERSION), F.expr(self._UNTOUCHED)
+        )
+        with cached(self._feed.screen(rows)) as screened:
+            self.quarantine.append_unseen(self._feed.rejects(screened), batch)
+            stored = self.table.all_versions() if self.applied else original
+            newer = newer_than_stored(self._feed.latest(screened), stored, self._key)
+            as_stored = {name: F.col(name).cast(kind) for name, kind in self._original.dtypes}
+            changes = materialize(newer.withColumns(as_stored)).read()
+        if self.applied:
+            self.table.upsert(self._labelled(changes), batch)
+        else:
+            untouched = original.join(changes, self._key, "left_anti")
+            draft = self.table.draft(stack([self._labelled(changes), untouched]))
+            self.table.publish(draft, self._basis, batch)
 
     def read(self) -> DataFrame:
         """The merged table as it now stands."""
         return self.table.read().drop(VERSION)
 
-    def _labelled(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
-        """Add how each change relates to the original, of which only ``touched`` keys matter."""
-        known = self._original.select(*self._key).distinct().join(touched, self._key, "left_semi")
+    def _labelled(self, changes: DataFrame) -> DataFrame:
+        """Add how each change relates to the original."""
+        known = self._original.select(*self._key).distinct().join(changes, self._key, "left_semi")
         return changes.join(known.selectExpr("*", "true AS _known"), self._key, "left").selectExpr(
             *changes.columns, "IF(_known, 'replaced', 'added') AS origin"
         )
@@ -74,9 +77,9 @@ class MergedOrders(MergedTable):
     def __init__(self, shop: Shop, work: Folder) -> None:
         super().__init__(shop, ORDER_FEED, work)
 
-    def _labelled(self, changes: DataFrame, touched: DataFrame) -> DataFrame:
+    def _labelled(self, changes: DataFrame) -> DataFrame:
         row = f"struct({', '.join(self._original.columns)})"
-        originals = self._original.join(touched, self._key, "left_semi")
+        originals = self._original.join(changes, self._key, "left_semi")
         return changes.join(
             originals.selectExpr(*self._key, f"{row} AS _before"), self._key, "left"
         ).selectExpr(
@@ -91,7 +94,7 @@ class MergedOrders(MergedTable):
 def orders_silver_upsert(
     spark: SparkSession, source: Source, work_dir: WorkDir = None
 ) -> DataFrame:
-    """Merge the order feed into a copy of the silver orders: insert new ones, update the changed."""
+    """Merge the order feed into a copy of the silver orders: insert new ones, update the rest."""
     shop = open_shop(spark, source)
     orders = MergedOrders(shop, work_folder(spark, work_dir))
     batch = f"feed {shop.version(ORDER_FEED.source)}"
@@ -100,7 +103,7 @@ def orders_silver_upsert(
 
 
 def items_silver_merge(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
-    """Merge the landed item exports into a copy of the silver items, corrections replacing lines."""
+    """Merge the landed item exports into a copy of the silver items; corrections replace lines."""
     shop = open_shop(spark, source)
     items = MergedTable(shop, ITEM_EXPORT, work_folder(spark, work_dir))
     batch = f"feed {shop.version(ITEM_EXPORT.source)}"

@@ -12,15 +12,29 @@ from feira.plans.orders import ORDER_TABLES, complete_orders
 from feira.plans.rules import CANCELED, delivery_days, is_late, punctuality
 from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import REVIEWS
-from feira.sources.shop import Source, open_shop
+from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
 
 
+def order_activity(shop: Shop) -> DataFrame:
+    """What the next three reports need of each order in the sales mart."""
+    return complete_orders(shop).select(
+        "status_pedido",
+        *named(
+            ano_mes=month_label("data_compra"),
+            hora_do_dia="hour(data_compra)",
+            estado_cliente="customer_state",
+            situacao_logistica=punctuality(),
+            faturamento_produtos="goods * payment_rows",
+        ),
+    )
+
+
 def orders_by_hour_state(spark: SparkSession, source: Source) -> DataFrame:
     """Orders by hour of the day and customer state, to show when each region shops."""
     return (
-        complete_orders(open_shop(spark, source))
-        .groupBy(*named(hora_do_dia="hour(data_compra)", estado_cliente="customer_state"))
+        order_activity(open_shop(spark, source))
+        .groupBy("hora_do_dia", "estado_cliente")
         .agg(*named(quantidade_pedidos=as_int("count(*)")))
     )
 
@@ -28,8 +42,8 @@ def orders_by_hour_state(spark: SparkSession, source: Source) -> DataFrame:
 def delay_impact(spark: SparkSession, source: Source) -> DataFrame:
     """Orders by status and punctuality, to show whether delays and cancellations go together."""
     return (
-        complete_orders(open_shop(spark, source))
-        .groupBy("status_pedido", *named(situacao_logistica=punctuality()))
+        order_activity(open_shop(spark, source))
+        .groupBy("status_pedido", "situacao_logistica")
         .agg(*named(total_pedidos=as_int("count(*)")))
     )
 
@@ -40,14 +54,9 @@ def monthly_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     The revenue is an estimate, as the mart counts an order's goods once per payment;
     ``fan_out_inflation`` tells by how much it is off.
     """
-    return (
-        complete_orders(open_shop(spark, source))
-        .groupBy(*named(ano_mes=month_label("data_compra")))
-        .agg(
-            *named(
-                total_pedidos=as_int("count(*)"), faturamento_estimado="sum(goods * payment_rows)"
-            )
-        )
+    months = order_activity(open_shop(spark, source)).groupBy("ano_mes")
+    return months.agg(
+        *named(total_pedidos=as_int("count(*)"), faturamento_estimado="sum(faturamento_produtos)")
     )
 
 
@@ -57,16 +66,10 @@ def delay_review_scores(spark: SparkSession, source: Source) -> DataFrame:
     An order's score is that of its last edited valid review; of two at once, the harsher.
     """
     shop = open_shop(spark, source)
-    reviews, *_ = shop.tables(REVIEWS, *ORDER_TABLES)
-    valid = reviews.where("review_score BETWEEN 1 AND 5")
-    scores = latest_per_key(
-        valid.select("order_id", "updated_at", "review_score"),
-        ["order_id"],
-        F.expr("struct(updated_at, -review_score)"),
-    )
+    valid = shop.table(REVIEWS).where("review_score BETWEEN 1 AND 5")
+    scores = latest_per_key(valid, ["order_id"], "updated_at", "-review_score")
     return (
-        complete_orders(shop)
-        .join(scores, "order_id", "left")
+        complete_orders(shop, scores)
         .groupBy(*named(situacao_logistica=punctuality()))
         .agg(
             *named(

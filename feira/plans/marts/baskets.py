@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
-from feira.functions.money import percent, ratio
-from feira.plans.orders import ORDER_TABLES, categorised_items, item_totals, paid_orders
+from feira.functions.money import percent, ratio, to_money
+from feira.plans.orders import categorised_items, item_totals, paid_orders
 from feira.plans.rules import is_standing
-from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PRODUCTS
+from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS
 from feira.sources.shop import Shop, Source, open_shop
 
 # Cart labels as reports show them.
@@ -18,9 +18,14 @@ MULTIPLE_CART = "2. Carrinho Múltiplo (2 a 3 Itens)"
 BULKY_CART = "3. Carrinho Volumoso (+3 Itens)"
 
 
+def basket_sizes(shop: Shop) -> DataFrame:
+    """Each order's number of item rows, as ``size``."""
+    return shop.table(ITEMS).groupBy("order_id").agg(*named(size="count(*)")).select("size")
+
+
 def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """How many orders, and what share of them, have each number of item rows."""
-    per_size = _basket_sizes(open_shop(spark, source)).groupBy("size").count()
+    per_size = basket_sizes(open_shop(spark, source)).groupBy("size").count()
     all_orders = per_size.agg(F.sum("count")).scalar()
     return per_size.withColumn("all_orders", all_orders).select(
         *named(
@@ -34,7 +39,7 @@ def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
 def basket_size_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row on basket sizes: mean, range, and the share of orders with several items."""
     several = "count_if(size > 1)"
-    return _basket_sizes(open_shop(spark, source)).agg(
+    return basket_sizes(open_shop(spark, source)).agg(
         *named(
             total_pedidos=as_int("count(*)"),
             media_itens_por_pedido=ratio("sum(size)", "count(*)"),
@@ -82,7 +87,7 @@ def cart_profile(spark: SparkSession, source: Source) -> DataFrame:
         .when(F.expr("sum(units) > count(*) AND sum(units) <= 3 * count(*)"), MULTIPLE_CART)
         .otherwise(BULKY_CART)
     )
-    mean_spend = ratio("sum(exact_paid)", "count(*)", half_even=True)
+    mean_spend = to_money("sum(paid_cents)", per="count(*)", half_even=True)
     return (
         orders.where(is_standing())
         .groupBy("customer_unique_id")
@@ -103,25 +108,21 @@ def cart_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's mean cart size and goods value, over all their orders, paid or not."""
     orders, customers, items = open_shop(spark, source).tables(ORDERS, CUSTOMERS, ITEMS)
     return (
-        orders.join(customers, "customer_id")
-        .join(item_totals(items), "order_id")
+        orders.join(item_totals(items), "order_id")
+        .join(customers, "customer_id")
         .groupBy("customer_unique_id")
         .agg(
             *named(
                 total_pedidos="count(*)",
                 total_itens="sum(units)",
                 media_itens_por_pedido=ratio("sum(units)", "count(*)"),
-                ticket_medio=ratio("sum(exact_goods)", "count(*)"),
+                ticket_medio=to_money("sum(goods_cents)", per="count(*)"),
             )
         )
     )
 
 
-def _basket_sizes(shop: Shop) -> DataFrame:
-    return shop.table(ITEMS).groupBy("order_id").agg(*named(size="count(*)"))
-
-
 def _paid_carts(shop: Shop, **measures: str) -> DataFrame:
     """Paid orders with the totals, and further ``measures``, of their catalogued items."""
-    shop.tables(*ORDER_TABLES, PRODUCTS)
-    return paid_orders(shop).join(item_totals(categorised_items(shop), **measures), "order_id")
+    carts = item_totals(categorised_items(shop), **measures)
+    return paid_orders(shop, carts).where("units IS NOT NULL")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feira.functions.columns import as_int, named
+from feira.functions.columns import as_int, named, sql_double
 from feira.functions.moments import moment, whole_days
-from feira.functions.money import percent, ratio, to_the_cent
+from feira.functions.money import percent, to_money
 from feira.operators.frames import unpivot_figures
 from feira.operators.quantiles import values_at_ranks
 from feira.plans.orders import complete_orders, paid_orders, purchases
@@ -15,8 +17,6 @@ from feira.plans.rules import is_delivered, loyalty_class
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import materialize
 
-TOP_PERCENTAGES = (10, 20, 50)
-
 
 def recurring_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Repeat buyers with their spend, time as a customer and loyalty class.
@@ -33,8 +33,8 @@ def recurring_customers(spark: SparkSession, source: Source) -> DataFrame:
             "customer_state",
             *named(
                 total_pedidos=as_int("orders"),
-                gasto_total=to_the_cent("spend"),
-                ticket_medio=ratio("spend", "payments"),
+                gasto_total=to_money("paid_cents"),
+                ticket_medio=to_money("paid_cents", per="payments"),
                 primeira_compra="date(earliest)",
                 ultima_compra="date(latest)",
                 dias_como_cliente=whole_days("earliest", "latest"),
@@ -64,10 +64,11 @@ def customers_split_by_place(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def customer_recency(spark: SparkSession, source: Source) -> DataFrame:
+def customer_recency(spark: SparkSession, source: Source, *, as_of: str | None = None) -> DataFrame:
     """Each person's last order in the sales mart, and the days from it to the mart's latest.
 
-    Measuring against the data instead of the clock gives the same answer on any day.
+    Measuring against the data instead of the clock gives the same answer on any day. ``as_of``
+    names another moment to measure against, in ISO notation.
     """
     people = materialize(
         complete_orders(open_shop(spark, source))
@@ -75,36 +76,35 @@ def customer_recency(spark: SparkSession, source: Source) -> DataFrame:
         .agg(*named(data_ultima_compra="max(data_compra)")),
         latest="max(data_ultima_compra)",
     )
-    latest = moment(people.figures["latest"])
-    return people.read().withColumn("dias_de_recencia", whole_days("data_ultima_compra", latest))
+    now = moment(datetime.fromisoformat(as_of) if as_of else people.figures["latest"])
+    return people.read().withColumn("dias_de_recencia", whole_days("data_ultima_compra", now))
 
 
-def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, source: Source, *, top_percentages: Sequence[int] = (10, 20, 50)
+) -> DataFrame:
     """The share of revenue that the top 10, 20 and 50 percent of customers bring.
 
-    Nobody is ranked: it is enough to know the revenue at each group's border. Everyone above it
-    is in the group, and the remaining places are worth the border's revenue each.
+    Nobody is ranked: it is enough to know the revenue at each group's border. Every place in the
+    group is worth that much, plus whatever its customer brings beyond it.
     """
     customers = materialize(
         purchases(open_shop(spark, source))
         .groupBy("customer_unique_id")
-        .agg(*named(revenue="coalesce(sum(exact_paid), 0)"))
+        .agg(*named(revenue="coalesce(sum(paid_cents), 0)"))
         .select("revenue")
     )
     revenues, everyone = customers.read(), customers.rows
-    sizes = {top: (everyone * top + 99) // 100 for top in TOP_PERCENTAGES}
+    sizes = {top: (everyone * top + 99) // 100 for top in top_percentages}
     borders = values_at_ranks(
         revenues, ["revenue"], lambda count: [count - size for size in sizes.values()]
     )["revenue"]
-    revenue, comparable = F.col("revenue"), F.col("revenue").cast("double")
     groups = {}
     for top, size in sizes.items():
-        border, places = borders.at.get(everyone - size), F.lit(size).cast("bigint")
-        inside = F.sum(F.when(comparable > border, revenue).otherwise(0))
-        on_border = F.max(F.when(comparable == border, revenue))
-        total = inside + on_border * (places - F.count_if(comparable > border))
+        border = sql_double(borders.at.get(everyone - size, 0))
+        total = f"{size} * {border} + sum(greatest(revenue - {border}, 0))"
         groups[f"Top {top}%"] = {
-            "clientes": places,
+            "clientes": f"bigint({size})",
             "percentual_receita": percent(total, "sum(revenue)"),
         }
     return unpivot_figures(revenues, groups, label="grupo")
@@ -119,7 +119,7 @@ def _delivered_by_place(shop: Shop) -> DataFrame:
         .agg(
             *named(
                 orders="count(*)",
-                spend="sum(exact_paid)",
+                paid_cents="sum(paid_cents)",
                 payments="sum(payment_values)",
                 earliest="min(data_compra)",
                 latest="max(data_compra)",

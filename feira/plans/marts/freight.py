@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import exact_sum, percent
+from feira.functions.money import percent, sum_cents
 from feira.operators.ranking import with_position
 from feira.plans.orders import item_totals
 from feira.sources.folders import WorkDir, work_folder
@@ -23,7 +23,7 @@ def freight_share(spark: SparkSession, source: Source) -> DataFrame:
     totals = item_totals(
         open_shop(spark, source).table(ITEMS),
         billed="sum(price + freight_value)",
-        exact_billed=exact_sum("price + freight_value"),
+        billed_cents=sum_cents("price + freight_value"),
     )
     return totals.select(
         "order_id",
@@ -32,7 +32,7 @@ def freight_share(spark: SparkSession, source: Source) -> DataFrame:
             total_produtos="goods",
             total_frete="freight",
             valor_total_pedido="billed",
-            percentual_frete_proporcional=percent("exact_freight", "exact_billed"),
+            percentual_frete_proporcional=percent("freight_cents", "billed_cents"),
         ),
     )
 
@@ -45,10 +45,11 @@ def freight_share_ranking(
     Orders without a percentage come first, as they are the ones to look into.
     """
     shop = open_shop(spark, source)
-    export = StoredTable(work_folder(spark, work_dir) / "exports/freight_share_ranking")
-    version = shop.version(ITEMS)
-    if not export.holds(version):
+
+    def ranking() -> DataFrame:
         shares = freight_share(spark, shop).select("order_id", "percentual_frete_proporcional")
         order = [F.desc_nulls_first("percentual_frete_proporcional"), "order_id"]
-        export.replace(with_position(shares, order, "position"), version)
-    return export.read()
+        return with_position(shares, order, "position")
+
+    export = StoredTable(work_folder(spark, work_dir) / "exports/freight_share_ranking")
+    return export.refresh(ranking, shop.version(ITEMS))

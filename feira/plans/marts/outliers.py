@@ -29,7 +29,7 @@ _TOLERANCE = 1e-9
 
 @dataclass(frozen=True)
 class Fences:
-    """The limits 1.5 interquartile ranges beyond the quartiles; None for a column without values."""
+    """The limits 1.5 interquartile ranges beyond the quartiles; None if there are no values."""
 
     lower: float | None
     upper: float | None

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import exact_sum, ratio
+from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import small_frame
 from feira.operators.quantiles import APPROXIMATE_ACCURACY, exact_quantiles
 from feira.plans.marts.outliers import ItemFences
@@ -22,17 +22,14 @@ _QUARTILES = (0.25, 0.5, 0.75)
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered orders, revenue and mean item price per product category."""
     shop = open_shop(spark, source)
-    shop.tables(ITEMS, PRODUCTS, ORDERS)
     sales = _delivered_sales(
-        shop,
-        categorised_items(shop),
-        named(goods="sum(price)", exact_goods=exact_sum("price"), prices="count(price)"),
+        shop, goods="sum(price)", goods_cents=sum_cents("price"), prices="count(price)"
     )
     return sales.groupBy("categoria_produto").agg(
         *named(
             quantidade_vendas="count(*)",
             receita_total_produtos="sum(goods)",
-            preco_medio_produto=ratio("sum(exact_goods)", "sum(prices)"),
+            preco_medio_produto=to_money("sum(goods_cents)", per="sum(prices)"),
         )
     )
 
@@ -40,18 +37,15 @@ def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
 def category_revenue_without_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """Category revenue with and without outlying items, to show how much rests on them."""
     shop = open_shop(spark, source)
-    items, _, _ = shop.tables(ITEMS, PRODUCTS, ORDERS)
-    flagged = categorised_items(shop).withColumn("outlier", ItemFences.of(items).is_outlier())
+    is_outlier = ItemFences.of(shop.table(ITEMS)).is_outlier()
+    clean_price = F.when(is_outlier, None).otherwise(F.col("price"))
     sales = _delivered_sales(
         shop,
-        flagged,
-        named(
-            rows="count(*)",
-            outliers="count_if(outlier)",
-            goods="sum(price)",
-            clean_goods="sum(price) FILTER (WHERE outlier IS NOT TRUE)",
-            clean_prices="count(price) FILTER (WHERE outlier IS NOT TRUE)",
-        ),
+        rows="count(*)",
+        outliers=F.count_if(is_outlier),
+        goods="sum(price)",
+        clean_goods=F.sum(clean_price),
+        clean_prices=F.count(clean_price),
     )
     return sales.groupBy("categoria_produto").agg(
         *named(
@@ -114,11 +108,12 @@ def _product_prices(items: DataFrame) -> DataFrame:
     return items.where("price IS NOT NULL").groupBy("product_id").agg(*named(price="avg(price)"))
 
 
-def _delivered_sales(shop: Shop, items: DataFrame, measures: list) -> DataFrame:
+def _delivered_sales(shop: Shop, **measures: Column | str) -> DataFrame:
     """``measures`` per delivered order and category; counting these rows counts distinct orders."""
     delivered = shop.table(ORDERS).where(is_delivered())
     return (
-        items.groupBy("order_id", *named(categoria_produto="product_category_name"))
-        .agg(*measures)
+        categorised_items(shop)
+        .groupBy("order_id", *named(categoria_produto="product_category_name"))
+        .agg(*named(**measures))
         .join(delivered, "order_id", "left_semi")
     )

@@ -10,6 +10,7 @@ from feira.operators.joins import join_lookup
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION, newer_than_stored
 from feira.plans.marts.sales import sales_analytics, sales_mart_columns
 from feira.plans.orders import IS_COMPLETE, ORDER_TABLES, all_orders
+from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS
 from feira.sources.shop import Shop, Source, open_shop
@@ -39,8 +40,9 @@ class CurrentSalesMart:
         if self.table.holds(batch):
             return
         applied = self.table.all_versions().withColumnRenamed("id_pedido", "order_id")
-        latest = ORDER_FEED.latest(ORDER_FEED.screen(changes))
-        orders = materialize(newer_than_stored(latest, applied, ORDER_FEED.key)).read()
+        with cached(ORDER_FEED.screen(changes)) as screened:
+            newer = newer_than_stored(ORDER_FEED.latest(screened), applied, ORDER_FEED.key)
+            orders = materialize(newer).read()
         rows = (
             all_orders(self._narrowed_to(orders))
             .join(orders.select("order_id", VERSION), "order_id")
@@ -62,7 +64,7 @@ class CurrentSalesMart:
 
 
 def sales_mart_incremental_refresh(
-    spark: SparkSession, source: Source, work_dir: WorkDir = None, batches: int = 2
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, batches: int = 2
 ) -> DataFrame:
     """Bring the stored sales mart up to date with the order feed, without rebuilding it.
 
@@ -71,9 +73,8 @@ def sales_mart_incremental_refresh(
     """
     shop = open_shop(spark, source)
     feed_version = shop.version(ORDER_CHANGES)
-    changes, *_ = shop.tables(ORDER_CHANGES, *ORDER_TABLES)
     mart = CurrentSalesMart(shop, work_folder(spark, work_dir) / "marts/current_sales_mart")
-    for number, rows in enumerate(_by_arrival(changes, batches), start=1):
+    for number, rows in enumerate(_by_arrival(shop.table(ORDER_CHANGES), batches), start=1):
         mart.apply(rows, f"feed {feed_version}, batch {number} of {batches}")
     return mart.read()
 

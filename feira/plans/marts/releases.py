@@ -11,11 +11,13 @@ from pyspark.sql.types import StructType
 
 from feira.errors import require
 from feira.operators.frames import small_frame
+from feira.plans.marts.activity import order_activity
+from feira.plans.marts.baskets import basket_sizes
 from feira.plans.marts.catalogue import COUNT_MARTS, ITEM_MARTS, Mart
 from feira.plans.orders import ORDER_TABLES
-from feira.session import run_together
+from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.schemas import ITEMS, PRODUCTS, TableSpec, require_types
+from feira.sources.schemas import ITEMS, PRODUCTS, require_types
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import CommitLog, write_parquet
 
@@ -39,12 +41,9 @@ class MartFamily:
         self._folder = folder
         self._in_force = CommitLog(folder)
 
-    def build(
-        self, shop: Shop, marts: Sequence[Mart], inputs: Sequence[TableSpec]
-    ) -> dict[str, dict[str, Any]]:
-        """Complete the release for these inputs; give each mart's location and figures."""
-        release = f"release-{shop.version(*inputs)}"
-        shop.tables(*inputs)
+    def build(self, shop: Shop, marts: Sequence[Mart], version: str) -> dict[str, dict[str, Any]]:
+        """Complete the release for this version of the inputs; give each mart's figures."""
+        release = f"release-{version}"
         steps = [partial(self._build_mart, shop, mart, f"{release}/{mart.name}") for mart in marts]
         return dict(zip((mart.name for mart in marts), run_together(shop.spark, steps)))
 
@@ -70,7 +69,8 @@ class MartFamily:
             written = write_parquet(rows, folder.new_child("part"), **totals)
             stored = shop.spark.read.parquet(written.folder.path)
             declared = StructType.fromDDL(mart.schema.format(**dict(shop.table(ITEMS).dtypes)))
-            require_types(mart.name, stored, {f.name: [f.dataType.simpleString()] for f in declared})
+            types = {field.name: [field.dataType.simpleString()] for field in declared}
+            require_types(mart.name, stored, types)
             require(stored.columns == declared.names, f"{mart.name} has columns {stored.columns}")
             built.commit(
                 location=f"{location}/{written.folder.name}",
@@ -82,8 +82,9 @@ class MartFamily:
 
 def item_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Rebuild and publish the seven marts over the item table's numbers; report their sizes."""
+    shop = open_shop(spark, source)
     family = MartFamily(work_folder(spark, work_dir) / "marts/item_marts")
-    built = family.build(open_shop(spark, source), ITEM_MARTS, ITEM_MART_INPUTS)
+    built = family.build(shop, ITEM_MARTS, shop.version(*ITEM_MART_INPUTS))
     family.publish(built)
     sizes = [(name, mart["rows"]) for name, mart in built.items()]
     return small_frame(spark, sizes, "mart string, row_count bigint")
@@ -91,8 +92,12 @@ def item_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir =
 
 def count_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Rebuild the six counting marts and publish them if their types and totals hold."""
+    shop = open_shop(spark, source)
+    version = shop.version(*ORDER_TABLES)
     family = MartFamily(work_folder(spark, work_dir) / "marts/count_marts")
-    built = family.build(open_shop(spark, source), COUNT_MARTS, ORDER_TABLES)
+    # Five of the marts start from one of these two, and Spark finds them in its cache.
+    with cached(order_activity(shop)), cached(basket_sizes(shop)):
+        built = family.build(shop, COUNT_MARTS, version)
     for names in _SAME_ORDERS:
         totals = {name: built[name]["orders"] for name in names}
         require(len(set(totals.values())) == 1, f"marts disagree on their orders: {totals}")
@@ -103,6 +108,5 @@ def count_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir =
         require(counts_are_int, f"{mart.name} stores counts that are not 32-bit integers")
         report.append((mart.name, stored["rows"], stored["orders"], counts_are_int))
     family.publish(built)
-    return small_frame(
-        spark, report, "mart string, row_count bigint, orders_counted bigint, counts_are_int boolean"
-    )
+    ddl = "mart string, row_count bigint, orders_counted bigint, counts_are_int boolean"
+    return small_frame(spark, report, ddl)

@@ -90,7 +90,7 @@ def sales_mart_true_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_mart_all_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """The sales mart's totals for every order, flagging what an order lacks instead of hiding it."""
+    """The sales mart's totals for every order, with flags for what it lacks."""
     return all_orders(open_shop(spark, source)).select(
         F.col("order_id").alias("id_pedido"),
         "status_pedido",

@@ -29,6 +29,7 @@ def items_type_migration(
     on it.
     """
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
+    version = f"{shop.version(*ITEM_MART_INPUTS)}-double"
     migration = Migration(shop, ITEMS, ITEM_NUMBERS, work)
     dependents = item_marts_using(ITEM_NUMBERS)
     listing = small_frame(spark, [(mart.name,) for mart in dependents], "mart string")
@@ -46,11 +47,10 @@ def items_type_migration(
     )
     if all_passed(report):
         migration.publish("double")
-        version = f"{shop.version(*ITEM_MART_INPUTS)}-double"
         frames = dict(zip((s.name for s in ITEM_MART_INPUTS), shop.tables(*ITEM_MART_INPUTS)))
-        migrated = Shop(spark, {**frames, ITEMS.name: migration.table_in_force()}, version)
+        migrated = Shop(spark, {**frames, ITEMS.name: migration.table_in_force()})
         marts = MartFamily(work / "marts/item_marts")
-        marts.publish(marts.build(migrated, dependents, ITEM_MART_INPUTS))
+        marts.publish(marts.build(migrated, dependents, version))
     return report
 
 

@@ -24,7 +24,7 @@ class Migration:
     def __init__(
         self, shop: Shop, spec: TableSpec, expected: Mapping[str, Collection[str]], work: Folder
     ) -> None:
-        """Confirm that the columns have one of their ``expected`` types, and store their profile."""
+        """Confirm that each column has one of its ``expected`` types, and store the profile."""
         self._columns = list(expected)
         self._folder = work / "migrations" / spec.name
         self._version = shop.version(spec)

@@ -2,8 +2,10 @@
 
 Items and payments are reduced to one row per order before any join. That is done within each
 task first, so an order with a third of all rows costs no more than any other, and the pairs of an
-order's items and payments are never formed. Catalyst drops the measures that a job does not use,
-down to the Parquet scan.
+order's items and payments are never formed. All joins on ``order_id`` share one shuffle. The
+customers are joined last, when most jobs no longer need to carry that key, and in a plain join
+that Spark can split if very many orders name one customer row. Catalyst drops the measures that a
+job does not use, down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -12,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
-from feira.functions.money import exact_sum
+from feira.functions.money import sum_cents
 from feira.operators.joins import join_lookup
-from feira.plans.rules import is_standing
+from feira.plans.rules import counts_as_purchase
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from feira.sources.shop import Shop
 
@@ -33,8 +35,8 @@ def item_totals(items: DataFrame, **more: Column | str) -> DataFrame:
             units="count(order_item_id)",
             goods="sum(price)",
             freight="sum(freight_value)",
-            exact_goods=exact_sum("price"),
-            exact_freight=exact_sum("freight_value"),
+            goods_cents=sum_cents("price"),
+            freight_cents=sum_cents("freight_value"),
             **more,
         )
     )
@@ -47,9 +49,9 @@ def payment_totals(payments: DataFrame) -> DataFrame:
             payment_rows="count(*)",
             payment_values="count(payment_value)",
             paid="sum(payment_value)",
-            exact_paid=exact_sum("payment_value"),
+            paid_cents=sum_cents("payment_value"),
             max_installments="CAST(max(payment_installments) AS bigint)",
-            payment_types="array_sort(collect_set(payment_type))",
+            payment_types="sort_array(collect_set(payment_type))",
         )
     )
 
@@ -61,34 +63,34 @@ def categorised_items(shop: Shop, how: str = "inner") -> DataFrame:
     return join_lookup(items, categories, "product_id", how)
 
 
-def paid_orders(shop: Shop) -> DataFrame:
-    """One row per order that has a customer row and a payment, with both."""
-    orders, customers, payments = shop.tables(*PURCHASE_TABLES)
-    return orders.join(customers, "customer_id").join(payment_totals(payments), "order_id")
-
+def paid_orders(shop: Shop, details: DataFrame | None = None) -> DataFrame:
+    """One row per order that has a customer row and a payment, with both.
 
-def counts_as_purchase() -> Column:
-    """Whether a paid order tells something about a customer: it stands, is dated, has a buyer."""
-    return is_standing() & F.expr("data_compra IS NOT NULL AND customer_unique_id IS NOT NULL")
+    Further ``details`` by ``order_id`` are added to the orders that have them.
+    """
+    orders, customers, payments = shop.tables(*PURCHASE_TABLES)
+    paid = orders.join(payment_totals(payments), "order_id")
+    return _with_details(paid, details).join(customers, "customer_id")
 
 
-def purchases(shop: Shop) -> DataFrame:
-    """The paid orders on which customers are judged."""
-    return paid_orders(shop).where(counts_as_purchase())
+def purchases(shop: Shop, details: DataFrame | None = None) -> DataFrame:
+    """The ``paid_orders`` on which customers are judged."""
+    return paid_orders(shop, details).where(counts_as_purchase())
 
 
-def complete_orders(shop: Shop) -> DataFrame:
-    """One row per order that has a customer row, an item and a payment, with all three."""
-    *_, items = shop.tables(*ORDER_TABLES)
-    return paid_orders(shop).join(item_totals(items), "order_id")
+def complete_orders(shop: Shop, details: DataFrame | None = None) -> DataFrame:
+    """The ``paid_orders`` that also have an item, with their item totals."""
+    orders, customers, payments, items = shop.tables(*ORDER_TABLES)
+    sold = orders.join(payment_totals(payments), "order_id").join(item_totals(items), "order_id")
+    return _with_details(sold, details).join(customers, "customer_id")
 
 
-def orders_with_payments(shop: Shop) -> DataFrame:
+def orders_paid_or_not(shop: Shop, details: DataFrame | None = None) -> DataFrame:
     """Like ``paid_orders``, but every order is kept and flags say what it has."""
     orders, customers, payments = shop.tables(*PURCHASE_TABLES)
     return (
-        orders.join(customers.withColumn("_known", F.lit(True)), "customer_id", "left")
-        .join(payment_totals(payments), "order_id", "left")
+        _with_details(orders.join(payment_totals(payments), "order_id", "left"), details)
+        .join(customers.withColumn("_known", F.lit(True)), "customer_id", "left")
         .selectExpr(
             "* EXCEPT (_known)",
             "_known IS NOT NULL AS has_customer",
@@ -99,18 +101,14 @@ def orders_with_payments(shop: Shop) -> DataFrame:
 
 def all_orders(shop: Shop) -> DataFrame:
     """Like ``complete_orders``, but every order is kept and flags say what it has."""
-    *_, items = shop.tables(*ORDER_TABLES)
-    return (
-        orders_with_payments(shop)
-        .join(item_totals(items), "order_id", "left")
-        .selectExpr("*", "item_rows IS NOT NULL AS has_items")
-    )
+    orders = orders_paid_or_not(shop, item_totals(shop.table(ITEMS)))
+    return orders.selectExpr("*", "item_rows IS NOT NULL AS has_items")
 
 
 def paired_totals() -> dict[str, Column]:
     """The sales mart's totals, which run over every pairing of an order's items and payments.
 
-    Each item is in as many pairs as there are payments and the other way round, so the totals are
+    Each item is in as many pairs as there are payments and vice versa, so the totals are
     products of the two sides' own. A side without rows pairs as one row of nulls.
     """
     return {
@@ -121,3 +119,7 @@ def paired_totals() -> dict[str, Column]:
         "custo_frete": F.expr("freight * coalesce(payment_rows, 1)"),
         "valor_efetivamente_pago": F.expr("paid * coalesce(item_rows, 1)"),
     }
+
+
+def _with_details(orders: DataFrame, details: DataFrame | None) -> DataFrame:
+    return orders if details is None else orders.join(details, "order_id", "left")

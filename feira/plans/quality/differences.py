@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import MONEY, exact_sum, to_the_cent
+from feira.functions.money import MONEY, sum_cents, to_money
 from feira.functions.text import to_moment
 from feira.operators.frames import latest_per_key, stack
-from feira.plans.orders import ORDER_TABLES, complete_orders
+from feira.plans.orders import complete_orders
 from feira.plans.rules import delay_days, delivery_days
 from feira.sources.schemas import ITEMS, ORDER_CHANGES, ORDER_MOMENTS, PAYMENTS
 from feira.sources.shop import Source, open_shop
@@ -19,15 +19,13 @@ def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that were paid more or less than goods plus freight, or lack one of the sides."""
     items, payments = open_shop(spark, source).tables(ITEMS, PAYMENTS)
     # A side's total is null exactly when the order has no row on that side.
-    entries = stack(
-        [
-            items.selectExpr("order_id", "coalesce(price, 0) + coalesce(freight_value, 0) AS billed"),
-            payments.selectExpr("order_id", "coalesce(payment_value, 0) AS paid"),
-        ]
-    )
+    bills = items.selectExpr("order_id", "zeroifnull(price) + zeroifnull(freight_value) AS billed")
+    receipts = payments.selectExpr("order_id", "zeroifnull(payment_value) AS paid")
     return (
-        entries.groupBy("order_id")
-        .agg(*named(billed=to_the_cent(exact_sum("billed")), paid=to_the_cent(exact_sum("paid"))))
+        stack([bills, receipts])
+        .groupBy("order_id")
+        .agg(*named(billed=sum_cents("billed"), paid=sum_cents("paid")))
+        .withColumns({"billed": to_money("billed"), "paid": to_money("paid")})
         .where("billed IS DISTINCT FROM paid")
         .selectExpr(
             "*",
@@ -48,20 +46,21 @@ def sales_mart_layer_diff(spark: SparkSession, source: Source) -> DataFrame:
     show it. These are the figures that move when such a mart is retired.
     """
     shop = open_shop(spark, source)
-    changes, *_ = shop.tables(ORDER_CHANGES, *ORDER_TABLES)
-    figures = {"status": "status_pedido", "delivery_days": delivery_days(), "delay_days": delay_days()}
+    figures = {
+        "status": "status_pedido",
+        "delivery_days": delivery_days(),
+        "delay_days": delay_days(),
+    }
     shown = F.struct(*named(**figures))
-    typed = changes.withColumns({name: to_moment(F.col(name)) for name in ORDER_MOMENTS})
-    raw = latest_per_key(
-        typed.select("order_id", *named(raw=shown, version="struct(changed_at, change_id)")),
-        ["order_id"],
-        "version",
+    raw = (
+        latest_per_key(shop.table(ORDER_CHANGES), ["order_id"], "changed_at", "change_id")
+        .withColumns({name: to_moment(F.col(name)) for name in ORDER_MOMENTS})
+        .select("order_id", shown.alias("raw"))
     )
     return (
-        complete_orders(shop)
-        .select("order_id", shown.alias("silver"))
-        .join(raw, "order_id")
-        .where("raw IS DISTINCT FROM silver")
+        complete_orders(shop, raw)
+        .withColumn("silver", shown)
+        .where("raw IS NOT NULL AND raw IS DISTINCT FROM silver")
         .selectExpr(
             "order_id AS id_pedido",
             *[f"{side}.{name} AS {side}_{name}" for name in figures for side in ("raw", "silver")],

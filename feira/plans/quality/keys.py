@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import to_the_cent
-from feira.functions.text import clean_key
-from feira.operators.frames import small_frame, stack, stack_labelled
-from feira.plans.orders import ORDER_TABLES, payment_totals
+from feira.operators.frames import small_frame, stack_labelled
 from feira.sources.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -21,8 +16,7 @@ from feira.sources.schemas import (
     REVIEWS,
     SILVER_TABLES,
 )
-from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import materialize
+from feira.sources.shop import Source, open_shop
 
 _JOIN_KEYS = (
     (ORDERS, "order_id"),
@@ -35,9 +29,6 @@ _JOIN_KEYS = (
     (PRODUCTS, "product_id"),
 )
 
-# Keys that should also occur in the orders' column of the same name.
-_ORDER_KEYS = {ITEMS: "order_id", PAYMENTS: "order_id", CUSTOMERS: "customer_id"}
-
 # What should identify one row of each table.
 _ROW_KEYS = {
     ITEMS: ("order_id", "order_item_id"),
@@ -46,41 +37,34 @@ _ROW_KEYS = {
     CUSTOMERS: ("lower(trim(customer_id))",),
 }
 
-# A key cut shorter than this says too little about the key that was meant.
-_SHORTEST_STEM = 16
-
 
 def key_hygiene(spark: SparkSession, source: Source) -> DataFrame:
     """For every join key, count the values that are null, padded, upper case or unusually short."""
     tables = dict(zip(SILVER_TABLES, open_shop(spark, source).tables(*SILVER_TABLES)))
-    column = ["table_name", "column_name"]
-    keys = [
-        tables[spec].selectExpr(
-            f"'{spec.name}' AS table_name", f"'{key}' AS column_name", f"{key} AS key", "1 AS rows"
-        )
-        for spec, key in _JOIN_KEYS
-    ]
-    # Keeps the keys of an empty table in the report.
-    no_rows = small_frame(
-        spark,
-        [(spec.name, key, 0) for spec, key in _JOIN_KEYS],
-        "table_name string, column_name string, rows int",
-    )
+    numbered = dict(enumerate(_JOIN_KEYS))
+    keys = {n: tables[spec].selectExpr(f"{key} AS key") for n, (spec, key) in numbered.items()}
     per_length = (
-        stack([*keys, no_rows])
-        .groupBy(*column, *named(length="length(trim(key))"))
+        stack_labelled(keys, "number")
+        .groupBy("number", *named(length="length(trim(key))"))
         .agg(
             *named(
-                rows="sum(rows)",
-                padded="count_if(key <> trim(key))",
+                rows="count(*)",
+                padded="count_if(startswith(key, ' ') OR endswith(key, ' '))",
                 upper_case="count_if(key RLIKE '[A-Z]')",
             )
         )
     )
-    usual = "max_by(length, IF(length IS NULL, NULL, struct(rows, length)))"
+    columns = small_frame(
+        spark,
+        [(n, spec.name, key) for n, (spec, key) in numbered.items()],
+        "number int, table_name string, column_name string",
+    )
+    most_frequent = "max_by(length, IF(length IS NULL, NULL, struct(rows, length)))"
     return (
-        per_length.selectExpr("*", f"{usual} OVER (PARTITION BY table_name, column_name) AS usual")
-        .groupBy(*column)
+        columns.join(per_length, "number", "left")
+        .fillna(0, ["rows", "padded", "upper_case"])
+        .selectExpr("*", f"{most_frequent} OVER (PARTITION BY table_name, column_name) AS usual")
+        .groupBy("table_name", "column_name")
         .agg(
             *named(
                 row_count="sum(rows)",
@@ -96,119 +80,25 @@ def key_hygiene(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def orphan_key_repair(spark: SparkSession, source: Source) -> DataFrame:
-    """For each key that matches no order: the likely fault and, if it is clear, the key meant.
-
-    Orphans are never paired with candidates, which would be quadratic among keys with a common
-    beginning. Instead each candidate lists the spoilt forms that it could have taken, these are
-    counted, and each orphan looks up its own three forms.
-    """
-    tables = dict(zip(ORDER_TABLES, open_shop(spark, source).tables(*ORDER_TABLES)))
-
-    def keys_of(table: DataFrame, name: str) -> DataFrame:
-        return table.selectExpr(f"'{name}' AS kind", f"{name} AS key")
-
-    known = stack(keys_of(tables[ORDERS], name) for name in ("order_id", "customer_id"))
-    known = known.where("key IS NOT NULL").distinct()
-    used = {spec.name: keys_of(tables[spec], name) for spec, name in _ORDER_KEYS.items()}
-    orphans = materialize(
-        stack_labelled(used, "table_name")
-        .groupBy("table_name", "kind", "key")
-        .agg(*named(row_count="count(*)"))
-        .join(known, ["kind", "key"], "left_anti")
-        .withColumn("clean", clean_key("key"))
-    ).read()
-
-    stem = F.expr(f"left(clean, {_SHORTEST_STEM}) AS stem")
-    stems = orphans.groupBy("kind", stem).agg(*named(lengths="collect_set(length(clean))"))
-    beginnings = f"""transform(
-        filter(lengths, n -> n BETWEEN {_SHORTEST_STEM} AND length(clean)), n -> left(clean, n))"""
-    spoilt_forms = (
-        known.withColumn("clean", clean_key("key"))
-        .select("*", stem)
-        .join(stems, ["kind", "stem"])
-        .selectExpr("*", f"posexplode(array(trim(key), clean) || {beginnings}) AS (place, form)")
-        .groupBy("kind", "form", *named(test="least(place, 2)"))
-        .agg(*named(found="struct(count(*) AS candidates, min(key) AS key)"))
-    )
-    return (
-        orphans.selectExpr("*", "posexplode(array(trim(key), clean, clean)) AS (test, form)")
-        .join(spoilt_forms, ["kind", "form", "test"], "left")
-        .groupBy("table_name", "key", "row_count")
-        .agg(*named(first="min(IF(found IS NULL, NULL, struct(test, found)))"))
-        .selectExpr(
-            "table_name",
-            "key AS orphan_key",
-            "row_count",
-            "decode(first.test, 0, 'spaces', 1, 'case', 2, 'truncated', 'unknown') AS cause",
-            "coalesce(first.found.candidates, 0) AS candidates",
-            "IF(first.found.candidates = 1, first.found.key, NULL) AS repaired_key",
-        )
-    )
-
-
 def repeated_keys_report(spark: SparkSession, source: Source) -> DataFrame:
     """Per table, the repeated rows and the keys with conflicting rows, which multiply joins."""
-
-    def repeats(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-        distinct_rows = table.groupBy(*table.columns).agg(*named(copies="count(*)"))
-        per_key = distinct_rows.groupBy(*map(F.expr, key)).agg(
-            *named(rows="sum(copies)", variants="count(*)")
-        )
-        return per_key.agg(
-            *named(
-                row_count="coalesce(sum(rows), 0)",
-                distinct_rows="coalesce(sum(variants), 0)",
-                distinct_keys="count(*)",
-                repeated_keys="count_if(rows > 1)",
-                conflicting_keys="count_if(variants > 1)",
-                most_rows_per_key="coalesce(max(rows), 0)",
-            )
-        )
-
-    tables = open_shop(spark, source).tables(*_ROW_KEYS)
-    reports = {spec.name: repeats(table, _ROW_KEYS[spec]) for spec, table in zip(_ROW_KEYS, tables)}
+    tables = dict(zip(_ROW_KEYS, open_shop(spark, source).tables(*_ROW_KEYS)))
+    reports = {spec.name: _repeats(tables[spec], key) for spec, key in _ROW_KEYS.items()}
     return stack_labelled(reports, "table_name")
 
 
-def customer_history_loss(spark: SparkSession, source: Source) -> DataFrame:
-    """People who would have more orders or spend if keys were cleaned before joining."""
-    shop = open_shop(spark, source)
-    histories = {"exact": _histories(shop, F.col), "clean": _histories(shop, clean_key)}
-
-    def total(measure: str, keys: str) -> str:
-        return f"coalesce(sum({measure}) FILTER (WHERE keys = '{keys}'), 0)"
-
-    return (
-        stack_labelled(histories, "keys")
-        .groupBy("customer_unique_id")
-        .agg(
-            *named(
-                orders_exact=total("orders", "exact"),
-                orders_clean=total("orders", "clean"),
-                paid_exact=to_the_cent(total("paid", "exact")),
-                paid_clean=to_the_cent(total("paid", "clean")),
-            )
-        )
-        .where("orders_exact <> orders_clean OR paid_exact <> paid_clean")
-        .selectExpr("*", "orders_exact = 0 AS vanished")
-    )
-
-
-def _histories(shop: Shop, form: Callable[[str], Column]) -> DataFrame:
-    """Paid orders and spend per person and customer key, with all keys taken in ``form``.
-
-    Cleaned keys need not be unique, so orders are summed per key before they meet the people.
-    """
-    orders, customers, payments = shop.tables(ORDERS, CUSTOMERS, PAYMENTS)
-    order_id, customer_id = form("order_id"), form("customer_id")
-    per_customer_key = (
-        orders.select(*named(order_id=order_id, customer_id=customer_id))
-        .join(payment_totals(payments.withColumn("order_id", order_id)), "order_id")
-        .groupBy("customer_id")
-        .agg(*named(orders="count(*)", paid="sum(exact_paid)"))
+def _repeats(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    distinct_rows = table.groupBy(*table.columns).agg(*named(copies="count(*)"))
+    per_key = distinct_rows.groupBy(*map(F.expr, key)).agg(
+        *named(rows="sum(copies)", variants="count(*)")
     )
-    people = customers.where("customer_unique_id IS NOT NULL").select(
-        *named(customer_id=customer_id), "customer_unique_id"
+    return per_key.agg(
+        *named(
+            row_count="coalesce(sum(rows), 0)",
+            distinct_rows="coalesce(sum(variants), 0)",
+            distinct_keys="count(*)",
+            repeated_keys="count_if(rows > 1)",
+            conflicting_keys="count_if(variants > 1)",
+            most_rows_per_key="coalesce(max(rows), 0)",
+        )
     )
-    return people.distinct().join(per_customer_key, "customer_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feira.functions.columns import named
 from feira.functions.moments import month_label
-from feira.operators.frames import small_frame, stack, stack_labelled
+from feira.operators.frames import rows_per_key, stack, unpivot_figures
 from feira.plans.orders import IS_COMPLETE, all_orders, complete_orders
 from feira.sources.schemas import (
     CUSTOMERS,
@@ -19,12 +19,15 @@ from feira.sources.schemas import (
 )
 from feira.sources.shop import Source, open_shop
 
+# Per join key, the relations over it with their left and right table.
 _RELATIONS = {
-    "orders_customers": (ORDERS, CUSTOMERS, "customer_id"),
-    "orders_items": (ORDERS, ITEMS, "order_id"),
-    "orders_payments": (ORDERS, PAYMENTS, "order_id"),
-    "orders_reviews": (ORDERS, REVIEWS, "order_id"),
-    "items_products": (ITEMS, PRODUCTS, "product_id"),
+    "customer_id": {"orders_customers": (ORDERS, CUSTOMERS)},
+    "order_id": {
+        "orders_items": (ORDERS, ITEMS),
+        "orders_payments": (ORDERS, PAYMENTS),
+        "orders_reviews": (ORDERS, REVIEWS),
+    },
+    "product_id": {"items_products": (ITEMS, PRODUCTS)},
 }
 
 
@@ -35,37 +38,26 @@ def join_completeness(spark: SparkSession, source: Source) -> DataFrame:
     join is run: a key with l and r rows on the two sides would give l times r.
     """
     tables = dict(zip(SILVER_TABLES, open_shop(spark, source).tables(*SILVER_TABLES)))
-    # Keeps a relation in the report when both of its tables are empty.
-    no_row = small_frame(spark, [(None, 0, 0)], "key string, l int, r int")
-    keys = {
-        name: stack(
-            [
-                tables[left].selectExpr(f"{key} AS key", "1 AS l", "0 AS r"),
-                tables[right].selectExpr(f"{key} AS key", "0 AS l", "1 AS r"),
-                no_row,
-            ]
-        )
-        for name, (left, right, key) in _RELATIONS.items()
-    }
-    return (
-        stack_labelled(keys, "relation")
-        .groupBy("relation", "key")
-        .agg(*named(l="sum(l)", r="sum(r)"))
-        .groupBy("relation")
-        .agg(
-            *named(
-                left_rows="sum(l)",
-                right_rows="sum(r)",
-                joined_rows="sum(IF(key IS NULL, 0, l * r))",
-                left_unmatched="sum(IF(key IS NULL OR r = 0, l, 0))",
-                right_unmatched="sum(IF(key IS NULL OR l = 0, r, 0))",
-            )
-        )
-        .selectExpr(
-            "*",
-            "left_rows = right_rows AND right_rows = joined_rows AS counts_equal",
-            "left_unmatched = 0 AND right_unmatched = 0 AS lossless",
-        )
+
+    def figures(key: str, left: str, right: str) -> dict[str, str]:
+        per_key = {
+            "left_rows": left,
+            "right_rows": right,
+            "joined_rows": f"IF({key} IS NULL, 0, {left} * {right})",
+            "left_unmatched": f"IF({key} IS NULL OR {right} = 0, {left}, 0)",
+            "right_unmatched": f"IF({key} IS NULL OR {left} = 0, {right}, 0)",
+        }
+        return {name: f"coalesce(sum({rows}), 0)" for name, rows in per_key.items()}
+
+    reports = []
+    for key, relations in _RELATIONS.items():
+        sides = {spec.name: tables[spec] for pair in relations.values() for spec in pair}
+        rows = {name: figures(key, a.name, b.name) for name, (a, b) in relations.items()}
+        reports.append(unpivot_figures(rows_per_key(sides, key), rows, label="relation"))
+    return stack(reports).selectExpr(
+        "*",
+        "left_rows = right_rows AND right_rows = joined_rows AS counts_equal",
+        "left_unmatched = 0 AND right_unmatched = 0 AS lossless",
     )
 
 

@@ -5,6 +5,7 @@ from feira.plans.segments.segmentation import (
     rfm_kmeans_fixed_start,
     segment_profiles,
     segment_scoring,
+    segment_transitions,
 )
 from feira.plans.segments.selection import (
     loyalty_class_silhouette,
@@ -19,5 +20,6 @@ __all__ = [
     "segment_count_selection",
     "segment_profiles",
     "segment_scoring",
+    "segment_transitions",
     "vip_churn_segments",
 ]

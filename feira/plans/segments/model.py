@@ -1,20 +1,18 @@
-"""A trained segmentation, and how one is trained and kept."""
+"""A trained segmentation, and how one is trained."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.operators.clustering import assign, fit_kmeans, nearest_centre, with_silhouette
+from feira.operators.clustering import Fit, fit_kmeans, with_nearest, with_silhouette
+from feira.operators.frames import small_frame, stack_labelled
 from feira.plans.gold.rfm import FEATURES, Scaling
 from feira.session import cached
-from feira.sources.folders import Folder
-from feira.sources.tables import CommitLog
 
 
 @dataclass(frozen=True)
@@ -31,33 +29,27 @@ class SegmentModel:
             fits = fit_kmeans(points, [segments])
         return cls(scaling, [centre for fit in fits.values() for centre in fit.centres.tolist()])
 
+    @classmethod
+    def from_table(cls, table: DataFrame) -> SegmentModel:
+        """The model that ``as_table`` described."""
+        saved = table.first()
+        return cls(Scaling(saved.means, saved.deviations), saved.centres)
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, to be stored like any other result."""
+        return small_frame(
+            spark,
+            [(list(FEATURES.values()), self.scaling.means, self.scaling.deviations, self.centres)],
+            "features array<string>, means array<double>, deviations array<double>,"
+            " centres array<array<double>>",
+        )
+
     def score(self, rfm: DataFrame, name: str = "segment") -> DataFrame:
         """Add each customer's segment; it is null if the model was trained on nobody."""
-        segment = F.lit(None).cast("int")
-        if self.centres:
-            segment = nearest_centre(list(FEATURES), np.array(self.centres))
-        return self.scaling.apply(rfm).withColumn(name, segment).drop(*FEATURES)
-
-
-class ModelStore:
-    """The segment models saved in a folder, as JSON; the last one is in force."""
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-
-    def holds(self, version: str) -> bool:
-        """Whether the model in force was trained on this version of the data."""
-        return CommitLog(self._folder).latest.get("version") == version
-
-    def save(self, model: SegmentModel, version: str) -> None:
-        """Put ``model``, trained on this version of the data, in force."""
-        CommitLog(self._folder).commit(version=version, **asdict(model))
-
-    def load(self) -> SegmentModel:
-        """The model in force, read from storage."""
-        if not (saved := CommitLog(self._folder).latest):
-            raise FileNotFoundError(f"no model has been saved at {self._folder.path}")
-        return SegmentModel(Scaling(**saved["scaling"]), saved["centres"])
+        if not self.centres:
+            return rfm.withColumn(name, F.lit(None).cast("int"))
+        scored = with_nearest(self.scaling.apply(rfm), list(FEATURES), self.centres, name)
+        return scored.drop(*FEATURES)
 
 
 @dataclass(frozen=True)
@@ -85,14 +77,18 @@ def feature_space(rfm: DataFrame) -> Iterator[tuple[Scaling, DataFrame]]:
 def try_segment_counts(rfm: DataFrame, counts: Sequence[int]) -> list[Trial]:
     """Train a model per count. The best silhouette comes first, of equals the fewest segments."""
     with feature_space(rfm) as (scaling, points):
-        fits = list(fit_kmeans(points, counts).values())
+        fits = fit_kmeans(points, counts)
         if not fits:
             return []
-        assigned = assign(points, [fit.centres for fit in fits])
-        scored = with_silhouette(assigned, list(FEATURES), [fit.clusters for fit in fits])
-        silhouettes = dict(scored.groupBy("model").avg("silhouette").collect())
+        scored = stack_labelled({k: _silhouettes(points, fit) for k, fit in fits.items()}, "k")
+        silhouettes = dict(scored.groupBy("k").avg("silhouette").collect())
     trials = [
-        Trial(SegmentModel(scaling, fit.centres.tolist()), fit.inertia, silhouettes[number])
-        for number, fit in enumerate(fits)
+        Trial(SegmentModel(scaling, fit.centres.tolist()), fit.inertia, silhouettes[k])
+        for k, fit in fits.items()
     ]
     return sorted(trials, key=lambda trial: (-trial.silhouette, trial.k))
+
+
+def _silhouettes(points: DataFrame, fit: Fit) -> DataFrame:
+    assigned = with_nearest(points, points.columns, fit.centres)
+    return with_silhouette(assigned, points.columns, fit.clusters)

@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import to_the_cent
+from feira.functions.money import MONEY
 from feira.operators.clustering import iterate_from
 from feira.operators.frames import small_frame
 from feira.plans.gold.churn import Timeline
 from feira.plans.gold.rfm import customer_rfm
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import VIP_ORDERS
-from feira.plans.segments.model import ModelStore, SegmentModel, feature_space
+from feira.plans.segments.model import SegmentModel, feature_space
 from feira.session import run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.shop import Source, open_shop
@@ -32,62 +32,87 @@ STARTING_PROFILES = {
 }
 FIXED_ITERATIONS = 10
 
+_THEN_AND_NOW = ("segment_then", "segment_now")
 
-def customer_segments(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
+
+def customer_segments(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, k: int = SEGMENTS
+) -> DataFrame:
     """Put every customer into one of four K-Means segments, and save the model."""
-    shop = open_shop(spark, source)
+    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
     version = shop.version(*PURCHASE_TABLES)
     rfm = customer_rfm(purchases(shop))
-    return _saved_model(work_folder(spark, work_dir) / "models/segments", rfm, version).score(rfm)
+    return _saved_model(work / "models/segments", rfm, k, version).score(rfm)
 
 
-def segment_profiles(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
-    """Store a description of the four segments for the dashboard, numbered from the richest down."""
+def segment_profiles(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, k: int = SEGMENTS
+) -> DataFrame:
+    """Store a description of the four segments for the dashboard, numbered by mean spend."""
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
-    table = StoredTable(work / "dashboard/segment_profiles")
     version = shop.version(*PURCHASE_TABLES)
-    if table.holds(version):
-        return table.read()
 
-    rfm = customer_rfm(purchases(shop))
-    model = _saved_model(work / "models/segments", rfm, version)
-    figures = named(
-        customers="count(*)",
-        vips=f"count_if(frequency >= {VIP_ORDERS})",
-        mean_recency_days="avg(recency_days)",
-        mean_frequency="avg(frequency)",
-        mean_monetary="double(sum(monetary)) / count(*)",
-        revenue=to_the_cent("sum(monetary)"),
+    def profiles() -> DataFrame:
+        rfm = customer_rfm(purchases(shop))
+        model = _saved_model(work / "models/segments", rfm, k, version)
+        described = describe_segments(model.score(rfm), "segment")
+        segments = sorted(described.collect(), key=lambda row: (-row.mean_monetary, row.segment))
+        return small_frame(
+            spark,
+            [(rank, model.centres[row.segment], *row[1:]) for rank, row in enumerate(segments)],
+            f"segment int, centre array<double>, {described.drop('segment').schema.toDDL()}",
+        )
+
+    return StoredTable(work / "dashboard/segment_profiles").refresh(profiles, f"{version}, k={k}")
+
+
+def describe_segments(customers: DataFrame, *by: str) -> DataFrame:
+    """Groups of customers, given with their RFM measures, in business terms."""
+    return customers.groupBy(*by).agg(
+        *named(
+            customers="count(*)",
+            vips=f"count_if(frequency >= {VIP_ORDERS})",
+            mean_recency_days="avg(recency_days)",
+            mean_frequency="avg(frequency)",
+            mean_monetary="double(sum(monetary)) / count(*)",
+            revenue=f"CAST(sum(monetary) AS {MONEY})",
+        )
     )
-    segments = model.score(rfm).groupBy("segment").agg(*figures).collect()
-    segments.sort(key=lambda row: (-row.mean_monetary, row.segment))
-    profiles = small_frame(
-        spark,
-        [(rank, model.centres[row.segment], *row[1:]) for rank, row in enumerate(segments)],
-        "segment int, centre array<double>, customers bigint, vips bigint,"
-        " mean_recency_days double, mean_frequency double, mean_monetary double,"
-        " revenue decimal(18,2)",
-    )
-    return table.replace(profiles, version)
 
 
-def segment_scoring(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
+def segment_scoring(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, k: int = SEGMENTS
+) -> DataFrame:
     """Each customer's segment 90 days ago and now, under the model that was trained back then.
 
     Nothing is refitted for today's data, so a change of segment is a change in the customer.
     """
-    shop = open_shop(spark, source)
+    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
     version = shop.version(*PURCHASE_TABLES)
     timeline = Timeline.of(shop)
     earlier = timeline.purchases.where(F.col("data_compra") <= timeline.days_back(SCORING_LAG_DAYS))
     then, now = run_together(
         spark, [lambda: customer_rfm(earlier), lambda: customer_rfm(timeline.purchases)]
     )
-    model = _saved_model(work_folder(spark, work_dir) / "models/earlier_segments", then, version)
+    model = _saved_model(work / "models/earlier_segments", then, k, version)
     before = model.score(then, "segment_then").select("customer_unique_id", "segment_then")
     return model.score(now.join(before, "customer_unique_id", "left"), "segment_now")
 
 
+def segment_transitions(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, k: int = SEGMENTS
+) -> DataFrame:
+    """How many customers, and how many VIPs, went from each segment to each other in 90 days.
+
+    ``share`` is of the earlier segment, which is null for new customers.
+    """
+    return (
+        describe_segments(segment_scoring(spark, source, work_dir, k=k), *_THEN_AND_NOW)
+        .select(*_THEN_AND_NOW, "customers", "vips", "revenue")
+        .selectExpr("*", "customers / sum(customers) OVER (PARTITION BY segment_then) AS share")
+    )
+
+
 def rfm_kmeans_fixed_start(spark: SparkSession, source: Source) -> DataFrame:
     """Segment sizes and centres after ten K-Means iterations from the four starting profiles.
 
@@ -105,9 +130,9 @@ def rfm_kmeans_fixed_start(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _saved_model(folder: Folder, rfm: DataFrame, version: str) -> SegmentModel:
-    """The four-segment model of this version of the data as loaded, trained first if need be."""
-    store = ModelStore(folder)
-    if not store.holds(version):
-        store.save(SegmentModel.train(rfm, SEGMENTS), version)
-    return store.load()
+def _saved_model(folder: Folder, rfm: DataFrame, k: int, version: str) -> SegmentModel:
+    """The k-segment model of this version of the data as loaded, trained first if need be."""
+    saved = StoredTable(folder).refresh(
+        lambda: SegmentModel.train(rfm, k).as_table(folder.spark), f"{version}, k={k}"
+    )
+    return SegmentModel.from_table(saved)

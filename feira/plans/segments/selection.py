@@ -12,7 +12,7 @@ from feira.plans.gold.churn import vips_at_risk
 from feira.plans.gold.rfm import FEATURES, RFM_COLUMNS, Scaling, customer_rfm, rfm_gold_build
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import LOYALTY_CLASSES, SINGLE_PURCHASE, loyalty_class
-from feira.plans.segments.model import ModelStore, SegmentModel, Trial, try_segment_counts
+from feira.plans.segments.model import SegmentModel, Trial, try_segment_counts
 from feira.sources.folders import WorkDir, work_folder
 from feira.sources.shop import Source, open_shop
 from feira.sources.tables import StoredTable
@@ -37,19 +37,19 @@ def vip_churn_segments(spark: SparkSession, source: Source, work_dir: WorkDir =
     version = shop.version(*PURCHASE_TABLES)
     rfm = rfm_gold_build(spark, shop, work).select(*RFM_COLUMNS)
 
-    models = ModelStore(work / "models/best_segments")
-    if not models.holds(version):
+    def best_model() -> DataFrame:
         trials = try_segment_counts(rfm, SEGMENT_COUNTS)
-        StoredTable(work / "models/segment_count_trials").replace(_trial_report(spark, trials))
-        models.save(trials[0].model if trials else SegmentModel(Scaling.fit(rfm), []), version)
-    model = models.load()
+        report = _trial_report(spark, trials)
+        StoredTable(work / "models/segment_count_trials").replace(report, version)
+        return (trials[0].model if trials else SegmentModel(Scaling.fit(rfm), [])).as_table(spark)
 
+    saved = StoredTable(work / "models/best_segments").refresh(best_model, version)
+    model = SegmentModel.from_table(saved)
     everyone = model.score(rfm).withColumn("segment_count", F.lit(len(model.centres)))
     segmented = StoredTable(work / "gold/customer_segments").replace(everyone, version)
-    at_risk = StoredTable(work / "dashboard/vips_at_risk")
-    if not at_risk.holds(version):
-        at_risk.replace(vips_at_risk(segmented).drop("threshold_days"), version)
-    return at_risk.read()
+    return StoredTable(work / "dashboard/vips_at_risk").refresh(
+        lambda: vips_at_risk(segmented).drop("threshold_days"), version
+    )
 
 
 def loyalty_class_silhouette(spark: SparkSession, source: Source) -> DataFrame:
@@ -59,10 +59,10 @@ def loyalty_class_silhouette(spark: SparkSession, source: Source) -> DataFrame:
     name = F.coalesce(loyalty_class("frequency"), F.lit(SINGLE_PURCHASE))
     number = (F.array_position(F.lit(classes), name) - 1).cast("int")
     points = Scaling.fit(rfm).apply(rfm)
-    assigned = points.select(*FEATURES, *named(loyalty_class=name, model="0", cluster=number))
-    summaries = summarise(assigned, list(FEATURES), [len(classes)])
+    assigned = points.select(*FEATURES, *named(loyalty_class=name, cluster=number))
+    (clusters,) = summarise({len(classes): assigned}, list(FEATURES)).values()
     return (
-        with_silhouette(assigned, list(FEATURES), summaries)
+        with_silhouette(assigned, list(FEATURES), clusters)
         .groupBy("loyalty_class")
         .agg(*named(customers="count(*)", mean_silhouette="avg(silhouette)"))
     )

@@ -111,6 +111,14 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, path)
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """Make a new folder on shared storage, which is removed again when the application ends."""
+    folder = (shared_folder(spark) / "feira").new_child("scratch")
+    folder._file_system.mkdirs(folder._hadoop_path)
+    folder._file_system.deleteOnExit(folder._hadoop_path)
+    return folder
+
+
 def work_folder(spark: SparkSession, work_dir: WorkDir) -> Folder:
     """The folder behind a job's ``work_dir`` argument; by default a new one on shared storage."""
     if work_dir is None:

@@ -9,6 +9,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.functions.columns import named
+from feira.operators.frames import stack_labelled
 from feira.session import run_together
 from feira.sources.schemas import TableSpec
 
@@ -57,7 +59,7 @@ class ParquetShop(Shop):
     def __init__(self, spark: SparkSession, data_dir: str | os.PathLike) -> None:
         super().__init__(spark, {})
         self._data_dir = os.fspath(data_dir).rstrip("/")
-        self._digests: dict[frozenset[str], str] = {}
+        self._digests: dict[str, int] = {}
 
     def as_stored(self, *specs: TableSpec) -> list[DataFrame]:
         """Tables that are asked for together are listed side by side."""
@@ -68,13 +70,18 @@ class ParquetShop(Shop):
         return super().as_stored(*specs)
 
     def version(self, *specs: TableSpec) -> str:
-        """A digest of the files' names, sizes and times; their content is not read."""
-        paths = frozenset(map(self.path, specs))
-        if paths not in self._digests:
-            files = self.spark.read.load(list(paths), format="binaryFile", recursiveFileLookup=True)
-            digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
-            self._digests.setdefault(paths, files.selectExpr(digest).first()[0].lower())
-        return self._digests[paths]
+        """A digest of the files' names, sizes and times; their content is not read.
+
+        Each table's is taken once. Ask for it before reading the table, so that it never covers
+        a file that arrived too late to be read.
+        """
+        files = {spec.name: self._files(spec) for spec in specs if spec.name not in self._digests}
+        if files:
+            digest = named(digest="bit_xor(xxhash64(path, length, modificationTime))")
+            found = dict(stack_labelled(files, "name").groupBy("name").agg(*digest).collect())
+            for name in files:
+                self._digests.setdefault(name, found.get(name, 0))
+        return f"{sum(self._digests[spec.name] for spec in specs) % 2**64:016x}"
 
     def path(self, spec: TableSpec) -> str:
         return f"{self._data_dir}/{spec.name}.parquet"
@@ -82,6 +89,10 @@ class ParquetShop(Shop):
     def _open(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.parquet(self.path(spec))
 
+    def _files(self, spec: TableSpec) -> DataFrame:
+        files = self.spark.read.load(self.path(spec), "binaryFile", recursiveFileLookup=True)
+        return files.coalesce(self.spark.sparkContext.defaultParallelism)
+
 
 Source = str | os.PathLike | Shop
 

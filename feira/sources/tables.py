@@ -8,7 +8,7 @@ that is delivered again is recognised.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions.columns import named
-from feira.operators.frames import stack
+from feira.operators.frames import stack, unseen_rows
 from feira.operators.joins import join_null_safe
-from feira.sources.folders import Folder, shared_folder
+from feira.sources.folders import Folder, scratch_folder
 
 # Marks a row of a keyed table that only says that its key has no rows any more.
 REMOVED = "_removed"
@@ -60,9 +60,8 @@ def write_parquet(
 
 
 def materialize(frame: DataFrame, **figures: Column | str) -> Written:
-    """Put an intermediate result on shared storage, for work that reads it several times."""
-    scratch = shared_folder(frame.sparkSession) / "feira"
-    return write_parquet(frame, scratch.new_child("scratch"), **figures)
+    """Put an intermediate result on shared storage, where it outlives any executor."""
+    return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows", **figures)
 
 
 class CommitLog:
@@ -101,13 +100,18 @@ class StoredTable:
         return self._log.latest.get("number", 0)
 
     @property
-    def batches(self) -> list[str | None]:
+    def rows(self) -> int:
+        """How many rows the parts hold."""
+        return _rows(self._parts)
+
+    @property
+    def batches(self) -> list[str]:
         """The batch that last replaced the table, then the recent ones that were added to it."""
         return self._log.latest.get("batches", [])
 
-    def holds(self, batch: str | None) -> bool:
+    def holds(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
-        return batch is not None and batch in self.batches
+        return batch in self.batches
 
     def read(self) -> DataFrame:
         """The table as of its latest commit."""
@@ -129,44 +133,37 @@ class StoredTable:
         """Write rows beside the table, to be checked before they are published."""
         return write_parquet(frame, self.folder.new_child("part"), rows_per_file, **figures)
 
-    def publish(self, draft: Written, batch: str | None = None) -> None:
-        """Make a draft the whole content of the table."""
-        self._commit([], draft, [batch])
+    def publish(self, draft: Written, *batches: str) -> None:
+        """Make a draft, which was made from these batches, the whole content of the table."""
+        self._commit([], draft, list(batches))
 
-    def extend(self, draft: Written, batch: str | None = None) -> None:
+    def extend(self, draft: Written, batch: str) -> None:
         """Add a draft to the table."""
         batches = self.batches[:1] + self.batches[1:][-_REMEMBERED_BATCHES:] + [batch]
         self._commit(self._compacted_parts(), draft, batches)
 
-    def replace(self, frame: DataFrame, batch: str | None = None) -> DataFrame:
+    def replace(self, frame: DataFrame, batch: str) -> DataFrame:
         """Make ``frame`` the whole content, unless ``batch`` is there; give the table as stored."""
+        return self.refresh(lambda: frame, batch)
+
+    def refresh(self, build: Callable[[], DataFrame], batch: str) -> DataFrame:
+        """Like ``replace``, for content that takes work to define: it is only built if needed."""
         if not self.holds(batch):
-            self.publish(self.draft(frame), batch)
+            self.publish(self.draft(build()), batch)
         return self.read()
 
-    def append(self, frame: DataFrame, batch: str | None = None) -> None:
+    def append(self, frame: DataFrame, batch: str) -> None:
         """Add rows, unless ``batch`` is there already."""
         if not self.holds(batch):
             self.extend(self.draft(frame), batch)
 
-    def append_unseen(
-        self,
-        frame: DataFrame,
-        key: Sequence[str],
-        batch: str | None = None,
-        among: Column | str = "true",
-    ) -> None:
-        """Add the rows whose key the table does not have yet.
-
-        The stored keys are first narrowed to those of ``frame``, so that a small batch costs a
-        scan of the table's keys but no shuffle of them. A filter ``among`` that all possible
-        matches pass narrows the scan too.
+    def append_unseen(self, frame: DataFrame, batch: str, among: Column | str = "true") -> None:
+        """Add one copy of each row that the table does not have yet.
+
+        A filter ``among`` that every possible twin passes lets the scan skip the other files.
         """
-        if self.exists():
-            stored = self.read().where(among).select(*key)
-            seen = join_null_safe(stored, frame.select(*key), key, "left_semi")
-            frame = join_null_safe(frame, seen, key, "left_anti")
-        self.append(frame, batch)
+        rows = unseen_rows(frame, self.read().where(among)) if self.exists() else frame.distinct()
+        self.append(rows, batch)
 
     def compact(self) -> None:
         """Rewrite the table as one part, which pays off before it is read many times."""
@@ -184,7 +181,7 @@ class StoredTable:
     def _combine(self, parts: list[dict]) -> DataFrame:
         return self._scan(parts)
 
-    def _commit(self, kept: list[dict], draft: Written, batches: list[str | None]) -> None:
+    def _commit(self, kept: list[dict], draft: Written, batches: list[str]) -> None:
         parts = [*kept, _part(draft)]
         self._log.commit(batches=batches, parts=parts, schema=draft.schema.jsonValue())
 
@@ -198,7 +195,7 @@ class StoredTable:
         if len(parts) < _MAX_PARTS:
             return parts
         start = _MAX_PARTS // 2
-        while start and parts[start - 1]["rows"] <= sum(part["rows"] for part in parts[start:]):
+        while start and parts[start - 1]["rows"] <= _rows(parts[start:]):
             start -= 1
         return [*parts[:start], _part(self.draft(self._combine(parts[start:])))]
 
@@ -213,7 +210,7 @@ class KeyedTable(StoredTable):
         super().__init__(folder)
         self.key = list(key)
 
-    def upsert(self, frame: DataFrame, batch: str | None = None) -> None:
+    def upsert(self, frame: DataFrame, batch: str) -> None:
         """Insert or replace the rows' keys. A row whose ``REMOVED`` is true removes its key."""
         self.append(frame, batch)
 
@@ -229,19 +226,19 @@ class KeyedTable(StoredTable):
         return _without_removals(self._combine(self._parts, keys.select(*self.key)))
 
     def _combine(self, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
-        rows = [
-            self._scan([part]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        ]
-        current = stack(rows)
-        if keys is not None:
-            current = join_null_safe(current, keys, self.key, "left_semi")
+        """The rows whose key no later part has, of all keys or just of ``keys``."""
+        scans = [self._scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts)]
+
+        def wanted(some: list[DataFrame]) -> DataFrame:
+            rows = stack(some)
+            return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
+
+        current = wanted(scans[-1:])
         if len(parts) > 1:
-            later = stack(rows[1:]).selectExpr(*self.key, "_part AS _later_part")
-            if keys is not None:
-                later = join_null_safe(later, keys, self.key, "left_semi")
+            later = wanted(scans[1:]).selectExpr(*self.key, "_part AS _later_part")
             superseded = F.expr("_later_part > _part")
-            current = join_null_safe(current, later, self.key, "left_anti", superseded)
+            kept = join_null_safe(wanted(scans[:-1]), later, self.key, "left_anti", superseded)
+            current = stack([kept, current])
         return current.drop("_part")
 
 
@@ -249,5 +246,9 @@ def _part(written: Written) -> dict:
     return {"name": written.folder.name, "rows": written.rows}
 
 
+def _rows(parts: list[dict]) -> int:
+    return sum(part["rows"] for part in parts)
+
+
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows

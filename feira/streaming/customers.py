@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
 from feira.functions.moments import days, moment
-from feira.functions.money import to_the_cent
+from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import stack
-from feira.plans.orders import PURCHASE_TABLES, counts_as_purchase, payment_totals
-from feira.plans.rules import VIP_ORDERS
+from feira.plans.rules import VIP_ORDERS, counts_as_purchase
 from feira.session import measured
 from feira.sources.folders import WorkDir
-from feira.sources.schemas import ORDERS, PAYMENTS, REVIEWS
+from feira.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from feira.sources.shop import Source
 from feira.sources.tables import REMOVED, materialize
 from feira.streaming.runner import StreamJob
@@ -44,8 +43,9 @@ def stream_reviews_upsert(
         review_comment_title IS NULL, review_comment_title,
         updated_at)"""
     shown = ("review_score", "review_comment_title", "review_comment_message", "updated_at")
-    winners = job.stream(REVIEWS).groupBy(*key).agg(*named(winner=f"min({precedence})"))
-    job.run_aggregation(winners.select(*key, *[f"winner.{name}" for name in shown]), current.upsert)
+    versions = job.stream(REVIEWS, *key, *shown)
+    winners = versions.groupBy(*key).agg(*named(winner=f"min({precedence})"))
+    job.run_aggregation(winners.select(*key, *[f"winner.{name}" for name in shown]), current)
     return current.read()
 
 
@@ -56,25 +56,25 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     """
     job = StreamJob(spark, source, work_dir, "customer_rfm")
     paid, gold = job.table("paid_orders"), job.keyed_table("gold", [_PERSON])
-    orders, customers, _ = job.shop.tables(*PURCHASE_TABLES)
     measures = named(
         last_purchase="max(last_purchase)",
         frequency=as_int("sum(purchases)"),
-        monetary=to_the_cent("coalesce(sum(exact_paid), 0)"),
+        monetary=to_money("coalesce(sum(paid_cents), 0)"),
         is_vip=f"sum(purchases) >= {VIP_ORDERS}",
         purchases="sum(purchases)",
-        exact_paid="sum(exact_paid)",
+        paid_cents="sum(paid_cents)",
     )
 
     @cache
     def buyers() -> DataFrame:
+        orders, customers = job.shop.tables(ORDERS, CUSTOMERS)
         standing = orders.join(customers, "customer_id").where(counts_as_purchase())
         narrow = standing.selectExpr("order_id", _PERSON, "data_compra AS last_purchase")
         return materialize(narrow).read()
 
     def step(payments: DataFrame, batch: str) -> None:
-        totals = payment_totals(payments).select("order_id", "exact_paid")
-        paid.append_unseen(totals.select("order_id"), ["order_id"], batch)
+        paid.append_unseen(payments.select("order_id"), batch)
+        totals = payments.groupBy("order_id").agg(*named(paid_cents=sum_cents("payment_value")))
         first_paid = paid.latest_part().selectExpr("order_id", "1 AS purchases")
         entries = stack([totals, first_paid]).join(buyers(), "order_id")
         with measured(entries.groupBy(_PERSON).agg(*measures)) as changed:
@@ -82,8 +82,8 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
                 changed = stack([changed, gold.lookup(changed)]).groupBy(_PERSON).agg(*measures)
             gold.upsert(changed, batch)
 
-    job.run(job.stream(PAYMENTS), step)
-    return gold.read().drop("purchases", "exact_paid")
+    job.run(job.stream(PAYMENTS, "order_id", "payment_value"), step)
+    return gold.read().drop("purchases", "paid_cents")
 
 
 def stream_vip_silence_alerts(
@@ -97,15 +97,18 @@ def stream_vip_silence_alerts(
     """
     job = StreamJob(spark, source, work_dir, "vip_silence_alerts")
     activity, alerts = job.table("activity"), job.keyed_table("alerts", [_PERSON])
-    _, customers, payments = job.shop.tables(*PURCHASE_TABLES)
+    customers, payments = job.shop.tables(CUSTOMERS, PAYMENTS)
     due = F.col("latest") + days(SILENCE_DAYS)
 
+    @cache
+    def paid() -> DataFrame:
+        return materialize(payments.select("order_id").distinct()).read()
+
     def step(orders: DataFrame, batch: str) -> None:
-        paid = payments.select("order_id").distinct().join(orders, "order_id", "left_semi")
         months = (
-            orders.join(customers, "customer_id")
+            orders.join(paid(), "order_id")
+            .join(customers, "customer_id")
             .where(counts_as_purchase())
-            .join(paid, "order_id", "left_semi")
             .groupBy(_PERSON, *named(month="trunc(date(data_compra), 'month')"))
             .agg(*named(bought="count(*)", earliest="min(data_compra)", latest="max(data_compra)"))
         )
@@ -118,12 +121,12 @@ def stream_vip_silence_alerts(
         with measured(affected.distinct()) as people:
             alerts.upsert(_silences(history.join(people, _PERSON, "left_semi"), now), batch)
 
-    job.run(job.stream(ORDERS).select("order_id", "customer_id", "status_pedido", "data_compra"), step)
+    job.run(job.stream(ORDERS, "order_id", "customer_id", "status_pedido", "data_compra"), step)
     return alerts.read()
 
 
 def _silences(history: DataFrame, now: Column) -> DataFrame:
-    """These people's alerts. Each VIP gets a row, a removal if need be, to replace their old ones."""
+    """These people's alerts. Each VIP gets a row, if only a removal, to replace the old ones."""
     by_month = Window.partitionBy(_PERSON).orderBy("month")
     stayed_away = F.expr("returned_at IS NULL OR returned_at > alert_at")
     return (
@@ -139,5 +142,6 @@ def _silences(history: DataFrame, now: Column) -> DataFrame:
             ),
         )
         .where((F.col("purchases_so_far") >= VIP_ORDERS) & stayed_away)
-        .withColumns({"purchases_so_far": as_int("purchases_so_far"), REMOVED: F.col("alert_at") > now})
+        .withColumn("purchases_so_far", as_int("purchases_so_far"))
+        .withColumn(REMOVED, F.col("alert_at") > now)
     )

@@ -34,9 +34,9 @@ def stream_delay_impact(spark: SparkSession, source: Source, work_dir: WorkDir =
         with cached(ORDER_FEED.latest(screened).select("order_id", VERSION, cell)) as latest:
             states.upsert(_moves(latest, states), batch)
         moves = states.latest_part()
-        entering = moves.selectExpr("cell.*", "1 AS total_pedidos")
-        leaving = moves.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS total_pedidos")
-        cells = added_up(counts, stack([entering, leaving]), ["status_pedido", "situacao_logistica"])
+        came = moves.selectExpr("cell.*", "1 AS total_pedidos")
+        left = moves.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS total_pedidos")
+        cells = added_up(counts, stack([came, left]), ["status_pedido", "situacao_logistica"])
         counts.replace(cells.where("total_pedidos > 0"), batch)
 
     job.run(ORDER_FEED.screen(job.stream(ORDER_CHANGES)), step)
@@ -60,7 +60,7 @@ def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir =
             # Copies of a change share its load time, so only the batch's own days are searched.
             first, last = changes.agg(F.min("load_day"), F.max("load_day")).first()
             same_days = F.col("load_day").between(first, last)
-            seen.append_unseen(changes.drop("row_count"), ["change_id"], batch, among=same_days)
+            seen.append_unseen(changes.drop("row_count"), batch, among=same_days)
             new = seen.latest_part().selectExpr(
                 "load_day", "1 AS changes", *[f"int({name}) AS {name}" for name in faults]
             )
@@ -78,6 +78,6 @@ def _moves(latest: DataFrame, states: KeyedTable) -> DataFrame:
     """The changes that beat their order's stored state, each with the ``previous`` cell."""
     if not states.exists():
         return latest.withColumn("previous", F.lit(None).cast(latest.schema["cell"].dataType))
-    stored = states.lookup(latest).selectExpr("order_id", f"{VERSION} AS stored", "cell AS previous")
+    stored = states.lookup(latest).selectExpr("order_id", f"{VERSION} AS held", "cell AS previous")
     joined = latest.join(stored, "order_id", "left")
-    return joined.where(f"stored IS NULL OR {VERSION} > stored").drop("stored")
+    return joined.where(f"held IS NULL OR {VERSION} > held").drop("held")

@@ -8,24 +8,26 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feira.errors import require
 from feira.operators.frames import stack
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import TableSpec
 from feira.sources.shop import Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable, materialize
+from feira.sources.tables import KeyedTable, StoredTable
 
 # A backlog is worked off in at least so many batches, of at most so many files.
 _BATCHES = 3
 _MOST_FILES_PER_BATCH = 2000
 
-# No row may be dropped for being late, so no watermark expires state; RocksDB keeps it off the heap.
+# No row may be dropped for being late, so no watermark expires state; RocksDB keeps it off-heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 BatchStep = Callable[[DataFrame, str], None]
@@ -50,53 +52,61 @@ class StreamJob:
         """One of the job's tables into which batches are merged by ``key``."""
         return KeyedTable(self._folder / name, key)
 
-    def stream(self, spec: TableSpec) -> DataFrame:
-        """An input table as a stream under its declared schema.
+    def stream(self, spec: TableSpec, *columns: str) -> DataFrame:
+        """An input table, or some of its ``columns``, as a stream under the declared schema.
 
         A folder is watched, so files added to it are taken in by the next run. Any other table is
         a fixed history, and is replayed from a copy that is cut into several files.
         """
         spark, path = self.shop.spark, self.shop.path(spec)
-        table = self.shop.table(spec)
-        if path is None or not Folder(spark, path).exists():
-            copy = self._replayable_copy(spec)
+        columns = columns or tuple(spec.columns)
+        if path is not None and Folder(spark, path).exists():
+            table = self.shop.table(spec).select(*columns)
+        else:
+            copy = self._replayable_copy(spec, columns)
             table, (path,) = copy.read(), copy.part_paths()
-        per_batch = min(max(len(table.inputFiles()) // _BATCHES, 1), _MOST_FILES_PER_BATCH)
+        per_batch = min(max(round(len(table.inputFiles()) / _BATCHES), 1), _MOST_FILES_PER_BATCH)
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
         # By default a file is ignored if it was written a week before the newest one.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
     def run(self, rows: DataFrame, step: BatchStep) -> None:
         """Hand each batch of a stream without state to ``step``, with the batch's name."""
-        self._run(rows, step, "append")
+        _await(self._start(rows, step, "append"))
 
-    def run_aggregation(self, totals: DataFrame, step: BatchStep) -> None:
-        """Hand ``step`` the groups of a streaming aggregation that each batch has changed."""
+    def run_aggregation(
+        self, totals: DataFrame, table: KeyedTable, then: BatchStep | None = None
+    ) -> None:
+        """Merge the groups that each batch changes in a streaming aggregation into ``table``.
 
-        def with_state_saved(changed: DataFrame, batch: str) -> None:
-            # State is saved as the rows are computed, so they must be even if the step skips them.
-            step(materialize(changed).read(), batch)
+        ``then`` is handed those groups as stored.
+        """
+
+        def step(changed: DataFrame, batch: str) -> None:
+            # Spark saves its state as the rows are computed, so also a repeated batch is written.
+            draft = table.draft(changed)
+            if not table.holds(batch):
+                table.extend(draft, batch)
+            if then:
+                then(draft.read(), batch)
 
-        self._run(totals, with_state_saved, "update")
+        with _unless_set(self.shop.spark, _STATE_SETTINGS):
+            query = self._start(totals, step, "update")
+        _await(query)
 
-    def _run(self, stream: DataFrame, step: BatchStep, mode: str) -> None:
-        writer = (
+    def _start(self, stream: DataFrame, step: BatchStep, mode: str) -> StreamingQuery:
+        return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(lambda rows, number: step(rows, f"batch {number}"))
             .option("checkpointLocation", (self._folder / "checkpoint").path)
             .trigger(availableNow=True)
+            .start()
         )
-        with _unless_set(self.shop.spark, _STATE_SETTINGS):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
 
-    def _replayable_copy(self, spec: TableSpec) -> StoredTable:
+    def _replayable_copy(self, spec: TableSpec, columns: Sequence[str]) -> StoredTable:
         copy, version = self.table(f"arrivals/{spec.name}"), self.shop.version(spec)
         if not copy.exists():
-            table = self.shop.table(spec)
+            table = self.shop.table(spec).select(*columns)
             copy.publish(copy.draft(table, math.ceil(table.count() / _BATCHES)), version)
         require(
             copy.holds(version),
@@ -113,6 +123,13 @@ def added_up(table: StoredTable, increments: DataFrame, key: Sequence[str]) -> D
     return rows.groupBy(*key).agg(*sums)
 
 
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session lacks; a query copies them when it starts."""

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.functions.moments import month_label
-from feira.functions.text import csv_fields, tidy, to_amount
+from feira.functions.text import csv_fields, csv_value, to_amount
 from feira.operators.frames import stack
 from feira.operators.joins import join_lookup
 from feira.plans.ingest.feeds import ITEM_EXPORT
@@ -26,21 +24,20 @@ from feira.streaming.runner import StreamJob, added_up
 def stream_orders_by_hour_state(
     spark: SparkSession, source: Source, work_dir: WorkDir = None
 ) -> DataFrame:
-    """Count incoming orders per clock hour and state; a late order corrects its own hour."""
+    """Count incoming orders per clock hour and state; a late order corrects its own hour.
+
+    The stored counts are all the state there is, and the calendar bounds their number.
+    """
     job = StreamJob(spark, source, work_dir, "orders_by_hour_state")
-    counts = job.keyed_table("counts", ["hour_start", "estado_cliente"])
-    hourly = (
-        job.stream(ORDERS)
-        .join(job.shop.table(CUSTOMERS), "customer_id")
-        .groupBy(F.window("data_compra", "1 hour"), "customer_state")
-        .count()
-        .selectExpr(
-            "window.start AS hour_start",
-            "customer_state AS estado_cliente",
-            "count AS quantidade_pedidos",
-        )
-    )
-    job.run_aggregation(hourly, counts.upsert)
+    counts, customers = job.table("counts"), job.shop.table(CUSTOMERS)
+    hour = F.window("data_compra", "1 hour")
+    cell = {"hour_start": hour.start, "estado_cliente": "customer_state"}
+
+    def step(orders: DataFrame, batch: str) -> None:
+        new = orders.join(customers, "customer_id").select(*named(**cell, quantidade_pedidos="1"))
+        counts.replace(added_up(counts, new, list(cell)), batch)
+
+    job.run(job.stream(ORDERS, "customer_id", "data_compra"), step)
     return counts.read()
 
 
@@ -52,17 +49,17 @@ def stream_sales_mart(spark: SparkSession, source: Source, work_dir: WorkDir = N
     """
     job = StreamJob(spark, source, work_dir, "sales_mart")
     mart = job.keyed_table("mart", ["id_pedido"])
-    customers, *_ = job.shop.tables(CUSTOMERS, ORDERS, ITEMS, PAYMENTS)
-    people = customers.select("customer_id", "customer_unique_id")
+    people = job.shop.table(CUSTOMERS).select("customer_id", "customer_unique_id")
     orders, items, payments = run_together(
-        spark, [partial(job.stream, spec) for spec in (ORDERS, ITEMS, PAYMENTS)]
+        spark,
+        [
+            lambda: job.stream(ORDERS, "order_id", "customer_id", "status_pedido"),
+            lambda: job.stream(ITEMS, "order_id", "order_item_id", "price", "freight_value"),
+            lambda: job.stream(PAYMENTS, "order_id", "payment_value"),
+        ],
     )
     events = stack(
-        [
-            orders.select("order_id", "customer_id", "status_pedido"),
-            items.selectExpr("order_id", "order_item_id", "price", "freight_value", "true AS item"),
-            payments.selectExpr("order_id", "payment_value", "true AS payment"),
-        ]
+        [orders, items.selectExpr("*", "true AS item"), payments.selectExpr("*", "true AS payment")]
     )
     totals = events.groupBy("order_id").agg(
         *named(
@@ -83,11 +80,11 @@ def stream_sales_mart(spark: SparkSession, source: Source, work_dir: WorkDir = N
         **paired_totals(),
     )
 
-    def step(changed: DataFrame, batch: str) -> None:
+    def publish(changed: DataFrame, batch: str) -> None:
         complete = changed.where("item_rows > 0 AND payment_rows > 0")
-        mart.upsert(join_lookup(complete, people, "customer_id").select(*columns), batch)
+        mart.upsert(complete.join(people, "customer_id").select(*columns), batch)
 
-    job.run_aggregation(totals, step)
+    job.run_aggregation(totals, job.keyed_table("order_totals", ["order_id"]), publish)
     return mart.read()
 
 
@@ -102,14 +99,14 @@ def stream_category_revenue(
     job = StreamJob(spark, source, work_dir, "category_revenue")
     seen_items, seen_sales = job.table("seen_items"), job.table("seen_sales")
     revenue, cell = job.table("revenue"), ["ano_mes", "categoria_produto"]
-    orders, products, _ = job.shop.tables(ORDERS, PRODUCTS, ITEMS)
+    orders, products = job.shop.tables(ORDERS, PRODUCTS)
     categories = products.selectExpr("product_id", "product_category_name AS categoria_produto")
     delivered = orders.where(is_delivered()).select(
         "order_id", month_label("data_compra").alias("ano_mes")
     )
 
     def step(items: DataFrame, batch: str) -> None:
-        seen_items.append_unseen(items.distinct(), items.columns, batch)
+        seen_items.append_unseen(items, batch)
         sales = (
             join_lookup(seen_items.latest_part(), categories, "product_id")
             .groupBy("order_id", "categoria_produto")
@@ -117,8 +114,7 @@ def stream_category_revenue(
             .join(delivered, "order_id")
         )
         with measured(sales):
-            pairs = sales.select("order_id", *cell)
-            seen_sales.append_unseen(pairs, ["order_id", "categoria_produto"], batch)
+            seen_sales.append_unseen(sales.select("order_id", *cell), batch)
             increments = stack(
                 [
                     sales.select(*cell, "items", "receita_total_produtos"),
@@ -140,9 +136,8 @@ def stream_outlier_alerts(
     """
     job = StreamJob(spark, source, work_dir, "outlier_alerts")
     alerts = job.table("alerts")
-    history, _ = job.shop.tables(ITEMS, LANDING)
-    reason = ItemFences.of(history).reason()
-    field = {name: tidy(f"get(fields, {place})") for place, name in enumerate(ITEMS.columns)}
+    reason = ItemFences.of(job.shop.table(ITEMS)).reason()
+    field = {name: csv_value("fields", place) for place, name in enumerate(ITEMS.columns)}
     values = named(
         order_id=F.lower(field["order_id"]),
         price=to_amount(field["price"]),
@@ -151,8 +146,9 @@ def stream_outlier_alerts(
 
     def step(records: DataFrame, batch: str) -> None:
         items = records.where(f"size(fields) = {len(field)}").select("record_id", *values)
-        alerts.append(items.withColumn("motivo_outlier", reason).dropna(subset="motivo_outlier"), batch)
+        alerts.append(items.withColumn("motivo_outlier", reason).where(reason.isNotNull()), batch)
 
-    landed = job.stream(LANDING).where(F.col("dataset") == ITEM_EXPORT.dataset)
-    job.run(landed.select("record_id", csv_fields(F.col("csv_text")).alias("fields")), step)
+    landed = job.stream(LANDING, "record_id", "dataset", "csv_text")
+    exports = landed.where(F.col("dataset") == ITEM_EXPORT.dataset)
+    job.run(exports.select("record_id", csv_fields(F.col("csv_text")).alias("fields")), step)
     return alerts.read()

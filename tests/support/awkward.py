@@ -1,7 +1,7 @@
 """A small shop in which everything that may be null, repeated, tied, spoilt or skewed is.
 
 All of it, the corrupted keys and CSV records included, is made up for the tests. Values come from
-small pools, so that ties and borders are common, and one key of each kind holds a third of the rows.
+small pools, so that ties and borders are common, and one key of each kind has a third of the rows.
 """
 
 from __future__ import annotations
@@ -70,7 +70,8 @@ class _Maker(random.Random):
         return self.choice(odd) if self.random() < share else usual
 
     def spoilt(self, key: str) -> str:
-        return self.choice([f" {key}", f"{key} ", key.upper(), key[:18], key[:16].upper(), key[:15]])
+        cut = [key[:18], key[:16].upper(), key[:15]]
+        return self.choice([f" {key}", f"{key} ", key.upper(), *cut])
 
     def pick(self, keys: list[str], nullable: bool = False) -> str | None:
         key = keys[-1] if self.random() < 1 / 3 else self.choice(keys)
@@ -188,7 +189,8 @@ class _Maker(random.Random):
             times = [self.moment_text(), self.moment_text(), self.stamp_text(), self.stamp_text()]
             review = self.choice(["r1", "R1 ", "r2", ""])
             return "order_reviews", [review, order, self.number_text(4), " ok ", comment, *times]
-        place = ["01310", self.choice(["São Paulo", 'a "b", c', " rio "]), self.choice(["SP", "sp"])]
+        city = self.choice(["São Paulo", 'a "b", c', " rio "])
+        place = ["01310", city, self.choice(["SP", "sp"])]
         return "order_customers", [self.pick(self.customer_ids), self.pick(self.people), *place]
 
     def record(self, number: int) -> dict:
