@@ -2,10 +2,12 @@
 
 Every job is a function of ``(spark, source)`` that returns a DataFrame. ``source`` is the folder
 that holds the input tables, or a :class:`Shop` made from DataFrames. Jobs that store their result
-also take ``work_dir``; give the same one again to resume or continue.
+also take ``work_dir``; give the same one again to resume or continue, and use :func:`read_table`
+to read what they stored.
 """
 
 from feira.session import build_session
 from feira.sources.shop import Shop
+from feira.sources.tables import read_table
 
-__all__ = ["Shop", "build_session"]
+__all__ = ["Shop", "build_session", "read_table"]

@@ -20,7 +20,10 @@ def sum_cents(amount: str) -> Column:
 
 
 def to_money(cents: str, per: str = "1", *, half_even: bool = False) -> Column:
-    """Cents divided by ``per`` as an amount, halves away from zero; null if ``per`` is 0."""
+    """Cents divided by ``per`` as an amount to two places, halves away from zero by default.
+
+    It is null if ``per`` is 0 or if it does not fit ``MONEY``, so one absurd value ends no job.
+    """
     quotient = f"try_divide(rint(({cents}) * 1e4), rint(({per}) * 1e4))"
     rounded = f"rint({quotient})" if half_even else f"round({quotient})"
     return F.expr(f"try_cast(try_cast({rounded} AS bigint) * 0.01BD AS {MONEY})")

@@ -22,11 +22,11 @@ WITH buying AS (
 )
 SELECT customer_unique_id,
        orders::INT AS orders,
-       round(paid, 2)::DECIMAL(18, 2) AS paid,
+       TRY_CAST(round(paid, 2) AS DECIMAL(18, 2)) AS paid,
        max_installments,
        coalesce(items, 0) AS items,
-       round(coalesce(goods, 0), 2)::DECIMAL(18, 2) AS goods,
-       round(coalesce(freight, 0), 2)::DECIMAL(18, 2) AS freight,
+       TRY_CAST(round(coalesce(goods, 0), 2) AS DECIMAL(18, 2)) AS goods,
+       TRY_CAST(round(coalesce(freight, 0), 2) AS DECIMAL(18, 2)) AS freight,
        coalesce(categories, 0)::INT AS categories,
        late::INT AS late_orders,
        last_state

@@ -6,6 +6,6 @@ SELECT customer_unique_id,
        max(max(data_compra)) OVER () AS reference_time,
        date_sub('day', last_purchase, reference_time)::INT AS recency_days,
        count(*)::INT AS frequency,
-       round(sum(paid), 2)::DECIMAL(18, 2) AS monetary
+       TRY_CAST(round(sum(paid), 2) AS DECIMAL(18, 2)) AS monetary
 FROM purchases
 GROUP BY customer_unique_id

@@ -4,22 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feira.errors import require
-from feira.operators.frames import small_frame
+from feira.operators.frames import small_frame, stack_labelled
 from feira.plans.marts.activity import order_activity
 from feira.plans.marts.baskets import basket_sizes
 from feira.plans.marts.catalogue import COUNT_MARTS, ITEM_MARTS, Mart
 from feira.plans.orders import ORDER_TABLES
 from feira.session import cached, run_together
-from feira.sources.folders import Folder, WorkDir, work_folder
+from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import ITEMS, PRODUCTS, require_types
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import CommitLog, write_parquet
+from feira.sources.tables import Release, StoredTable
 
 ITEM_MART_INPUTS = (*ORDER_TABLES, PRODUCTS)
 
@@ -30,83 +29,56 @@ _SAME_ORDERS = (
 )
 
 
-class MartFamily:
-    """Marts that are replaced together.
-
-    A release holds the marts of one version of the inputs. Each is recorded there as soon as it
-    is built and checked, so a rerun builds only the rest; one last commit puts them all in force.
-    """
-
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
-        self._in_force = CommitLog(folder)
-
-    def build(self, shop: Shop, marts: Sequence[Mart], version: str) -> dict[str, dict[str, Any]]:
-        """Complete the release for this version of the inputs; give each mart's figures."""
-        release = f"release-{version}"
-        steps = [partial(self._build_mart, shop, mart, f"{release}/{mart.name}") for mart in marts]
-        return dict(zip((mart.name for mart in marts), run_together(shop.spark, steps)))
-
-    def publish(self, built: dict[str, dict[str, Any]]) -> None:
-        """Put the marts that ``build`` gave in force."""
-        locations = {name: mart["location"] for name, mart in built.items()}
-        if self._in_force.latest.get("marts") != locations:
-            self._in_force.commit(marts=locations)
-
-    def read(self, name: str) -> DataFrame:
-        """The mart of this name that is in force."""
-        if not self._in_force.latest:
-            raise FileNotFoundError(f"no marts have been published at {self._folder.path}")
-        location = self._in_force.latest["marts"][name]
-        return self._folder.spark.read.parquet((self._folder / location).path)
-
-    def _build_mart(self, shop: Shop, mart: Mart, location: str) -> dict[str, Any]:
-        folder = self._folder / location
-        built = CommitLog(folder)
-        if not built.latest:
-            totals = {"orders": f"coalesce(sum({name}), 0)" for name in mart.counts[:1]}
-            rows = mart.build(shop.spark, shop)
-            written = write_parquet(rows, folder.new_child("part"), **totals)
-            stored = shop.spark.read.parquet(written.folder.path)
+def build_marts(shop: Shop, marts: Sequence[Mart], release: Release) -> dict[str, StoredTable]:
+    """Store the marts that the release still lacks, each checked against its declared schema."""
+
+    def build(mart: Mart) -> StoredTable:
+        table = release.table(mart.name)
+        if not table.exists():
+            draft = table.draft(mart.build(shop.spark, shop))
             declared = StructType.fromDDL(mart.schema.format(**dict(shop.table(ITEMS).dtypes)))
             types = {field.name: [field.dataType.simpleString()] for field in declared}
-            require_types(mart.name, stored, types)
-            require(stored.columns == declared.names, f"{mart.name} has columns {stored.columns}")
-            built.commit(
-                location=f"{location}/{written.folder.name}",
-                types=dict(stored.dtypes),
-                **written.figures,
-            )
-        return built.latest
+            files = draft.inspect()
+            require_types(mart.name, files, types)
+            require(files.columns == declared.names, f"{mart.name} has columns {files.columns}")
+            table.publish(draft, release.version)
+        return table
+
+    tables = run_together(shop.spark, [partial(build, mart) for mart in marts])
+    return {mart.name: table for mart, table in zip(marts, tables)}
 
 
 def item_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Rebuild and publish the seven marts over the item table's numbers; report their sizes."""
-    shop = open_shop(spark, source)
-    family = MartFamily(work_folder(spark, work_dir) / "marts/item_marts")
-    built = family.build(shop, ITEM_MARTS, shop.version(*ITEM_MART_INPUTS))
-    family.publish(built)
-    sizes = [(name, mart["rows"]) for name, mart in built.items()]
+    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
+    release = Release(work / "marts/item_marts", shop.version(*ITEM_MART_INPUTS))
+    built = build_marts(shop, ITEM_MARTS, release)
+    release.publish(built)
+    sizes = [(name, table.rows) for name, table in built.items()]
     return small_frame(spark, sizes, "mart string, row_count bigint")
 
 
 def count_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Rebuild the six counting marts and publish them if their types and totals hold."""
-    shop = open_shop(spark, source)
-    version = shop.version(*ORDER_TABLES)
-    family = MartFamily(work_folder(spark, work_dir) / "marts/count_marts")
+    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
+    release = Release(work / "marts/count_marts", shop.version(*ORDER_TABLES))
     # Five of the marts start from one of these two, and Spark finds them in its cache.
     with cached(order_activity(shop)), cached(basket_sizes(shop)):
-        built = family.build(shop, COUNT_MARTS, version)
+        built = build_marts(shop, COUNT_MARTS, release)
+
+    stored = {mart: built[mart.name].read() for mart in COUNT_MARTS}
+    orders = {mart.name: rows.selectExpr(f"{mart.counts[0]} AS n") for mart, rows in stored.items()}
+    counted = dict.fromkeys(built, 0)
+    counted.update(stack_labelled(orders, "mart").groupBy("mart").sum("n").collect())
     for names in _SAME_ORDERS:
-        totals = {name: built[name]["orders"] for name in names}
+        totals = {name: counted[name] for name in names}
         require(len(set(totals.values())) == 1, f"marts disagree on their orders: {totals}")
+
     report = []
-    for mart in COUNT_MARTS:
-        stored = built[mart.name]
-        counts_are_int = all(stored["types"][name] == "int" for name in mart.counts)
+    for mart, rows in stored.items():
+        counts_are_int = all(kind == "int" for name, kind in rows.dtypes if name in mart.counts)
         require(counts_are_int, f"{mart.name} stores counts that are not 32-bit integers")
-        report.append((mart.name, stored["rows"], stored["orders"], counts_are_int))
-    family.publish(built)
+        report.append((mart.name, built[mart.name].rows, counted[mart.name], counts_are_int))
+    release.publish(built)
     ddl = "mart string, row_count bigint, orders_counted bigint, counts_are_int boolean"
     return small_frame(spark, report, ddl)

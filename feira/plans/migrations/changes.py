@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from feira.operators.frames import small_frame, stack_labelled, unpivot_figures
 from feira.plans.marts.catalogue import item_marts_using
-from feira.plans.marts.releases import ITEM_MART_INPUTS, MartFamily
+from feira.plans.marts.releases import ITEM_MART_INPUTS, build_marts
 from feira.plans.migrations.checklist import Migration, all_passed
 from feira.session import run_together
 from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import ITEMS, PAYMENT_COUNTS, PAYMENTS, PRODUCT_MEASURES, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
+from feira.sources.tables import Release
 
 # The types from which each change may start; a column may have been changed already.
 ITEM_NUMBERS = dict.fromkeys(("order_item_id", "price", "freight_value"), ("bigint", "double"))
@@ -29,7 +30,7 @@ def items_type_migration(
     on it.
     """
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
-    version = f"{shop.version(*ITEM_MART_INPUTS)}-double"
+    marts = Release(work / "marts/item_marts", f"{shop.version(*ITEM_MART_INPUTS)}-double")
     migration = Migration(shop, ITEMS, ITEM_NUMBERS, work)
     dependents = item_marts_using(ITEM_NUMBERS)
     listing = small_frame(spark, [(mart.name,) for mart in dependents], "mart string")
@@ -46,11 +47,9 @@ def items_type_migration(
         ),
     )
     if all_passed(report):
-        migration.publish("double")
-        frames = dict(zip((s.name for s in ITEM_MART_INPUTS), shop.tables(*ITEM_MART_INPUTS)))
-        migrated = Shop(spark, {**frames, ITEMS.name: migration.table_in_force()})
-        marts = MartFamily(work / "marts/item_marts")
-        marts.publish(marts.build(migrated, dependents, version))
+        frames = {spec.name: shop.table(spec) for spec in ITEM_MART_INPUTS}
+        migrated = Shop(spark, {**frames, ITEMS.name: migration.publish("double")})
+        marts.publish(build_marts(migrated, dependents, marts))
     return report
 
 

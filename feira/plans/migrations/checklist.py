@@ -11,7 +11,7 @@ from feira.operators.profiles import compare_profiles, profile
 from feira.sources.folders import Folder
 from feira.sources.schemas import TableSpec, require_types
 from feira.sources.shop import Shop
-from feira.sources.tables import CommitLog, StoredTable
+from feira.sources.tables import Release
 
 
 class Migration:
@@ -26,46 +26,34 @@ class Migration:
     ) -> None:
         """Confirm that each column has one of its ``expected`` types, and store the profile."""
         self._columns = list(expected)
-        self._folder = work / "migrations" / spec.name
-        self._version = shop.version(spec)
-        self._in_force = CommitLog(self._folder)
+        self._release = Release(work / "migrations" / spec.name, shop.version(spec))
         (self.original,) = shop.as_stored(spec)
         require_types(spec.name, self.original, expected)
         self.profile_before = self.store("profile_before", profile(self.original, self._columns))
 
     def store(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a step's result, unless an earlier run has; give it as stored."""
-        return StoredTable(self._folder / name).replace(frame, self._version)
+        return self._release.table(name).replace(frame, self._release.version)
 
     def retype(self, stage: str, table: DataFrame, target_type: str) -> DataFrame:
         """Store ``table`` as ``stage`` with the columns converted, and confirm the files' types."""
-        types = dict(table.dtypes)
-        copy = StoredTable(self._folder / stage)
-        if not copy.holds(self._version):
+        types, copy = dict(table.dtypes), self._release.table(stage)
+        if not copy.exists():
             converted = {name: retyped(name, types[name], target_type) for name in self._columns}
             draft = copy.draft(table.withColumns(converted))
-            files = table.sparkSession.read.parquet(draft.folder.path)
-            require_types(stage, files, dict.fromkeys(self._columns, [target_type]))
-            copy.publish(draft, self._version)
+            require_types(stage, draft.inspect(), dict.fromkeys(self._columns, [target_type]))
+            copy.publish(draft, self._release.version)
         return copy.read()
 
     def compare(self, table: DataFrame) -> DataFrame:
         """The first profile beside that of ``table``, with a verdict per column."""
         return compare_profiles(self.profile_before, profile(table, self._columns))
 
-    def publish(self, stage: str) -> None:
-        """Put the copy stored as ``stage`` in force."""
-        if self._stage_in_force() != stage:
-            self._in_force.commit(stage=stage, version=self._version)
-
-    def table_in_force(self) -> DataFrame:
-        """The published copy, or the original as long as none is published."""
-        stage = self._stage_in_force()
-        return StoredTable(self._folder / stage).read() if stage else self.original
-
-    def _stage_in_force(self) -> str | None:
-        published = self._in_force.latest
-        return published["stage"] if published.get("version") == self._version else None
+    def publish(self, stage: str) -> DataFrame:
+        """Make the copy stored as ``stage`` the table ``migrations/<table>/in_force``; give it."""
+        copy = self._release.table(stage)
+        self._release.publish({"in_force": copy})
+        return copy.read()
 
 
 def all_passed(report: DataFrame) -> bool:

@@ -31,6 +31,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
     def new_child(self, prefix: str) -> Folder:
         """A path inside this folder that nobody has used; such names sort by time."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -8,12 +8,13 @@ that is delivered again is recognised.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+import os
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,10 @@ class Written:
         """The rows as stored."""
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
+    def inspect(self) -> DataFrame:
+        """The rows with the types that the files themselves declare."""
+        return self.folder.spark.read.parquet(self.folder.path)
+
 
 def write_parquet(
     frame: DataFrame, folder: Folder, rows_per_file: int | None = None, /, **figures: Column | str
@@ -88,11 +93,12 @@ class StoredTable:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
+        self.key: list[str] = []
         self._log = CommitLog(folder)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._log.latest)
+        return bool(self._parts)
 
     @property
     def commits(self) -> int:
@@ -134,8 +140,9 @@ class StoredTable:
         return write_parquet(frame, self.folder.new_child("part"), rows_per_file, **figures)
 
     def publish(self, draft: Written, *batches: str) -> None:
-        """Make a draft, which was made from these batches, the whole content of the table."""
-        self._commit([], draft, list(batches))
+        """Make a draft of these batches the whole content, unless they are that already."""
+        if self.batches != list(batches):
+            self._commit([], draft, list(batches))
 
     def extend(self, draft: Written, batch: str) -> None:
         """Add a draft to the table."""
@@ -182,8 +189,8 @@ class StoredTable:
         return self._scan(parts)
 
     def _commit(self, kept: list[dict], draft: Written, batches: list[str]) -> None:
-        parts = [*kept, _part(draft)]
-        self._log.commit(batches=batches, parts=parts, schema=draft.schema.jsonValue())
+        parts, schema = [*kept, _part(draft)], draft.schema.jsonValue()
+        self._log.commit(batches=batches, parts=parts, key=self.key, schema=schema)
 
     def _compacted_parts(self) -> list[dict]:
         """The parts, the newest ones folded into one once there are too many.
@@ -242,6 +249,40 @@ class KeyedTable(StoredTable):
         return current.drop("_part")
 
 
+class Release:
+    """Tables that are made from one version of the inputs, and that readers get all at once.
+
+    Each is stored as soon as it is finished, so a rerun on the same version finds it there.
+    """
+
+    def __init__(self, folder: Folder, version: str) -> None:
+        self.version = version
+        self._folder = folder
+
+    def table(self, name: str) -> StoredTable:
+        """One of this version's tables."""
+        return StoredTable(self._folder / self._location(name))
+
+    def publish(self, tables: Mapping[str, StoredTable]) -> None:
+        """Let ``read_table`` find these of its tables as ``<folder>/<name>``, in one commit."""
+        links = {name: self._location(table.folder.name) for name, table in tables.items()}
+        log = CommitLog(self._folder)
+        if log.latest.get("links") != links:
+            log.commit(links=links)
+
+    def _location(self, name: str) -> str:
+        return f"release-{self.version}/{name}"
+
+
+def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
+    """The current rows of the table that a job has published at ``path``."""
+    folder = Folder(spark, path)
+    if link := CommitLog(folder.parent).latest.get("links", {}).get(folder.name):
+        folder = folder.parent / link
+    key = CommitLog(folder).latest.get("key")
+    return (KeyedTable(folder, key) if key else StoredTable(folder)).read()
+
+
 def _part(written: Written) -> dict:
     return {"name": written.folder.name, "rows": written.rows}
 

@@ -33,16 +33,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_shop() -> Path:
-    """A few thousand realistic orders."""
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
-
-
-@pytest.fixture(scope="session")
-def awkward_shop(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
-@pytest.fixture(scope="session")
-def empty_shop(tmp_path_factory: pytest.TempPathFactory) -> Path:
-    return write_shop(tmp_path_factory.mktemp("empty"))
+def shops(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """Folders with a few thousand realistic orders, with every kind of odd row, and with none."""
+    return {
+        "usual": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        "empty": write_shop(tmp_path_factory.mktemp("empty")),
+    }

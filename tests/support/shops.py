@@ -51,14 +51,15 @@ def deliver(folder: Path, **tables: Rows) -> Path:
 def paid_orders(*bought: tuple[str, datetime, float]) -> dict[str, list[dict]]:
     """The tables for delivered orders with one item each, given as (person, time, amount)."""
     tables = {"orders_silver": [], "order_customers": [], "order_payments": [], "order_items": []}
+    product = {"product_id": "p"}
     for number, (person, time, amount) in enumerate(bought):
         order, customer = {"order_id": f"o{number}"}, {"customer_id": f"c{number}"}
         state = {"status_pedido": "delivered", "data_compra": time}
         tables["orders_silver"].append({**order, **customer, **state})
         tables["order_customers"].append({**customer, "customer_unique_id": person})
         tables["order_payments"].append({**order, "payment_value": amount})
-        tables["order_items"].append({**order, "order_item_id": 1, "price": amount})
-    return tables
+        tables["order_items"].append({**order, **product, "order_item_id": 1, "price": amount})
+    return {**tables, "products_silver": [product]}
 
 
 def landed(dataset: str, *texts: str | None, file: int = 1) -> list[dict]:

@@ -1,35 +1,23 @@
 """Every job whose result SQL can state gives that result on usual, awkward and empty tables."""
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from pathlib import Path
-
 import pytest
 
 from feira.jobs import JOBS
 from feira.plain_sql import SQL_FILES
 from tests.support.compare import Result, assert_same, expected
+from tests.support.running import side_by_side
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected cases, started side by side: a job on small tables leaves most cores idle."""
-
-    def run(job: str, data_dir: Path) -> Result:
-        return Result.of(JOBS[job](spark, data_dir))
+def result_of(request, spark, shops):
+    def run(shop, job):
+        return Result.of(JOBS[job](spark, shops[shop]))
 
-    cases = [i.callspec.params for i in request.session.items if i.module is request.module]
-    with ThreadPoolExecutor(max_workers=6) as pool:
-        yield {
-            (c["job"], c["shop"]): pool.submit(run, c["job"], request.getfixturevalue(c["shop"]))
-            for c in cases
-        }
-        pool.shutdown(cancel_futures=True)
+    with side_by_side(request, test_job_gives_what_its_sql_states, run) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("job", [name for name in JOBS if name in SQL_FILES])
-@pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop", "empty_shop"])
-def test_job_gives_what_its_sql_states(request, results, shop, job):
-    assert_same(results[job, shop].result(), expected(job, request.getfixturevalue(shop)))
+@pytest.mark.parametrize("shop", ["usual", "awkward", "empty"])
+def test_job_gives_what_its_sql_states(result_of, shops, shop, job):
+    assert_same(result_of(shop=shop, job=job), expected(job, shops[shop]))
