@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 
 from feira.jobs import FAMILIES, JOBS, Job
@@ -71,6 +72,8 @@ def _list_jobs() -> None:
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("feira").setLevel(logging.INFO)
     spark, job = build_session(arguments.master), JOBS[arguments.job]
     options = dict(arguments.option)
     if "work_dir" in inspect.signature(job).parameters:

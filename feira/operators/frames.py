@@ -62,21 +62,3 @@ def rows_per_key(frames: Mapping[str, DataFrame], key: str) -> DataFrame:
     keys = {number: frame.select(key) for number, frame in enumerate(frames.values())}
     counts = {name: f"count_if(_frame = {number})" for number, name in enumerate(frames)}
     return stack_labelled(keys, "_frame").groupBy(key).agg(*named(**counts))
-
-
-def unseen_rows(frame: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct rows of ``frame`` that ``history``, which may be far larger, does not hold.
-
-    The history is first narrowed by the rows' hashes. These take little room, so Spark can often
-    broadcast them and need not shuffle the history. What is left is compared exactly.
-    """
-    row_hash = F.xxhash64(*frame.columns)
-    hashes = frame.select(row_hash.alias("_hash")).distinct()
-    suspects = history.join(hashes, row_hash == F.col("_hash"), "left_semi")
-    return (
-        stack_labelled({False: frame, True: suspects}, "_seen")
-        .groupBy(*frame.columns)
-        .agg(*named(_seen="bool_or(_seen)"))
-        .where("NOT _seen")
-        .drop("_seen")
-    )

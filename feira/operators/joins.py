@@ -13,6 +13,9 @@ from feira.sources.folders import file_size
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# What one broadcast row with a 64-bit hash takes.
+_HASH_ROW_BYTES = 16
+
 # So many of the most frequent keys are spread, each over so many tasks. Any other key has under
 # 1% of the rows and is left to Spark's own handling of skewed joins.
 _HOT_KEYS = 100
@@ -22,20 +25,14 @@ _SALTS = 1000
 _ESTIMATED_ON = 0.01
 
 
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    key: str,
-    how: str = "inner",
-    broadcast_bytes: int = BROADCAST_BYTES,
-) -> DataFrame:
+def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many facts to a stored table with one row per key, however hot some keys are.
 
-    A lookup whose files hold at most ``broadcast_bytes`` is broadcast. Otherwise the hot keys are
+    A lookup whose files hold at most ``BROADCAST_BYTES`` is broadcast. Otherwise the hot keys are
     salted: their facts are spread over many tasks and their lookup rows are repeated in each.
-    ``how`` is "inner", "left" or "left_semi".
+    ``how`` is "inner" or "left".
     """
-    if _files_fit(lookup, broadcast_bytes):
+    if _files_fit(lookup, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), key, how)
     is_hot = F.col(key).isin(_hot_keys(facts, key))
     # Unlike a hash of the row, the number of its partition also spreads identical rows.
@@ -48,6 +45,18 @@ def join_lookup(
     )
 
 
+def prefilter(table: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
+    """At least those rows of ``table`` that share a ``key`` with a batch of so many rows.
+
+    If the batch's key hashes are few enough to broadcast, the other rows are dropped at the scan,
+    so that a small batch does not shuffle a large table. Otherwise the table is left as it is.
+    """
+    if batch_rows * _HASH_ROW_BYTES > BROADCAST_BYTES:
+        return table
+    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
+    return table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,

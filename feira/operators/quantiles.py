@@ -18,7 +18,7 @@ from feira.functions.columns import named, sql_double
 from feira.operators.joins import join_null_safe
 
 # Keeps the error of an estimated quantile within one in this many positions.
-APPROXIMATE_ACCURACY = 10_000
+APPROXIMATE_ACCURACY = 4000
 
 _FINE_BUCKETS = 4096
 

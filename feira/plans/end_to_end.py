@@ -13,10 +13,11 @@ from feira.plans import gold, marts, quality, segments
 from feira.plans.ingest.feeds import CSV_EXPORTS, CsvExport
 from feira.plans.ingest.intake import Intake
 from feira.plans.ingest.merges import MergedOrders, MergedTable
+from feira.plans.orders import item_totals, orders_paid_or_not
 from feira.plans.segments.segmentation import describe_segments
-from feira.session import run_together
+from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.schemas import LANDING, ORDER_CHANGES, ORDERS, RAW_TABLES, SILVER_TABLES
+from feira.sources.schemas import ITEMS, LANDING, ORDER_CHANGES, ORDERS, RAW_TABLES, SILVER_TABLES
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
 
@@ -61,8 +62,10 @@ def raw_to_gold_run(
     # A table with a wrong schema stops the run before anything is written.
     shop.tables(*RAW_TABLES, *SILVER_TABLES)
     silver = Shop(spark, _merge_feeds(shop, work), version)
-    _check(silver, work, most_incomplete)
-    sizes = [("marts", name, rows) for name, rows in _build(silver, work).items()]
+    # Ten of the jobs start from these two, and Spark finds them in its cache, shuffled by order.
+    with cached(orders_paid_or_not(silver)), cached(item_totals(silver.table(ITEMS))):
+        _check(silver, work, most_incomplete)
+        sizes = [("marts", name, rows) for name, rows in _build(silver, work).items()]
     for layer, names in _TABLES.items():
         sizes += [(layer, name, StoredTable(work / layer / name).rows) for name in names]
     ddl = "layer string, table_name string, row_count bigint"

@@ -39,8 +39,8 @@ def customer_category_features(
         .agg(*named(items="count(*)"))
     )
     people = (
-        purchases(shop, carts)
-        .where("items IS NOT NULL")
+        purchases(shop)
+        .join(carts, "order_id")
         .groupBy("customer_unique_id", "number")
         .agg(*named(items="sum(items)"))
         # A person has at most one row per category by now, however much they bought.
@@ -83,8 +83,9 @@ def _wide_features(shop: Shop) -> DataFrame:
         return f"coalesce(sum(IF(place > 0, NULL, {value})), 0)"
 
     return (
-        purchases(shop, carts)
+        purchases(shop)
         .withColumn("late", is_late())
+        .join(carts, "order_id", "left")
         .selectExpr("*", "posexplode_outer(categories) AS (place, category)")
         .groupBy("customer_unique_id")
         .agg(

@@ -45,7 +45,10 @@ class MergedTable:
             "*", self._feed.silver_version().alias(VERSION), F.expr(self._UNTOUCHED)
         )
         with cached(self._feed.screen(rows)) as screened:
-            self.quarantine.append_unseen(self._feed.rejects(screened), batch)
+            rejects = self._feed.rejects(screened).distinct()
+            if self.quarantine.exists():
+                rejects = rejects.exceptAll(self.quarantine.read())
+            self.quarantine.append(rejects, batch)
             stored = self.table.all_versions() if self.applied else original
             newer = newer_than_stored(self._feed.latest(screened), stored, self._key)
             as_stored = {name: F.col(name).cast(kind) for name, kind in self._original.dtypes}

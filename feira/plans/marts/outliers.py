@@ -121,11 +121,12 @@ def approx_outlier_fences(spark: SparkSession, source: Source) -> DataFrame:
     An estimate depends on the order in which tasks end, so it is fixed before the counting.
     """
     items = open_shop(spark, source).table(ITEMS)
-    estimates = items.agg(
+    # One sketch per core instead of per file, as a single task has to merge them all.
+    estimates = items.coalesce(spark.sparkContext.defaultParallelism).agg(
         *[F.percentile_approx(name, _OUTER_QUARTILES, APPROXIMATE_ACCURACY) for name in _AMOUNTS]
-    ).first()
+    )
     figures = {}
-    for name, quartiles in zip(_AMOUNTS, estimates):
+    for name, quartiles in zip(_AMOUNTS, estimates.first()):
         q1, q3 = quartiles or (None, None)
         fences = Fences.around(q1, q3)
         figures[name] = {

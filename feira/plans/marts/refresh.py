@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.moments import moment
-from feira.operators.joins import join_lookup
+from feira.operators.joins import prefilter
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION, newer_than_stored
 from feira.plans.marts.sales import sales_analytics, sales_mart_columns
 from feira.plans.orders import IS_COMPLETE, ORDER_TABLES, all_orders
@@ -14,7 +14,7 @@ from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import REMOVED, KeyedTable, materialize
+from feira.sources.tables import REMOVED, KeyedTable, Written, materialize
 
 
 class CurrentSalesMart:
@@ -42,10 +42,10 @@ class CurrentSalesMart:
         applied = self.table.all_versions().withColumnRenamed("id_pedido", "order_id")
         with cached(ORDER_FEED.screen(changes)) as screened:
             newer = newer_than_stored(ORDER_FEED.latest(screened), applied, ORDER_FEED.key)
-            orders = materialize(newer).read()
+            orders = materialize(newer)
         rows = (
             all_orders(self._narrowed_to(orders))
-            .join(orders.select("order_id", VERSION), "order_id")
+            .join(orders.read().select("order_id", VERSION), "order_id")
             .select(*sales_mart_columns(), VERSION, F.expr(f"NOT {IS_COMPLETE}").alias(REMOVED))
         )
         self.table.upsert(rows, batch)
@@ -54,12 +54,12 @@ class CurrentSalesMart:
         """The whole mart as it now stands."""
         return self.table.read().drop(VERSION)
 
-    def _narrowed_to(self, orders: DataFrame) -> Shop:
-        """A shop with just these orders and the customer, item and payment rows they refer to."""
-        frames = {ORDERS.name: orders}
+    def _narrowed_to(self, orders: Written) -> Shop:
+        """A shop with just these orders, and the customers, items and payments they may need."""
+        frames = {ORDERS.name: orders.read()}
         for spec, key in ((CUSTOMERS, "customer_id"), (ITEMS, "order_id"), (PAYMENTS, "order_id")):
-            wanted = orders.select(key) if key == "order_id" else orders.select(key).distinct()
-            frames[spec.name] = join_lookup(self._shop.table(spec), wanted, key, "left_semi")
+            table = self._shop.table(spec)
+            frames[spec.name] = prefilter(table, frames[ORDERS.name], orders.rows, key)
         return Shop(self._shop.spark, frames)
 
 

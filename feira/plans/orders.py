@@ -2,10 +2,11 @@
 
 Items and payments are reduced to one row per order before any join. That is done within each
 task first, so an order with a third of all rows costs no more than any other, and the pairs of an
-order's items and payments are never formed. All joins on ``order_id`` share one shuffle. The
-customers are joined last, when most jobs no longer need to carry that key, and in a plain join
-that Spark can split if very many orders name one customer row. Catalyst drops the measures that a
-job does not use, down to the Parquet scan.
+order's items and payments are never formed. Customers are joined first, in a plain join that Spark
+can split if very many orders name one customer row; all joins on ``order_id`` then share a shuffle.
+
+There is one definition, with outer joins. Catalyst makes them inner where a job filters on the
+flags, and drops the measures that it does not use, down to the Parquet scan.
 """
 
 from __future__ import annotations
@@ -63,48 +64,42 @@ def categorised_items(shop: Shop, how: str = "inner") -> DataFrame:
     return join_lookup(items, categories, "product_id", how)
 
 
-def paid_orders(shop: Shop, details: DataFrame | None = None) -> DataFrame:
-    """One row per order that has a customer row and a payment, with both.
-
-    Further ``details`` by ``order_id`` are added to the orders that have them.
-    """
-    orders, customers, payments = shop.tables(*PURCHASE_TABLES)
-    paid = orders.join(payment_totals(payments), "order_id")
-    return _with_details(paid, details).join(customers, "customer_id")
-
-
-def purchases(shop: Shop, details: DataFrame | None = None) -> DataFrame:
-    """The ``paid_orders`` on which customers are judged."""
-    return paid_orders(shop, details).where(counts_as_purchase())
-
-
-def complete_orders(shop: Shop, details: DataFrame | None = None) -> DataFrame:
-    """The ``paid_orders`` that also have an item, with their item totals."""
-    orders, customers, payments, items = shop.tables(*ORDER_TABLES)
-    sold = orders.join(payment_totals(payments), "order_id").join(item_totals(items), "order_id")
-    return _with_details(sold, details).join(customers, "customer_id")
-
-
-def orders_paid_or_not(shop: Shop, details: DataFrame | None = None) -> DataFrame:
-    """Like ``paid_orders``, but every order is kept and flags say what it has."""
+def orders_paid_or_not(shop: Shop) -> DataFrame:
+    """Every order with its customer row and payment totals, and flags for whether it has them."""
     orders, customers, payments = shop.tables(*PURCHASE_TABLES)
     return (
-        _with_details(orders.join(payment_totals(payments), "order_id", "left"), details)
-        .join(customers.withColumn("_known", F.lit(True)), "customer_id", "left")
+        orders.join(customers.selectExpr("*", "customer_id AS _matched"), "customer_id", "left")
+        .join(payment_totals(payments), "order_id", "left")
         .selectExpr(
-            "* EXCEPT (_known)",
-            "_known IS NOT NULL AS has_customer",
+            "* EXCEPT (_matched)",
+            "_matched IS NOT NULL AS has_customer",
             "payment_rows IS NOT NULL AS has_payments",
         )
     )
 
 
+def paid_orders(shop: Shop) -> DataFrame:
+    """The orders that have a customer row and a payment, with both."""
+    return orders_paid_or_not(shop).where("has_customer AND has_payments")
+
+
+def purchases(shop: Shop) -> DataFrame:
+    """The paid orders on which customers are judged."""
+    return paid_orders(shop).where(counts_as_purchase())
+
+
 def all_orders(shop: Shop) -> DataFrame:
-    """Like ``complete_orders``, but every order is kept and flags say what it has."""
-    orders = orders_paid_or_not(shop, item_totals(shop.table(ITEMS)))
+    """Like ``orders_paid_or_not``, and also with item totals and a flag for having items."""
+    *_, items = shop.tables(*ORDER_TABLES)
+    orders = orders_paid_or_not(shop).join(item_totals(items), "order_id", "left")
     return orders.selectExpr("*", "item_rows IS NOT NULL AS has_items")
 
 
+def complete_orders(shop: Shop) -> DataFrame:
+    """The orders that have a customer row, an item and a payment, with all three."""
+    return all_orders(shop).where(IS_COMPLETE)
+
+
 def paired_totals() -> dict[str, Column]:
     """The sales mart's totals, which run over every pairing of an order's items and payments.
 
@@ -119,7 +114,3 @@ def paired_totals() -> dict[str, Column]:
         "custo_frete": F.expr("freight * coalesce(payment_rows, 1)"),
         "valor_efetivamente_pago": F.expr("paid * coalesce(item_rows, 1)"),
     }
-
-
-def _with_details(orders: DataFrame, details: DataFrame | None) -> DataFrame:
-    return orders if details is None else orders.join(details, "order_id", "left")

@@ -64,12 +64,13 @@ def recovered_orders(spark: SparkSession, source: Source) -> DataFrame:
 
     items = regained(ITEMS, "order_id", new_items="true", new_goods=sum_cents("price"))
     paid = regained(PAYMENTS, "order_id", new_payments="true", new_paid=sum_cents("payment_value"))
-    people = repairs.where(F.col("table_name") == CUSTOMERS.name).selectExpr(
-        "repaired_key AS customer_id", "true AS new_customer"
-    )
-    incomplete = all_orders(shop).where(f"NOT {IS_COMPLETE}")
+    buyers = repairs.where(F.col("table_name") == CUSTOMERS.name)
+    buyers = buyers.selectExpr("repaired_key AS customer_id", "true AS new_customer").distinct()
+    owned = join_lookup(shop.table(ORDERS), buyers, "customer_id")
     return (
-        join_lookup(incomplete, people.distinct(), "customer_id", "left")
+        all_orders(shop)
+        .where(f"NOT {IS_COMPLETE}")
+        .join(owned.select("order_id", "new_customer"), "order_id", "left")
         .join(items, "order_id", "left")
         .join(paid, "order_id", "left")
         .where("has_customer OR new_customer")

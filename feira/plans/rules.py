@@ -35,9 +35,19 @@ def is_standing() -> Column:
     return status.isNotNull() & ~status.isin(CANCELED, UNAVAILABLE)
 
 
+def is_dated_sale() -> Column:
+    """Whether the order stands and has a purchase time."""
+    return is_standing() & F.isnotnull("data_compra")
+
+
+def has_buyer() -> Column:
+    """Whether the customer row names a person."""
+    return F.isnotnull("customer_unique_id")
+
+
 def counts_as_purchase() -> Column:
-    """Whether a paid order tells something about a customer: it stands, is dated, has a buyer."""
-    return is_standing() & F.expr("data_compra IS NOT NULL AND customer_unique_id IS NOT NULL")
+    """Whether a paid order, with its customer row, tells something about a customer."""
+    return is_dated_sale() & has_buyer()
 
 
 def delivery_days() -> Column:

@@ -78,9 +78,11 @@ class ParquetShop(Shop):
         files = {spec.name: self._files(spec) for spec in specs if spec.name not in self._digests}
         if files:
             digest = named(digest="bit_xor(xxhash64(path, length, modificationTime))")
-            found = dict(stack_labelled(files, "name").groupBy("name").agg(*digest).collect())
+            digests = stack_labelled(files, "name").groupBy("name").agg(*digest)
+            # The files are listed by now, so the tables can be opened in the meantime.
+            found, _ = run_together(self.spark, [digests.collect, partial(self.as_stored, *specs)])
             for name in files:
-                self._digests.setdefault(name, found.get(name, 0))
+                self._digests.setdefault(name, dict(found).get(name, 0))
         return f"{sum(self._digests[spec.name] for spec in specs) % 2**64:016x}"
 
     def path(self, spec: TableSpec) -> str:

@@ -8,6 +8,7 @@ that is delivered again is recognised.
 from __future__ import annotations
 
 import json
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions.columns import named
-from feira.operators.frames import stack, unseen_rows
+from feira.operators.frames import stack
 from feira.operators.joins import join_null_safe
 from feira.sources.folders import Folder, scratch_folder
 
@@ -29,6 +30,8 @@ REMOVED = "_removed"
 _MAX_PARTS = 16
 _REMEMBERED_BATCHES = 1000
 
+_logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Written:
@@ -53,14 +56,15 @@ class Written:
 
 
 def write_parquet(
-    frame: DataFrame, folder: Folder, rows_per_file: int | None = None, /, **figures: Column | str
+    frame: DataFrame, folder: Folder, options: Mapping | None = None, /, **figures: Column | str
 ) -> Written:
-    """Write to a new folder, taking the row count and the aggregates ``figures`` on the way."""
+    """Write to a new folder, taking the row count and the aggregates ``figures`` on the way.
+
+    They are taken by the writing tasks themselves, of which Spark counts only one attempt each.
+    """
     taken = Observation()
-    writer = frame.observe(taken, *named(rows="count(*)", **figures)).write
-    if rows_per_file:
-        writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(folder.path)
+    observed = frame.observe(taken, *named(rows="count(*)", **figures))
+    observed.write.options(**(options or {})).parquet(folder.path)
     return Written(folder, frame.schema, taken.get)
 
 
@@ -134,10 +138,10 @@ class StoredTable:
         return [(self.folder / part["name"]).path for part in self._parts]
 
     def draft(
-        self, frame: DataFrame, rows_per_file: int | None = None, /, **figures: Column | str
+        self, frame: DataFrame, options: Mapping | None = None, /, **figures: Column | str
     ) -> Written:
         """Write rows beside the table, to be checked before they are published."""
-        return write_parquet(frame, self.folder.new_child("part"), rows_per_file, **figures)
+        return write_parquet(frame, self.folder.new_child("part"), options, **figures)
 
     def publish(self, draft: Written, *batches: str) -> None:
         """Make a draft of these batches the whole content, unless they are that already."""
@@ -164,14 +168,6 @@ class StoredTable:
         if not self.holds(batch):
             self.extend(self.draft(frame), batch)
 
-    def append_unseen(self, frame: DataFrame, batch: str, among: Column | str = "true") -> None:
-        """Add one copy of each row that the table does not have yet.
-
-        A filter ``among`` that every possible twin passes lets the scan skip the other files.
-        """
-        rows = unseen_rows(frame, self.read().where(among)) if self.exists() else frame.distinct()
-        self.append(rows, batch)
-
     def compact(self) -> None:
         """Rewrite the table as one part, which pays off before it is read many times."""
         if len(self._parts) > 1:
@@ -191,6 +187,7 @@ class StoredTable:
     def _commit(self, kept: list[dict], draft: Written, batches: list[str]) -> None:
         parts, schema = [*kept, _part(draft)], draft.schema.jsonValue()
         self._log.commit(batches=batches, parts=parts, key=self.key, schema=schema)
+        _logger.info("%s: committed %d rows (%s)", self.folder.path, draft.rows, batches[-1])
 
     def _compacted_parts(self) -> list[dict]:
         """The parts, the newest ones folded into one once there are too many.
@@ -269,6 +266,7 @@ class Release:
         log = CommitLog(self._folder)
         if log.latest.get("links") != links:
             log.commit(links=links)
+            _logger.info("%s: put in force %s", self._folder.path, ", ".join(links.values()))
 
     def _location(self, name: str) -> str:
         return f"release-{self.version}/{name}"

@@ -11,7 +11,7 @@ from feira.functions.columns import as_int, named
 from feira.functions.moments import days, moment
 from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import stack
-from feira.plans.rules import VIP_ORDERS, counts_as_purchase
+from feira.plans.rules import VIP_ORDERS, counts_as_purchase, has_buyer, is_dated_sale
 from feira.session import measured
 from feira.sources.folders import WorkDir
 from feira.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
@@ -55,7 +55,12 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     Every payment adds to the spend, but only an order's first makes it a purchase.
     """
     job = StreamJob(spark, source, work_dir, "customer_rfm")
-    paid, gold = job.table("paid_orders"), job.keyed_table("gold", [_PERSON])
+    paid, gold = job.log("paid_orders"), job.keyed_table("gold", [_PERSON])
+    orders, customers = job.shop.tables(ORDERS, CUSTOMERS)
+    people = customers.where(has_buyer())
+    standing = orders.where(is_dated_sale()).selectExpr(
+        "order_id", "customer_id", "data_compra AS last_purchase"
+    )
     measures = named(
         last_purchase="max(last_purchase)",
         frequency=as_int("sum(purchases)"),
@@ -65,18 +70,21 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
         paid_cents="sum(paid_cents)",
     )
 
-    @cache
-    def buyers() -> DataFrame:
-        orders, customers = job.shop.tables(ORDERS, CUSTOMERS)
-        standing = orders.join(customers, "customer_id").where(counts_as_purchase())
-        narrow = standing.selectExpr("order_id", _PERSON, "data_compra AS last_purchase")
-        return materialize(narrow).read()
-
     def step(payments: DataFrame, batch: str) -> None:
-        paid.append_unseen(payments.select("order_id"), batch)
         totals = payments.groupBy("order_id").agg(*named(paid_cents=sum_cents("payment_value")))
-        first_paid = paid.latest_part().selectExpr("order_id", "1 AS purchases")
-        entries = stack([totals, first_paid]).join(buyers(), "order_id")
+        entries = (
+            paid.with_history(totals.join(standing, "order_id"), batch, "order_id")
+            .groupBy(*standing.columns)
+            .agg(
+                *named(
+                    is_new="any(is_new)",
+                    purchases="int(every(is_new))",
+                    paid_cents="sum(paid_cents) FILTER (WHERE is_new)",
+                )
+            )
+            .where("is_new")
+            .join(people, "customer_id")
+        )
         with measured(entries.groupBy(_PERSON).agg(*measures)) as changed:
             if gold.exists():
                 changed = stack([changed, gold.lookup(changed)]).groupBy(_PERSON).agg(*measures)

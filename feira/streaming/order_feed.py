@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.functions.text import tidy, to_moment
-from feira.operators.frames import stack
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION
 from feira.plans.rules import punctuality
-from feira.session import cached
 from feira.sources.folders import WorkDir
 from feira.sources.schemas import ORDER_CHANGES, ORDER_MOMENTS
 from feira.sources.shop import Source
-from feira.sources.tables import KeyedTable
-from feira.streaming.runner import StreamJob, added_up
+from feira.streaming.runner import StreamJob
+from feira.streaming.totals import added_up
 
 LATE_HOURS = 48
 
@@ -24,20 +22,26 @@ def stream_delay_impact(spark: SparkSession, source: Source, work_dir: WorkDir =
     """Keep the count of orders by current status and punctuality up to date.
 
     A change takes its order out of one cell and puts it into another, so orders are never
-    counted afresh. A change that is older than its order's stored state does nothing.
+    counted afresh. A change that is older than its order's last known state does nothing.
     """
     job = StreamJob(spark, source, work_dir, "delay_impact")
-    states, counts = job.keyed_table("order_states", ["order_id"]), job.table("counts")
-    cell = F.struct("status_pedido", punctuality().alias("situacao_logistica")).alias("cell")
+    states, counts = job.log("order_states"), job.table("counts")
+    cell = {"status_pedido": "status_pedido", "situacao_logistica": punctuality()}
+    # An order has at most one logged state per batch, however often it changes.
+    latest_first = Window.partitionBy("order_id").orderBy(F.desc(VERSION), "is_new")
 
     def step(screened: DataFrame, batch: str) -> None:
-        with cached(ORDER_FEED.latest(screened).select("order_id", VERSION, cell)) as latest:
-            states.upsert(_moves(latest, states), batch)
-        moves = states.latest_part()
-        came = moves.selectExpr("cell.*", "1 AS total_pedidos")
-        left = moves.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS total_pedidos")
-        cells = added_up(counts, stack([came, left]), ["status_pedido", "situacao_logistica"])
-        counts.replace(cells.where("total_pedidos > 0"), batch)
+        latest = ORDER_FEED.latest(screened).withColumn("cell", F.struct(*named(**cell)))
+        moves = (
+            states.with_history(latest.select("order_id", VERSION, "cell"), batch, "order_id")
+            .withColumn("place", F.row_number().over(latest_first))
+            .withColumn("previous", F.lead("cell").over(latest_first))
+            .where("is_new AND place = 1")
+            .selectExpr("stack(2, cell, 1, previous, -1) AS (cell, total_pedidos)")
+            .where("cell IS NOT NULL")
+            .select("cell.*", "total_pedidos")
+        )
+        counts.replace(added_up(counts, moves, list(cell)).where("total_pedidos > 0"), batch)
 
     job.run(ORDER_FEED.screen(job.stream(ORDER_CHANGES)), step)
     return counts.read()
@@ -46,7 +50,7 @@ def stream_delay_impact(spark: SparkSession, source: Source, work_dir: WorkDir =
 def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Keep daily counts of the feed's repeats, late changes, faulty keys and faulty dates."""
     job = StreamJob(spark, source, work_dir, "feed_quality")
-    seen, figures = job.table("seen_changes"), job.table("figures")
+    seen, figures = job.log("seen_changes"), job.table("figures")
     unreadable = [tidy(name).isNotNull() & to_moment(tidy(name)).isNull() for name in ORDER_MOMENTS]
     faults = {
         "late": f"loaded_at - changed_at > INTERVAL {LATE_HOURS} HOURS",
@@ -56,28 +60,20 @@ def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir =
     }
 
     def step(rows: DataFrame, batch: str) -> None:
-        with cached(rows.groupBy(*rows.columns).agg(*named(row_count="count(*)"))) as changes:
-            # Copies of a change share its load time, so only the batch's own days are searched.
-            first, last = changes.agg(F.min("load_day"), F.max("load_day")).first()
-            same_days = F.col("load_day").between(first, last)
-            seen.append_unseen(changes.drop("row_count"), batch, among=same_days)
-            new = seen.latest_part().selectExpr(
-                "load_day", "1 AS changes", *[f"int({name}) AS {name}" for name in faults]
-            )
-            increments = stack([changes.select("load_day", "row_count"), new])
-            figures.replace(added_up(figures, increments, ["load_day"]), batch)
+        history = seen.with_history(rows, batch, "change_id")
+        # Copies of a change share its load time, so only the batch's own days are searched.
+        first, last = seen.latest_part().agg(F.min("load_day"), F.max("load_day")).first()
+        increments = (
+            history.where(F.col("load_day").between(first, last))
+            .groupBy(*rows.columns)
+            .agg(*named(row_count="count_if(is_new)", changes="int(every(is_new))"))
+            .withColumns({name: F.expr(f"IF({name}, changes, 0)") for name in faults})
+            .select("load_day", "row_count", "changes", *faults)
+        )
+        figures.replace(added_up(figures, increments, ["load_day"]), batch)
 
     judged = job.stream(ORDER_CHANGES).select(
         "change_id", *named(load_day="date(loaded_at)", **faults)
     )
     job.run(judged, step)
     return figures.read()
-
-
-def _moves(latest: DataFrame, states: KeyedTable) -> DataFrame:
-    """The changes that beat their order's stored state, each with the ``previous`` cell."""
-    if not states.exists():
-        return latest.withColumn("previous", F.lit(None).cast(latest.schema["cell"].dataType))
-    stored = states.lookup(latest).selectExpr("order_id", f"{VERSION} AS held", "cell AS previous")
-    joined = latest.join(stored, "order_id", "left")
-    return joined.where(f"held IS NULL OR {VERSION} > held").drop("held")

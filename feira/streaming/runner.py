@@ -7,20 +7,22 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feira.errors import require
-from feira.operators.frames import stack
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.schemas import TableSpec
 from feira.sources.shop import Source, open_shop
 from feira.sources.tables import KeyedTable, StoredTable
+from feira.streaming.totals import BatchLog
 
 # A backlog is worked off in at least so many batches, of at most so many files.
 _BATCHES = 3
 _MOST_FILES_PER_BATCH = 2000
 
+# Small row groups let many tasks share a replayed batch of few files.
+_ROW_GROUP_BYTES = 4 * 1024 * 1024
+
 # No row may be dropped for being late, so no watermark expires state; RocksDB keeps it off-heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -48,6 +50,10 @@ class StreamJob:
         """One of the job's tables."""
         return StoredTable(self._folder / name)
 
+    def log(self, name: str) -> BatchLog:
+        """One of the job's tables in which it remembers earlier batches."""
+        return BatchLog(self._folder / name)
+
     def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
         """One of the job's tables into which batches are merged by ``key``."""
         return KeyedTable(self._folder / name, key)
@@ -107,7 +113,11 @@ class StreamJob:
         copy, version = self.table(f"arrivals/{spec.name}"), self.shop.version(spec)
         if not copy.exists():
             table = self.shop.table(spec).select(*columns)
-            copy.publish(copy.draft(table, math.ceil(table.count() / _BATCHES)), version)
+            layout = {
+                "maxRecordsPerFile": math.ceil(table.count() / _BATCHES),
+                "parquet.block.size": _ROW_GROUP_BYTES,
+            }
+            copy.publish(copy.draft(table, layout), version)
         require(
             copy.holds(version),
             f"{spec.name} has changed since this stream replayed it; deliver new rows as files"
@@ -116,13 +126,6 @@ class StreamJob:
         return copy
 
 
-def added_up(table: StoredTable, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The totals in ``table`` with a batch's increments added, per ``key``."""
-    rows = stack([table.read(), increments]) if table.exists() else increments
-    sums = [F.expr(f"sum({name}) AS {name}") for name in increments.columns if name not in key]
-    return rows.groupBy(*key).agg(*sums)
-
-
 def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()

@@ -14,11 +14,12 @@ from feira.plans.ingest.feeds import ITEM_EXPORT
 from feira.plans.marts.outliers import ItemFences
 from feira.plans.orders import paired_totals
 from feira.plans.rules import is_delivered
-from feira.session import measured, run_together
+from feira.session import run_together
 from feira.sources.folders import WorkDir
 from feira.sources.schemas import CUSTOMERS, ITEMS, LANDING, ORDERS, PAYMENTS, PRODUCTS
 from feira.sources.shop import Source
-from feira.streaming.runner import StreamJob, added_up
+from feira.streaming.runner import StreamJob
+from feira.streaming.totals import added_up
 
 
 def stream_orders_by_hour_state(
@@ -93,12 +94,11 @@ def stream_category_revenue(
 ) -> DataFrame:
     """Keep delivered revenue per month and category current, counting a resent item row once.
 
-    Two tables remember the item rows and the (order, category) pairs that have been counted, so
-    a batch adds only what is new, however long ago its twin came.
+    An item row counts if no earlier batch had its twin, and an order counts for a category if no
+    earlier batch had such an item of it, however long ago that was.
     """
     job = StreamJob(spark, source, work_dir, "category_revenue")
-    seen_items, seen_sales = job.table("seen_items"), job.table("seen_sales")
-    revenue, cell = job.table("revenue"), ["ano_mes", "categoria_produto"]
+    seen, revenue = job.log("seen_items"), job.table("revenue")
     orders, products = job.shop.tables(ORDERS, PRODUCTS)
     categories = products.selectExpr("product_id", "product_category_name AS categoria_produto")
     delivered = orders.where(is_delivered()).select(
@@ -106,22 +106,23 @@ def stream_category_revenue(
     )
 
     def step(items: DataFrame, batch: str) -> None:
-        seen_items.append_unseen(items, batch)
-        sales = (
-            join_lookup(seen_items.latest_part(), categories, "product_id")
+        increments = (
+            join_lookup(seen.with_history(items, batch, "order_id"), categories, "product_id")
+            .groupBy(*items.columns, "categoria_produto")
+            .agg(*named(is_new="every(is_new)"))
             .groupBy("order_id", "categoria_produto")
-            .agg(*named(items="count(*)", receita_total_produtos="sum(price)"))
+            .agg(
+                *named(
+                    items="count_if(is_new)",
+                    quantidade_vendas="int(every(is_new))",
+                    receita_total_produtos="sum(price) FILTER (WHERE is_new)",
+                )
+            )
+            .where("items > 0")
             .join(delivered, "order_id")
+            .drop("order_id")
         )
-        with measured(sales):
-            seen_sales.append_unseen(sales.select("order_id", *cell), batch)
-            increments = stack(
-                [
-                    sales.select(*cell, "items", "receita_total_produtos"),
-                    seen_sales.latest_part().selectExpr(*cell, "1 AS quantidade_vendas"),
-                ]
-            ).select(*cell, "items", "quantidade_vendas", "receita_total_produtos")
-            revenue.replace(added_up(revenue, increments, cell), batch)
+        revenue.replace(added_up(revenue, increments, ["ano_mes", "categoria_produto"]), batch)
 
     job.run(job.stream(ITEMS), step)
     return revenue.read()

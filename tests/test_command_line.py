@@ -1,6 +1,7 @@
 """The command line lists and runs the jobs."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
@@ -15,6 +16,11 @@ def test_every_job_is_listed_with_its_purpose_and_options(capsys):
     assert "--option top_percentages=[10,20,50]" in listing
 
 
+def test_the_readme_says_what_every_job_is_for():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_job_runs_with_an_option_and_writes_csv(shops, tmp_path):
     output = tmp_path / "result"

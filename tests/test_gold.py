@@ -52,11 +52,16 @@ def test_the_risk_rule_takes_other_thresholds(spark, tmp_path):
     assert priorities == {"p2": 1, "p1": 2, "p0": 3}
 
 
-def test_the_churn_model_holds_up_on_customers_it_has_not_seen(spark, shops, tmp_path):
-    rows = gold.churn_probability(spark, shops["usual"], tmp_path).collect()
-    known = expected("customers_at_cutoff", shops["usual"]).rows
+@pytest.mark.parametrize("shop", ["usual", "awkward"])
+def test_everyone_known_at_the_cutoff_gets_a_probability(spark, shops, shop):
+    rows = gold.churn_probability(spark, shops[shop]).collect()
+    known = expected("customers_at_cutoff", shops[shop]).rows
     assert sorted(row[:3] for row in rows) == sorted((*row[:2], row.churned) for row in known)
+    assert all(0 < row.probability < 1 for row in rows)
+
 
+def test_the_churn_model_holds_up_on_customers_it_has_not_seen(spark, shops, tmp_path):
+    rows = gold.churn_probability(spark, shops["usual"], tmp_path).collect()
     held_out = [row for row in rows if row.held_out]
     churned, scores = [row.churned for row in held_out], [row.probability for row in held_out]
     area = area_under_roc(scores, churned)

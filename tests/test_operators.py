@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feira.operators.frames import latest_per_key, rows_per_key, small_frame, unseen_rows
-from feira.operators.joins import join_lookup
+from feira.operators import joins
+from feira.operators.frames import latest_per_key, rows_per_key, small_frame
+from feira.operators.joins import join_lookup, prefilter
 from feira.operators.profiles import compare_profiles, profile
 from feira.operators.quantiles import exact_quantiles, median_by
 from feira.operators.ranking import with_position
@@ -69,7 +70,7 @@ def test_positions_run_on_across_tasks(no_broadcasts):
     assert [row.position for row in rows] == list(range(1, 5001))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(no_broadcasts, how):
     facts, lookup = skewed_facts(no_broadcasts), lookup_rows(no_broadcasts)
     joined = join_lookup(facts, lookup, "key", how)
@@ -78,12 +79,19 @@ def test_a_salted_join_keeps_every_row_and_spreads_the_hot_key(no_broadcasts, ho
     assert max(per_task) < sum(per_task) / 4
 
 
-def test_a_lookup_is_broadcast_only_if_its_files_are_small(no_broadcasts, tmp_path):
+def test_a_lookup_is_broadcast_only_if_its_files_are_small(no_broadcasts, tmp_path, monkeypatch):
     lookup_rows(no_broadcasts).write.parquet(str(tmp_path / "a lookup"))
     facts = skewed_facts(no_broadcasts)
     stored = no_broadcasts.read.parquet(str(tmp_path / "a lookup"))
     assert "Broadcast" in physical_plan(join_lookup(facts, stored, "key"))
-    assert "Broadcast" not in physical_plan(join_lookup(facts, stored, "key", broadcast_bytes=100))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100)
+    assert "Broadcast" not in physical_plan(join_lookup(facts, stored, "key"))
+
+
+def test_only_a_small_batch_filters_a_table_at_the_scan(spark):
+    table, batch = lookup_rows(spark), small_frame(spark, [("7",), ("7",)], "key string")
+    assert prefilter(table, batch, 2, "key").collect() == [("7", 14)]
+    assert prefilter(table, batch, 10**9, "key") is table
 
 
 def test_old_versions_are_dropped_before_the_shuffle(spark):
@@ -101,13 +109,6 @@ def test_rows_are_counted_per_key_and_frame(spark):
     assert set(map(tuple, counts)) == {("a", 2, 1), ("b", 0, 1), (None, 1, 0)}
 
 
-def test_rows_with_equal_hashes_are_still_told_apart(spark):
-    # Spark's hash skips nulls, so it is the same for the first two rows.
-    history = small_frame(spark, [("x", None), (None, None)], "a string, b string")
-    batch = small_frame(spark, [(None, "x"), ("x", None), (None, None)] * 2, "a string, b string")
-    assert list(map(tuple, unseen_rows(batch, history).collect())) == [(None, "x")]
-
-
 @pytest.mark.parametrize(
     ("after", "passed"),
     [

@@ -55,6 +55,7 @@ def test_the_sales_mart_shuffles_each_table_once_and_the_orders_twice(shop):
     plan = physical_plan(marts.sales_analytics(shop.spark, shop))
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
     assert sorted(keys) == ["customer_id"] * 2 + ["order_id"] * 3
+    assert "LeftOuter" not in plan
 
 
 def test_filters_reach_the_parquet_scan(shop):

@@ -150,18 +150,19 @@ def test_today_is_scored_with_the_scaling_and_centres_of_back_then(spark, shops,
     assert all(move.share == move.customers / origins[move.segment_then] for move in moves)
 
 
-def test_the_vips_at_risk_carry_their_segment_under_the_best_model(spark, shops, tmp_path):
-    people, points = customers(shops["usual"])
-    rows = sorted(segments.vip_churn_segments(spark, shops["usual"], tmp_path).collect())
+@on_both_shops
+def test_the_vips_at_risk_carry_their_segment_under_the_best_model(spark, shops, shop, tmp_path):
+    people, points = customers(shops[shop])
+    rows = sorted(segments.vip_churn_segments(spark, shops[shop], tmp_path).collect())
     centres = saved_model(spark, tmp_path / "models/best_segments").centres
     trials = read_table(spark, tmp_path / "models/segment_count_trials")
     assert trials.orderBy("silhouette", ascending=False).first().centres == centres
     segment = dict(zip(people, distances(points, centres).argmin(axis=1)))
-    at_risk = sorted(row[:4] for row in expected("vip_churn_risk", shops["usual"]).rows)
+    at_risk = sorted(row[:4] for row in expected("vip_churn_risk", shops[shop]).rows)
     assert at_risk
     assert rows == [(*person, segment[person], len(centres)) for person in at_risk]
     files = files_in(tmp_path)
-    segments.vip_churn_segments(spark, shops["usual"], tmp_path)
+    segments.vip_churn_segments(spark, shops[shop], tmp_path)
     assert files_in(tmp_path) == files
 
 

@@ -7,6 +7,7 @@ import pytest
 from feira import streaming
 from feira.errors import CheckFailed
 from feira.jobs import JOBS
+from feira.operators import joins
 from tests.support.awkward import awkward_tables
 from tests.support.compare import Result, assert_same, expected
 from tests.support.running import side_by_side
@@ -52,6 +53,14 @@ def test_each_run_takes_in_the_new_files(two_runs, job):
         assert_same(result, wanted)
 
 
+@pytest.mark.parametrize(
+    "job", ["stream_category_revenue", "stream_customer_rfm", "stream_delay_impact"]
+)
+def test_batches_too_large_to_broadcast_give_the_same(spark, shops, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same(JOBS[job](spark, shops["awkward"]), expected(job, shops["awkward"]))
+
+
 def test_time_raises_an_alert_and_a_late_order_withdraws_it(spark, tmp_path):
     vip = [("ana", day(n), 1.0) for n in range(5)]
     tables = paid_orders(*vip, ("bia", day(93), 1.0), ("bia", day(94), 1.0), ("ana", day(50), 1.0))
