@@ -7,7 +7,7 @@ to read what they stored.
 """
 
 from feira.session import build_session
-from feira.sources.shop import Shop
-from feira.sources.tables import read_table
+from feira.sources.releases import read_table
+from feira.sources.shop import CatalogShop, Shop
 
-__all__ = ["Shop", "build_session", "read_table"]
+__all__ = ["CatalogShop", "Shop", "build_session", "read_table"]

@@ -21,8 +21,9 @@ from feira.plans.gold.rfm import FEATURES, customer_rfm
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import VIP_ORDERS
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.parquet import materialize
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import StoredTable, materialize
+from feira.sources.tables import StoredTable
 
 CHURN_DAYS = 180
 

@@ -18,9 +18,10 @@ from feira.plans.orders import PURCHASE_TABLES, orders_paid_or_not, purchases
 from feira.plans.rules import is_standing
 from feira.session import run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.parquet import materialize
 from feira.sources.schemas import ORDERS
 from feira.sources.shop import Source, open_shop
-from feira.sources.tables import StoredTable, materialize
+from feira.sources.tables import StoredTable
 
 RFM_MEASURES = ("recency_days", "frequency", "monetary")
 RFM_COLUMNS = ("customer_unique_id", *RFM_MEASURES)

@@ -9,8 +9,9 @@ from feira.operators.frames import stack
 from feira.plans.ingest.feeds import ITEM_EXPORT, ORDER_FEED, VERSION, Feed, newer_than_stored
 from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
+from feira.sources.parquet import materialize
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable, materialize
+from feira.sources.tables import KeyedTable, StoredTable
 
 
 class MergedTable:

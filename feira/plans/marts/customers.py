@@ -14,8 +14,8 @@ from feira.operators.frames import unpivot_figures
 from feira.operators.quantiles import values_at_ranks
 from feira.plans.orders import complete_orders, paid_orders, purchases
 from feira.plans.rules import is_delivered, loyalty_class
+from feira.sources.parquet import materialize
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import materialize
 
 
 def recurring_customers(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,9 +12,9 @@ from feira.operators.quantiles import APPROXIMATE_ACCURACY, exact_quantiles
 from feira.plans.marts.outliers import ItemFences
 from feira.plans.orders import categorised_items
 from feira.plans.rules import is_delivered
+from feira.sources.parquet import materialize
 from feira.sources.schemas import ITEMS, ORDERS, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import materialize
 
 _QUARTILES = (0.25, 0.5, 0.75)
 

@@ -12,9 +12,10 @@ from feira.plans.marts.sales import sales_analytics, sales_mart_columns
 from feira.plans.orders import IS_COMPLETE, ORDER_TABLES, all_orders
 from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
+from feira.sources.parquet import Written, materialize
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import REMOVED, KeyedTable, Written, materialize
+from feira.sources.tables import REMOVED, KeyedTable
 
 
 class CurrentSalesMart:

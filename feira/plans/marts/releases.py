@@ -16,9 +16,10 @@ from feira.plans.marts.catalogue import COUNT_MARTS, ITEM_MARTS, Mart
 from feira.plans.orders import ORDER_TABLES
 from feira.session import cached, run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.releases import Release
 from feira.sources.schemas import ITEMS, PRODUCTS, require_types
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import Release, StoredTable
+from feira.sources.tables import StoredTable
 
 ITEM_MART_INPUTS = (*ORDER_TABLES, PRODUCTS)
 

@@ -11,9 +11,9 @@ from feira.plans.marts.releases import ITEM_MART_INPUTS, build_marts
 from feira.plans.migrations.checklist import Migration, all_passed
 from feira.session import run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.releases import Release
 from feira.sources.schemas import ITEMS, PAYMENT_COUNTS, PAYMENTS, PRODUCT_MEASURES, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import Release
 
 # The types from which each change may start; a column may have been changed already.
 ITEM_NUMBERS = dict.fromkeys(("order_item_id", "price", "freight_value"), ("bigint", "double"))

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from feira.functions.columns import retyped
 from feira.operators.profiles import compare_profiles, profile
 from feira.sources.folders import Folder
+from feira.sources.releases import Release
 from feira.sources.schemas import TableSpec, require_types
 from feira.sources.shop import Shop
-from feira.sources.tables import Release
 
 
 class Migration:

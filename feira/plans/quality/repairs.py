@@ -11,9 +11,9 @@ from feira.functions.text import clean_key
 from feira.operators.frames import rows_per_key, stack_labelled
 from feira.operators.joins import join_lookup
 from feira.plans.orders import IS_COMPLETE, ORDER_TABLES, PURCHASE_TABLES, all_orders
+from feira.sources.parquet import materialize
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, TableSpec
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import materialize
 
 # The key columns of the orders, each with the tables whose values should occur in it.
 _REFERRING = {"order_id": (ITEMS, PAYMENTS), "customer_id": (CUSTOMERS,)}

@@ -30,7 +30,11 @@ class Shop:
         self._version = version or uuid.uuid4().hex
 
     def as_stored(self, *specs: TableSpec) -> list[DataFrame]:
-        """The tables with whatever columns and types they have."""
+        """The tables with whatever columns and types they have; each is opened only once."""
+        unopened = [spec for spec in specs if spec.name not in self._frames]
+        steps = [partial(self._open, spec) for spec in unopened]
+        for spec, frame in zip(unopened, run_together(self.spark, steps)):
+            self._frames.setdefault(spec.name, frame)
         return [self._frames[spec.name] for spec in specs]
 
     def tables(self, *specs: TableSpec) -> list[DataFrame]:
@@ -49,6 +53,30 @@ class Shop:
         """Where the table lies as Parquet, if that is known."""
         return None
 
+    def _open(self, spec: TableSpec) -> DataFrame:
+        raise LookupError(f"the job needs the table {spec.name}, which the shop was not given")
+
+
+class CatalogShop(Shop):
+    """Tables in a namespace of any Spark catalog, such as a metastore or a JDBC database.
+
+    ``names`` gives the tables that are called otherwise there.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        namespace: str,
+        names: Mapping[str, str] | None = None,
+        version: str | None = None,
+    ) -> None:
+        super().__init__(spark, {}, version)
+        self._namespace = namespace
+        self._names = dict(names or {})
+
+    def _open(self, spec: TableSpec) -> DataFrame:
+        return self.spark.table(f"{self._namespace}.{self._names.get(spec.name, spec.name)}")
+
 
 class ParquetShop(Shop):
     """Tables that lie in one folder as ``<table>.parquet``, each a file or a folder of files.
@@ -61,14 +89,6 @@ class ParquetShop(Shop):
         self._data_dir = os.fspath(data_dir).rstrip("/")
         self._digests: dict[str, int] = {}
 
-    def as_stored(self, *specs: TableSpec) -> list[DataFrame]:
-        """Tables that are asked for together are listed side by side."""
-        unopened = [spec for spec in specs if spec.name not in self._frames]
-        steps = [partial(self._open, spec) for spec in unopened]
-        for spec, frame in zip(unopened, run_together(self.spark, steps)):
-            self._frames.setdefault(spec.name, frame)
-        return super().as_stored(*specs)
-
     def version(self, *specs: TableSpec) -> str:
         """A digest of the files' names, sizes and times; their content is not read.
 

@@ -1,123 +1,87 @@
-"""Publishing results as Parquet: write a new folder, check it, then commit a pointer to it.
+"""Publishing results as Parquet: write a new folder, check it, then point a manifest at it.
 
-Nothing is overwritten or removed. A job that stops before its commit leaves an unused folder and
-an unchanged table, readers never see half a change, and a commit names its batch, so that a batch
-that is delivered again is recognised.
+Spark's own overwrite and append show readers half a change, and repeat rows when a job is run
+again. Here nothing is overwritten, so a job that stops before its commit leaves the table as it
+was, and the manifest names the batches it holds, so that one that comes again is recognised.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import os
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feira.functions.columns import named
 from feira.operators.frames import stack
 from feira.operators.joins import join_null_safe
-from feira.sources.folders import Folder, scratch_folder
+from feira.sources.folders import Folder
+from feira.sources.parquet import Written, write_parquet
 
 # Marks a row of a keyed table that only says that its key has no rows any more.
 REMOVED = "_removed"
 
+# A table that has grown to so many folders is rewritten as one.
 _MAX_PARTS = 16
 _REMEMBERED_BATCHES = 1000
 
 _logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Written:
-    """Rows that lie in a Parquet folder, and the figures that were taken while writing them."""
-
-    folder: Folder
-    schema: StructType
-    figures: dict[str, Any]
-
-    @property
-    def rows(self) -> int:
-        """How many rows were written."""
-        return self.figures["rows"]
-
-    def read(self) -> DataFrame:
-        """The rows as stored."""
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-
-    def inspect(self) -> DataFrame:
-        """The rows with the types that the files themselves declare."""
-        return self.folder.spark.read.parquet(self.folder.path)
-
-
-def write_parquet(
-    frame: DataFrame, folder: Folder, options: Mapping | None = None, /, **figures: Column | str
-) -> Written:
-    """Write to a new folder, taking the row count and the aggregates ``figures`` on the way.
-
-    They are taken by the writing tasks themselves, of which Spark counts only one attempt each.
-    """
-    taken = Observation()
-    observed = frame.observe(taken, *named(rows="count(*)", **figures))
-    observed.write.options(**(options or {})).parquet(folder.path)
-    return Written(folder, frame.schema, taken.get)
-
-
-def materialize(frame: DataFrame, **figures: Column | str) -> Written:
-    """Put an intermediate result on shared storage, where it outlives any executor."""
-    return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows", **figures)
-
-
-class CommitLog:
-    """Numbered JSON documents of which the last is in force. One run writes at a time."""
+class Manifest:
+    """Numbered JSON files in a folder, of which the last is in force. One run writes at a time."""
 
     def __init__(self, folder: Folder) -> None:
-        self._folder = folder / "_commits"
+        self._folder = folder / "_manifest"
 
     @cached_property
     def latest(self) -> dict[str, Any]:
-        """The document in force; empty before the first commit."""
+        """The content in force; empty before the first commit."""
         names = [name for name in self._folder.names() if name.endswith(".json")]
         return json.loads(self._folder.read_text(names[-1])) if names else {}
 
     def commit(self, **content: Any) -> None:
-        """Put a new document in force; fails if another run has committed in the meantime."""
-        document = {"number": self.latest.get("number", 0) + 1, **content}
-        self._folder.add_text(f"{document['number']:010d}.json", json.dumps(document))
-        self.latest = document
+        """Put new content in force; fails if another run has committed in the meantime."""
+        content = {"number": self.latest.get("number", 0) + 1, **content}
+        self._folder.add_text(f"{content['number']:010d}.json", json.dumps(content))
+        self.latest = content
 
 
 class StoredTable:
-    """A table made of the Parquet folders ("parts") that its latest commit lists."""
+    """A table made of the Parquet folders ("parts") that its manifest lists."""
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
         self.key: list[str] = []
-        self._log = CommitLog(folder)
-
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._parts)
+        self._manifest = Manifest(folder)
 
     @property
-    def commits(self) -> int:
-        """How many commits the table has had."""
-        return self._log.latest.get("number", 0)
+    def parts(self) -> dict[str, int]:
+        """The names of the parts, oldest first, with their numbers of rows."""
+        return self._manifest.latest.get("parts", {})
 
     @property
     def rows(self) -> int:
         """How many rows the parts hold."""
-        return _rows(self._parts)
+        return sum(self.parts.values())
+
+    @property
+    def commits(self) -> int:
+        """How many commits the table has had."""
+        return self._manifest.latest.get("number", 0)
 
     @property
     def batches(self) -> list[str]:
         """The batch that last replaced the table, then the recent ones that were added to it."""
-        return self._log.latest.get("batches", [])
+        return self._manifest.latest.get("batches", [])
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self.parts)
 
     def holds(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
@@ -127,15 +91,17 @@ class StoredTable:
         """The table as of its latest commit."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        return self._combine(self._parts)
+        return self._content()
+
+    def scan(self, *parts: str) -> DataFrame:
+        """The rows of these parts as they were written."""
+        schema = StructType.fromJson(self._manifest.latest["schema"])
+        paths = [(self.folder / name).path for name in parts]
+        return self.folder.spark.read.schema(schema).parquet(*paths)
 
     def latest_part(self) -> DataFrame:
         """The rows that the latest batch wrote."""
-        return self._scan(self._parts[-1:])
-
-    def part_paths(self) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return [(self.folder / part["name"]).path for part in self._parts]
+        return self.scan(list(self.parts)[-1])
 
     def draft(
         self, frame: DataFrame, options: Mapping | None = None, /, **figures: Column | str
@@ -146,12 +112,14 @@ class StoredTable:
     def publish(self, draft: Written, *batches: str) -> None:
         """Make a draft of these batches the whole content, unless they are that already."""
         if self.batches != list(batches):
-            self._commit([], draft, list(batches))
+            self._commit({}, draft, list(batches))
 
     def extend(self, draft: Written, batch: str) -> None:
         """Add a draft to the table."""
+        if len(self.parts) >= _MAX_PARTS:
+            self.compact()
         batches = self.batches[:1] + self.batches[1:][-_REMEMBERED_BATCHES:] + [batch]
-        self._commit(self._compacted_parts(), draft, batches)
+        self._commit(self.parts, draft, batches)
 
     def replace(self, frame: DataFrame, batch: str) -> DataFrame:
         """Make ``frame`` the whole content, unless ``batch`` is there; give the table as stored."""
@@ -170,39 +138,17 @@ class StoredTable:
 
     def compact(self) -> None:
         """Rewrite the table as one part, which pays off before it is read many times."""
-        if len(self._parts) > 1:
-            self._commit([], self.draft(self._combine(self._parts)), self.batches)
-
-    @property
-    def _parts(self) -> list[dict]:
-        return self._log.latest.get("parts", [])
-
-    def _scan(self, parts: list[dict]) -> DataFrame:
-        reader = self.folder.spark.read.schema(StructType.fromJson(self._log.latest["schema"]))
-        return reader.parquet(*[(self.folder / part["name"]).path for part in parts])
+        if len(self.parts) > 1:
+            self._commit({}, self.draft(self._content()), self.batches)
 
-    def _combine(self, parts: list[dict]) -> DataFrame:
-        return self._scan(parts)
+    def _content(self) -> DataFrame:
+        return self.scan(*self.parts)
 
-    def _commit(self, kept: list[dict], draft: Written, batches: list[str]) -> None:
-        parts, schema = [*kept, _part(draft)], draft.schema.jsonValue()
-        self._log.commit(batches=batches, parts=parts, key=self.key, schema=schema)
+    def _commit(self, kept: dict[str, int], draft: Written, batches: list[str]) -> None:
+        parts, schema = {**kept, draft.folder.name: draft.rows}, draft.schema.jsonValue()
+        self._manifest.commit(batches=batches, parts=parts, key=self.key, schema=schema)
         _logger.info("%s: committed %d rows (%s)", self.folder.path, draft.rows, batches[-1])
 
-    def _compacted_parts(self) -> list[dict]:
-        """The parts, the newest ones folded into one once there are too many.
-
-        An older part is only rewritten when the newer ones have grown as large as it is, so a
-        long run of small batches does not keep rewriting the bulk of the table.
-        """
-        parts = self._parts
-        if len(parts) < _MAX_PARTS:
-            return parts
-        start = _MAX_PARTS // 2
-        while start and parts[start - 1]["rows"] <= _rows(parts[start:]):
-            start -= 1
-        return [*parts[:start], _part(self.draft(self._combine(parts[start:])))]
-
 
 class KeyedTable(StoredTable):
     """A stored table in which a batch takes the place of all earlier rows with its keys.
@@ -223,71 +169,28 @@ class KeyedTable(StoredTable):
 
     def all_versions(self) -> DataFrame:
         """Every stored row, removals and rows that a later batch superseded included."""
-        return self._scan(self._parts)
+        return self.scan(*self.parts)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The current rows with the keys of ``keys``; the others are dropped at the scan."""
-        return _without_removals(self._combine(self._parts, keys.select(*self.key)))
+        return _without_removals(self._content(keys.select(*self.key)))
 
-    def _combine(self, parts: list[dict], keys: DataFrame | None = None) -> DataFrame:
+    def _content(self, keys: DataFrame | None = None) -> DataFrame:
         """The rows whose key no later part has, of all keys or just of ``keys``."""
-        scans = [self._scan([part]).withColumn("_part", F.lit(n)) for n, part in enumerate(parts)]
+        parts = [self.scan(name).withColumn("_part", F.lit(n)) for n, name in enumerate(self.parts)]
 
         def wanted(some: list[DataFrame]) -> DataFrame:
             rows = stack(some)
             return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
 
-        current = wanted(scans[-1:])
+        current = wanted(parts[-1:])
         if len(parts) > 1:
-            later = wanted(scans[1:]).selectExpr(*self.key, "_part AS _later_part")
+            later = wanted(parts[1:]).selectExpr(*self.key, "_part AS _later_part")
             superseded = F.expr("_later_part > _part")
-            kept = join_null_safe(wanted(scans[:-1]), later, self.key, "left_anti", superseded)
+            kept = join_null_safe(wanted(parts[:-1]), later, self.key, "left_anti", superseded)
             current = stack([kept, current])
         return current.drop("_part")
 
 
-class Release:
-    """Tables that are made from one version of the inputs, and that readers get all at once.
-
-    Each is stored as soon as it is finished, so a rerun on the same version finds it there.
-    """
-
-    def __init__(self, folder: Folder, version: str) -> None:
-        self.version = version
-        self._folder = folder
-
-    def table(self, name: str) -> StoredTable:
-        """One of this version's tables."""
-        return StoredTable(self._folder / self._location(name))
-
-    def publish(self, tables: Mapping[str, StoredTable]) -> None:
-        """Let ``read_table`` find these of its tables as ``<folder>/<name>``, in one commit."""
-        links = {name: self._location(table.folder.name) for name, table in tables.items()}
-        log = CommitLog(self._folder)
-        if log.latest.get("links") != links:
-            log.commit(links=links)
-            _logger.info("%s: put in force %s", self._folder.path, ", ".join(links.values()))
-
-    def _location(self, name: str) -> str:
-        return f"release-{self.version}/{name}"
-
-
-def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The current rows of the table that a job has published at ``path``."""
-    folder = Folder(spark, path)
-    if link := CommitLog(folder.parent).latest.get("links", {}).get(folder.name):
-        folder = folder.parent / link
-    key = CommitLog(folder).latest.get("key")
-    return (KeyedTable(folder, key) if key else StoredTable(folder)).read()
-
-
-def _part(written: Written) -> dict:
-    return {"name": written.folder.name, "rows": written.rows}
-
-
-def _rows(parts: list[dict]) -> int:
-    return sum(part["rows"] for part in parts)
-
-
 def _without_removals(rows: DataFrame) -> DataFrame:
     return rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows

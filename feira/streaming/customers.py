@@ -14,9 +14,10 @@ from feira.operators.frames import stack
 from feira.plans.rules import VIP_ORDERS, counts_as_purchase, has_buyer, is_dated_sale
 from feira.session import measured
 from feira.sources.folders import WorkDir
+from feira.sources.parquet import materialize
 from feira.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from feira.sources.shop import Source
-from feira.sources.tables import REMOVED, materialize
+from feira.sources.tables import REMOVED
 from feira.streaming.runner import StreamJob
 
 SILENCE_DAYS = 90
@@ -61,13 +62,14 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     standing = orders.where(is_dated_sale()).selectExpr(
         "order_id", "customer_id", "data_compra AS last_purchase"
     )
+    # The last two are the unrounded sums, from which the next batch goes on.
     measures = named(
         last_purchase="max(last_purchase)",
-        frequency=as_int("sum(purchases)"),
-        monetary=to_money("coalesce(sum(paid_cents), 0)"),
-        is_vip=f"sum(purchases) >= {VIP_ORDERS}",
-        purchases="sum(purchases)",
-        paid_cents="sum(paid_cents)",
+        frequency=as_int("sum(_purchases)"),
+        monetary=to_money("coalesce(sum(_cents), 0)"),
+        is_vip=f"sum(_purchases) >= {VIP_ORDERS}",
+        _purchases="sum(_purchases)",
+        _cents="sum(_cents)",
     )
 
     def step(payments: DataFrame, batch: str) -> None:
@@ -78,8 +80,8 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
             .agg(
                 *named(
                     is_new="any(is_new)",
-                    purchases="int(every(is_new))",
-                    paid_cents="sum(paid_cents) FILTER (WHERE is_new)",
+                    _purchases="int(every(is_new))",
+                    _cents="sum(paid_cents) FILTER (WHERE is_new)",
                 )
             )
             .where("is_new")
@@ -91,7 +93,7 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
             gold.upsert(changed, batch)
 
     job.run(job.stream(PAYMENTS, "order_id", "payment_value"), step)
-    return gold.read().drop("purchases", "paid_cents")
+    return gold.read().drop("_purchases", "_cents")
 
 
 def stream_vip_silence_alerts(

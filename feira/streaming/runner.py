@@ -70,7 +70,8 @@ class StreamJob:
             table = self.shop.table(spec).select(*columns)
         else:
             copy = self._replayable_copy(spec, columns)
-            table, (path,) = copy.read(), copy.part_paths()
+            (part,) = copy.parts
+            table, path = copy.read(), (copy.folder / part).path
         per_batch = min(max(round(len(table.inputFiles()) / _BATCHES), 1), _MOST_FILES_PER_BATCH)
         reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
         # By default a file is ignored if it was written a week before the newest one.

@@ -26,10 +26,10 @@ class BatchLog(StoredTable):
         Earlier rows of other keys may come along, so callers group or rank by the key.
         """
         self.append(rows, batch)
-        *earlier_parts, latest_part = self._parts
-        new = self.latest_part()
-        earlier = self._scan(earlier_parts) if earlier_parts else new.limit(0)
-        related = prefilter(earlier, new, latest_part["rows"], key)
+        *earlier_parts, latest = self.parts
+        new = self.scan(latest)
+        earlier = self.scan(*earlier_parts) if earlier_parts else new.limit(0)
+        related = prefilter(earlier, new, self.parts[latest], key)
         return stack_labelled({True: new, False: related}, "is_new")
 
 

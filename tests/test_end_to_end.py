@@ -2,6 +2,7 @@
 
 import pytest
 
+from feira import read_table
 from feira.errors import CheckFailed
 from feira.plans.end_to_end import raw_to_gold_run
 from feira.sources.folders import Folder
@@ -19,19 +20,19 @@ def test_the_flow_takes_in_what_is_new_and_stops_at_a_failed_check(spark, tmp_pa
         return StoredTable(Folder(spark, work / name))
 
     def assert_items_are_merged():
-        items = table("silver/order_items").read().drop("_version")
+        items = read_table(spark, work / "silver/order_items")
         assert_same(items, expected("items_silver_merge", shop))
 
     report = raw_to_gold_run(spark, shop, work)
     sizes = {(row.layer, row.table_name): row.row_count for row in report.collect()}
     assert_items_are_merged()
-    orders = table("silver/orders_silver").read().drop("_version")
+    orders = read_table(spark, work / "silver/orders_silver")
     assert_same(orders, expected("orders_silver_upsert", shop))
 
     merged = tmp_path / "merged"
     for layer, name in sizes:
         if layer == "silver":
-            plain = table(f"silver/{name}").read().drop("_version", "origin", "action")
+            plain = read_table(spark, work / layer / name).drop("origin", "action")
             plain.write.parquet(str(merged / f"{name}.parquet"))
     for (layer, name), statement in {
         ("marts", "sales_mart"): "sales_mart_build",

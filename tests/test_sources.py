@@ -7,14 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from feira import Shop, read_table
+from feira import CatalogShop, Shop, read_table
 from feira.errors import SchemaMismatch
 from feira.operators.frames import small_frame
-from feira.plans.marts import basket_size_summary, sales_mart_build
+from feira.plans.marts import basket_size_summary, count_marts_rebuild, sales_mart_build
 from feira.sources.folders import Folder, shared_folder, work_folder
+from feira.sources.parquet import materialize
 from feira.sources.schemas import ITEMS, PAYMENTS, SILVER_TABLES
 from feira.sources.shop import open_shop
-from feira.sources.tables import REMOVED, KeyedTable, StoredTable, materialize
+from feira.sources.tables import REMOVED, KeyedTable, StoredTable
 from tests.support.compare import assert_same, expected
 from tests.support.running import files_in
 from tests.support.shops import deliver
@@ -71,12 +72,12 @@ def test_a_keyed_table_follows_a_dictionary_through_many_batches(spark, folder):
         model.update({key: None if removed else number for key, _, removed in rows})
         table.upsert(small_frame(spark, rows, f"key int, v int, {REMOVED} boolean"), str(number))
     wanted = {(key, value) for key, value in model.items() if value is not None}
-    assert len(table.part_paths()) < 19
+    assert len(table.parts) < 19
     assert set(read_table(spark, folder).collect()) == wanted
     some = small_frame(spark, [(None,), (1,), (2,)], "key int")
     assert set(table.lookup(some).collect()) == {row for row in wanted if row[0] in (None, 1, 2)}
     table.compact()
-    assert len(table.part_paths()) == 1
+    assert len(table.parts) == 1
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(wanted, key=repr)
 
 
@@ -113,6 +114,27 @@ def test_jobs_take_dataframes_with_migrated_types_and_extra_columns(spark, shops
     assert_same(summary, expected("basket_size_summary", shops["awkward"]))
 
 
+def test_jobs_read_from_a_catalog_and_resume_on_a_named_version(spark, shops, tmp_path):
+    names = {ITEMS.name: "sold_units"}
+    for spec in SILVER_TABLES:
+        table = open_shop(spark, shops["awkward"]).table(spec)
+        table.createOrReplaceGlobalTempView(names.get(spec.name, spec.name))
+
+    def rebuild():
+        shop = CatalogShop(spark, "global_temp", names, version="2018/09/01 06:00")
+        return count_marts_rebuild(spark, shop, tmp_path)
+
+    assert_same(rebuild(), expected("count_marts_rebuild", shops["awkward"]))
+    files = files_in(tmp_path)
+    rebuild()
+    assert files_in(tmp_path) == files
+
+
+def test_a_missing_table_is_named(spark):
+    with pytest.raises(LookupError, match="order_items"):
+        basket_size_summary(spark, Shop(spark, {}))
+
+
 def test_a_wrong_schema_stops_a_job_before_it_writes(spark, shops, tmp_path):
     stored = open_shop(spark, shops["empty"])
     frames = {spec.name: stored.table(spec) for spec in SILVER_TABLES}
