@@ -48,10 +48,11 @@ def raw_to_gold_run(
 ) -> DataFrame:
     """Merge the landed files and the order feed into silver, check it, and build all that follows.
 
-    Gives the number of rows in each table. Every stage records what it was made from, so a rerun
-    in the same ``work_dir`` finishes a stopped run, takes in what is new, or does nothing. If more
-    than the share ``most_incomplete`` of the orders lacks a customer, an item or a payment, the run
-    stops after storing the checks, and the marts and models of the last good run stay in force.
+    Gives the number of rows in each table, which lies at ``<work_dir>/<layer>/<table_name>``.
+    Every stage records what it was made from, so a rerun in the same ``work_dir`` finishes a
+    stopped run, takes in what is new, or does nothing. If more than the share ``most_incomplete``
+    of the orders lacks a customer, an item or a payment, the run stops after storing the checks,
+    and the marts and models of the last good run stay in force.
     """
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
     version = shop.version(*RAW_TABLES, *SILVER_TABLES)
@@ -65,7 +66,7 @@ def raw_to_gold_run(
     # Ten of the jobs start from these two, and Spark finds them in its cache, shuffled by order.
     with cached(orders_paid_or_not(silver)), cached(item_totals(silver.table(ITEMS))):
         _check(silver, work, most_incomplete)
-        sizes = [("marts", name, rows) for name, rows in _build(silver, work).items()]
+        sizes = _build(silver, work)
     for layer, names in _TABLES.items():
         sizes += [(layer, name, StoredTable(work / layer / name).rows) for name in names]
     ddl = "layer string, table_name string, row_count bigint"
@@ -111,7 +112,7 @@ def _check(silver: Shop, work: Folder, most_incomplete: float) -> None:
     )
 
 
-def _build(silver: Shop, work: Folder) -> dict[str, int]:
+def _build(silver: Shop, work: Folder) -> list[tuple[str, str, int]]:
     """Build marts, gold, model and dashboard tables; give the sizes of the two families' marts."""
     jobs = [
         marts.item_marts_rebuild,
@@ -127,4 +128,5 @@ def _build(silver: Shop, work: Folder) -> dict[str, int]:
     )
     described = describe_segments(StoredTable(work / "gold/customer_segments").read(), "segment")
     StoredTable(work / "dashboard/segments").replace(described, silver.version())
-    return {row.mart: row.row_count for row in item_marts.collect() + count_marts.collect()}
+    families = {"marts/item_marts": item_marts, "marts/count_marts": count_marts}
+    return [(layer, *row[:2]) for layer, sizes in families.items() for row in sizes.collect()]

@@ -44,7 +44,7 @@ def test_the_flow_takes_in_what_is_new_and_stops_at_a_failed_check(spark, tmp_pa
         assert_same(table(f"{layer}/{name}").read(), wanted)
         assert sizes[layer, name] == len(wanted.rows)
     for mart, rows in expected("item_marts_rebuild", merged).rows:
-        assert sizes["marts", mart] == rows
+        assert sizes["marts/item_marts", mart] == rows
     segments = table("dashboard/segments").read().collect()
     assert sum(segment.customers for segment in segments) == sizes["gold", "rfm"]
 

@@ -5,6 +5,9 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 
 from feira import read_table
 from feira.operators import clustering
@@ -166,6 +169,17 @@ def test_the_vips_at_risk_carry_their_segment_under_the_best_model(spark, shops,
     assert files_in(tmp_path) == files
 
 
+def test_fits_are_as_good_as_mllibs_and_silhouettes_equal_its_own(spark, shops):
+    points = small_frame(spark, customers(shops["awkward"])[1], "x double, y double, z double")
+    fit = clustering.fit_kmeans(points, [5])[5]
+    assigned = clustering.with_nearest(points, points.columns, fit.centres)
+    scored = clustering.with_silhouette(assigned, points.columns, fit.clusters)
+    vectors = VectorAssembler(inputCols=points.columns, outputCol="features").transform(assigned)
+    assert fit.inertia <= KMeans(k=5, seed=0).fit(vectors).summary.trainingCost * (1 + 1e-9)
+    silhouette = ClusteringEvaluator(predictionCol="cluster").evaluate(vectors)
+    assert scored.selectExpr("avg(silhouette)").first()[0] == pytest.approx(silhouette)
+
+
 def test_few_distinct_customers_limit_the_segment_counts(spark, tmp_path):
     tables = paid_orders(*[(f"p{n}", day(0), [1.0, 1.01, 1.02, 9000.0][n % 4]) for n in range(12)])
     trials = segments.segment_count_selection(spark, write_shop(tmp_path, **tables)).collect()
