@@ -78,23 +78,22 @@ def _merge_feeds(shop: Shop, work: Folder) -> dict[str, DataFrame]:
     intake = Intake(work)
     intake.take_in(shop.table(LANDING))
 
-    def merge(merged: MergedTable, rows: DataFrame, batch: str) -> DataFrame:
-        merged.apply(rows, batch)
-        merged.table.compact()
-        return merged.read()
+    def orders() -> MergedTable:
+        merged = MergedOrders(shop, work)
+        merged.catch_up(shop.table(ORDER_CHANGES))
+        return merged
 
-    def orders() -> DataFrame:
-        batch = f"feed {shop.version(ORDER_CHANGES)}"
-        return merge(MergedOrders(shop, work), shop.table(ORDER_CHANGES), batch)
-
-    def landed(export: CsvExport) -> DataFrame:
+    def landed(export: CsvExport) -> MergedTable:
         merged = MergedTable(shop, export, work)
         runs = [batch for batch in merged.applied if batch.startswith(_INTAKE_BATCH)]
         done = int(runs[-1].removeprefix(_INTAKE_BATCH)) if runs else 0
-        return merge(merged, intake.bronze(export.dataset, done), f"{_INTAKE_BATCH}{intake.runs}")
+        merged.apply(intake.bronze(export.dataset, done), f"{_INTAKE_BATCH}{intake.runs}")
+        return merged
 
     steps = {ORDERS.name: orders, **{e.target.name: partial(landed, e) for e in CSV_EXPORTS}}
-    return dict(zip(steps, run_together(shop.spark, steps.values())))
+    tables = run_together(shop.spark, steps.values())
+    run_together(shop.spark, [merged.table.compact for merged in tables])
+    return {name: merged.read() for name, merged in zip(steps, tables)}
 
 
 def _check(silver: Shop, work: Folder, most_incomplete: float) -> None:

@@ -11,13 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.columns import as_int, named
+from feira.functions.columns import named
 from feira.functions.moments import days, moment, whole_days
 from feira.functions.money import to_money
 from feira.operators.frames import small_frame
 from feira.operators.quantiles import exact_quantiles
 from feira.operators.ranking import with_position
-from feira.plans.gold.rfm import FEATURES, customer_rfm
+from feira.plans.gold.rfm import FEATURES, as_published, customer_rfm
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import VIP_ORDERS
 from feira.sources.folders import WorkDir, work_folder
@@ -106,7 +106,8 @@ def vip_churn_risk(
 ) -> DataFrame:
     """The VIPs who have stayed away longer than the typical customer, biggest spenders first."""
     at_risk = vips_at_risk(customer_rfm(purchases(open_shop(spark, source))), vip_orders, quantile)
-    return with_position(at_risk, [F.desc("monetary"), "customer_unique_id"], "priority")
+    by_spend = [F.desc("monetary"), "customer_unique_id"]
+    return with_position(as_published(at_risk), by_spend, "priority")
 
 
 def churn_backtest(
@@ -147,7 +148,7 @@ def churn_probability(
     StoredTable(folder / "churn_quality").refresh(
         lambda: _quality(scored.where("held_out")), version
     )
-    return scored.select("customer_unique_id", "frequency", "churned", "held_out", "probability")
+    return as_published(scored).drop("recency_days", "monetary")
 
 
 def _customers_at_cutoff(shop: Shop, horizon_days: int) -> DataFrame:
@@ -160,7 +161,7 @@ def _customers_at_cutoff(shop: Shop, horizon_days: int) -> DataFrame:
         .agg(
             *named(
                 recency_days=whole_days("max(data_compra) FILTER (WHERE known)", cutoff),
-                frequency=as_int("count_if(known)"),
+                frequency="count_if(known)",
                 monetary=to_money("coalesce(sum(paid_cents) FILTER (WHERE known), 0)"),
                 churned="every(known)",
             )

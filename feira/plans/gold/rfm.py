@@ -70,11 +70,15 @@ def customer_rfm(bought: DataFrame) -> DataFrame:
 
     Recency runs to the latest of these purchases, so the same data give the same answer any day.
     """
-    needed = _histories(bought).drop("first_purchase", "orders")
-    histories = materialize(needed, latest="max(last_purchase)")
+    histories = materialize(_histories(bought).drop("first_purchase"), latest="max(last_purchase)")
     return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS)
 
 
+def as_published(customers: DataFrame) -> DataFrame:
+    """Narrow ``frequency`` to its published type, once all rules and models have seen it whole."""
+    return customers.withColumn("frequency", as_int("frequency"))
+
+
 def rfm_gold_build(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Store the gold RFM table, and beside it how many orders were left out for which reason."""
     shop, gold = open_shop(spark, source), work_folder(spark, work_dir) / "gold"
@@ -95,12 +99,12 @@ def rfm_gold_build(spark: SparkSession, source: Source, work_dir: WorkDir = None
     people = _with_recency(groups.read().where("reason IS NULL"), groups.figures["latest"]).select(
         "customer_unique_id", "first_purchase", "last_purchase", "reference_time", *RFM_MEASURES
     )
-    reasons = groups.read().where("reason IS NOT NULL").select("reason", "orders")
+    reasons = groups.read().where("reason IS NOT NULL").selectExpr("reason", "frequency AS orders")
     left_out = StoredTable(gold / "rfm_orders_left_out")
     kept, dropped, orders = run_together(
         spark,
         [
-            lambda: table.draft(people, orders="coalesce(sum(frequency), 0)"),
+            lambda: table.draft(as_published(people), orders="coalesce(sum(frequency), 0)"),
             lambda: left_out.draft(reasons, orders="coalesce(sum(orders), 0)"),
             shop.table(ORDERS).count,
         ],
@@ -119,23 +123,20 @@ def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     measure replace a ranking, and equal values get equal scores.
     """
 
-    def beaten(count: int) -> list[int]:
-        return [(fifths * count + 4) // 5 for fifths in _QUINTILES]
+    def border_ranks(customers: int) -> list[int]:
+        """From the worst up, the rank of the last customer in each of the lower four fifths."""
+        return [(fifths * customers - 1) // 5 for fifths in _QUINTILES] if customers else []
 
     rfm = customer_rfm(purchases(open_shop(spark, source)))
     merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
-    borders = values_at_ranks(
-        rfm.select(*named(**merits)), list(merits), lambda count: [n - 1 for n in beaten(count)]
-    )
+    ranked = values_at_ranks(rfm.select(*named(**merits)), list(merits), border_ranks)
 
     def score(name: str) -> str:
-        ranked = borders[name]
-        values = [sql_double(ranked.at[n - 1]) for n in beaten(ranked.count) if n]
-        return " + ".join(["1", *[f"int(double({merits[name]}) > {value})" for value in values]])
+        borders = [sql_double(ranked[name].at[rank]) for rank in border_ranks(ranked[name].count)]
+        return " + ".join(["1", *[f"int(double({merits[name]}) > {border})" for border in borders]])
 
-    return rfm.select("*", *named(**{name: score(name) for name in merits})).selectExpr(
-        "*", "concat(r_score, f_score, m_score) AS rfm_code"
-    )
+    scored = rfm.select("*", *named(**{name: score(name) for name in merits}))
+    return as_published(scored).selectExpr("*", "concat(r_score, f_score, m_score) AS rfm_code")
 
 
 def approx_rfm_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
@@ -179,7 +180,7 @@ def rfm_scaled_features(spark: SparkSession, source: Source, work_dir: WorkDir =
         draft, _ = run_together(
             spark,
             [
-                lambda: features.draft(scaling.apply(rfm)),
+                lambda: features.draft(as_published(scaling.apply(rfm))),
                 lambda: StoredTable(gold / "rfm_scaling").replace(parameters, version),
             ],
         )
@@ -192,8 +193,7 @@ def _histories(bought: DataFrame, *also_by: str) -> DataFrame:
         *named(
             first_purchase="min(data_compra)",
             last_purchase="max(data_compra)",
-            orders="count(*)",
-            frequency=as_int("count(*)"),
+            frequency="count(*)",
             monetary=to_money("coalesce(sum(paid_cents), 0)"),
         )
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.frames import stack
+from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.feeds import ITEM_EXPORT, ORDER_FEED, VERSION, Feed, newer_than_stored
 from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
@@ -38,6 +39,11 @@ class MergedTable:
         """The recent batches that have been merged into this version of the original."""
         return self.table.batches[1:] if self.table.holds(self._basis) else []
 
+    def catch_up(self, rows: DataFrame) -> None:
+        """Merge what is new among all the rows that the feed has delivered."""
+        for name, batch in new_batches(rows, self._feed.sequence, self.applied).items():
+            self.apply(batch, name)
+
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge raw rows in one commit, and quarantine the bad ones that are new."""
         if batch in self.applied:
@@ -101,8 +107,7 @@ def orders_silver_upsert(
     """Merge the order feed into a copy of the silver orders: insert new ones, update the rest."""
     shop = open_shop(spark, source)
     orders = MergedOrders(shop, work_folder(spark, work_dir))
-    batch = f"feed {shop.version(ORDER_FEED.source)}"
-    orders.apply(ORDER_FEED.rows(shop), batch)
+    orders.catch_up(ORDER_FEED.rows(shop))
     return orders.read()
 
 
@@ -110,6 +115,5 @@ def items_silver_merge(spark: SparkSession, source: Source, work_dir: WorkDir =
     """Merge the landed item exports into a copy of the silver items; corrections replace lines."""
     shop = open_shop(spark, source)
     items = MergedTable(shop, ITEM_EXPORT, work_folder(spark, work_dir))
-    batch = f"feed {shop.version(ITEM_EXPORT.source)}"
-    items.apply(ITEM_EXPORT.rows(shop), batch)
+    items.catch_up(ITEM_EXPORT.rows(shop))
     return items.read()

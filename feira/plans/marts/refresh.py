@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.functions.moments import moment
 from feira.operators.joins import prefilter
+from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION, newer_than_stored
 from feira.plans.marts.sales import sales_analytics, sales_mart_columns
 from feira.plans.orders import IS_COMPLETE, ORDER_TABLES, all_orders
 from feira.session import cached
 from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.parquet import Written, materialize
-from feira.sources.schemas import CUSTOMERS, ITEMS, ORDER_CHANGES, ORDERS, PAYMENTS
+from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import REMOVED, KeyedTable
 
@@ -69,24 +69,12 @@ def sales_mart_incremental_refresh(
 ) -> DataFrame:
     """Bring the stored sales mart up to date with the order feed, without rebuilding it.
 
-    The feed is applied in ``batches`` equal spans of arrival time. Orders enter, change or leave
-    exactly as a full build on the merged orders would have it.
+    What has arrived since the last run is applied in ``batches`` equal spans of time. Orders
+    enter, change or leave exactly as a full build on the merged orders would have it.
     """
     shop = open_shop(spark, source)
-    feed_version = shop.version(ORDER_CHANGES)
     mart = CurrentSalesMart(shop, work_folder(spark, work_dir) / "marts/current_sales_mart")
-    for number, rows in enumerate(_by_arrival(shop.table(ORDER_CHANGES), batches), start=1):
-        mart.apply(rows, f"feed {feed_version}, batch {number} of {batches}")
+    backlog = new_batches(ORDER_FEED.rows(shop), ORDER_FEED.sequence, mart.table.batches, batches)
+    for name, changes in backlog.items():
+        mart.apply(changes, name)
     return mart.read()
-
-
-def _by_arrival(changes: DataFrame, count: int) -> list[DataFrame]:
-    first, last = changes.agg(F.min("loaded_at"), F.max("loaded_at")).first()
-    if first is None:
-        return []
-    batches = []
-    for number in range(1, count):
-        arrived = F.col("loaded_at") <= moment(first + (last - first) * number / count)
-        batches.append(changes.where(arrived))
-        changes = changes.where(~arrived)
-    return [*batches, changes]

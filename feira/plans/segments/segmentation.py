@@ -11,7 +11,7 @@ from feira.functions.money import MONEY
 from feira.operators.clustering import iterate_from
 from feira.operators.frames import small_frame
 from feira.plans.gold.churn import Timeline
-from feira.plans.gold.rfm import customer_rfm
+from feira.plans.gold.rfm import as_published, customer_rfm
 from feira.plans.orders import PURCHASE_TABLES, purchases
 from feira.plans.rules import VIP_ORDERS
 from feira.plans.segments.model import SegmentModel, feature_space
@@ -42,7 +42,7 @@ def customer_segments(
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
     version = shop.version(*PURCHASE_TABLES)
     rfm = customer_rfm(purchases(shop))
-    return _saved_model(work / "models/segments", rfm, k, version).score(rfm)
+    return as_published(_saved_model(work / "models/segments", rfm, k, version).score(rfm))
 
 
 def segment_profiles(
@@ -75,7 +75,7 @@ def describe_segments(customers: DataFrame, *by: str) -> DataFrame:
             mean_recency_days="avg(recency_days)",
             mean_frequency="avg(frequency)",
             mean_monetary="double(sum(monetary)) / count(*)",
-            revenue=f"CAST(sum(monetary) AS {MONEY})",
+            revenue=f"try_cast(sum(monetary) AS {MONEY})",
         )
     )
 
@@ -96,7 +96,7 @@ def segment_scoring(
     )
     model = _saved_model(work / "models/earlier_segments", then, k, version)
     before = model.score(then, "segment_then").select("customer_unique_id", "segment_then")
-    return model.score(now.join(before, "customer_unique_id", "left"), "segment_now")
+    return as_published(model.score(now.join(before, "customer_unique_id", "left"), "segment_now"))
 
 
 def segment_transitions(

@@ -6,8 +6,10 @@ import pytest
 
 from feira import read_table
 from feira.errors import CheckFailed
+from feira.operators.frames import small_frame
 from feira.plans import ingest, marts
 from feira.plans.ingest import feeds
+from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.intake import Intake
 from feira.plans.ingest.merges import MergedOrders, MergedTable
 from feira.sources.folders import Folder
@@ -77,6 +79,34 @@ def test_a_merge_does_not_depend_on_how_the_feed_is_split_or_repeated(spark, sho
     assert_same(merged.quarantine.read(), feed.rejects(feed.screen(feed.rows(shop))).distinct())
 
 
+def test_only_new_arrivals_are_taken_unless_a_row_was_backdated(spark):
+    feed, applied = [], []
+
+    def backlog_after(*arrivals):
+        feed.extend((number, day(time)) for number, time in arrivals)
+        rows = small_frame(spark, feed, "id bigint, loaded_at timestamp_ntz")
+        batches = new_batches(rows, "id", applied, count=2)
+        applied.extend(batches)
+        return [sorted(row.id for row in batch.collect()) for batch in batches.values()]
+
+    assert backlog_after((1, 0), (2, 1), (3, 9)) == [[1, 2], [3]]
+    assert backlog_after() == []
+    assert backlog_after((4, 10), (5, 12)) == [[4], [5]]
+    assert backlog_after((6, 12), (6, 12)) == [[1, 2, 3, 4, 5, 6, 6], []]
+    assert backlog_after() == []
+
+
+@pytest.mark.parametrize("job", [ingest.orders_silver_upsert, marts.sales_mart_incremental_refresh])
+def test_a_growing_feed_is_followed_from_run_to_run(spark, tmp_path, job):
+    tables = dict(awkward_tables())
+    changes = sorted(tables.pop("orders_raw"), key=lambda change: change["loaded_at"])
+    early = [change for change in changes if change["loaded_at"] < day(602)]
+    shop = deliver(tmp_path / "shop", **tables)
+    for delivery in (early[::2], changes[len(early) :], early[1::2]):
+        deliver(shop, orders_raw=delivery)
+        assert_same(job(spark, shop, tmp_path), expected(job.__name__, shop))
+
+
 def test_a_landed_review_does_not_replace_a_later_edit_in_silver(spark, tmp_path):
     reviews = [
         {"review_id": name, "order_id": "o", "review_score": 5, "updated_at": edited}

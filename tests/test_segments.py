@@ -15,6 +15,7 @@ from feira.operators.frames import small_frame
 from feira.operators.seeding import Grid
 from feira.plain_sql import plain_sql
 from feira.plans import segments
+from feira.plans.gold.rfm import as_published
 from feira.plans.segments.model import SegmentModel
 from feira.plans.segments.segmentation import STARTING_PROFILES
 from tests.support.compare import expected, run_sql
@@ -187,6 +188,13 @@ def test_few_distinct_customers_limit_the_segment_counts(spark, tmp_path):
     assert (trials[1].inertia, trials[1].silhouette) == pytest.approx((0, 1))
 
 
+def test_a_reseller_beyond_32_bits_is_still_segmented(spark):
+    rows = [(0, frequency, 1.0) for frequency in (1, 2, 3, 2**33)]
+    rfm = small_frame(spark, rows, "recency_days int, frequency bigint, monetary double")
+    scored = as_published(SegmentModel.train(rfm, 2).score(rfm))
+    assert dict(scored.select("frequency", "segment").collect()) == {1: 0, 2: 0, 3: 0, None: 1}
+
+
 def test_a_centre_without_points_is_moved_to_where_it_is_needed(spark, monkeypatch):
     monkeypatch.setattr(Grid, "starting_centres", lambda *_: np.array([[0.0], [1e6]]))
     points = small_frame(spark, [(0.0,), (1.0,), (10.0,)], "x double")
