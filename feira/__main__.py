@@ -12,6 +12,7 @@ from feira.jobs import FAMILIES, JOBS, Job
 from feira.plans.marts.catalogue import in_report_order
 from feira.session import build_session
 from feira.sources.folders import work_folder
+from feira.sources.shop import CatalogShop
 
 # Spark's CSV writer would otherwise trim values and escape quotes with a backslash.
 _CSV_OPTIONS = {
@@ -42,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="show every job, what it is for, and its options")
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job")
-    run.add_argument("--data", required=True, help="folder with the tables as <table>.parquet")
+    source = run.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the tables as <table>.parquet")
+    source.add_argument("--namespace", help="namespace of a Spark catalog that has the tables")
     run.add_argument("--work", help="folder for stored results; give it again to resume")
     run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=JSON")
     run.add_argument("--output", help="new folder to write the result to, instead of showing it")
@@ -79,7 +82,8 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if "work_dir" in inspect.signature(job).parameters:
         options["work_dir"] = work_folder(spark, arguments.work).path
         print(f"Work folder: {options['work_dir']}")
-    result = in_report_order(arguments.job, job(spark, arguments.data, **options))
+    source = arguments.data or CatalogShop(spark, arguments.namespace)
+    result = in_report_order(arguments.job, job(spark, source, **options))
     if arguments.output is None:
         result.show(arguments.rows, truncate=40)
     elif arguments.format == "csv":

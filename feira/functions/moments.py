@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def moment(value: datetime | None) -> Column:
     return F.lit(value and value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def calendar_day(value: date | None) -> Column:
+    """A date as a literal; ``F.lit`` would move the ten days that the 1582 reform left out."""
+    return F.lit(value and value.isoformat()).cast("date")
+
+
 def days(count: int) -> Column:
     """An interval of ``count`` times 24 hours."""
     return F.expr(f"INTERVAL {count:d} DAYS")

@@ -30,6 +30,7 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
 
     A lookup whose files hold at most ``BROADCAST_BYTES`` is broadcast. Otherwise the hot keys are
     salted: their facts are spread over many tasks and their lookup rows are repeated in each.
+    Finding them takes a pass over the facts' keys, so ``facts`` should be little more than a scan.
     ``how`` is "inner" or "left".
     """
     if _files_fit(lookup, BROADCAST_BYTES):

@@ -32,31 +32,28 @@ def customer_category_features(
     numbering = StoredTable(work_folder(spark, work_dir) / "gold/category_numbers").refresh(
         lambda: _numbered_categories(products), version
     )
-    catalogue = join_lookup(products, numbering, _CATEGORY).select("product_id", "number")
-    carts = (
+    catalogue = join_lookup(products.select("product_id", _CATEGORY), numbering, _CATEGORY)
+    return (
         join_lookup(items, catalogue, "product_id", "left")
-        .groupBy("order_id", *named(number="coalesce(number, 0)"))
+        .groupBy("order_id", _CATEGORY, *named(number="coalesce(number, 0)"))
         .agg(*named(items="count(*)"))
-    )
-    people = (
-        purchases(shop)
-        .join(carts, "order_id")
-        .groupBy("customer_unique_id", "number")
+        .join(purchases(shop), "order_id")
+        .groupBy("customer_unique_id", _CATEGORY, "number")
         .agg(*named(items="sum(items)"))
         # A person has at most one row per category by now, however much they bought.
         .groupBy("customer_unique_id")
         .agg(
             *named(
                 vector="sort_array(collect_list(struct(number, items)))",
-                number="max_by(number, struct(number > 0, items, -number))",
+                top_category=f"max_by({_CATEGORY}, struct(number > 0, items, -number))",
             )
         )
-    )
-    return join_lookup(people, numbering, "number", "left").selectExpr(
-        "customer_unique_id",
-        "vector.number AS category_numbers",
-        "vector.items AS item_counts",
-        f"{_CATEGORY} AS top_category",
+        .selectExpr(
+            "customer_unique_id",
+            "vector.number AS category_numbers",
+            "vector.items AS item_counts",
+            "top_category",
+        )
     )
 
 

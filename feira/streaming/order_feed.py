@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
+from feira.functions.moments import calendar_day
 from feira.functions.text import tidy, to_moment
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION
 from feira.plans.rules import punctuality
@@ -64,7 +65,7 @@ def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir =
         # Copies of a change share its load time, so only the batch's own days are searched.
         first, last = seen.latest_part().agg(F.min("load_day"), F.max("load_day")).first()
         increments = (
-            history.where(F.col("load_day").between(first, last))
+            history.where(F.col("load_day").between(calendar_day(first), calendar_day(last)))
             .groupBy(*rows.columns)
             .agg(*named(row_count="count_if(is_new)", changes="int(every(is_new))"))
             .withColumns({name: F.expr(f"IF({name}, changes, 0)") for name in faults})

@@ -31,6 +31,13 @@ def test_a_job_runs_with_an_option_and_writes_csv(shops, tmp_path):
     assert (row["grupo"], row["percentual_receita"]) == ("Top 100%", "100.00")
 
 
+def test_a_job_reads_from_a_catalog_and_shows_its_result(spark, shops, capsys):
+    items = spark.read.parquet(str(shops["usual"] / "order_items.parquet"))
+    items.createOrReplaceGlobalTempView("order_items")
+    main(["run", "basket_size_summary", "--namespace", "global_temp"])
+    assert f" {items.select('order_id').distinct().count()}|" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("words", [["no_such_job"], ["delay_impact", "--option", "k=3"]])
 def test_a_mistake_is_reported_before_spark_is_asked_for_anything(words, capsys):
     with pytest.raises(SystemExit):
