@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
-from feira.functions.moments import days, moment
+from feira.functions.moments import days, moment, month_label
 from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import stack
 from feira.plans.rules import VIP_ORDERS, counts_as_purchase, has_buyer, is_dated_sale
@@ -59,8 +59,10 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     paid, gold = job.log("paid_orders"), job.keyed_table("gold", [_PERSON])
     orders, customers = job.shop.tables(ORDERS, CUSTOMERS)
     people = customers.where(has_buyer())
-    standing = orders.where(is_dated_sale()).selectExpr(
-        "order_id", "customer_id", "data_compra AS last_purchase"
+    standing = orders.where(is_dated_sale()).select(
+        "order_id",
+        "customer_id",
+        *named(last_purchase="data_compra", month=month_label("data_compra")),
     )
     # The last two are the unrounded sums, from which the next batch goes on.
     measures = named(
@@ -75,7 +77,7 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     def step(payments: DataFrame, batch: str) -> None:
         totals = payments.groupBy("order_id").agg(*named(paid_cents=sum_cents("payment_value")))
         entries = (
-            paid.with_history(totals.join(standing, "order_id"), batch, "order_id")
+            paid.with_history(totals.join(standing, "order_id"), batch, "order_id", period="month")
             .groupBy(*standing.columns)
             .agg(
                 *named(

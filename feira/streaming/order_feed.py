@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.moments import calendar_day
 from feira.functions.text import tidy, to_moment
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION
 from feira.plans.rules import punctuality
@@ -61,20 +60,17 @@ def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir =
     }
 
     def step(rows: DataFrame, batch: str) -> None:
-        history = seen.with_history(rows, batch, "change_id")
-        # Copies of a change share its load time, so only the batch's own days are searched.
-        first, last = seen.latest_part().agg(F.min("load_day"), F.max("load_day")).first()
         increments = (
-            history.where(F.col("load_day").between(calendar_day(first), calendar_day(last)))
+            seen.with_history(rows, batch, "change_id", period="load_day")
             .groupBy(*rows.columns)
             .agg(*named(row_count="count_if(is_new)", changes="int(every(is_new))"))
             .withColumns({name: F.expr(f"IF({name}, changes, 0)") for name in faults})
-            .select("load_day", "row_count", "changes", *faults)
+            .selectExpr("date(load_day) AS load_day", "row_count", "changes", *faults)
         )
         figures.replace(added_up(figures, increments, ["load_day"]), batch)
 
     judged = job.stream(ORDER_CHANGES).select(
-        "change_id", *named(load_day="date(loaded_at)", **faults)
+        "change_id", *named(load_day="string(date(loaded_at))", **faults)
     )
     job.run(judged, step)
     return figures.read()

@@ -99,6 +99,7 @@ def stream_category_revenue(
     """
     job = StreamJob(spark, source, work_dir, "category_revenue")
     seen, revenue = job.log("seen_items"), job.table("revenue")
+    cell = ["ano_mes", "categoria_produto"]
     orders, products = job.shop.tables(ORDERS, PRODUCTS)
     categories = products.selectExpr("product_id", "product_category_name AS categoria_produto")
     delivered = orders.where(is_delivered()).select(
@@ -106,11 +107,12 @@ def stream_category_revenue(
     )
 
     def step(items: DataFrame, batch: str) -> None:
+        sold = join_lookup(items, categories, "product_id").join(delivered, "order_id")
         increments = (
-            join_lookup(seen.with_history(items, batch, "order_id"), categories, "product_id")
-            .groupBy(*items.columns, "categoria_produto")
+            seen.with_history(sold, batch, "order_id", period="ano_mes")
+            .groupBy(*sold.columns)
             .agg(*named(is_new="every(is_new)"))
-            .groupBy("order_id", "categoria_produto")
+            .groupBy("order_id", *cell)
             .agg(
                 *named(
                     items="count_if(is_new)",
@@ -118,11 +120,9 @@ def stream_category_revenue(
                     receita_total_produtos="sum(price) FILTER (WHERE is_new)",
                 )
             )
-            .where("items > 0")
-            .join(delivered, "order_id")
             .drop("order_id")
         )
-        revenue.replace(added_up(revenue, increments, ["ano_mes", "categoria_produto"]), batch)
+        revenue.replace(added_up(revenue, increments, cell), batch)
 
     job.run(job.stream(ITEMS), step)
     return revenue.read()

@@ -16,21 +16,35 @@ from feira.operators.frames import stack, stack_labelled
 from feira.operators.joins import prefilter
 from feira.sources.tables import StoredTable
 
+# Below this share of the log, broadcasting a batch's keys costs less than shuffling the log.
+_SMALL_BATCH = 0.15
+
 
 class BatchLog(StoredTable):
     """What a stream has to remember of the batches so far."""
 
-    def with_history(self, rows: DataFrame, batch: str, key: str) -> DataFrame:
+    def with_history(
+        self, rows: DataFrame, batch: str, key: str, period: str | None = None
+    ) -> DataFrame:
         """Log a batch's rows, and give them (``is_new``) with all earlier rows of the same ``key``.
 
-        Earlier rows of other keys may come along, so callers group or rank by the key.
+        Earlier rows of other keys may come along, so callers group or rank by the key. ``period``
+        names a text column with a day or month that all rows of a key share. Only the batch's own
+        periods are then read, so the work does not grow with the age of the stream.
         """
         self.append(rows, batch)
         *earlier_parts, latest = self.parts
         new = self.scan(latest)
-        earlier = self.scan(*earlier_parts) if earlier_parts else new.limit(0)
-        related = prefilter(earlier, new, self.parts[latest], key)
-        return stack_labelled({True: new, False: related}, "is_new")
+        if not earlier_parts:
+            return stack_labelled({True: new}, "is_new")
+        earlier = self.scan(*earlier_parts)
+        if period:
+            periods = {row[0] for row in new.select(period).distinct().collect()}
+            undated = F.isnull(period) & F.lit(None in periods)
+            earlier = earlier.where(F.col(period).isin(periods - {None}) | undated)
+        if self.parts[latest] < _SMALL_BATCH * self.rows:
+            earlier = prefilter(earlier, new, self.parts[latest], key)
+        return stack_labelled({True: new, False: earlier}, "is_new")
 
 
 def added_up(table: StoredTable, increments: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -2,21 +2,23 @@
 
 import csv
 import io
-from datetime import date, datetime
+from datetime import datetime
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from feira.functions import text
 from feira.functions.columns import as_int, retyped
-from feira.functions.moments import calendar_day, moment, month_label, whole_days
+from feira.functions.moments import moment, month_label, whole_days
 from feira.functions.money import percent, ratio, sum_cents, to_money
 from feira.operators.frames import small_frame
 
-few_examples = settings(max_examples=10, deadline=None, database=None, derandomize=True)
+few_examples = settings(
+    max_examples=10, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow]
+)
 
 
 @pytest.fixture
@@ -72,12 +74,6 @@ def test_days_are_whole_periods_cut_toward_zero(check):
     check(lambda end: whole_days(start, end), cases, "timestamp_ntz")
 
 
-def test_literals_keep_days_and_hours_that_clocks_have_skipped(spark):
-    skipped = calendar_day(date(1582, 10, 10)), moment(datetime(2017, 10, 15, 0, 30))
-    texts = spark.range(1).select(*[literal.cast("string") for literal in skipped]).first()
-    assert texts == ("1582-10-10", "2017-10-15 00:30:00")
-
-
 def test_months_follow_the_calendar_year(check):
     check(month_label, {datetime(2017, 12, 31, 23, 30): "2017-12"}, "timestamp_ntz")
 

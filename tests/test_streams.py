@@ -1,6 +1,7 @@
 """The streams across runs, with rows that arrive in any order."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -8,9 +9,12 @@ from feira import streaming
 from feira.errors import CheckFailed
 from feira.jobs import JOBS
 from feira.operators import joins
+from feira.operators.frames import small_frame
+from feira.sources.folders import Folder
+from feira.streaming.totals import BatchLog
 from tests.support.awkward import awkward_tables
 from tests.support.compare import Result, assert_same, expected
-from tests.support.running import side_by_side
+from tests.support.running import physical_plan, side_by_side
 from tests.support.shops import day, deliver, paid_orders, write_shop
 
 STREAMED_TABLES = {
@@ -31,15 +35,15 @@ def two_runs(request, spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("streams")
 
     def run(job):
-        """The result and what it should be, after a first delivery and after two more."""
+        """Result and expectation after a large file, and after another large and a small one."""
         shop, tables, outcomes = root / job / "shop", dict(awkward_tables()), []
         arriving = {name: list(tables.pop(name)) for name in STREAMED_TABLES[job]}
         for rows in arriving.values():
             random.Random(0).shuffle(rows)
         deliver(shop, **tables)
-        for thirds in ([0], [1, 2]):
-            for third in thirds:
-                deliver(shop, **{name: rows[third::3] for name, rows in arriving.items()})
+        for files in ([slice(50, None, 2)], [slice(51, None, 2), slice(50)]):
+            for file in files:
+                deliver(shop, **{name: rows[file] for name, rows in arriving.items()})
             outcomes.append((Result.of(JOBS[job](spark, shop, root / job)), expected(job, shop)))
         return outcomes
 
@@ -61,6 +65,28 @@ def test_batches_too_large_to_broadcast_give_the_same(spark, shops, monkeypatch,
     assert_same(JOBS[job](spark, shops["awkward"]), expected(job, shops["awkward"]))
 
 
+def test_a_large_batch_reads_only_its_own_periods_of_the_log(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    log = BatchLog(Folder(spark, tmp_path))
+
+    def earlier_rows(batch, *rows):
+        new = small_frame(spark, rows, "key int, month string")
+        return log.with_history(new, batch, "key", "month").where("NOT is_new").select("key")
+
+    assert earlier_rows("a", (1, "2017-01"), (2, "2017-02"), (3, None)).isEmpty()
+    february = earlier_rows("b", (2, "2017-02"))
+    assert february.collect() == [(2,)]
+    assert "EqualTo(month,2017-02)" in physical_plan(february)
+    assert earlier_rows("c", (3, None)).collect() == [(3,)]
+
+
+def test_a_repeat_is_recognised_on_a_day_that_old_calendars_lack(spark, tmp_path):
+    loaded = datetime(1582, 10, 10)
+    change = {"change_id": 1, "changed_at": loaded, "loaded_at": loaded}
+    shop = write_shop(tmp_path, orders_raw=[change] * 3)
+    assert streaming.stream_feed_quality(spark, shop).first()[:3] == (loaded.date(), 3, 1)
+
+
 def test_time_raises_an_alert_and_a_late_order_withdraws_it(spark, tmp_path):
     vip = [("ana", day(n), 1.0) for n in range(5)]
     tables = paid_orders(*vip, ("bia", day(93), 1.0), ("bia", day(94), 1.0), ("ana", day(50), 1.0))
