@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feira.sources.folders import file_size
+from feira.sources.folders import Folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -26,12 +26,12 @@ _ESTIMATED_ON = 0.01
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join many facts to a stored table with one row per key, however hot some keys are.
+    """Join many facts to a lookup with one row per key, however hot some keys are.
 
-    A lookup whose files hold at most ``BROADCAST_BYTES`` is broadcast. Otherwise the hot keys are
-    salted: their facts are spread over many tasks and their lookup rows are repeated in each.
-    Finding them takes a pass over the facts' keys, so ``facts`` should be little more than a scan.
-    ``how`` is "inner" or "left".
+    The lookup has to stem from one table, and is broadcast if that table's files hold at most
+    ``BROADCAST_BYTES``. Otherwise the hot keys are salted: their facts are spread over many tasks
+    and their lookup rows are repeated in each. Finding them takes a pass over the facts' keys, so
+    ``facts`` should be little more than a scan. ``how`` is "inner" or "left".
     """
     if _files_fit(lookup, BROADCAST_BYTES):
         return facts.join(F.broadcast(lookup), key, how)
@@ -75,7 +75,7 @@ def join_null_safe(
 def _files_fit(frame: DataFrame, limit: int) -> bool:
     """Whether ``frame`` reads files of at most ``limit`` bytes; other sources tell no size."""
     files = frame.inputFiles()
-    sizes = (file_size(frame.sparkSession, unquote(uri)) for uri in files)
+    sizes = (Folder(frame.sparkSession, unquote(uri)).size() for uri in files)
     return bool(files) and all(total <= limit for total in accumulate(sizes))
 
 

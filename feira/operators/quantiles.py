@@ -20,7 +20,7 @@ from feira.operators.joins import join_null_safe
 # Keeps the error of an estimated quantile within one in this many positions.
 APPROXIMATE_ACCURACY = 4000
 
-_FINE_BUCKETS = 4096
+_FINE_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,8 @@ def values_at_ranks(
 ) -> dict[str, RankedValues]:
     """For each numeric column with n > 0 values, find the values at the ascending ``ranks(n)``.
 
-    Each pass is one scan for all columns that shuffles nothing but bucket counts. Whole days
-    take one pass and amounts in cents two; each further pass narrows the search 4096-fold.
+    Each pass is one scan for all columns that shuffles nothing but bucket counts. Everyday
+    amounts in cents take two passes; each further one narrows the search 1024-fold.
     ``frame`` must give the same rows in every pass, so materialize a computed one first.
     """
     histograms = _histograms(
@@ -132,8 +132,8 @@ def median_by(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
 
 
 def _coarse_bucket(value: str) -> str:
-    """Buckets 0.1% wide on a log scale: they suit any range, and doubles allow only so many."""
-    return f"floor(signum({value}) * log1p(abs({value})) * 1024)"
+    """Buckets 0.4% wide on a log scale: they suit any range, and doubles allow only so many."""
+    return f"floor(signum({value}) * log1p(abs({value})) * 256)"
 
 
 def _fine_bucket(within: _Bucket) -> str:

@@ -11,7 +11,7 @@ from feira.operators.ranking import with_position
 from feira.plans.orders import ORDER_TABLES, categorised_items, item_totals, purchases
 from feira.plans.rules import is_late
 from feira.sources.folders import WorkDir, work_folder
-from feira.sources.schemas import ITEMS, PRODUCTS
+from feira.sources.schemas import PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
 
@@ -28,13 +28,11 @@ def customer_category_features(
     """
     shop = open_shop(spark, source)
     version = shop.version(PRODUCTS)
-    items, products = shop.tables(ITEMS, PRODUCTS)
     numbering = StoredTable(work_folder(spark, work_dir) / "gold/category_numbers").refresh(
-        lambda: _numbered_categories(products), version
+        lambda: _numbered_categories(shop.table(PRODUCTS)), version
     )
-    catalogue = join_lookup(products.select("product_id", _CATEGORY), numbering, _CATEGORY)
     return (
-        join_lookup(items, catalogue, "product_id", "left")
+        join_lookup(categorised_items(shop, "left"), numbering, _CATEGORY, "left")
         .groupBy("order_id", _CATEGORY, *named(number="coalesce(number, 0)"))
         .agg(*named(items="count(*)"))
         .join(purchases(shop), "order_id")

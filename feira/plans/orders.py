@@ -68,7 +68,7 @@ def orders_paid_or_not(shop: Shop) -> DataFrame:
     """Every order with its customer row and payment totals, and flags for whether it has them."""
     orders, customers, payments = shop.tables(*PURCHASE_TABLES)
     return (
-        orders.join(customers.selectExpr("*", "customer_id AS _matched"), "customer_id", "left")
+        orders.join(customers.selectExpr("*", "true AS _matched"), "customer_id", "left")
         .join(payment_totals(payments), "order_id", "left")
         .selectExpr(
             "* EXCEPT (_matched)",

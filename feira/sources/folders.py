@@ -45,6 +45,10 @@ class Folder:
         """Whether a folder, as opposed to a file or nothing, lies at the path."""
         return self._file_system.isDirectory(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of the file at the path, or of all files below it."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def names(self) -> list[str]:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self.exists():
@@ -93,12 +97,6 @@ class Folder:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The size of a file in bytes."""
-    file = Folder(spark, path)
-    return file._file_system.getFileStatus(file._hadoop_path).getLen()
-
-
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder in ``spark.checkpoint.dir``, which all executors reach and none takes along.
 

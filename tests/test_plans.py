@@ -5,9 +5,11 @@ import re
 
 import pytest
 
+from feira import Shop
 from feira.jobs import JOBS
-from feira.plans import marts
+from feira.plans import gold, marts
 from feira.plans.marts.catalogue import MARTS
+from feira.sources.schemas import PRODUCTS, SILVER_TABLES
 from feira.sources.shop import open_shop
 from tests.support.running import physical_plan, side_by_side
 
@@ -58,6 +60,14 @@ def test_the_sales_mart_shuffles_each_table_once_and_the_orders_twice(shop):
     assert "LeftOuter" not in plan
 
 
+@pytest.mark.parametrize("job", [marts.category_revenue, gold.customer_category_features])
+def test_products_of_unknown_size_are_not_broadcast(shop, job):
+    frames = {spec.name: shop.table(spec) for spec in SILVER_TABLES}
+    frames[PRODUCTS.name] = shop.spark.createDataFrame(frames[PRODUCTS.name].toArrow())
+    plan = physical_plan(job(shop.spark, Shop(shop.spark, frames)))
+    assert "SortMergeJoin [product_id" in plan
+
+
 def test_filters_reach_the_parquet_scan(shop):
     revenue = physical_plan(marts.category_revenue(shop.spark, shop))
     assert "EqualTo(status_pedido,delivered)" in revenue

@@ -81,6 +81,12 @@ def test_a_keyed_table_follows_a_dictionary_through_many_batches(spark, folder):
     assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(wanted, key=repr)
 
 
+def test_the_size_of_a_folder_is_that_of_its_files(folder):
+    (folder / "inner").add_text("a", "x" * 5000)
+    folder.add_text("b", "xyz")
+    assert (folder.size(), (folder / "b").size()) == (5003, 3)
+
+
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path):
     shared_folder(spark)
     session = spark.newSession()
