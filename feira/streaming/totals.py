@@ -17,7 +17,7 @@ from feira.operators.joins import prefilter
 from feira.sources.tables import StoredTable
 
 # Below this share of the log, broadcasting a batch's keys costs less than shuffling the log.
-_SMALL_BATCH = 0.15
+_SMALL_BATCH = 0.4
 
 
 class BatchLog(StoredTable):
