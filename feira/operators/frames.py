@@ -24,6 +24,14 @@ def stack_labelled(frames: Mapping[str | int, DataFrame], label: str) -> DataFra
     return stack(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
 
 
+def unused_name(frame: DataFrame, wanted: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {name.lower() for name in frame.columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A report of a few rows as a DataFrame. Going through Arrow starts no Python worker."""
     schema = StructType.fromDDL(ddl)

@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.operators.frames import unused_name
 from feira.sources.folders import Folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -16,8 +17,8 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # What one broadcast row with a 64-bit hash takes.
 _HASH_ROW_BYTES = 16
 
-# So many of the most frequent keys are spread, each over so many tasks. Any other key has under
-# 1% of the rows and is left to Spark's own handling of skewed joins.
+# A key with over a hundredth of the rows is spread over so many tasks. Any other key is left to
+# Spark's own handling of skewed joins.
 _HOT_KEYS = 100
 _SALTS = 1000
 
@@ -39,11 +40,9 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     # Unlike a hash of the row, the number of its partition also spreads identical rows.
     salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % _SALTS).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", F.explode(salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    name = unused_name(facts, "_salt")
+    repeated = lookup.withColumn(name, F.explode(salts))
+    return facts.withColumn(name, salt).join(repeated, [key, name], how).drop(name)
 
 
 def prefilter(table: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
@@ -80,5 +79,7 @@ def _files_fit(frame: DataFrame, limit: int) -> bool:
 
 
 def _hot_keys(facts: DataFrame, key: str) -> list:
-    counts = facts.select(key).dropna().sample(_ESTIMATED_ON, seed=0).groupBy(key).count()
-    return [row[0] for row in counts.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS)]
+    counts = facts.select(key).dropna().sample(_ESTIMATED_ON, seed=0).toDF("key").rollup("key").count()
+    top = dict(counts.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS + 1))
+    total = top.pop(None, 0)
+    return [value for value, count in top.items() if count * _HOT_KEYS > total]

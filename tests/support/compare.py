@@ -10,7 +10,6 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 from feira.plain_sql import plain_sql
-from tests.support.shops import TABLES
 
 # DuckDB's names for types that Spark calls otherwise.
 _SPARK_TYPES = {
@@ -37,11 +36,9 @@ class Result:
 def run_sql(statement: str, data_dir: Path) -> Result:
     """Run a statement in DuckDB over the tables that lie in ``data_dir``."""
     with duckdb.connect(config={"threads": 2}) as database:
-        for name in TABLES:
-            path = data_dir / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(files)).create_view(name)
+        for path in data_dir.glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(files)).create_view(path.stem)
         relation = database.sql(statement)
         kinds = [_SPARK_TYPES.get(kind, kind) for kind in (str(t).lower() for t in relation.types)]
         row = Row(*relation.columns)
