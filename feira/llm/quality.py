@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from feira.llm.corpus import PORTION_BYTES, share, with_computed
 from feira.llm.learning import Adam, Weights, fit_temperature, normal, sigmoid, training_sample
 from feira.llm.texts import Texts
-from feira.llm.word_vectors import pool_word_vectors
+from feira.llm.word_vectors import feature_group_sizes, pool_word_vectors
 
 _BATCH = 256
 
@@ -18,7 +18,7 @@ _BATCH = 256
 _CALIBRATION_EVERY = 5
 
 # Noise on the standardised inputs keeps the network from learning a small sample by heart.
-_INPUT_NOISE = 0.3
+_INPUT_NOISE = 0.15
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,8 @@ def fit_quality_model(
     if not marks:
         return QualityModel(vectors, {name: 0 * value for name, value in weights.items()}, 1.0)
 
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre = features.mean(axis=0)
+    scale = (features.std(axis=0) + 1e-3) * np.sqrt(feature_group_sizes(vectors))
     inputs, good = (features - centre) / scale, (np.array(marks) == 1).astype(np.float32)
     held = np.arange(1, len(good) + 1) % _CALIBRATION_EVERY == 0
     optimiser = Adam(weights, decay=0.1)

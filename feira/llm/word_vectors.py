@@ -80,6 +80,12 @@ def pool_word_vectors(vectors: np.ndarray, texts: Texts) -> np.ndarray:
     return np.column_stack([pooled[:, 0], pooled[:, 1], lengths])
 
 
+def feature_group_sizes(vectors: np.ndarray) -> np.ndarray:
+    """For each pooled feature, how many together tell one thing: a mean has many, a spread one."""
+    dimensions = vectors.shape[1]
+    return np.array([*[dimensions] * dimensions, 1] * 2 + [1], np.float32)
+
+
 def _rows_of(texts: Texts, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Each word's own row, and that of its shape."""
     data = np.frombuffer(texts.data, np.uint8)

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feira.llm import convolution, quality, queries, toxicity
 from feira.llm.learning import fit_temperature, sigmoid, training_sample
@@ -113,8 +114,8 @@ def test_each_language_gets_its_own_threshold(spark):
     bold = [("bb", 0.95, 1), ("bb", 0.705, 0)] * 10
     scored = table(spark, [*timid, *bold, ("cc", 0.1, 1)], "lang string, score double, label int")
     thresholds = toxicity.best_thresholds(scored)
-    rows = [(n, lang, 0.4) for n, lang in enumerate(["aa", "bb", "cc", "dd", None])]
-    fresh = support.with_clashing_columns(table(spark, rows, "doc_id int, lang string, score double"))
+    rows = table(spark, enumerate(["aa", "bb", "cc", "dd", None]), "doc_id int, lang string")
+    fresh = support.with_clashing_columns(rows).withColumn("score", F.lit(0.4))
     flagged = by_id(toxicity.flag_toxic(fresh, thresholds))
     assert [row.threshold for row in flagged] == [0.3, 0.71, 0.5, 0.5, 0.5]
     assert [row.flagged for row in flagged] == [True, False, False, False, False]

@@ -65,9 +65,9 @@ def test_terms_go_by_what_they_disclose(spark, monkeypatch, broadcast):
         ),
         "ask Brindlé at 10.0.0.7, room 4417": "ask [PROPER_NOUN] at [IP], room [NUMBER]",
         "brindlé 4417": "brindlé 4417",
-        "Oxmoor at o@example.org": " at [EMAIL]",
-        "ask Oxmoor O@example.org": "ask  [EMAIL]",
-        "o@example.org or Oxmoor": "[EMAIL] or ",
+        "Oxmoor at o@example.org": "[PROPER_NOUN] at [EMAIL]",
+        "ask oxmoor O@example.org": "ask [WORD] [EMAIL]",
+        "o@example.org or Oxmoor": "[EMAIL] or [PROPER_NOUN]",
         "write to Oxmoor": "write to Oxmoor",
         "+4111 1111 1111 14 or": "[PHONE] or",
     }
