@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
-from feira.llm.arrays import mix
+from feira.llm.arrays import hash_rows, mix
 from feira.llm.corpus import PORTION_BYTES
 from feira.llm.learning import Adam, Weights, normal, sigmoid
 from feira.llm.texts import ALPHANUMERIC, Texts, Words, hash_slices
@@ -141,10 +141,16 @@ def _evidence(hashed: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndar
     """The buckets met in two texts, and from -1 to 1 how surely each goes with a label.
 
     That is the log likelihood ratio of its split between the labels, on the scale of the largest
-    that chance would give among so many buckets.
+    that chance would give among so many buckets. A phrase that texts of label 1 share counts once,
+    or every rare word of a text with near copies would seem telling.
     """
     met: tuple[list, list] = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
+    quoted: set[int] = set()
     for own, label in zip(hashed, labels):
+        if label:
+            phrases = hash_rows(np.roll(own[:, 0], shift) for shift in range(-2, 3)).tolist()
+            own = own[np.array([phrase not in quoted for phrase in phrases], bool)]
+            quoted.update(phrases)
         met[int(label)].append(pd.unique(own.ravel()))
     zeros, ones = (np.sort(np.concatenate(side)) for side in met)
     buckets, total = np.unique(np.concatenate([zeros, ones]), return_counts=True)

@@ -88,7 +88,7 @@ def build_index(
 
 
 def search(
-    index: PermutationIndex, queries: DataFrame, *, k: int = 10, depth: int = 128
+    index: PermutationIndex, queries: DataFrame, *, k: int = 10, depth: int = 256
 ) -> DataFrame:
     """The ``k`` nearest found for each query (vec_id, embedding), apart from its own id.
 

@@ -31,6 +31,7 @@ _LENGTHS = 8
 _SHAPES = (len(_CLASSES) + 1) ** 2 * _LENGTHS
 
 _NON_ZEROS = 2
+_POOLED_AT_ONCE = 1 << 14
 
 # Each task's sums are sent in so many slices, and those of so many tasks are added up first.
 _SLICES, _TASKS_TOGETHER = 64, 256
@@ -67,23 +68,35 @@ def learn_word_vectors(
 
 
 def pool_word_vectors(vectors: np.ndarray, texts: Texts) -> np.ndarray:
-    """For each text: the mean and spread of its words' vectors, of its shapes', and its length."""
+    """Each text's features: its words' vectors pooled, its shapes' vectors pooled, and its length.
+
+    Pooling gives the mean, the spread around it, and the mean likeness of neighbouring words.
+    """
     words = Words.of(texts, lower=False)
-    pooled = np.zeros((texts.size, 2, vectors.shape[1] + 1), np.float32)
+    pooled = np.zeros((texts.size, 2, vectors.shape[1] + 2), np.float32)
     for part, rows in enumerate(_rows_of(texts, words, len(vectors) - _SHAPES)):
         for text in np.flatnonzero(np.diff(words.bounds)):
-            used, counts = np.unique(rows[slice(*words.bounds[text : text + 2])], return_counts=True)
-            shares, own = (counts / counts.sum()).astype(np.float32), vectors.take(used, axis=0)
-            mean = pooled[text, part, :-1] = shares @ own
-            pooled[text, part, -1] = np.sum(shares @ (own * own)) - mean @ mean
+            pooled[text, part] = _pool(vectors, rows[words.bounds[text] : words.bounds[text + 1]])
     lengths = np.log1p(np.diff(words.bounds), dtype=np.float32)
     return np.column_stack([pooled[:, 0], pooled[:, 1], lengths])
 
 
 def feature_group_sizes(vectors: np.ndarray) -> np.ndarray:
-    """For each pooled feature, how many together tell one thing: a mean has many, a spread one."""
+    """For each pooled feature, how many together tell one thing: a mean has many, the others one."""
     dimensions = vectors.shape[1]
-    return np.array([*[dimensions] * dimensions, 1] * 2 + [1], np.float32)
+    return np.array([*[dimensions] * dimensions, 1, 1] * 2 + [1], np.float32)
+
+
+def _pool(vectors: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    sums = np.zeros(vectors.shape[1] + 2)
+    for start in range(0, len(rows), _POOLED_AT_ONCE):
+        with_next = vectors.take(rows[start : start + _POOLED_AT_ONCE + 1], axis=0)
+        own = with_next[:_POOLED_AT_ONCE]
+        sums[:-2] += np.ones(len(own), own.dtype) @ own
+        sums[-2:] += np.vdot(own, own), np.vdot(with_next[1:], with_next[:-1])
+    sums /= len(rows)
+    sums[-2] -= sums[:-2] @ sums[:-2]
+    return sums
 
 
 def _rows_of(texts: Texts, words: Words, rows: int) -> tuple[np.ndarray, np.ndarray]:
