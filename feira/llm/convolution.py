@@ -61,7 +61,7 @@ class ConvolutionalClassifier:
             rows = [model._rows(hashed[text]) for text in batch]
             _, gradients, touched = loss_and_gradients(weights, rows, labels[batch])
             rate = 0.02 * (1 - step / steps)
-            # Plain steps move a word as far as errors ask; Adam's would soon learn rare ones by heart.
+            # Plain steps move a word as far as errors ask; Adam's would learn rare ones by heart.
             weights["embeddings"][touched] -= rate * gradients.pop("embeddings")
             optimiser.step({**gradients, "filters": gradients["filters"] * within_width}, rate)
         return model
@@ -108,7 +108,7 @@ def initial_weights(
 def loss_and_gradients(
     weights: Weights, texts: Sequence[np.ndarray], labels: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
-    """The mean log loss, its gradients, and the embedding rows that those of "embeddings" are for."""
+    """The mean log loss, its gradients, and the rows that the embeddings' gradients are for."""
     found = [_peaks(weights, rows) for rows in texts]
     hidden, logits = _judge(weights, np.array([peaks for peaks, _ in found]))
     errors = (sigmoid(logits) - labels) / len(labels)
@@ -165,9 +165,11 @@ def _evidence(hashed: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndar
 def _peaks(weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each filter's strongest response to a text, and the word at which it starts."""
     kernels = weights["filters"].transpose(0, 2, 1)
-    peaks, places = np.full(kernels.shape[1], -np.inf, kernels.dtype), np.zeros(kernels.shape[1], int)
+    peaks = np.full(kernels.shape[1], -np.inf, kernels.dtype)
+    places = np.zeros(len(peaks), int)
     for start in range(0, len(rows) - len(kernels) + 1, _STRETCH):
-        word, stem = weights["embeddings"].take(rows[start : start + _STRETCH + len(kernels) - 1].T, axis=0)
+        stretch = rows[start : start + _STRETCH + len(kernels) - 1]
+        word, stem = weights["embeddings"].take(stretch.T, axis=0)
         embedded = (word + stem).T
         count = embedded.shape[1] - len(kernels) + 1
         responses = sum(kernel @ embedded[:, at : at + count] for at, kernel in enumerate(kernels))

@@ -48,9 +48,10 @@ def find_contamination(
     prints = with_computed(docs.select("text"), partial(_fingerprints, widths), "own array<bigint>")
     keyed = prints.select(text_key().alias("key"), "own")
     wanted = stored(seeds.select("fingerprint").distinct())
-    hits = join_lookup(keyed.selectExpr("key", "explode(own) AS fingerprint"), wanted, "fingerprint")
-    met = hits.distinct().join(seeds, "fingerprint").groupBy("key")
-    joined, name = with_facts(docs, stored(met.agg(F.collect_list(F.struct(*seeds.columns)).alias("seeds"))))
+    posted = keyed.selectExpr("key", "explode(own) AS fingerprint")
+    met = join_lookup(posted, wanted, "fingerprint").distinct().join(seeds, "fingerprint")
+    by_text = met.groupBy("key").agg(F.collect_list(F.struct(*seeds.columns)).alias("seeds"))
+    joined, name = with_facts(docs, stored(by_text))
     result = (
         "n_words bigint, n_hit bigint, hit_spans array<struct<start: int, end: int>>, "
         "items array<string>"
@@ -117,7 +118,8 @@ def _shared_passages(words: Words, seeds: list[dict]) -> tuple[np.ndarray, np.nd
     for seed in seeds:
         hashes, order = index[seed["gram"]]
         low, high = (np.searchsorted(hashes, seed["fingerprint"], s) for s in ("left", "right"))
-        hits, around, before = order[low:high], np.frombuffer(seed["words"], np.uint64), seed["before"]
+        hits, before = order[low:high], seed["before"]
+        around = np.frombuffer(seed["words"], np.uint64)
         places = hits[:, None] + np.arange(-before, len(around) - before)
         same = words.hashes.take(places, mode="clip") == around
         same &= (places >= 0) & (places < len(words.hashes))

@@ -56,10 +56,11 @@ def group_near_duplicates(
     members = materialize(described.drop("text"), shingles="coalesce(sum(n_shingles), 0)")
     linkable = members.read().where("doc_id IS NOT NULL AND n_shingles > 0")
     firsts = stored(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
-    copies = stored(linkable.join(firsts, "digest").select("doc_id", "first").where("doc_id <> first"))
+    copies = linkable.join(firsts, "digest").select("doc_id", "first")
+    copies = stored(copies.where("doc_id <> first"))
 
     # An id that is a copy through one of its texts may still stand for another.
-    spared = copies.select("doc_id").subtract(firsts.select("first")).withColumn("copy", F.lit(True))
+    spared = copies.select("doc_id").subtract(firsts.select("first")).selectExpr("*", "1 AS copy")
     originals = join_lookup(docs.dropna(), stored(spared), "doc_id", "left").where("copy IS NULL")
     signed = records_with_shared_keys(
         originals,
@@ -148,7 +149,8 @@ def _undecided(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame |
     if not suspects.rows:
         return None
     names = ["shingle", "component", "doc_id", "size"]
-    shared = records_with_shared_keys(suspects.read(), _spell_out, names, suspects.figures["shingles"])
+    shingles = suspects.figures["shingles"]
+    shared = records_with_shared_keys(suspects.read(), _spell_out, names, shingles)
     close = shared.groupBy("doc_id", "size").count().where(f"100 * count >= {percent} * size")
     buckets = _in_mixed_buckets(stored(buckets.join(close, "doc_id", "left_semi")))
     if buckets.isEmpty():
@@ -180,7 +182,7 @@ def _links_across_groups(undecided: DataFrame, percent: int, tile_shingles: int)
     A family is dealt into blocks, and a tile compares two of them. The blocks of the family's
     largest component come last and are not compared with each other.
     """
-    weights = undecided.groupBy("family", "component").agg(F.sum(F.size("shingles")).alias("weight"))
+    weights = undecided.groupBy("family", "component").agg(F.expr("sum(size(shingles)) AS weight"))
     layouts = weights.groupBy("family").agg(
         F.max_by("component", "weight").alias("largest"),
         F.ceil((F.sum("weight") - F.max("weight")) / tile_shingles).alias("outer"),
@@ -188,14 +190,13 @@ def _links_across_groups(undecided: DataFrame, percent: int, tile_shingles: int)
     )
     is_inner, draw = F.expr("component = largest"), F.xxhash64("doc_id")
     outer, inner = F.col("outer"), F.col("inner")
-    blocks = undecided.join(stored(layouts), "family").select(
-        "family",
-        "component",
-        "shingles",
-        F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.when(is_inner, 0).otherwise(inner) + outer - 1)).alias("other"),
+    block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    tiled = (
+        undecided.join(stored(layouts), "family")
+        .select("family", "component", "shingles", block.alias("block"), F.explode(others))
+        .selectExpr("*", "least(block, col) AS low", "greatest(block, col) AS high")
     )
-    tiled = blocks.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, percent)

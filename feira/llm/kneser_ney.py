@@ -21,7 +21,7 @@ _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A model's tables on shared storage, its number of training tokens, and each length's tally."""
+    """A model's tables on shared storage, its number of training tokens, and a tally per length."""
 
     layout: Layout
     tokens: int
@@ -90,7 +90,7 @@ def discounts(with_count: Sequence[int]) -> np.ndarray:
 
 
 def _probabilities(model: NgramModel, tables: Tables, ids: np.ndarray) -> np.ndarray:
-    """Each token's probability, interpolated from the uniform one up to its longest known context."""
+    """Each token's probability, interpolated from the uniform one to its longest known context."""
     probability = np.full(ids.shape[1], 1 / (model.vocabulary + 1))
     rows = np.arange(ids.shape[1] if model.tokens else 0)
     for length, (*with_count, distinct, total) in enumerate(model.tallies, 1):

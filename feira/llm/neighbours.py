@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, lists, ranges
@@ -82,7 +82,7 @@ def build_index(
         columns = [shard["shard"][:1], *(lists([0, len(part)], part) for part in parts)]
         return pa.table(columns, ["shard", *parts._fields])
 
-    dealt = usable.withColumn("shard", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(shard_count)))
+    dealt = usable.withColumn("shard", _dealt_into(shard_count))
     shards = stored(dealt.groupBy("shard").applyInArrow(post, _SHARD))
     return PermutationIndex(chosen, prefix, shards, shard_count)
 
@@ -92,10 +92,10 @@ def search(
 ) -> DataFrame:
     """The ``k`` nearest found for each query (vec_id, embedding), apart from its own id.
 
-    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance; ties
-    go to the smaller id. In each shard the first ``depth`` of the footrule ranking are measured,
-    and then twice as many for as long as that finds nearer ones. Queries that the index would not
-    take get no rows. Rows that share an id count as one, at their least distance.
+    Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact Euclidean distance;
+    ties go to the smaller id. In each shard the first ``depth`` of the footrule ranking are
+    measured, and then twice as many for as long as that finds nearer ones. Queries that the index
+    would not take get no rows. Rows that share an id count as one, at their least distance.
     """
     pivots, prefix, length = index.pivots, index.prefix, index.pivots.shape[1]
     asked = stored(_usable(queries).where(F.size("embedding") == length))
@@ -107,13 +107,11 @@ def search(
         types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
         return pa.table(list(columns), schema=pa.schema(types))
 
-    def each(count: int):
-        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
-
-    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(blocks)))
-    visitors = asked.withColumn("shard", each(index.shard_count)).groupBy("shard", "block")
-    visited = index.shards.withColumn("block", each(blocks)).groupBy("shard", "block")
-    found = visited.cogroup(visitors).applyInArrow(visit, "query_id bigint, vec_id bigint, score double")
+    visitors = asked.withColumn("block", _dealt_into(blocks))
+    visitors = visitors.withColumn("shard", _each_of(index.shard_count)).groupBy("shard", "block")
+    visited = index.shards.withColumn("block", _each_of(blocks)).groupBy("shard", "block")
+    result = "query_id bigint, vec_id bigint, score double"
+    found = visited.cogroup(visitors).applyInArrow(visit, result)
     found = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
@@ -140,11 +138,20 @@ def footrule(shard: _Shard, order: np.ndarray) -> np.ndarray:
     prefix, starts = len(order), shard.files[order]
     sizes = shard.files[1:][order] - starts
     postings = ranges(starts, sizes)
-    later = np.maximum(shard.positions[postings], np.repeat(np.arange(prefix, dtype=np.int16), sizes))
+    own_positions = np.repeat(np.arange(prefix, dtype=np.int16), sizes)
+    later = np.maximum(shard.positions[postings], own_positions)
     leads = np.bincount(shard.rows[postings], prefix - later, len(shard.ids))
     return (prefix * (prefix + 1) - 2 * leads).astype(np.min_scalar_type(prefix * (prefix + 1)))
 
 
+def _dealt_into(count: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count))
+
+
+def _each_of(count: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding").dropna()
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))

@@ -68,7 +68,8 @@ def fit_quality_model(
     for step in range(steps):
         batch = random.choice(np.flatnonzero(~held), _BATCH)
         noisy = inputs[batch] + normal(random, _INPUT_NOISE, _BATCH, inputs.shape[1])
-        optimiser.step(loss_and_gradients(weights, noisy, good[batch])[1], 0.01 * (1 - step / steps))
+        _, gradients = loss_and_gradients(weights, noisy, good[batch])
+        optimiser.step(gradients, 0.01 * (1 - step / steps))
     temperature = fit_temperature(_forward(weights, inputs[held])[1], good[held])
     # The first layer takes the standardisation over.
     weights["first"] = weights["first"].astype(float) / scale[:, None]

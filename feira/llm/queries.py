@@ -119,9 +119,9 @@ def ngram_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _folded(spark, folder, 7, 2)
     model = fit_ngram_model(docs.where("NOT held_out"))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    return score_texts(docs, model).select(
-        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
-    )
+    scores = ("base_score", "score", "perplexity")
+    scored = score_texts(docs, model)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, *scores)
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,7 +42,8 @@ _PIECE_SUFFIXES = 1024
 _HASHED_AT_ONCE = 1 << 15
 
 _SPANS = "array<struct<start: int, end: int>>"
-_PIECES = "pieces array<struct<start: int, end: int, bucket: bigint, digest: binary, echo: boolean>>"
+_PIECE = "start: int, end: int, bucket: bigint, digest: binary, echo: boolean"
+_PIECES = f"pieces array<struct<{_PIECE}>>"
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 400, task_bytes: int = 1 << 20) -> DataFrame:
@@ -86,7 +87,7 @@ def _repeated_spans(
         F.expr("min(copies) = 1 AS open"),
         ((F.sum("size") > task_bytes) & F.lit(len(grams) > 1)).alias("crowded"),
     )
-    wanted = kinds.join(stored(loads.where("open")), "bucket").select("place.*", "bucket", "crowded")
+    wanted = kinds.join(stored(loads.where("open")), "bucket")
     excerpts = materialize(
         _excerpts(texts, wanted),
         crowded="count_if(crowded)",
@@ -97,19 +98,21 @@ def _repeated_spans(
         return _refine(Texts.of(shard["text"].combine_chunks()), length)
 
     shard = F.pmod("bucket", F.lit(shards_for(excerpts.figures["to_sort"], task_bytes)))
-    shards = excerpts.read().where("NOT crowded").select(shard.alias("shard"), "text").groupBy("shard")
-    found = found.union(shards.applyInArrow(refine, "digest binary, start int, end int"))
+    shards = excerpts.read().where("NOT crowded").select(shard.alias("shard"), "text")
+    refined = shards.groupBy("shard").applyInArrow(refine, "digest binary, start int, end int")
+    found = found.union(refined)
     if excerpts.figures["crowded"]:
         crowded = excerpts.read().where("crowded").select("text")
         found = found.union(_repeated_spans(crowded, length, grams[1:], task_bytes))
     placed = pieces.join(stored(found.toDF("digest", "first", "last")), "digest")
-    return placed.selectExpr("key", "start + first", "start + last").toDF("key", "start", "end").distinct()
+    return placed.selectExpr("key", "start + first AS start", "start + last AS end").distinct()
 
 
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct rows (bucket, crowded, text) for some places in the texts."""
-    place = F.struct("start", "end", "bucket", "crowded")
-    joined, name = with_facts(texts, stored(wanted.groupBy("key").agg(F.collect_list(place).alias("places"))))
+    places = F.collect_list(F.struct("place.start", "place.end", "bucket", "crowded"))
+    by_text = wanted.groupBy(F.col("place.key").alias("key")).agg(places.alias("places"))
+    joined, name = with_facts(texts, stored(by_text))
 
     def compute(own: Texts, places: pa.Array) -> list:
         pairs = zip(own.each(), places.to_pylist())

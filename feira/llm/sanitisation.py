@@ -15,6 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.functions.columns import named
 from feira.llm.corpus import stored, text_key, with_facts
 from feira.operators.frames import stack
 from feira.operators.joins import join_lookup
@@ -48,8 +49,8 @@ def sanitise(
     Each entity becomes its kind, such as ``[EMAIL]``; ``protected`` names further entities, of kind
     "name". A term co-occurs with an entity if it stands within ``reach`` characters. In documents
     that mention the entity, terms with a disclosure of ``generalise_from`` become their class
-    (``[NUMBER]``, ``[PROPER_NOUN]`` or ``[WORD]``), and those of ``remove_from`` are removed. A term
-    of the latter sort that ``min_contexts`` different contexts confirm goes from all documents.
+    (``[NUMBER]``, ``[PROPER_NOUN]`` or ``[WORD]``), and those of ``remove_from`` are removed. One
+    of the latter that ``min_contexts`` different contexts confirm goes from all documents.
 
     ``spans`` lists (kind, start, end) in code points, by start and then by kind as in ``PATTERNS``;
     terms have the kind "term". Entities of different kinds may overlap, and are masked together.
@@ -66,7 +67,8 @@ def sanitise(
 
     beside = mentions.select("key", "entity").distinct().join(risks, "entity")
     risky = beside.select("key", "term", "disclosure")
-    confirmed = risks.where((F.col("disclosure") >= remove_from) & (F.col("contexts") >= min_contexts))
+    removable = risks.where(F.col("disclosure") >= remove_from)
+    confirmed = removable.where(F.col("contexts") >= min_contexts)
     everywhere = stored(confirmed.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
     if not everywhere.isEmpty():
         keyed = texts.withColumn("key", text_key())
@@ -78,9 +80,9 @@ def sanitise(
     edits = mentions.select("key", "kind", *_PLACE, mask)
     edits = edits.unionByName(_term_edits(texts, risky, remove_from))
     joined, name = with_facts(docs, stored(_edits_by_text(edits, [*patterns, "term"])))
-    spans = F.transform(name, lambda e: F.struct(*(e[f].alias(f) for f in ("kind", "start", "end"))))
+    spans = F.expr(f"coalesce(transform({name}, e -> struct(e.kind, e.start, e.end)), array())")
     rewritten = F.when(F.isnull(name), F.col("text")).otherwise(_rewrite(F.col(name)))
-    return joined.withColumns({"spans": F.coalesce(spans, F.array()), "sanitised": rewritten}).drop(name)
+    return joined.withColumns({"spans": spans, "sanitised": rewritten}).drop(name)
 
 
 def find_mentions(texts: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
@@ -140,13 +142,16 @@ def _locate(texts: DataFrame, pattern: str, reach: int = 0) -> DataFrame:
         F.regexp_extract_all("text", F.lit(pattern), 0).alias("value"),
         F.split("text", pattern).alias("gaps"),
     )
-    sides = (F.slice("gaps", n, F.size("value")).alias(side) for n, side in ((1, "before"), (2, "after")))
+    sides = named(before="slice(gaps, 1, size(value))", after="slice(gaps, 2, size(value))")
     matches = split.select(*others, F.posexplode(F.arrays_zip("value", *sides)))
     matches = matches.select(*others, "pos", "col.*")
-    # One character more than the reach shows whether the outermost term goes on beyond it.
-    before, after = F.right("before", F.lit(reach + 1)), F.left("after", F.lit(reach + 1))
-    before = F.when(F.length(before) > reach, F.regexp_replace(before, f"^{_TERM}", "")).otherwise(before)
-    after = F.when(F.length(after) > reach, F.regexp_replace(after, rf"{_TERM}\z", "")).otherwise(after)
+
+    def whole_terms(side: Column, outermost: str) -> Column:
+        """One character more than the reach shows whether the outermost term goes on beyond it."""
+        return F.when(F.length(side) > reach, F.regexp_replace(side, outermost, "")).otherwise(side)
+
+    before = whole_terms(F.right("before", F.lit(reach + 1)), rf"\A{_TERM}")
+    after = whole_terms(F.left("after", F.lit(reach + 1)), rf"{_TERM}\z")
     steps = matches.select(
         *others,
         "pos",
@@ -157,8 +162,8 @@ def _locate(texts: DataFrame, pattern: str, reach: int = 0) -> DataFrame:
     )
     so_far = Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     ends = {"end": F.sum("characters").over(so_far), "last_byte": F.sum("bytes").over(so_far)}
-    starts = {"start": F.expr("end - length(value)"), "first_byte": F.expr("last_byte - octet_length(value)")}
-    return steps.withColumns(ends).withColumns(starts).select(*others, "value", *_PLACE, "context")
+    starts = named(start="end - length(value)", first_byte="last_byte - octet_length(value)")
+    return steps.withColumns(ends).select(*others, "value", "context", *starts, *ends)
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -178,7 +183,8 @@ def _term_edits(texts: DataFrame, risky: DataFrame, remove_from: float) -> DataF
     keys = stored(risky.select("key", F.lit(True).alias("is_risky")).distinct())
     joined, name = with_facts(texts, keys)
     touched = joined.where(F.col(name)).select("text").distinct().withColumn("key", text_key())
-    found = _locate(touched, _TERM).withColumn("term", F.lower("value")).join(risky, ["key", "term"])
+    terms = _locate(touched, _TERM).withColumn("term", F.lower("value"))
+    found = terms.join(risky, ["key", "term"])
     substitute = (
         F.when(F.col("disclosure") >= remove_from, "")
         .when(F.col("value").rlike(r"^\p{N}"), "[NUMBER]")
@@ -191,9 +197,10 @@ def _term_edits(texts: DataFrame, risky: DataFrame, remove_from: float) -> DataF
 def _edits_by_text(edits: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Each text's edits in order, with the byte up to which earlier ones have ``covered`` it."""
     ranked = edits.withColumn("rank", F.array_position(F.lit(list(kinds)), F.col("kind")))
-    earlier = Window.partitionBy("key").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("key").orderBy("start", "rank")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     ordered = ranked.withColumn("covered", F.coalesce(F.max("last_byte").over(earlier), F.lit(0)))
-    edit = F.struct("start", "rank", "kind", "end", "first_byte", "last_byte", "covered", "substitute")
+    edit = F.struct("start", "rank", "kind", *_PLACE[1:], "covered", "substitute")
     needed = ordered.where("kind <> 'term' OR last_byte > covered")
     return needed.groupBy("key").agg(F.sort_array(F.collect_list(edit)).alias("edits"))
 
@@ -203,7 +210,8 @@ def _rewrite(edits: Column) -> Column:
 
     def apply(data: Column) -> Column:
         def between(first: Column, last: Column) -> Column:
-            return F.substring(data, (first + 1).cast("int"), (last - first).cast("int")).cast("string")
+            size = (last - first).cast("int")
+            return F.substring(data, first.cast("int") + 1, size).cast("string")
 
         def up_to(edit: Column) -> Column:
             kept = F.concat(between(edit["covered"], edit["first_byte"]), edit["substitute"])

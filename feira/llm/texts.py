@@ -24,7 +24,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Texts(NamedTuple):
-    """The UTF-8 bytes of some texts, end to end; text ``i`` is ``data[bounds[i]:bounds[i + 1]]``."""
+    """The UTF-8 bytes of some texts, end to end, and where each one starts and the last ends."""
 
     data: bytes
     bounds: np.ndarray
@@ -75,7 +75,7 @@ class Words(NamedTuple):
         return cls(hashes, starts, ends, np.searchsorted(starts, texts.bounds))
 
     def grams(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every ``width`` consecutive words of a text, and each text's bounds in them."""
+        """The hash of every ``width`` consecutive words of a text, and the texts' bounds."""
         counts = np.maximum(np.diff(self.bounds) - width + 1, 0)
         places = max(len(self.hashes) - width + 1, 0)
         hashes = self.hashes[:places].copy()

@@ -19,7 +19,7 @@ DEFAULT_THRESHOLD = 0.5
 _CALIBRATION_EVERY = 8
 _STEPS = 100
 
-# Moving a threshold all the way to 0 or 1 must save so many errors, so a few examples move it little.
+# Moving a threshold all the way to 0 or 1 must save so many errors, so one example moves it little.
 _ERRORS_TO_SAVE = 2
 
 

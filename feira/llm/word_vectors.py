@@ -82,7 +82,7 @@ def pool_word_vectors(vectors: np.ndarray, texts: Texts) -> np.ndarray:
 
 
 def feature_group_sizes(vectors: np.ndarray) -> np.ndarray:
-    """For each pooled feature, how many together tell one thing: a mean has many, the others one."""
+    """For each pooled feature, how many together tell one thing: a mean has many, the rest one."""
     dimensions = vectors.shape[1]
     return np.array([*[dimensions] * dimensions, 1, 1] * 2 + [1], np.float32)
 
@@ -107,7 +107,9 @@ def _rows_of(texts: Texts, words: Words, rows: int) -> tuple[np.ndarray, np.ndar
     return _SHAPES + (words.hashes % rows).view(np.int64), shapes
 
 
-def _add_neighbours(sums: np.ndarray, texts: Texts, rows: int, dimensions: int, window: int) -> None:
+def _add_neighbours(
+    sums: np.ndarray, texts: Texts, rows: int, dimensions: int, window: int
+) -> None:
     words = Words.of(texts, lower=False)
     owner = owners(words.bounds)
     cells = [own * dimensions for own in _rows_of(texts, words, rows)]

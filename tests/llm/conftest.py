@@ -20,7 +20,8 @@ def corpus() -> str:
 @pytest.fixture(scope="session")
 def tokenizer(tmp_path_factory: pytest.TempPathFactory):
     """A vocabulary of all bytes and a few merges."""
-    tokens = [*(bytes([byte]) for byte in range(256)), b"ka", b"xx", b"xxxx", b"  ", b"    ", b" " * 8]
+    merges = [b"ka", b"xx", b"xxxx", b"  ", b"    ", b" " * 8]
+    tokens = [*(bytes([byte]) for byte in range(256)), *merges]
     path = tmp_path_factory.mktemp("tokenizer") / "small.tiktoken"
     path.write_text("".join(f"{b64encode(t).decode()} {rank}\n" for rank, t in enumerate(tokens)))
     return load_tokenizer(path)

@@ -60,15 +60,15 @@ def read(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def assert_gradients(weights, loss, gradients):
+def assert_gradients(weights, evaluate, gradients):
     """Hold the largest and a few random gradients of each weight against finite differences."""
     rng = np.random.default_rng(0)
     for name, gradient in gradients.items():
         values, slopes = weights[name].reshape(-1), gradient.reshape(-1)
         for at in [np.abs(slopes).argmax(), *rng.choice(np.flatnonzero(slopes), 8)]:
             values[at] += 1e-6
-            above = loss()
+            above = evaluate()[0]
             values[at] -= 2e-6
-            below = loss()
+            below = evaluate()[0]
             values[at] += 1e-6
             assert abs((above - below) / 2e-6 - slopes[at]) < 1e-6, name

@@ -17,7 +17,10 @@ def padded_size(histogram, borders):
     return sum(n * min(b for b in borders if b >= length) for length, n in histogram.items())
 
 
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9), st.integers(1, 5))
+@given(
+    histogram=st.dictionaries(st.integers(1, 60), st.integers(1, 50), min_size=1, max_size=9),
+    buckets=st.integers(1, 5),
+)
 def test_no_other_borders_pad_less(histogram, buckets):
     lengths, counts = np.array(sorted(histogram.items())).T
     borders = optimal_borders(lengths, counts, buckets)
@@ -33,7 +36,7 @@ def test_batches_are_full_within_budget_and_spell_the_texts(spark, tokenizer):
     rows = [*enumerate(texts), (None, "no id"), (7, texts[7]), (8, "another text")]
     docs = with_clashing_columns(table(spark, rows))
     plan = plan_batches(docs, tokenizer, max_length=256, buckets=5, batch_tokens=2048)
-    filled = {row.batch_id: row for row in fill_batches(docs, plan, tokenizer, max_length=256).collect()}
+    filled = sorted(fill_batches(docs, plan, tokenizer, max_length=256).collect())
     batches, spelt = defaultdict(list), defaultdict(list)
     for row in plan.orderBy("token_start").collect():
         batches[row.batch_id].append(row)
@@ -68,5 +71,6 @@ def test_the_report_holds_every_token(spark, corpus):
     rows = queries.length_batches(spark, corpus).collect()
     for row in rows:
         tokens[row.doc_id] += row.n_tokens
-    assert tokens == {doc["doc_id"]: len(encode(doc["text"])) + 1 for doc in read(corpus, "documents")}
+    docs = read(corpus, "documents")
+    assert tokens == {doc["doc_id"]: len(encode(doc["text"])) + 1 for doc in docs}
     assert sum(row.padded_length for row in rows) < 1.15 * tokens.total()

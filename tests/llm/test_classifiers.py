@@ -4,6 +4,7 @@ The junk and the "insults" are made up for the tests.
 """
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -36,7 +37,8 @@ def labelled(spark, ones, zeros):
 
 def held_out_accuracy(rows, corpus, name):
     truth = {row["doc_id"]: row[name] for row in read(corpus, "labels")}
-    return np.mean([r.predicted == truth[r.doc_id] for r in rows if r.held_out and r.doc_id in truth])
+    judged = [row for row in rows if row.held_out and row.doc_id in truth]
+    return np.mean([row.predicted == truth[row.doc_id] for row in judged])
 
 
 def test_the_sample_is_bounded_whole_and_independent_of_the_layout(spark):
@@ -52,7 +54,8 @@ def test_the_sample_is_bounded_whole_and_independent_of_the_layout(spark):
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, rng.random(20_000) < sigmoid(logits)) == pytest.approx(3, 0.1)
+    labels = rng.random(20_000) < sigmoid(logits)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, 0.1)
     assert fit_temperature(logits, np.ones(20_000)) == 1
 
 
@@ -61,15 +64,16 @@ def test_words_in_like_company_get_like_vectors(spark):
     vectors = learn_word_vectors(documents(spark, texts), dimensions=64)
     u, v, w = pool_word_vectors(vectors, Texts.of(["u", "v", "w"]))[:, :64]
     assert u @ v > 0.99 and abs(u @ w) < 0.5
-    assert (learn_word_vectors(documents(spark, texts).repartition(5), dimensions=64) == vectors).all()
+    dealt_anew = documents(spark, texts).repartition(5)
+    assert (learn_word_vectors(dealt_anew, dimensions=64) == vectors).all()
 
 
 def test_quality_gradients():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in quality.initial_weights(rng, 5, 4).items()}
     batch = rng.normal(size=(9, 5)), rng.integers(0, 2, 9)
-    gradients = quality.loss_and_gradients(weights, *batch)[1]
-    support.assert_gradients(weights, lambda: quality.loss_and_gradients(weights, *batch)[0], gradients)
+    evaluate = partial(quality.loss_and_gradients, weights, *batch)
+    support.assert_gradients(weights, evaluate, evaluate()[1])
 
 
 def test_convolution_gradients():
@@ -77,22 +81,19 @@ def test_convolution_gradients():
     start = convolution.initial_weights(rng, rng.random(20), (1, 2, 3), 2, 4)
     weights = {name: value.astype(float) for name, value in start.items()}
     texts = [np.pad(rng.integers(1, 21, (n, 2)), [(0, 3), (0, 0)]) for n in (0, 1, 6, 15)]
-    batch = texts, np.array([0, 1, 0, 1])
-    _, gradients, touched = convolution.loss_and_gradients(weights, *batch)
+    evaluate = partial(convolution.loss_and_gradients, weights, texts, np.array([0, 1, 0, 1]))
+    _, gradients, touched = evaluate()
     dense = np.zeros_like(weights["embeddings"])
     dense[touched] = gradients["embeddings"]
-    support.assert_gradients(
-        weights,
-        lambda: convolution.loss_and_gradients(weights, *batch)[0],
-        {**gradients, "embeddings": dense},
-    )
+    support.assert_gradients(weights, evaluate, {**gradients, "embeddings": dense})
 
 
 def test_quality_of_unseen_and_odd_texts(spark):
     docs, labels = labelled(spark, [text(n, 40) for n in range(150)], [junk(n) for n in range(60)])
     model = quality.fit_quality_model(docs, labels, learn_word_vectors(docs))
     texts = [*(text(n, 40) for n in range(500, 520)), *map(junk, range(500, 520)), *ODD_TEXTS]
-    rows = by_id(quality.score_quality(support.with_clashing_columns(documents(spark, texts)), model))
+    fresh = support.with_clashing_columns(documents(spark, texts))
+    rows = by_id(quality.score_quality(fresh, model))
     assert [row.score > 0.5 for row in rows[:40]] == [True] * 20 + [False] * 20
     assert all(0 <= row.score <= 1 for row in rows)
     assert rows[40].score == pytest.approx(rows[41].score) == pytest.approx(rows[42].score)
@@ -100,10 +101,12 @@ def test_quality_of_unseen_and_odd_texts(spark):
 
 
 def test_toxicity_of_unseen_and_odd_texts(spark):
-    docs, labels = labelled(spark, list(map(insulting, range(60))), [text(n, 44) for n in range(300)])
+    clean = [text(n, 44) for n in range(300)]
+    docs, labels = labelled(spark, [insulting(n) for n in range(60)], clean)
     model = toxicity.fit_toxicity_model(docs, labels)
     texts = [*map(insulting, range(500, 510)), insulting(1, 50_000), text(1, 50_000), *ODD_TEXTS]
-    rows = by_id(toxicity.score_toxicity(support.with_clashing_columns(documents(spark, texts)), model))
+    fresh = support.with_clashing_columns(documents(spark, texts))
+    rows = by_id(toxicity.score_toxicity(fresh, model))
     assert [row.score > 0.5 for row in rows] == [True] * 11 + [False] * 9
     assert rows[12].score == pytest.approx(rows[13].score) == pytest.approx(rows[14].score)
     support.assert_own_columns_kept(rows, {"score"})
@@ -123,8 +126,9 @@ def test_each_language_gets_its_own_threshold(spark):
 
 def test_empty_tables(spark):
     nothing, labels, one = documents(spark, []), table(spark, [], LABELS), documents(spark, ["a"])
+    vectors = learn_word_vectors(nothing)
     for score, model in (
-        (quality.score_quality, quality.fit_quality_model(nothing, labels, learn_word_vectors(nothing))),
+        (quality.score_quality, quality.fit_quality_model(nothing, labels, vectors)),
         (toxicity.score_toxicity, toxicity.fit_toxicity_model(nothing, labels)),
     ):
         assert score(one, model).first().score == 0.5
@@ -135,7 +139,9 @@ def test_empty_tables(spark):
     ("report", "name", "folds", "fold", "threshold"),
     [(queries.quality_scores, "quality", 4, 2, 0.7), (queries.toxicity_scores, "toxic", 5, 0, 0.5)],
 )
-def test_the_reports_are_accurate_on_the_held_out_fold(spark, corpus, report, name, folds, fold, threshold):
+def test_the_reports_are_accurate_on_the_held_out_fold(
+    spark, corpus, report, name, folds, fold, threshold
+):
     rows = report(spark, corpus).collect()
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % folds == fold) for r in rows)
     assert all(row.predicted == (row.score >= threshold) for row in rows)

@@ -36,7 +36,8 @@ def brute_force(content, items):
 
 
 def test_winnowing_keeps_the_least_of_each_window_and_nothing_else():
-    hashes, bounds = np.random.default_rng(0).integers(1, 9, 60, np.uint64), np.array([0, 3, 30, 60])
+    hashes = np.random.default_rng(0).integers(1, 9, 60, np.uint64)
+    bounds = np.array([0, 3, 30, 60])
     windows = [range(at, at + 4) for a, b in zip(bounds, bounds[1:]) for at in range(a, b - 3)]
     expected = {at for own in windows for at in own if hashes[at] == hashes[own].min()}
     assert winnow(hashes, bounds, 4).tolist() == sorted(expected)
@@ -60,7 +61,8 @@ def test_every_shared_passage_is_found(spark, monkeypatch, gram, broadcast):
         texts.append(f"{text(n, n % 7)} {rng.choice([quoted, quoted.upper()])} {text(-n, n % 5)}")
     docs = support.with_clashing_columns(documents(spark, texts))
     found = by_id(find_contamination(docs, table(spark, items, ITEMS), gram=gram))
-    assert [(r.n_words, r.n_hit, r["items"]) for r in found] == [brute_force(t, items) for t in texts]
+    figures = [(row.n_words, row.n_hit, row["items"]) for row in found]
+    assert figures == [brute_force(content, items) for content in texts]
     support.assert_own_columns_kept(found, {"items"})
 
 

@@ -81,7 +81,7 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, bro
 
 def test_null_and_repeated_ids(spark):
     one, other, third = text(1, 30), text(2, 30), text(3, 30)
-    rows = [(None, one), (5, one), (5, other), (3, other), (9, one), (7, third), (7, third), (8, None)]
+    rows = [(None, one), (5, one), (5, other), (3, other), (9, one), *[(7, third)] * 2, (8, None)]
     docs = with_clashing_columns(table(spark, rows))
     found = Counter((r.doc_id, r.component_id) for r in group_near_duplicates(docs).collect())
     assert found == {(None, None): 1, (5, 3): 2, (3, 3): 1, (9, 3): 1, (7, 7): 2, (8, 8): 1}

@@ -25,7 +25,7 @@ class Textbook:
         for length in range(order, 1, -1):
             counts.update([gram[1:] for gram in counts if len(gram) == length])
         with_count = Counter((len(gram), count) for gram, count in counts.items())
-        taken = {n: discounts([with_count[n, k] for k in (1, 2, 3, 4)]) for n in range(1, order + 1)}
+        taken = [discounts([with_count[n, k] for k in (1, 2, 3, 4)]) for n in range(order + 1)]
         self.kept, self.total, self.freed = {}, Counter(), defaultdict(float)
         for gram, count in counts.items():
             self.kept[gram] = count - taken[len(gram)][min(count, 3)]
@@ -43,7 +43,8 @@ class Textbook:
         return (self.kept.get(gram, 0) + self.freed[gram[:-1]] * lower) / self.total[gram[:-1]]
 
     def figures(self, content):
-        counts, mass = [self.words[t] for t in tokens(content)], self.words.total() + len(self.words)
+        counts = [self.words[token] for token in tokens(content)]
+        mass = self.words.total() + len(self.words)
         base = sum(log10((count + 1) / (mass + 1)) for count in counts)
         score = sum(log10(self.probability(gram)) for gram in self.grams(content))
         return len(counts), np.count_nonzero(counts), base, score

@@ -1,6 +1,7 @@
 """The recurrent network: its gradients, its accuracy on unseen texts, and odd rows."""
 
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -23,9 +24,10 @@ def model(spark):
 def test_backpropagation_through_time_matches_finite_differences():
     rng = np.random.default_rng(0)
     weights = {k: v.astype(float) for k, v in language.initial_weights(rng, 4, 3).items()}
-    batch = rng.integers(0, 6, (9, 5)), np.arange(9)[:, None] < [9, 9, 4, 1, 7], rng.integers(0, 3, 5)
-    gradients = language.loss_and_gradients(weights, *batch)[1]
-    support.assert_gradients(weights, lambda: language.loss_and_gradients(weights, *batch)[0], gradients)
+    inside = np.arange(9)[:, None] < [9, 9, 4, 1, 7]
+    batch = rng.integers(0, 6, (9, 5)), inside, rng.integers(0, 3, 5)
+    evaluate = partial(language.loss_and_gradients, weights, *batch)
+    support.assert_gradients(weights, evaluate, evaluate()[1])
 
 
 def test_unseen_and_odd_texts(spark, model):
@@ -49,7 +51,8 @@ def test_a_score_does_not_depend_on_the_neighbouring_rows(model):
 
 def test_every_byte_of_a_mixed_text_gets_a_label(spark, model):
     first, second = text(1, 40, "aa"), text(1, 40, "cc")
-    mixed, empty = by_id(language.label_language_spans(documents(spark, [first + second, None]), model))
+    docs = documents(spark, [first + second, None])
+    mixed, empty = by_id(language.label_language_spans(docs, model))
     labels = [span.lang for span in mixed.lang_spans for _ in range(span.start, span.end)]
     expected = ["aa"] * len(first) + ["cc"] * len(second.encode())
     assert np.mean(np.array(labels) == expected) > 0.95

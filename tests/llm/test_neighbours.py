@@ -37,7 +37,8 @@ def test_recall_over_several_shards_with_a_mass_of_copies(spark):
 def test_odd_vectors_ties_and_repeated_ids(spark):
     good = [(0, [1, 0]), (0, [1, 0]), (4, [1, 2]), (3, [1, -2]), (5, [4, 4]), (5, [2, 0])]
     odd = [None, [], [0, 0], [1, None], [1, np.nan], [np.inf, 1], [1, 2, 3]]
-    rows = with_clashing_columns(table(spark, [*good, (None, [1, 0]), *enumerate(odd, 10)], VECTORS))
+    rows = table(spark, [*good, (None, [1, 0]), *enumerate(odd, 10)], VECTORS)
+    rows = with_clashing_columns(rows)
     found = search(build_index(rows), rows.where("vec_id = 0 OR vec_id >= 10")).collect()
     assert sorted(found) == [(0, 1, 5, 1.0), (0, 2, 3, 2.0), (0, 3, 4, 2.0)]
 

@@ -19,7 +19,7 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, read, table, text
 
 def brute_force(texts, length):
     encoded = [(one or "").encode() for one in texts]
-    counts = Counter(one[at : at + length] for one in encoded for at in range(len(one) - length + 1))
+    counts = Counter(one[i : i + length] for one in encoded for i in range(len(one) - length + 1))
     for one in encoded:
         removed = np.zeros(len(one), bool)
         for at in range(len(one) - length + 1):
@@ -42,7 +42,8 @@ def test_suffixes_are_sorted_and_equal_strings_share_a_pointer(parts, depth):
 
 
 @pytest.mark.parametrize(
-    ("length", "task_bytes", "broadcast"), [(400, 1 << 20, True), (400, 4000, False), (13, 2000, True)]
+    ("length", "task_bytes", "broadcast"),
+    [(400, 1 << 20, True), (400, 4000, False), (13, 2000, True)],
 )
 def test_exactly_the_repeated_strings_go(spark, monkeypatch, length, task_bytes, broadcast):
     if not broadcast:

@@ -52,7 +52,8 @@ def test_entities_are_those_of_the_plain_patterns(spark):
     texts = ["".join(rng.choices(parts, k=rng.randint(1, 14))) for _ in range(4000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4@a.b", "300.1.2.3.4", "1.2.3.4.5.6.7.8", "0" * 19, "0" * 20]
     found = by_id(sanitise(documents(spark, texts)))
-    assert [[s for s in row.spans if s.kind != "term"] for row in found] == list(map(entities, texts))
+    spans = [[span for span in row.spans if span.kind != "term"] for row in found]
+    assert spans == list(map(entities, texts))
 
 
 @pytest.mark.parametrize("broadcast", [True, False])
@@ -98,7 +99,8 @@ def test_odd_and_very_long_texts(spark):
     untouched = [*ODD_TEXTS, "7" * 200_000, "1 " * 100_000, "+1" + " " * 200_000]
     rows = [*enumerate([*untouched, "a@b" + ".c" * 100_000, "a@b.c, " * 20_000])]
     found = by_id(sanitise(table(spark, [*rows, *[(None, "1.1.1.1")] * 2])))
-    assert [row.sanitised for row in found] == [*untouched, "[EMAIL]", "[EMAIL], " * 20_000, "[IP]", "[IP]"]
+    masked = ["[EMAIL]", "[EMAIL], " * 20_000, "[IP]", "[IP]"]
+    assert [row.sanitised for row in found] == [*untouched, *masked]
     assert all(row.spans == [] for row in found[: len(untouched)])
 
 
