@@ -57,13 +57,25 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of some small non-negative labels, with the places that hold it in rising order."""
+def group_by_label(labels: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
+    """Where each value goes in a stable sort by small non-negative labels, and each label's slice.
+
+    Moving values to those places, or fetching them from there, runs through memory in order.
+    """
     narrow = labels.astype(np.min_scalar_type(int(labels.max(initial=0))))
-    order = np.argsort(narrow, kind="stable")
-    bounds = run_bounds(narrow[order])
-    for start, end in zip(bounds[:-1], bounds[1:]):
-        yield int(narrow[order[start]]), order[start:end]
+    order, places = np.argsort(narrow, kind="stable"), np.empty(len(labels), np.int32)
+    places[order] = np.arange(len(labels), dtype=np.int32)
+    bounds = run_bounds(narrow[order]).tolist()
+    slices = {int(narrow[order[a]]): slice(a, b) for a, b in zip(bounds, bounds[1:])}
+    return places.astype(np.intp), slices
+
+
+def moved_to(places: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Columns (column, value) with their values at other places."""
+    moved = np.empty_like(columns)
+    for target, column in zip(moved, columns):
+        target[places] = column
+    return moved
 
 
 def portions(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:

@@ -18,12 +18,13 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.arrays import bounds_of, groups, hash_rows, mix, ranges, run_bounds
+from feira.llm.arrays import bounds_of, group_by_label, hash_rows, mix, moved_to, ranges, run_bounds
 from feira.llm.corpus import text_portions
 from feira.llm.hash_arrays import HashArray, mounted_path
 from feira.llm.parcels import PARCELS, as_records, deal, shards_for, unpack
@@ -116,28 +117,41 @@ class Tables:
     def tokenise(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: the ids (word, token) of its n-gram and its count; the texts' bounds."""
         hashes, bounds = _tokens(texts)
-        shards, before = hashes % self.layout.word_shards, self.layout.order - 1
-        entries, (counts,) = self._look_up("words", 1, hashes, shards)
+        which, words = pd.factorize(hashes)
+        shards, before = words % self.layout.word_shards, self.layout.order - 1
+        counts, entries = self._look_up("words", 1, words, shards)
         number = 1 + entries * self.layout.word_shards + shards.view(np.int64)
         own = np.where(counts, 2 * number + (counts > self.layout.frequent_above), _UNKNOWN_ID)
         places = ranges(bounds_of(np.diff(bounds) + before)[:-1] + before, np.diff(bounds))
-        padded = np.full(len(own) + before * texts.size, _BEGIN_ID, np.uint64)
-        padded[places] = own
-        return padded[places + np.arange(-before, 1)[:, None]], counts, bounds
+        padded = np.full(len(which) + before * texts.size, _BEGIN_ID, np.uint64)
+        padded[places] = own[which]
+        return padded[places + np.arange(-before, 1)[:, None]], counts[which], bounds
 
     def values(self, kind: str, ids: np.ndarray) -> np.ndarray:
         """The values (field, row) of rows of ids in "grams" or "contexts"; zeros if unseen."""
-        hashes = hash_rows(ids)
-        return self._look_up(kind, len(ids), hashes, self.layout.shards_of(kind, ids, hashes))[1]
 
-    def _look_up(self, kind: str, length: int, hashes: np.ndarray, shards: np.ndarray) -> tuple:
-        fields = _VALUE_FIELDS[kind]
-        entries, values = np.full(len(hashes), -1), np.zeros((fields, len(hashes)), np.int64)
-        for shard, rows in groups(shards):
+        def of(rows: np.ndarray) -> np.ndarray:
+            hashes = hash_rows(rows)
+            return self._look_up(kind, len(rows), hashes, self.layout.shards_of(kind, rows, hashes))
+
+        if len(ids) > 1:
+            return of(ids)
+        # Single words recur so often that it pays to look each up only once.
+        which, words = pd.factorize(ids[0])
+        return of(words[None]).take(which, axis=1)
+
+    def _look_up(
+        self, kind: str, length: int, hashes: np.ndarray, shards: np.ndarray
+    ) -> np.ndarray:
+        """The values (field, row) of some hashes; for words, also their entries in their shards."""
+        fields, (places, slices) = _VALUE_FIELDS[kind], group_by_label(shards)
+        (by_shard,) = moved_to(places, hashes[None])
+        found = np.zeros((fields + (kind == "words"), len(hashes)), np.int64)
+        for shard, own in slices.items():
             if array := self._shard(_file_name(kind, length, shard)):
-                entries[rows] = found = array.find(hashes[rows])
-                values[:, rows] = array.values_at(found, fields)
-        return entries, values
+                found[fields:, own] = entries = array.find(by_shard[own])
+                found[:fields, own] = array.values_at(entries, fields)
+        return found.take(places, axis=1)
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:

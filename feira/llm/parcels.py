@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from feira.llm.arrays import groups, hash_rows, run_bounds
+from feira.llm.arrays import group_by_label, hash_rows, moved_to, run_bounds
 
 PARCELS = "shard bigint, parcel binary"
 
@@ -32,7 +32,7 @@ def shards_for(records: int, per_shard: int = SHARD_RECORDS) -> int:
 def pack(records: np.ndarray) -> bytes:
     """Compress 64-bit records (field, record); like bytes are laid together, as most are zero."""
     planes = np.ascontiguousarray(records).view(np.uint8).reshape(*records.shape, 8)
-    return zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
+    return zstandard.compress(planes.transpose(0, 2, 1).ravel(), 1)
 
 
 def unpack(parcels: pa.ChunkedArray, fields: int) -> np.ndarray:
@@ -44,7 +44,9 @@ def unpack(parcels: pa.ChunkedArray, fields: int) -> np.ndarray:
 
 def deal(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     """One parcel for each shard that gets records, which keep their order."""
-    parcels = {shard: pack(records.take(rows, axis=1)) for shard, rows in groups(shards)}
+    places, slices = group_by_label(shards)
+    by_shard = moved_to(places, records)
+    parcels = {shard: pack(by_shard[:, own]) for shard, own in slices.items()}
     columns = [pa.array(parcels.keys(), pa.int64()), pa.array(parcels.values(), pa.binary())]
     return pa.record_batch(columns, ["shard", "parcel"])
 
