@@ -6,8 +6,9 @@ Neighbouring suffixes mostly share that q-gram and travel together, as one piece
 
 A bucket of one piece is settled at once, and so are pieces that are equal as a whole. The other
 buckets get their bytes and are refined in tasks by bucket pointers, to a depth of ``length``. One
-that is too large for a task, as at the edge of a very common passage, is dealt anew by longer
-q-grams, and at last by the whole strings.
+that is too large for a task, as at the edge of a very common passage, is spread over many. Each
+passes on one occurrence of every string it saw, to be dealt anew by longer q-grams, and at last by
+the whole strings.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from feira.llm.arrays import (
     lists,
     merge_spans,
     mix,
+    owners,
     ranges,
     run_bounds,
     sliding_minimum,
@@ -88,26 +90,36 @@ def _repeated_spans(
         ((F.sum("size") > task_bytes) & F.lit(len(grams) > 1)).alias("crowded"),
     )
     wanted = kinds.join(stored(loads.where("open")), "bucket")
-    excerpts = materialize(
-        _excerpts(texts, wanted),
-        crowded="count_if(crowded)",
-        to_sort="coalesce(sum(if(crowded, 0, length(text))), 0)",
-    )
-
-    def refine(shard: pa.Table) -> pa.Table:
-        return _refine(Texts.of(shard["text"].combine_chunks()), length)
-
-    shard = F.pmod("bucket", F.lit(shards_for(excerpts.figures["to_sort"], task_bytes)))
-    shards = excerpts.read().where("NOT crowded").select(shard.alias("shard"), "text")
-    refined = shards.groupBy("shard").applyInArrow(refine, "digest binary, start int, end int")
-    found = found.union(refined)
-    if excerpts.figures["crowded"]:
-        crowded = excerpts.read().where("crowded").select("text")
-        found = found.union(_repeated_spans(crowded, length, grams[1:], task_bytes))
+    found = found.union(_sort_excerpts(_excerpts(texts, wanted), length, grams[1:], task_bytes))
     placed = pieces.join(stored(found.toDF("digest", "first", "last")), "digest")
     return placed.selectExpr("key", "start + first AS start", "start + last AS end").distinct()
 
 
+def _sort_excerpts(
+    excerpts: DataFrame, length: int, longer_grams: Sequence[int], task_bytes: int
+) -> DataFrame:
+    """Rows (digest, start, end) that cover the strings which recur among distinct pieces."""
+
+    def refine(shard: pa.Table) -> pa.Table:
+        pieces = Texts.of(shard["text"].combine_chunks())
+        return _refine(pieces, shard["crowded"].to_numpy(), length)
+
+    written = materialize(excerpts, size="coalesce(sum(length(text)), 0)")
+    address = F.expr("if(crowded, xxhash64(text), bucket)")
+    shard = F.pmod(address, F.lit(shards_for(written.figures["size"], task_bytes)))
+    shards = written.read().withColumn("shard", shard).groupBy("shard")
+    result = "digest binary, start int, end int, text binary"
+    refined = materialize(shards.applyInArrow(refine, result), stretches="count(text)")
+    found = refined.read().where("text IS NULL").drop("text")
+    if not refined.figures["stretches"]:
+        return found
+    stretches = refined.read().where("text IS NOT NULL")
+    inside = stored(_repeated_spans(stretches.select("text"), length, longer_grams, task_bytes))
+    places = stretches.select(text_key().alias("key"), "digest", F.col("start").alias("offset"))
+    placed = places.join(inside, "key").selectExpr("digest", "offset + start", "offset + end")
+    return found.union(placed)
+
+
 def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct rows (bucket, crowded, text) for some places in the texts."""
     places = F.collect_list(F.struct("place.start", "place.end", "bucket", "crowded"))
@@ -182,17 +194,32 @@ def _digests(pieces: Iterable[bytes]) -> pa.Array:
     return pa.array([sha256(piece).digest()[:16] for piece in pieces], pa.binary())
 
 
-def _refine(pieces: Texts, length: int) -> pa.Table:
-    """The spans of some distinct pieces that their repeated strings cover."""
+def _refine(pieces: Texts, crowded: np.ndarray, length: int) -> pa.Table:
+    """The spans of some distinct pieces that their repeated strings cover, without a ``text``.
+
+    Those with one are stretches that hold each distinct string of the crowded pieces once.
+    """
     _, pointers = sort_suffixes(pieces.data, length)
-    whole = ranges(pieces.bounds[:-1], np.diff(pieces.bounds) - length + 1)
-    repeated = whole[np.bincount(pointers[whole])[pointers[whole]] > 1]
-    owner = np.searchsorted(pieces.bounds, repeated, "right") - 1
-    runs = run_bounds(owner, repeated - np.arange(len(repeated)))
-    within = (repeated - pieces.bounds[owner]).astype(np.int32)
-    digests = _digests(pieces.each()).take(owner[runs[:-1]])
-    spans = [digests, within[runs[:-1]], within[runs[1:] - 1] + length]
-    return pa.table(spans, ["digest", "start", "end"])
+    counts = np.diff(pieces.bounds) - length + 1
+    owner, offset = owners(bounds_of(counts)), ranges(0, counts).astype(np.int32)
+    bucket, number = pointers[pieces.bounds[owner] + offset], np.arange(len(owner))
+    first = np.full(len(pointers) + 1, len(number))
+    np.minimum.at(first, bucket, number)
+    digests = _digests(pieces.each())
+
+    def spans(chosen: np.ndarray, with_text: bool) -> pa.Table:
+        at = np.flatnonzero(chosen)
+        runs = run_bounds(owner[at], at - np.arange(len(at)))
+        opening, closing = at[runs[:-1]], at[runs[1:] - 1]
+        piece, starts, ends = owner[opening], offset[opening], offset[closing] + length
+        edges = zip(pieces.bounds[piece] + starts, pieces.bounds[piece] + ends)
+        texts = pa.array([pieces.data[a:b] if with_text else None for a, b in edges], pa.binary())
+        columns = [digests.take(piece), starts, ends, texts]
+        return pa.table(columns, ["digest", "start", "end", "text"])
+
+    repeated = spans(np.bincount(bucket)[bucket] > 1, with_text=False)
+    passed_on = spans(crowded[owner] & (first[bucket] == number), with_text=True)
+    return pa.concat_tables([repeated, passed_on])
 
 
 def _cut_out(texts: Texts, spans: pa.Array) -> tuple:

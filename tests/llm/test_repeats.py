@@ -55,6 +55,7 @@ def test_exactly_the_repeated_strings_go(spark, monkeypatch, length, task_bytes,
     texts += [f"{mark}{other[-length:]}{mark}" for mark in "34"]
     texts += [f"{text('self', 90)} | {text('self', 90)}", other[600:900], other[900:1200]]
     texts += [other[600:1200], "uvw" * (length // 3 + 2), text("long", 8000, "bb")]
+    texts += [f"{text(n, 3)} {'ab ' * (100 + 7 * n)}{n}" for n in range(40)]
     docs = support.with_clashing_columns(documents(spark, texts))
     found = by_id(remove_repeats(docs, length=length, task_bytes=task_bytes))
     figures = [(row.n_bytes, row.n_removed, row.removed_spans, row.kept) for row in found]
