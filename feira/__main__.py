@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     source = run.add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder with the tables as <table>.parquet")
     source.add_argument("--namespace", help="namespace of a Spark catalog that has the tables")
+    run.add_argument("--version", help="name for the state of catalog tables that are not files")
     run.add_argument("--work", help="folder for stored results; give it again to resume")
     run.add_argument("--option", type=_option, action="append", default=[], metavar="NAME=JSON")
     run.add_argument("--output", help="new folder to write the result to, instead of showing it")
@@ -82,7 +83,7 @@ def _run_job(arguments: argparse.Namespace) -> None:
     if "work_dir" in inspect.signature(job).parameters:
         options["work_dir"] = work_folder(spark, arguments.work).path
         print(f"Work folder: {options['work_dir']}")
-    source = arguments.data or CatalogShop(spark, arguments.namespace)
+    source = arguments.data or CatalogShop(spark, arguments.namespace, version=arguments.version)
     result = in_report_order(arguments.job, job(spark, source, **options))
     if arguments.output is None:
         result.show(arguments.rows, truncate=40)

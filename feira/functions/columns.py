@@ -24,9 +24,23 @@ def sql_double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def as_int(count: Column | str) -> Column:
-    """Narrow a whole number to 32 bits. One that does not fit becomes null; it never wraps."""
-    return as_column(count).try_cast("int")
+def as_int(count: Column | str, wide: bool = False) -> Column:
+    """A count in 32 bits, or in 64 if ``wide``. One that does not fit stops the job."""
+    count = as_column(count)
+    if wide:
+        return count.cast("bigint")
+    problem = F.concat(F.lit("a count does not fit 32 bits: "), count.cast("string"))
+    return F.when(count >= 2**31, F.raise_error(problem)).otherwise(count.cast("int"))
+
+
+def is_misfit(name: str, source_type: str, target_type: str) -> Column:
+    """Whether a column has a value that the target type cannot hold exactly."""
+    if source_type == target_type:
+        return F.lit(False)
+    converted = retyped(name, source_type, target_type)
+    # The greatest bigints become 2^63 as doubles, which the cast would quietly take back.
+    beyond = F.lit(target_type == "double") & (converted >= 2.0**63)
+    return ~retyped(converted, target_type, source_type).eqNullSafe(F.col(name)) | beyond
 
 
 def retyped(value: Column | str, source_type: str, target_type: str) -> Column:

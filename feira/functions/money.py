@@ -15,18 +15,27 @@ MONEY = "decimal(18,2)"
 
 
 def sum_cents(amount: str) -> Column:
-    """Aggregate: the sum of an amount in cents. Fractions of a cent are kept to four places."""
-    return F.expr(f"sum(rint(({amount}) * 1e6) / 1e4)")
+    """Aggregate: the sum of an amount in cents, with any fractions of a cent."""
+    return F.expr(f"sum({_without_noise(f'({amount}) * 1e2')})")
 
 
-def to_money(cents: str, per: str = "1", *, half_even: bool = False) -> Column:
-    """Cents divided by ``per`` as an amount to two places, halves away from zero by default.
+def whole_cents(cents: str, per: str | None = None, *, half_even: bool = False) -> Column:
+    """Cents, divided by ``per`` if given, rounded to whole ones, halves away from zero by default.
 
-    It is null if ``per`` is 0 or if it does not fit ``MONEY``, so one absurd value ends no job.
+    This is the only rounding. The result is a double, so sums of any size can be compared by it.
     """
-    quotient = f"try_divide(rint(({cents}) * 1e4), rint(({per}) * 1e4))"
-    rounded = f"rint({quotient})" if half_even else f"round({quotient})"
-    return F.expr(f"try_cast(try_cast({rounded} AS bigint) * 0.01BD AS {MONEY})")
+    doubled = _without_noise(f"({cents}) * 2D")
+    quotient = f"try_divide({doubled}, ({per}) * 2D)" if per else f"{doubled} / 2"
+    return F.expr(f"rint({quotient})" if half_even else f"round({quotient})")
+
+
+def to_money(cents: str, per: str | None = None, *, half_even: bool = False) -> Column:
+    """``whole_cents`` as an amount for a report; nothing should be decided by it.
+
+    It is null if ``per`` is 0 or if it does not fit ``MONEY``, so one absurd value ends no report.
+    """
+    whole = whole_cents(cents, per, half_even=half_even).try_cast("bigint")
+    return (whole * F.expr("0.01BD")).try_cast(MONEY)
 
 
 def ratio(dividend: str, divisor: str) -> Column:
@@ -37,3 +46,8 @@ def ratio(dividend: str, divisor: str) -> Column:
 def percent(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``, to two places; null if the whole is 0."""
     return ratio(f"({part}) * 1e2", whole)
+
+
+def _without_noise(value: str) -> str:
+    """A whole number if only the binary fractions of doubles keep the value from being one."""
+    return f"IF(abs({value} - rint({value})) < 1e-9 + abs({value}) * 2e-15, rint({value}), {value})"

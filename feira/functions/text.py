@@ -26,8 +26,8 @@ _WRAPPED, _PLAIN = r'(?:[^"]++|"")*+', r'[^,"]*+'
 _CSV_FIELD = f'(?:"{_WRAPPED}"|{_PLAIN})'
 _CSV_CONTENT = f'"?+((?<="){_WRAPPED}|{_PLAIN})"?,'
 
-# The lower-case Latin-1 letters, and each one without its accent.
-_ACCENTED = "".join(map(chr, range(ord("à"), ord("ÿ") + 1)))
+# The blocks of composed Latin letters, and each letter without its accents.
+_ACCENTED = "".join(map(chr, [*range(0xE0, 0x250), *range(0x1E00, 0x1F00)]))
 _UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
@@ -42,8 +42,9 @@ def clean_key(key: Column | str) -> Column:
 
 
 def folded(text: Column | str) -> Column:
-    """Like ``clean_key``, and also without accents, be they part of a letter or marks after it."""
-    return F.regexp_replace(F.translate(clean_key(text), _ACCENTED, _UNACCENTED), r"\p{M}", "")
+    """Like ``clean_key``, with single inner spaces, and without accents in or after a letter."""
+    spaced = clean_key(F.regexp_replace(as_column(text), r"[\s\p{Z}]+", " "))
+    return F.regexp_replace(F.translate(spaced, _ACCENTED, _UNACCENTED), r"\p{M}", "")
 
 
 def to_moment(text: Column) -> Column:

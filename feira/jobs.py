@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from feira import streaming
-from feira.plans import gold, ingest, marts, migrations, quality, segments
+from feira.plans import gold, ingest, marts, migrations, publishing, quality, segments
 from feira.plans.end_to_end import raw_to_gold_run
 
 Job = Callable[..., DataFrame]
@@ -16,7 +16,7 @@ FAMILIES: dict[str, dict[str, Job]] = {
     "end_to_end": {raw_to_gold_run.__name__: raw_to_gold_run},
     **{
         package.__name__.rpartition(".")[2]: {n: getattr(package, n) for n in package.__all__}
-        for package in (ingest, quality, migrations, marts, gold, segments, streaming)
+        for package in (ingest, publishing, quality, migrations, marts, gold, segments, streaming)
     },
 }
 

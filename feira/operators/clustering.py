@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
+from feira.errors import require
 from feira.functions.columns import named, sql_double
 from feira.operators.frames import stack_labelled
 from feira.operators.seeding import Grid
 
-_MAX_PASSES = 50
+_MAX_PASSES = 300
 
 # A fit has settled when moving its centres would lower the inertia by less than this share.
 _SETTLED = 5e-4
@@ -100,7 +101,7 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], seed: int = 0) -> dict[int,
     """Cluster all points by K-Means for each k, leaving no cluster empty.
 
     A k above the number of distinct points is lowered to it, so no points give no fit.
-    ``points`` is read several times and should be cached.
+    ``points`` is read several times and should be cached. A fit that does not settle stops the job.
     """
     grid = Grid.of(points, max(ks))
     moving = [grid.starting_centres(k, seed) for k in sorted({min(k, len(grid)) for k in ks} - {0})]
@@ -110,6 +111,8 @@ def fit_kmeans(points: DataFrame, ks: Sequence[int], seed: int = 0) -> dict[int,
             break
         fits.update(_assess(points, moving))
         moving = [_next_centres(points, fit) for fit in fits.values() if not _has_settled(fit)]
+    unsettled = [len(centres) for centres in moving]
+    require(not moving, f"K-Means has not settled after {_MAX_PASSES} passes for k in {unsettled}")
     return fits
 
 

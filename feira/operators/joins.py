@@ -14,8 +14,8 @@ from feira.sources.folders import Folder
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
-# What one broadcast row with a 64-bit hash takes.
-_HASH_ROW_BYTES = 16
+# What one broadcast row with a 128-bit hash takes.
+_HASH_ROW_BYTES = 64
 
 # A key with over a hundredth of the rows is spread over so many tasks. Any other key is left to
 # Spark's own handling of skewed joins.
@@ -45,16 +45,30 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner
     return facts.withColumn(name, salt).join(repeated, [key, name], how).drop(name)
 
 
-def prefilter(table: DataFrame, batch: DataFrame, batch_rows: int, key: str) -> DataFrame:
-    """At least those rows of ``table`` that share a ``key`` with a batch of so many rows.
+def restrict(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """The rows of ``table`` that agree with one of at most ``count`` rows of ``keys``.
 
-    If the batch's key hashes are few enough to broadcast, the other rows are dropped at the scan,
-    so that a small batch does not shuffle a large table. Otherwise the table is left as it is.
+    Keys that are few enough are broadcast as hashes, so that a small batch drops the other rows at
+    the scan and shuffles no large table. More keys give the same rows through a shuffle.
     """
-    if batch_rows * _HASH_ROW_BYTES > BROADCAST_BYTES:
-        return table
-    hashes = F.broadcast(batch.select(F.xxhash64(key).alias("_hash")))
-    return table.join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    if count * _HASH_ROW_BYTES > BROADCAST_BYTES:
+        return join_null_safe(table, keys.distinct(), keys.columns, "left_semi")
+    names = keys.columns
+    # Two hashes make 128 bits. As a hash skips nulls, it is told where they are.
+    hashes = [F.xxhash64(F.lit(seed), *names, *map(F.isnull, names)) for seed in range(2)]
+    wanted = F.broadcast(keys.select(*hashes).toDF("_hash", "_check"))
+    same = (hashes[0] == F.col("_hash")) & (hashes[1] == F.col("_check"))
+    return table.join(wanted, same, "left_semi")
+
+
+def join_optional(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """A left join on a text key that many facts lack.
+
+    Those match nothing, and are dealt by the text ``spread_by`` instead of meeting in one task.
+    """
+    other = f"_right_{key}"
+    matches = (F.coalesce(key, spread_by) == F.col(other)) & F.isnotnull(key)
+    return facts.join(lookup.withColumnRenamed(key, other), matches, "left").drop(other)
 
 
 def join_null_safe(
@@ -79,7 +93,8 @@ def _files_fit(frame: DataFrame, limit: int) -> bool:
 
 
 def _hot_keys(facts: DataFrame, key: str) -> list:
-    counts = facts.select(key).dropna().sample(_ESTIMATED_ON, seed=0).toDF("key").rollup("key").count()
-    top = dict(counts.where("count > 1").orderBy(F.desc("count")).take(_HOT_KEYS + 1))
+    keys = facts.select(key).dropna().sample(_ESTIMATED_ON, seed=0).toDF("key")
+    counts = keys.rollup("key").count().where("count > 1")
+    top = dict(counts.orderBy(F.desc("count")).take(_HOT_KEYS + 1))
     total = top.pop(None, 0)
     return [value for value, count in top.items() if count * _HOT_KEYS > total]

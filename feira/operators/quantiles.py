@@ -11,7 +11,7 @@ from bisect import bisect_right
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named, sql_double
@@ -21,6 +21,8 @@ from feira.operators.joins import join_null_safe
 APPROXIMATE_ACCURACY = 4000
 
 _FINE_BUCKETS = 1024
+_SKETCH_SIZE = 16_384
+_SKETCH_TEAMS = 512
 
 
 @dataclass(frozen=True)
@@ -99,12 +101,19 @@ def exact_quantiles(
     return {name: [quantile(ranked[name], p) for p in fractions] for name in columns}
 
 
-def median_by(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
-    """The exact median of ``column`` for each ``key`` that has a value, null being a key too.
+def quantiles_by(frame: DataFrame, key: str, column: str, **fractions: float) -> DataFrame:
+    """Exact quantiles of ``column`` for each ``key`` that has a value, null being a key too.
 
     No task sees a whole group: one window runs over a group's bucket counts, the other over the
-    distinct values of the one or two buckets in its middle.
+    distinct values of the few buckets that hold a quantile. Nothing runs until the result is read.
     """
+    places = {name: f"{sql_double(p)} * (total - 1)" for name, p in fractions.items()}
+    holds = {n: f"start <= ceil({at}) AND start + size > floor({at})" for n, at in places.items()}
+
+    def interpolated(name: str) -> str:
+        below, above = (f"{end}(value) FILTER (WHERE {holds[name]})" for end in ("min", "max"))
+        return f"{below} + ({above} - {below}) * max({places[name]} % 1)"
+
     distinct = (
         frame.where(F.isnotnull(column))
         .groupBy(key, *named(value=column))
@@ -112,23 +121,45 @@ def median_by(frame: DataFrame, key: str, column: str, name: str) -> DataFrame:
         .withColumn("bucket", F.expr(_coarse_bucket("value")))
     )
     group = Window.partitionBy(key)
-    holds_middle = "start <= total DIV 2 AND start + size > (total - 1) DIV 2"
-    middle_buckets = (
+    wanted_buckets = (
         distinct.groupBy(key, "bucket")
         .agg(*named(size="sum(size)"))
         .withColumn("total", F.sum("size").over(group))
         .withColumn("start", F.sum("size").over(group.orderBy("bucket")) - F.col("size"))
-        .where(holds_middle)
+        .where(" OR ".join(holds.values()))
         .drop("size")
     )
     running = F.sum("size").over(Window.partitionBy(key, "bucket").orderBy("value"))
     return (
-        join_null_safe(distinct, middle_buckets, [key, "bucket"])
+        join_null_safe(distinct, wanted_buckets, [key, "bucket"])
         .withColumn("start", F.expr("start - size") + running)
-        .where(holds_middle)
+        .where(" OR ".join(holds.values()))
         .groupBy(key)
-        .agg(F.expr("(min(value) + max(value)) / 2").alias(name))
+        .agg(*named(**{name: interpolated(name) for name in fractions}))
+    )
+
+
+def estimated_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Quantiles from one scan, off by about one position in 5,000; None without values.
+
+    Every task makes a sketch. They are merged in two levels, so that no task gets them all.
+    """
+
+    def each(template: str) -> list[Column]:
+        return named(**{name: template.format(name) for name in columns})
+
+    ranks = f"array({', '.join(map(sql_double, fractions))})"
+    quantiles = f"kll_sketch_get_quantile_double({{0}}, {ranks})"
+    found = (
+        frame.withColumn("_team", F.spark_partition_id() % _SKETCH_TEAMS)
+        .groupBy("_team")
+        .agg(*each(f"kll_sketch_agg_double(double({{0}}), {_SKETCH_SIZE})"))
+        .agg(*each(f"kll_merge_agg_double({{0}}, {_SKETCH_SIZE})"))
+        .select(*each(f"IF(kll_sketch_get_n_double({{0}}) > 0, {quantiles}, NULL)"))
     )
+    return {name: own or [None] * len(fractions) for name, own in zip(columns, found.first())}
 
 
 def _coarse_bucket(value: str) -> str:

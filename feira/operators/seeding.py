@@ -3,7 +3,7 @@
 K-Means ends in whichever local optimum lies near its start. Among a few extreme points a single
 start, as MLlib makes it, can end 40% and more above the best inertia, so many have to be tried.
 Spark sums the points up in the cells of a bounded grid, on which a try costs no pass over the data.
-The result is only a start: ``clustering.fit_kmeans`` iterates on all points from there.
+``clustering.fit_kmeans`` holds the best try against all points, and iterates on them if it is off.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feira.errors import require
 from feira.functions.columns import named
 
 _CELLS_PER_CENTRE = 25
+_MOST_CELLS = 1_000_000
 _TRIES = 20
 _STEPS_PER_TRY = 100
 
@@ -36,8 +38,8 @@ class Grid:
     def of(cls, points: DataFrame, most_centres: int) -> Grid:
         """Summarise standardized points of a few dimensions, finely enough for so many centres.
 
-        Cells widen with their distance from the origin. A standardized value is at most the
-        square root of the number of points, so even 10^12 points span under 180 cells per axis.
+        Cells widen with their distance from the origin, so points within a thousand deviations span
+        under a hundred cells per axis. More than a million cells stop the job.
         """
         figures = named(
             mean=f"array({', '.join(f'avg({name})' for name in points.columns)})",
@@ -46,7 +48,8 @@ class Grid:
         )
         for resolution in _RESOLUTIONS:
             cell = [F.expr(f"floor(asinh({name}) * {resolution})") for name in points.columns]
-            cells = sorted(points.groupBy(*cell).agg(*figures).collect())
+            cells = sorted(points.groupBy(*cell).agg(*figures).take(_MOST_CELLS + 1))
+            require(len(cells) <= _MOST_CELLS, "the points are too scattered to be standardized")
             if len(cells) >= _CELLS_PER_CENTRE * most_centres or all(c.one_point for c in cells):
                 break
         return cls(np.array([c.mean for c in cells]), np.array([c.weight for c in cells], float))

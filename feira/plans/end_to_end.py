@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from feira.errors import require
 from feira.operators.frames import small_frame
 from feira.plans import gold, marts, quality, segments
-from feira.plans.ingest.feeds import CSV_EXPORTS, CsvExport
 from feira.plans.ingest.intake import Intake
-from feira.plans.ingest.merges import MergedOrders, MergedTable
-from feira.plans.orders import item_totals, orders_paid_or_not
+from feira.plans.orders import PURCHASE_TABLES, item_totals, orders_paid_or_not
+from feira.plans.publishing.gate import STAGED, pass_gate
+from feira.plans.publishing.silver import merge_feeds, merged_shop
 from feira.plans.segments.segmentation import describe_segments
 from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.schemas import ITEMS, LANDING, ORDER_CHANGES, ORDERS, RAW_TABLES, SILVER_TABLES
+from feira.sources.releases import published_table
+from feira.sources.schemas import ITEMS, LANDING, RAW_TABLES, SILVER_TABLES
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
 
@@ -28,80 +29,77 @@ _CHECKS = (
     quality.repeated_keys_report,
 )
 
+# The relations whose right side must have one row per key, or every mart would count rows twice.
+_LOOKUPS = ("orders_customers", "items_products")
+
 # The tables that a run stores, by layer, beside the two families of marts.
 _TABLES = {
     "intake": ["ledger"],
     "silver": [spec.name for spec in SILVER_TABLES],
     "quarantine": [spec.name for spec in SILVER_TABLES],
-    "checks": [check.__name__ for check in _CHECKS],
+    "checks": ["load_gate", "amounts_before", "amounts_after", *(c.__name__ for c in _CHECKS)],
     "marts": ["sales_mart"],
     "gold": ["rfm", "customer_features", "customer_segments"],
     "models": ["segment_count_trials", "best_segments"],
     "dashboard": ["summary", "segments", "vips_at_risk"],
 }
 
-_INTAKE_BATCH = "intake run "
-
 
 def raw_to_gold_run(
-    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, most_incomplete: float = 1.0
+    spark: SparkSession,
+    source: Source,
+    work_dir: WorkDir = None,
+    *,
+    tolerance: float = 0.05,
+    most_incomplete: float = 0.25,
+    wide_counts: bool = False,
 ) -> DataFrame:
     """Merge the landed files and the order feed into silver, check it, and build all that follows.
 
     Gives the number of rows in each table, which lies at ``<work_dir>/<layer>/<table_name>``.
-    Every stage records what it was made from, so a rerun in the same ``work_dir`` finishes a
-    stopped run, takes in what is new, or does nothing. If more than the share ``most_incomplete``
-    of the orders lacks a customer, an item or a payment, the run stops after storing the checks,
-    and the marts and models of the last good run stay in force.
+    Silver gets the policy's types wherever they lose nothing. Every stage records the versions of
+    the tables it was made from, so a rerun in the same ``work_dir`` finishes a stopped run, and
+    otherwise writes only what new input has reached.
+
+    A load that raises a share of orphans or missing amounts by more than ``tolerance`` does not
+    reach silver and stops the run. So does silver in which more than ``most_incomplete`` of the
+    orders lack a customer, an item or a payment, or in which a customer or product is listed twice.
+    The marts and models of the last good run then stay in force.
     """
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
-    version = shop.version(*RAW_TABLES, *SILVER_TABLES)
+    version = shop.version(*RAW_TABLES, *SILVER_TABLES) + "-wide" * wide_counts
     report = StoredTable(work / "run_report")
     if report.holds(version):
         return report.read()
 
     # A table with a wrong schema stops the run before anything is written.
     shop.tables(*RAW_TABLES, *SILVER_TABLES)
-    silver = Shop(spark, _merge_feeds(shop, work), version)
+    intake = Intake(work)
+    intake.take_in(shop.table(LANDING))
+    staged = merge_feeds(shop, work, SILVER_TABLES, STAGED, typed=True, intake=intake)
+    silver = merged_shop(spark, staged)
     # Ten of the jobs start from these two, and Spark finds them in its cache, shuffled by order.
     with cached(orders_paid_or_not(silver)), cached(item_totals(silver.table(ITEMS))):
+        failed = pass_gate(shop, staged, work, tolerance).where("NOT passed").collect()
+        require(not failed, f"the load was refused for {', '.join(row[0] for row in failed)}")
         _check(silver, work, most_incomplete)
-        sizes = _build(silver, work)
-    for layer, names in _TABLES.items():
-        sizes += [(layer, name, StoredTable(work / layer / name).rows) for name in names]
-    ddl = "layer string, table_name string, row_count bigint"
-    return report.replace(small_frame(spark, sorted(sizes), ddl), version)
-
+        sizes = _build(silver, work, wide_counts)
 
-def _merge_feeds(shop: Shop, work: Folder) -> dict[str, DataFrame]:
-    """The six silver tables with their feeds merged in, compacted for the many reads to come."""
-    intake = Intake(work)
-    intake.take_in(shop.table(LANDING))
-
-    def orders() -> MergedTable:
-        merged = MergedOrders(shop, work)
-        merged.catch_up(shop.table(ORDER_CHANGES))
-        return merged
-
-    def landed(export: CsvExport) -> MergedTable:
-        merged = MergedTable(shop, export, work)
-        runs = [batch for batch in merged.applied if batch.startswith(_INTAKE_BATCH)]
-        done = int(runs[-1].removeprefix(_INTAKE_BATCH)) if runs else 0
-        merged.apply(intake.bronze(export.dataset, done), f"{_INTAKE_BATCH}{intake.runs}")
-        return merged
+    def size(layer: str, name: str) -> tuple[str, str, int]:
+        return layer, name, published_table(work / layer / name).rows
 
-    steps = {ORDERS.name: orders, **{e.target.name: partial(landed, e) for e in CSV_EXPORTS}}
-    tables = run_together(shop.spark, steps.values())
-    run_together(shop.spark, [merged.table.compact for merged in tables])
-    return {name: merged.read() for name, merged in zip(steps, tables)}
+    steps = [partial(size, layer, name) for layer, names in _TABLES.items() for name in names]
+    sizes += run_together(spark, steps)
+    ddl = "layer string, table_name string, row_count bigint"
+    return report.replace(small_frame(spark, sorted(sizes), ddl), version)
 
 
 def _check(silver: Shop, work: Folder, most_incomplete: float) -> None:
-    """Store the checks of the merged tables, and stop if too many orders are incomplete."""
+    """Store the checks of the merged tables, and stop if the marts would mislead."""
 
     def store(check: Callable[..., DataFrame]) -> DataFrame:
         table = StoredTable(work / "checks" / check.__name__)
-        return table.replace(check(silver.spark, silver), silver.version())
+        return table.replace(check(silver.spark, silver), silver.version(*SILVER_TABLES))
 
     results = dict(zip(_CHECKS, run_together(silver.spark, [partial(store, c) for c in _CHECKS])))
     orphans = results[quality.orphan_reconciliation].first()
@@ -109,13 +107,16 @@ def _check(silver: Shop, work: Folder, most_incomplete: float) -> None:
         orphans.gap <= most_incomplete * orphans.total_orders,
         f"{orphans.gap} of {orphans.total_orders} orders lack a customer, an item or a payment",
     )
+    for join in results[quality.join_completeness].collect():
+        multiplied = join.joined_rows > join.left_rows - join.left_unmatched
+        require(not (multiplied and join.relation in _LOOKUPS), f"{join.relation} repeats rows")
 
 
-def _build(silver: Shop, work: Folder) -> list[tuple[str, str, int]]:
+def _build(silver: Shop, work: Folder, wide_counts: bool) -> list[tuple[str, str, int]]:
     """Build marts, gold, model and dashboard tables; give the sizes of the two families' marts."""
     jobs = [
         marts.item_marts_rebuild,
-        marts.count_marts_rebuild,
+        partial(marts.count_marts_rebuild, wide_counts=wide_counts),
         marts.sales_mart_build,
         marts.dashboard_summary,
         gold.customer_gold_features,
@@ -125,7 +126,9 @@ def _build(silver: Shop, work: Folder) -> list[tuple[str, str, int]]:
     item_marts, count_marts, *_ = run_together(
         spark, [partial(job, spark, silver, work) for job in jobs]
     )
-    described = describe_segments(StoredTable(work / "gold/customer_segments").read(), "segment")
-    StoredTable(work / "dashboard/segments").replace(described, silver.version())
+    StoredTable(work / "dashboard/segments").refresh(
+        lambda: describe_segments(StoredTable(work / "gold/customer_segments").read(), "segment"),
+        silver.version(*PURCHASE_TABLES),
+    )
     families = {"marts/item_marts": item_marts, "marts/count_marts": count_marts}
     return [(layer, *row[:2]) for layer, sizes in families.items() for row in sizes.collect()]

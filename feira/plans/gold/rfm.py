@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from feira.errors import require
 from feira.functions.columns import as_int, named, sql_double
 from feira.functions.moments import moment, whole_days
-from feira.functions.money import to_money
+from feira.functions.money import to_money, whole_cents
 from feira.operators.frames import small_frame, unpivot_figures
 from feira.operators.quantiles import APPROXIMATE_ACCURACY, values_at_ranks
 from feira.plans.orders import PURCHASE_TABLES, orders_paid_or_not, purchases
@@ -65,13 +65,14 @@ class Scaling:
         return rfm.select("*", *named(**standardized))
 
 
-def customer_rfm(bought: DataFrame) -> DataFrame:
+def customer_rfm(bought: DataFrame, *more: str) -> DataFrame:
     """The RFM measures of everyone with a purchase in ``bought``, materialized for reuse.
 
     Recency runs to the latest of these purchases, so the same data give the same answer any day.
+    ``more`` may ask for ``cents``, the spend in a type that holds any amount.
     """
     histories = materialize(_histories(bought).drop("first_purchase"), latest="max(last_purchase)")
-    return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS)
+    return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS, *more)
 
 
 def as_published(customers: DataFrame) -> DataFrame:
@@ -104,13 +105,18 @@ def rfm_gold_build(spark: SparkSession, source: Source, work_dir: WorkDir = None
     kept, dropped, orders = run_together(
         spark,
         [
-            lambda: table.draft(as_published(people), orders="coalesce(sum(frequency), 0)"),
+            lambda: table.draft(
+                as_published(people),
+                orders="coalesce(sum(frequency), 0)",
+                too_large="count_if(monetary IS NULL)",
+            ),
             lambda: left_out.draft(reasons, orders="coalesce(sum(orders), 0)"),
             shop.table(ORDERS).count,
         ],
     )
     counted, bought = kept.figures["orders"], orders - dropped.figures["orders"]
     require(counted == bought, f"the frequencies add up to {counted}, not to {bought} purchases")
+    require(not kept.figures["too_large"], "someone's spend is too large for the column monetary")
     left_out.publish(dropped, version)
     table.publish(kept, version)
     return table.read()
@@ -127,15 +133,15 @@ def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
         """From the worst up, the rank of the last customer in each of the lower four fifths."""
         return [(fifths * customers - 1) // 5 for fifths in _QUINTILES] if customers else []
 
-    rfm = customer_rfm(purchases(open_shop(spark, source)))
-    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
+    rfm = customer_rfm(purchases(open_shop(spark, source)), "cents")
+    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "cents"}
     ranked = values_at_ranks(rfm.select(*named(**merits)), list(merits), border_ranks)
 
     def score(name: str) -> str:
         borders = [sql_double(ranked[name].at[rank]) for rank in border_ranks(ranked[name].count)]
         return " + ".join(["1", *[f"int(double({merits[name]}) > {border})" for border in borders]])
 
-    scored = rfm.select("*", *named(**{name: score(name) for name in merits}))
+    scored = rfm.select("*", *named(**{name: score(name) for name in merits})).drop("cents")
     return as_published(scored).selectExpr("*", "concat(r_score, f_score, m_score) AS rfm_code")
 
 
@@ -151,7 +157,7 @@ def approx_rfm_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     cutoffs = {
         "recency_days": F.transform(times, lambda time: whole_days(time, "max(last_purchase)")),
         "frequency": borders("frequency", fractions),
-        "monetary": borders("double(monetary)", fractions),
+        "monetary": borders("cents / 100", fractions),
     }
     figures = {
         measure: {"customers": "count(*)", "cutoffs": values.cast("array<double>")}
@@ -195,6 +201,7 @@ def _histories(bought: DataFrame, *also_by: str) -> DataFrame:
             last_purchase="max(data_compra)",
             frequency="count(*)",
             monetary=to_money("coalesce(sum(paid_cents), 0)"),
+            cents=whole_cents("coalesce(sum(paid_cents), 0)"),
         )
     )
 

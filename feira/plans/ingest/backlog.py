@@ -13,7 +13,7 @@ from feira.functions.columns import named
 from feira.functions.moments import moment
 
 # The name of the batch that finishes a backlog is the bookmark for the next run.
-_BOOKMARK = re.compile(r"arrived by (?P<until>\S+) with checksum (?P<checksum>-?\d+)")
+_BOOKMARK = re.compile(r"feed: arrived by (?P<until>\S+) with checksum (?P<checksum>-?\d+)")
 
 
 def new_batches(
@@ -45,6 +45,6 @@ def new_batches(
     batches = {}
     for number in range(1, count):
         is_due = F.col("loaded_at") <= moment(first + (last - first) * number / count)
-        batches[f"{name}, part {number} of {count}"] = rows.where(is_due)
+        batches[f"feed part {number} of {count}: {name}"] = rows.where(is_due)
         rows = rows.where(~is_due)
-    return {**batches, name: rows}
+    return {**batches, f"feed: {name}": rows}

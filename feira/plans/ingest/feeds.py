@@ -156,10 +156,7 @@ class CsvExport(Feed):
 
 
 def newer_than_stored(latest: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``latest`` whose version beats every stored version of their key.
-
-    Parquet statistics let the scan skip the rows that no feed has touched.
-    """
+    """The rows of ``latest`` whose version beats every stored version of their key."""
     newest = (
         stored.where(f"{VERSION}.sequence IS NOT NULL")
         .groupBy(*key)

@@ -35,7 +35,7 @@ class Intake:
     @property
     def runs(self) -> int:
         """How many runs have taken files in."""
-        return self.ledger.commits
+        return int(self._last_run().partition("-")[0]) if self.ledger.exists() else 0
 
     def take_in(self, records: DataFrame) -> None:
         """Take in the files among ``records`` that the ledger does not have."""
@@ -44,14 +44,14 @@ class Intake:
             records = records.join(self.ledger.read(), _FILE, "left_anti")
             if records.isEmpty():
                 return
-        run, classified = self._pending.new_child("intake"), _classified(records)
+        run, classified = self._pending.new_child(str(self.runs + 1)), _classified(records)
         classified.write.partitionBy("target").parquet(run.path)
         stored = run.spark.read.schema(classified.schema).parquet(run.path)
         files = stored.groupBy(*_FILE).agg(
             *named(loaded_at="max(loaded_at)", records="count(*)"),
             *named(**{name: f"count_if(class = '{name}')" for name in _CLASSES}),
         )
-        self.ledger.append(files, run.name)
+        self.ledger.append(files, f"intake: {run.name}")
         self._finish_last_run()
 
     def bronze(self, dataset: str, after_run: int = 0) -> DataFrame:
@@ -62,10 +62,18 @@ class Intake:
         records = folder.spark.read.schema(f"{LANDING.ddl}, run int").parquet(folder.path)
         return records.where(F.col("run") > after_run).drop("run")
 
+    def last_run_with(self, dataset: str) -> int:
+        """The number of the last run that brought well-formed records of a dataset, or 0."""
+        runs = (self._work / "bronze" / dataset).names()
+        return max((int(name.removeprefix("run=")) for name in runs), default=0)
+
+    def _last_run(self) -> str:
+        return self.ledger.batches[-1].removeprefix("intake: ")
+
     def _finish_last_run(self) -> None:
         if not self.ledger.exists():
             return
-        run = self._pending / self.ledger.batches[-1]
+        run = self._pending / self._last_run()
         for name in run.names():
             if (target := name.removeprefix("target=")) != name:
                 layer = "intake" if target == _SET_ASIDE else "bronze"

@@ -2,41 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feira.errors import require
+from feira.functions.columns import is_misfit, named
 from feira.operators.frames import stack
+from feira.operators.joins import restrict
+from feira.operators.profiles import compare_profiles, profile
 from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.feeds import ITEM_EXPORT, ORDER_FEED, VERSION, Feed, newer_than_stored
-from feira.session import cached
+from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.parquet import materialize
+from feira.sources.parquet import Written, materialize
+from feira.sources.schemas import policy_type
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable
+from feira.sources.tables import KeyedTable, StoredTable, by_bucket, by_month
 
 
 class MergedTable:
-    """A silver table with a feed merged in, stored in ``silver/<table>``.
+    """A silver table with a feed merged in, stored in ``<layer>/<table>`` by buckets of its key.
 
-    The first batch writes the whole table and later ones only their changes, until the original
-    itself changes. A feed row replaces all silver rows with its key, and is itself only replaced
-    by a later version. So the result does not depend on how the feed is split, ordered or
-    repeated. The column ``origin`` tells whether a row was kept, replaced others or was added.
+    The first batch writes the whole table. Later ones read only their keys' buckets and write only
+    their changes, until the original itself changes. A feed row replaces all silver rows with its
+    key, and is itself only replaced by a later version. So the result does not depend on how the
+    feed is split, ordered or repeated. The column ``origin`` tells whether a row was kept, replaced
+    others or was added.
     """
 
-    _UNTOUCHED = "'kept' AS origin"
-
-    def __init__(self, shop: Shop, feed: Feed, work: Folder) -> None:
+    def __init__(self, shop: Shop, feed: Feed, work: Folder, layer: str = "silver") -> None:
         self._basis = f"silver {shop.version(feed.target)}"
         self._feed = feed
         self._key = list(feed.key)
         self._original = shop.table(feed.target)
-        self.table = KeyedTable(work / "silver" / feed.target.name, feed.key)
+        self.table = KeyedTable(work / layer / feed.target.name, feed.key, self._partitioning())
         self.quarantine = StoredTable(work / "quarantine" / feed.target.name)
 
     @property
     def applied(self) -> list[str]:
-        """The recent batches that have been merged into this version of the original."""
+        """The latest batch of each series that was merged into this version of the original."""
         return self.table.batches[1:] if self.table.holds(self._basis) else []
 
     def catch_up(self, rows: DataFrame) -> None:
@@ -46,59 +52,128 @@ class MergedTable:
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         """Merge raw rows in one commit, and quarantine the bad ones that are new."""
-        if batch in self.applied:
+        if self.applied and self.table.holds(batch):
             return
-        original = self._original.select(
-            "*", self._feed.silver_version().alias(VERSION), F.expr(self._UNTOUCHED)
-        )
         with cached(self._feed.screen(rows)) as screened:
-            rejects = self._feed.rejects(screened).distinct()
-            if self.quarantine.exists():
-                rejects = rejects.exceptAll(self.quarantine.read())
-            self.quarantine.append(rejects, batch)
-            stored = self.table.all_versions() if self.applied else original
-            newer = newer_than_stored(self._feed.latest(screened), stored, self._key)
-            as_stored = {name: F.col(name).cast(kind) for name, kind in self._original.dtypes}
-            changes = materialize(newer.withColumns(as_stored)).read()
+            latest, _ = run_together(
+                rows.sparkSession,
+                [lambda: self._latest(screened), lambda: self._set_aside(screened, batch)],
+            )
         if self.applied:
-            self.table.upsert(self._labelled(changes), batch)
+            self._merge_changes(latest, batch)
         else:
-            untouched = original.join(changes, self._key, "left_anti")
-            draft = self.table.draft(stack([self._labelled(changes), untouched]))
-            self.table.publish(draft, self._basis, batch)
+            self._merge_into_original(latest, batch)
+
+    def conform(self) -> None:
+        """Give each column the policy's type if that holds all its values."""
+        stored = self._stored_types()
+        pending = {name: kind for name, kind in stored.items() if kind != policy_type(name, kind)}
+        if pending:
+            counts = [policy_misfits(name, kind) for name, kind in pending.items()]
+            misfits = self.table.read().agg(*counts).first()
+            fitting = [name for name, count in zip(pending, misfits) if not count]
+            self._retype({name: policy_type(name, pending[name]) for name in fitting})
 
     def read(self) -> DataFrame:
         """The merged table as it now stands."""
-        return self.table.read().drop(VERSION)
-
-    def _labelled(self, changes: DataFrame) -> DataFrame:
-        """Add how each change relates to the original."""
-        known = self._original.select(*self._key).distinct().join(changes, self._key, "left_semi")
-        return changes.join(known.selectExpr("*", "true AS _known"), self._key, "left").selectExpr(
-            *changes.columns, "IF(_known, 'replaced', 'added') AS origin"
+        rows = self.table.read()
+        return rows.drop(*[name for name in rows.columns if name.startswith("_")])
+
+    def _partitioning(self) -> str:
+        return by_bucket(self._key[0])
+
+    def _latest(self, screened: DataFrame) -> Written:
+        """Each key's latest good row in the original's types, with the misfits of each column."""
+        types = dict(self._original.dtypes)
+        latest = self._feed.latest(screened).withColumns(_casts(types))
+        misfits = {name: policy_misfits(name, kind) for name, kind in types.items()}
+        return materialize(latest, partitions=f"collect_set({self.table.partitioning})", **misfits)
+
+    def _set_aside(self, screened: DataFrame, batch: str) -> None:
+        rejects = self._feed.rejects(screened).distinct()
+        if self.quarantine.exists():
+            if not (count := rejects.count()):
+                return
+            known = self.quarantine.matching(rejects.select(self._feed.sequence), count)
+            rejects = rejects.exceptAll(known)
+        self.quarantine.append(rejects, batch)
+
+    def _merge_into_original(self, latest: Written, batch: str) -> None:
+        original = self._untouched(self._original.withColumn(VERSION, self._feed.silver_version()))
+        former = restrict(original, latest.read().select(*self._key), latest.rows)
+        changes = materialize(self._changes(latest.read(), former)).read()
+        draft = self.table.draft(stack([changes, original.join(changes, self._key, "left_anti")]))
+        self.table.publish(draft, self._basis, batch)
+
+    def _merge_changes(self, latest: Written, batch: str) -> None:
+        self._retype({name: kind for name, kind in self._original.dtypes if latest.figures[name]})
+        rows = latest.read().withColumns(_casts(self._stored_types()))
+        former = materialize(self._former(rows.select(*self._key), latest)).read()
+        changes = materialize(self._changes(rows, former)).read()
+        self.table.upsert(changes, batch, former.join(changes, self._key, "left_semi"))
+
+    def _former(self, keys: DataFrame, latest: Written) -> DataFrame:
+        return self.table.matching(keys, latest.rows, latest.figures["partitions"])
+
+    def _untouched(self, original: DataFrame) -> DataFrame:
+        return original.withColumn("origin", F.lit("kept"))
+
+    def _changes(self, latest: DataFrame, former: DataFrame) -> DataFrame:
+        """The rows that beat their key's ``former`` ones, and how they relate to the original."""
+        original = former.where("origin <> 'added'")
+        known = original.selectExpr(*self._key, "true AS _known").distinct()
+        return (
+            newer_than_stored(latest, former, self._key)
+            .join(known, self._key, "left")
+            .selectExpr(*latest.columns, "IF(_known, 'replaced', 'added') AS origin")
         )
 
+    def _stored_types(self) -> dict[str, str]:
+        return dict(self.table.read([]).select(*self._original.columns).dtypes)
+
+    def _retype(self, types: Mapping[str, str]) -> None:
+        """Rewrite the table with these types, if it has others and its profile survives that."""
+        stored = self._stored_types()
+        if changed := {name: kind for name, kind in types.items() if stored[name] != kind}:
+            draft = self.table.draft(self.table.read().withColumns(_casts(changed)))
+            before, after = (profile(rows, changed) for rows in (self.table.read(), draft.read()))
+            harmed = compare_profiles(before, after).where("NOT passed").collect()
+            require(not harmed, f"a change of type would alter {self._feed.target.name}: {harmed}")
+            self.table.rewrite(draft)
+
 
 class MergedOrders(MergedTable):
-    """The merged orders, whose ``action`` also tells a real update from a resent, equal row."""
-
-    _UNTOUCHED = "'unchanged' AS action"
-
-    def __init__(self, shop: Shop, work: Folder) -> None:
-        super().__init__(shop, ORDER_FEED, work)
-
-    def _labelled(self, changes: DataFrame) -> DataFrame:
-        row = f"struct({', '.join(self._original.columns)})"
-        originals = self._original.join(changes, self._key, "left_semi")
-        return changes.join(
-            originals.selectExpr(*self._key, f"{row} AS _before"), self._key, "left"
-        ).selectExpr(
-            *changes.columns,
-            f"""CASE WHEN _before IS NULL THEN 'inserted'
-                     WHEN _before <=> {row} THEN 'unchanged'
-                     ELSE 'updated'
-                END AS action""",
-        )
+    """The merged orders, stored by month of purchase.
+
+    Their ``action`` also tells a real update from a resent, equal row. For that a changed order
+    keeps what the original said of it.
+    """
+
+    def __init__(self, shop: Shop, work: Folder, layer: str = "silver") -> None:
+        super().__init__(shop, ORDER_FEED, work, layer)
+        self._row = f"struct({', '.join(self._original.columns)})"
+
+    def _partitioning(self) -> str:
+        return by_month("data_compra")
+
+    def _former(self, keys: DataFrame, latest: Written) -> DataFrame:
+        """A change may move its order out of any month, so the keys of all are looked at."""
+        return self.table.matching(keys, latest.rows)
+
+    def _untouched(self, original: DataFrame) -> DataFrame:
+        nothing = f"IF(false, {self._row}, NULL)"
+        return original.select("*", *named(action="'unchanged'", _before=nothing))
+
+    def _changes(self, latest: DataFrame, former: DataFrame) -> DataFrame:
+        original = f"IF({VERSION} IS NULL, {self._row}, _before)"
+        before = former.select(*self._key, *named(_before=original))
+        action = f"""
+            CASE WHEN _before IS NULL THEN 'inserted'
+                 WHEN _before <=> {self._row} THEN 'unchanged'
+                 ELSE 'updated'
+            END AS action"""
+        newer = newer_than_stored(latest, former, self._key)
+        return newer.join(before, self._key, "left").selectExpr(*latest.columns, action, "_before")
 
 
 def orders_silver_upsert(
@@ -117,3 +192,12 @@ def items_silver_merge(spark: SparkSession, source: Source, work_dir: WorkDir =
     items = MergedTable(shop, ITEM_EXPORT, work_folder(spark, work_dir))
     items.catch_up(ITEM_EXPORT.rows(shop))
     return items.read()
+
+
+def policy_misfits(name: str, kind: str) -> Column:
+    """Aggregate: how many values of a column the policy's type cannot hold exactly."""
+    return F.count_if(is_misfit(name, kind, policy_type(name, kind)))
+
+
+def _casts(types: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.col(name).cast(kind) for name, kind in types.items()}

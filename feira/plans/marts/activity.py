@@ -30,25 +30,31 @@ def order_activity(shop: Shop) -> DataFrame:
     )
 
 
-def orders_by_hour_state(spark: SparkSession, source: Source) -> DataFrame:
+def orders_by_hour_state(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """Orders by hour of the day and customer state, to show when each region shops."""
     return (
         order_activity(open_shop(spark, source))
         .groupBy("hora_do_dia", "estado_cliente")
-        .agg(*named(quantidade_pedidos=as_int("count(*)")))
+        .agg(*named(quantidade_pedidos=as_int("count(*)", wide_counts)))
     )
 
 
-def delay_impact(spark: SparkSession, source: Source) -> DataFrame:
+def delay_impact(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """Orders by status and punctuality, to show whether delays and cancellations go together."""
     return (
         order_activity(open_shop(spark, source))
         .groupBy("status_pedido", "situacao_logistica")
-        .agg(*named(total_pedidos=as_int("count(*)")))
+        .agg(*named(total_pedidos=as_int("count(*)", wide_counts)))
     )
 
 
-def monthly_seasonality(spark: SparkSession, source: Source) -> DataFrame:
+def monthly_seasonality(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """Orders and revenue per month, as the sales mart has them.
 
     The revenue is an estimate, as the mart counts an order's goods once per payment;
@@ -56,7 +62,10 @@ def monthly_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """
     months = order_activity(open_shop(spark, source)).groupBy("ano_mes")
     return months.agg(
-        *named(total_pedidos=as_int("count(*)"), faturamento_estimado="sum(faturamento_produtos)")
+        *named(
+            total_pedidos=as_int("count(*)", wide_counts),
+            faturamento_estimado="sum(faturamento_produtos)",
+        )
     )
 
 

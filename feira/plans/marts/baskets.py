@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
 from feira.functions.money import percent, ratio, to_money
-from feira.plans.orders import categorised_items, item_totals, paid_orders
+from feira.plans.orders import categorised_items, item_totals, orders_paid_or_not
 from feira.plans.rules import is_standing
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS
 from feira.sources.shop import Shop, Source, open_shop
@@ -23,29 +23,33 @@ def basket_sizes(shop: Shop) -> DataFrame:
     return shop.table(ITEMS).groupBy("order_id").agg(*named(size="count(*)")).select("size")
 
 
-def basket_size_distribution(spark: SparkSession, source: Source) -> DataFrame:
+def basket_size_distribution(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """How many orders, and what share of them, have each number of item rows."""
     per_size = basket_sizes(open_shop(spark, source)).groupBy("size").count()
     all_orders = per_size.agg(F.sum("count")).scalar()
     return per_size.withColumn("all_orders", all_orders).select(
         *named(
-            quantidade_itens=as_int("size"),
-            quantidade_pedidos=as_int("count"),
+            quantidade_itens=as_int("size", wide_counts),
+            quantidade_pedidos=as_int("count", wide_counts),
             percentual=percent("count", "all_orders"),
         )
     )
 
 
-def basket_size_summary(spark: SparkSession, source: Source) -> DataFrame:
+def basket_size_summary(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """One row on basket sizes: mean, range, and the share of orders with several items."""
     several = "count_if(size > 1)"
     return basket_sizes(open_shop(spark, source)).agg(
         *named(
-            total_pedidos=as_int("count(*)"),
+            total_pedidos=as_int("count(*)", wide_counts),
             media_itens_por_pedido=ratio("sum(size)", "count(*)"),
-            menor_carrinho=as_int("min(size)"),
-            maior_carrinho=as_int("max(size)"),
-            pedidos_multiplos_itens=as_int(several),
+            menor_carrinho=as_int("min(size)", wide_counts),
+            maior_carrinho=as_int("max(size)", wide_counts),
+            pedidos_multiplos_itens=as_int(several, wide_counts),
             percentual_multiplos_itens=percent(several, "count(*)"),
         )
     )
@@ -56,8 +60,13 @@ def order_multi_item(spark: SparkSession, source: Source) -> DataFrame:
 
     Only items of catalogued products count, and items and payments do not multiply each other.
     """
-    orders = _paid_carts(open_shop(spark, source), products="count(DISTINCT product_id)")
-    return orders.select(
+    shop = open_shop(spark, source)
+    return order_multi_item_of(_with_listed_items(shop, products="count(DISTINCT product_id)"))
+
+
+def order_multi_item_of(carts: DataFrame) -> DataFrame:
+    """``order_multi_item`` from the rows of ``order_carts``."""
+    return _paid_carts(carts).select(
         "order_id",
         "customer_id",
         "customer_unique_id",
@@ -79,9 +88,13 @@ def cart_profile(spark: SparkSession, source: Source) -> DataFrame:
 
     Categories are counted within each order and then added, so one bought twice counts twice.
     """
-    orders = _paid_carts(
-        open_shop(spark, source), categories="count(DISTINCT product_category_name)"
-    )
+    # There are few categories, so a set of them saves the shuffle that a distinct count takes.
+    categories = "bigint(size(collect_set(product_category_name)))"
+    return cart_profile_of(_with_listed_items(open_shop(spark, source), categories=categories))
+
+
+def cart_profile_of(carts: DataFrame) -> DataFrame:
+    """``cart_profile`` from the rows of ``order_carts``."""
     label = (
         F.when(F.expr("sum(units) = count(*)"), SINGLE_CART)
         .when(F.expr("sum(units) > count(*) AND sum(units) <= 3 * count(*)"), MULTIPLE_CART)
@@ -89,7 +102,8 @@ def cart_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
     mean_spend = to_money("sum(paid_cents)", per="count(*)", half_even=True)
     return (
-        orders.where(is_standing())
+        _paid_carts(carts)
+        .where(is_standing())
         .groupBy("customer_unique_id")
         .agg(
             *named(
@@ -107,9 +121,14 @@ def cart_profile(spark: SparkSession, source: Source) -> DataFrame:
 def cart_average(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's mean cart size and goods value, over all their orders, paid or not."""
     orders, customers, items = open_shop(spark, source).tables(ORDERS, CUSTOMERS, ITEMS)
+    placed = orders.join(customers, "customer_id").withColumn("has_customer", F.lit(True))
+    return cart_average_of(placed.join(item_totals(items), "order_id"))
+
+
+def cart_average_of(carts: DataFrame) -> DataFrame:
+    """``cart_average`` from the rows of ``order_carts``."""
     return (
-        orders.join(item_totals(items), "order_id")
-        .join(customers, "customer_id")
+        carts.where("has_customer")
         .groupBy("customer_unique_id")
         .agg(
             *named(
@@ -122,6 +141,14 @@ def cart_average(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _paid_carts(shop: Shop, **measures: str) -> DataFrame:
-    """Paid orders with the totals, and further ``measures``, of their catalogued items."""
-    return paid_orders(shop).join(item_totals(categorised_items(shop), **measures), "order_id")
+def _with_listed_items(shop: Shop, **measures: str) -> DataFrame:
+    """As much of ``order_carts`` as one mart needs: the totals and ``measures`` in ``listed``."""
+    totals = item_totals(categorised_items(shop), **measures)
+    listed = totals.select("order_id", F.struct(*totals.columns[1:]).alias("listed"))
+    return orders_paid_or_not(shop).join(listed, "order_id")
+
+
+def _paid_carts(carts: DataFrame) -> DataFrame:
+    """The orders with a customer and a payment, with the totals of their catalogued items."""
+    paid = carts.where("has_customer AND has_payments AND listed IS NOT NULL")
+    return paid.drop("units", "goods_cents").select("*", "listed.*")

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.plans.marts import activity, baskets, customers, freight, outliers, products, sales
-from feira.sources.shop import Source, open_shop
+from feira.sources.shop import Shop, Source, open_shop
 
 
 @dataclass(frozen=True)
@@ -19,20 +19,28 @@ class Mart:
     ``schema`` is DDL, in which ``{column}`` stands for that item column's current type.
     ``item_columns`` are the item columns it reads beside ``order_id``. ``counts`` are its count
     columns, the number of orders first. ``report_order`` lists the columns by which reports
-    sort it, with a minus for descending; the stored mart is not sorted.
+    sort it, with a minus for descending; the stored mart is not sorted. ``from_carts`` derives it
+    from the per-order table that several marts share. ``live`` defines it without running
+    anything, if ``build`` does not.
     """
 
-    build: Callable[[SparkSession, Source], DataFrame]
+    build: Callable[..., DataFrame]
     schema: str
     item_columns: tuple[str, ...] = ()
     counts: tuple[str, ...] = ()
     report_order: tuple[str, ...] = ()
+    from_carts: Callable[[DataFrame], DataFrame] | None = None
+    live: Callable[[Shop], DataFrame] | None = None
 
     @property
     def name(self) -> str:
         """The name under which the mart is stored."""
         return self.build.__name__
 
+    def view(self, shop: Shop) -> DataFrame:
+        """The mart as one query, which holds no figure that was computed beforehand."""
+        return self.live(shop) if self.live else self.build(shop.spark, shop)
+
 
 ITEM_MARTS = (
     Mart(
@@ -48,6 +56,7 @@ ITEM_MARTS = (
             "price",
             "freight_value",
         ),
+        live=outliers.live_item_outliers,
     ),
     Mart(
         baskets.cart_profile,
@@ -55,12 +64,14 @@ ITEM_MARTS = (
         " total_categorias_exploradas bigint, media_itens_por_pedido decimal(18,2),"
         " ticket_medio_cliente double, padrao_comportamental_carrinho string",
         item_columns=("order_item_id", "product_id"),
+        from_carts=baskets.cart_profile_of,
     ),
     Mart(
         baskets.cart_average,
         "customer_unique_id string, total_pedidos bigint, total_itens bigint,"
         " media_itens_por_pedido decimal(18,2), ticket_medio decimal(18,2)",
         item_columns=("order_item_id", "price"),
+        from_carts=baskets.cart_average_of,
     ),
     Mart(
         baskets.order_multi_item,
@@ -69,6 +80,7 @@ ITEM_MARTS = (
         " total_produtos double, total_frete double, valor_total_gasto double,"
         " has_multiple_items boolean",
         item_columns=("order_item_id", "product_id", "price", "freight_value"),
+        from_carts=baskets.order_multi_item_of,
     ),
     Mart(
         freight.freight_share,
@@ -83,6 +95,7 @@ ITEM_MARTS = (
         " preco_medio_produto decimal(18,2)",
         item_columns=("product_id", "price"),
         report_order=("-receita_total_produtos",),
+        from_carts=products.category_revenue_of,
     ),
     Mart(
         products.product_price_distribution,
@@ -147,13 +160,24 @@ def in_report_order(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*map(_sort_key, order)) if order else rows
 
 
-def register_views(spark: SparkSession, source: Source) -> list[str]:
-    """Make the sales mart and all other marts available to ``spark.sql``; give their names."""
+def register_views(spark: SparkSession, source: Source, prefix: str = "") -> dict[str, str]:
+    """Make the sales mart and all other marts available to ``spark.sql``; give each one's view.
+
+    No view holds rows or figures, not even fences or quantiles, and all read the same tables, so
+    they always describe the same data.
+    """
     shop = open_shop(spark, source)
-    builders = [sales.sales_analytics, *(mart.build for mart in MARTS.values())]
-    for build in builders:
-        build(spark, shop).createOrReplaceTempView(build.__name__)
-    return [build.__name__ for build in builders]
+    views = {name: mart.view(shop) for name, mart in MARTS.items()}
+    views[sales.sales_analytics.__name__] = sales.sales_analytics(spark, shop)
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(prefix + name)
+    return {name: prefix + name for name in views}
+
+
+def refresh_views(spark: SparkSession, views: Iterable[str]) -> None:
+    """Have Spark list the files under these views anew, as it must after a load of file tables."""
+    for view in views:
+        spark.catalog.refreshTable(view)
 
 
 def _sort_key(column: str) -> Column:

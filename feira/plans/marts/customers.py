@@ -18,7 +18,9 @@ from feira.sources.parquet import materialize
 from feira.sources.shop import Shop, Source, open_shop
 
 
-def recurring_customers(spark: SparkSession, source: Source) -> DataFrame:
+def recurring_customers(
+    spark: SparkSession, source: Source, *, wide_counts: bool = False
+) -> DataFrame:
     """Repeat buyers with their spend, time as a customer and loyalty class.
 
     People are counted per city and state, so someone who moved is split
@@ -32,12 +34,12 @@ def recurring_customers(spark: SparkSession, source: Source) -> DataFrame:
             "customer_city",
             "customer_state",
             *named(
-                total_pedidos=as_int("orders"),
+                total_pedidos=as_int("orders", wide_counts),
                 gasto_total=to_money("paid_cents"),
                 ticket_medio=to_money("paid_cents", per="payments"),
                 primeira_compra="date(earliest)",
                 ultima_compra="date(latest)",
-                dias_como_cliente=whole_days("earliest", "latest"),
+                dias_como_cliente=as_int(whole_days("earliest", "latest"), wide_counts),
                 classificacao=loyalty_class("orders"),
             ),
         )

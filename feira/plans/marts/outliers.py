@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.operators.frames import unpivot_figures
 from feira.operators.joins import join_null_safe
-from feira.operators.quantiles import APPROXIMATE_ACCURACY, exact_quantiles, median_by
+from feira.operators.quantiles import estimated_quantiles, exact_quantiles, quantiles_by
 from feira.sources.schemas import ITEMS
-from feira.sources.shop import Source, open_shop
+from feira.sources.shop import Shop, Source, open_shop
 
 # Outlier reasons as reports show them, in order of precedence.
 PRICE_ABOVE = "Preço Acima do Limite"
@@ -31,11 +31,11 @@ _TOLERANCE = 1e-9
 class Fences:
     """The limits 1.5 interquartile ranges beyond the quartiles; None if there are no values."""
 
-    lower: float | None
-    upper: float | None
+    lower: Column | float | None
+    upper: Column | float | None
 
     @classmethod
-    def around(cls, q1: float | None, q3: float | None) -> Fences:
+    def around(cls, q1: Column | float | None, q3: Column | float | None) -> Fences:
         """The fences for these quartiles."""
         if q1 is None or q3 is None:
             return cls(None, None)
@@ -88,14 +88,18 @@ class ItemFences:
 def item_outliers(spark: SparkSession, source: Source) -> DataFrame:
     """The sold items with an unusual price or freight, with the reason and both upper limits."""
     items = open_shop(spark, source).table(ITEMS)
-    fences = ItemFences.of(items)
-    return items.where(fences.is_outlier()).withColumns(
-        {
-            "motivo_outlier": fences.reason(),
-            "teto_preco": _double(fences.price.upper),
-            "teto_frete": _double(fences.freight.upper),
-        }
-    )
+    return _beyond(items, ItemFences.of(items))
+
+
+def live_item_outliers(shop: Shop) -> DataFrame:
+    """``item_outliers`` with the fences as a subquery, so that they follow a changing table."""
+    items = shop.table(ITEMS)
+    amounts = items.unpivot([], list(_AMOUNTS), "amount", "value")
+    quartiles = quantiles_by(amounts, "amount", "value", q1=0.25, q3=0.75)
+    both = {name: f"max(struct(q1, q3)) FILTER (WHERE amount = '{name}')" for name in _AMOUNTS}
+    fenced = items.withColumn("_of", quartiles.agg(F.struct(*named(**both))).scalar())
+    fences = (Fences.around(F.col(f"_of.{name}.q1"), F.col(f"_of.{name}.q3")) for name in _AMOUNTS)
+    return _beyond(fenced, ItemFences(*fences)).drop("_of")
 
 
 def seller_outlier_share(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,7 +115,7 @@ def seller_outlier_share(spark: SparkSession, source: Source) -> DataFrame:
             outlier_share=F.count_if(fences.is_outlier()) / F.count("*"),
         )
     )
-    medians = median_by(items, "seller_id", "price", "median_price")
+    medians = quantiles_by(items, "seller_id", "price", median_price=0.5)
     return join_null_safe(sellers, medians, ["seller_id"], "left")
 
 
@@ -121,13 +125,8 @@ def approx_outlier_fences(spark: SparkSession, source: Source) -> DataFrame:
     An estimate depends on the order in which tasks end, so it is fixed before the counting.
     """
     items = open_shop(spark, source).table(ITEMS)
-    # One sketch per core instead of per file, as a single task has to merge them all.
-    estimates = items.coalesce(spark.sparkContext.defaultParallelism).agg(
-        *[F.percentile_approx(name, _OUTER_QUARTILES, APPROXIMATE_ACCURACY) for name in _AMOUNTS]
-    )
     figures = {}
-    for name, quartiles in zip(_AMOUNTS, estimates.first()):
-        q1, q3 = quartiles or (None, None)
+    for name, (q1, q3) in estimated_quantiles(items, _AMOUNTS, _OUTER_QUARTILES).items():
         fences = Fences.around(q1, q3)
         figures[name] = {
             "value_count": F.count(name),
@@ -141,5 +140,15 @@ def approx_outlier_fences(spark: SparkSession, source: Source) -> DataFrame:
     return unpivot_figures(items, figures)
 
 
-def _double(value: float | None) -> Column:
+def _beyond(items: DataFrame, fences: ItemFences) -> DataFrame:
+    return items.where(fences.is_outlier()).withColumns(
+        {
+            "motivo_outlier": fences.reason(),
+            "teto_preco": _double(fences.price.upper),
+            "teto_frete": _double(fences.freight.upper),
+        }
+    )
+
+
+def _double(value: Column | float | None) -> Column:
     return F.lit(value).cast("double")

@@ -6,13 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import sum_cents, to_money
-from feira.operators.frames import small_frame
-from feira.operators.quantiles import APPROXIMATE_ACCURACY, exact_quantiles
+from feira.functions.money import to_money
+from feira.operators.quantiles import APPROXIMATE_ACCURACY, quantiles_by
 from feira.plans.marts.outliers import ItemFences
-from feira.plans.orders import categorised_items
+from feira.plans.orders import categorised_items, category_measures
 from feira.plans.rules import is_delivered
-from feira.sources.parquet import materialize
 from feira.sources.schemas import ITEMS, ORDERS, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
 
@@ -21,10 +19,16 @@ _QUARTILES = (0.25, 0.5, 0.75)
 
 def category_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Delivered orders, revenue and mean item price per product category."""
-    shop = open_shop(spark, source)
-    sales = _delivered_sales(
-        shop, goods="sum(price)", goods_cents=sum_cents("price"), prices="count(price)"
-    )
+    return revenue_by_category(_delivered_sales(open_shop(spark, source), **category_measures()))
+
+
+def category_revenue_of(carts: DataFrame) -> DataFrame:
+    """``category_revenue`` from the rows of ``order_carts``."""
+    return revenue_by_category(carts.where(is_delivered()).select(F.inline("by_category")))
+
+
+def revenue_by_category(sales: DataFrame) -> DataFrame:
+    """The mart's figures from ``category_measures`` per order and category."""
     return sales.groupBy("categoria_produto").agg(
         *named(
             quantidade_vendas="count(*)",
@@ -60,19 +64,11 @@ def category_revenue_without_outliers(spark: SparkSession, source: Source) -> Da
 
 def product_price_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Mean, exact quartiles and range of the products' prices; best-sellers weigh no more."""
-    prices = materialize(
-        _product_prices(open_shop(spark, source).table(ITEMS)).select("price"),
-        mean="avg(price)",
-        least="min(price)",
-        greatest="max(price)",
-    )
-    q1, median, q3 = exact_quantiles(prices.read(), ["price"], _QUARTILES)["price"]
-    figures = prices.figures
-    return small_frame(
-        spark,
-        [(figures["mean"], median, q1, q3, figures["least"], figures["greatest"])],
-        "media double, mediana double, q1 double, q3 double, minimo double, maximo double",
-    )
+    prices = _product_prices(open_shop(spark, source).table(ITEMS)).withColumn("all", F.lit(True))
+    fractions = {"mediana": 0.5, "q1": 0.25, "q3": 0.75, "minimo": 0, "maximo": 1}
+    spread = quantiles_by(prices, "all", "price", **fractions)
+    one_row = spread.agg(*[F.max(name).alias(name) for name in fractions])
+    return one_row.select(prices.agg(F.avg("price")).scalar().alias("media"), "*")
 
 
 def approx_price_distribution(spark: SparkSession, source: Source) -> DataFrame:
@@ -111,9 +107,6 @@ def _product_prices(items: DataFrame) -> DataFrame:
 def _delivered_sales(shop: Shop, **measures: Column | str) -> DataFrame:
     """``measures`` per delivered order and category; counting these rows counts distinct orders."""
     delivered = shop.table(ORDERS).where(is_delivered())
-    return (
-        categorised_items(shop)
-        .groupBy("order_id", *named(categoria_produto="product_category_name"))
-        .agg(*named(**measures))
-        .join(delivered, "order_id", "left_semi")
-    )
+    sold = categorised_items(shop).join(delivered, "order_id", "left_semi")
+    cell = ["order_id", *named(categoria_produto="product_category_name")]
+    return sold.groupBy(*cell).agg(*named(**measures))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.operators.joins import prefilter
+from feira.operators.joins import restrict
 from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION, newer_than_stored
 from feira.plans.marts.sales import sales_analytics, sales_mart_columns
@@ -15,7 +15,7 @@ from feira.sources.folders import Folder, WorkDir, work_folder
 from feira.sources.parquet import Written, materialize
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS
 from feira.sources.shop import Shop, Source, open_shop
-from feira.sources.tables import REMOVED, KeyedTable
+from feira.sources.tables import REMOVED, KeyedTable, by_month
 
 
 class CurrentSalesMart:
@@ -29,7 +29,7 @@ class CurrentSalesMart:
     def __init__(self, shop: Shop, folder: Folder) -> None:
         """Open the mart, first building it in full unless it stems from these silver tables."""
         self._shop = shop
-        self.table = KeyedTable(folder, ["id_pedido"])
+        self.table = KeyedTable(folder, ["id_pedido"], by_month("data_compra"))
         first_build = f"silver {shop.version(*ORDER_TABLES)}"
         if not self.table.holds(first_build):
             untouched = {VERSION: ORDER_FEED.silver_version(), REMOVED: F.lit(False)}
@@ -40,27 +40,30 @@ class CurrentSalesMart:
         """Recompute the orders that these raw changes touch, unless ``batch`` has been applied."""
         if self.table.holds(batch):
             return
-        applied = self.table.all_versions().withColumnRenamed("id_pedido", "order_id")
         with cached(ORDER_FEED.screen(changes)) as screened:
-            newer = newer_than_stored(ORDER_FEED.latest(screened), applied, ORDER_FEED.key)
-            orders = materialize(newer)
+            latest = materialize(ORDER_FEED.latest(screened))
+        keys = latest.read().selectExpr("order_id AS id_pedido")
+        stored = self.table.matching(keys, latest.rows).withColumnRenamed("id_pedido", "order_id")
+        former = materialize(stored.select("order_id", "data_compra", VERSION)).read()
+        orders = materialize(newer_than_stored(latest.read(), former, ORDER_FEED.key))
         rows = (
             all_orders(self._narrowed_to(orders))
             .join(orders.read().select("order_id", VERSION), "order_id")
             .select(*sales_mart_columns(), VERSION, F.expr(f"NOT {IS_COMPLETE}").alias(REMOVED))
         )
-        self.table.upsert(rows, batch)
+        replaced = former.join(orders.read(), "order_id", "left_semi")
+        self.table.upsert(rows, batch, replaced.withColumnRenamed("order_id", "id_pedido"))
 
     def read(self) -> DataFrame:
         """The whole mart as it now stands."""
         return self.table.read().drop(VERSION)
 
     def _narrowed_to(self, orders: Written) -> Shop:
-        """A shop with just these orders, and the customers, items and payments they may need."""
+        """A shop with just these orders, and the customers, items and payments that they need."""
         frames = {ORDERS.name: orders.read()}
         for spec, key in ((CUSTOMERS, "customer_id"), (ITEMS, "order_id"), (PAYMENTS, "order_id")):
-            table = self._shop.table(spec)
-            frames[spec.name] = prefilter(table, frames[ORDERS.name], orders.rows, key)
+            keys = frames[ORDERS.name].select(key)
+            frames[spec.name] = restrict(self._shop.table(spec), keys, orders.rows)
         return Shop(self._shop.spark, frames)
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,10 @@ from feira.operators.frames import small_frame, stack_labelled
 from feira.plans.marts.activity import order_activity
 from feira.plans.marts.baskets import basket_sizes
 from feira.plans.marts.catalogue import COUNT_MARTS, ITEM_MARTS, Mart
-from feira.plans.orders import ORDER_TABLES
+from feira.plans.orders import ORDER_TABLES, order_carts
 from feira.session import cached, run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.parquet import materialize
 from feira.sources.releases import Release
 from feira.sources.schemas import ITEMS, PRODUCTS, require_types
 from feira.sources.shop import Shop, Source, open_shop
@@ -30,43 +32,58 @@ _SAME_ORDERS = (
 )
 
 
-def build_marts(shop: Shop, marts: Sequence[Mart], release: Release) -> dict[str, StoredTable]:
-    """Store the marts that the release still lacks, each checked against its declared schema."""
+def build_item_marts(shop: Shop, marts: Sequence[Mart], release: Release) -> dict[str, StoredTable]:
+    """Store the item marts that the release still lacks.
 
-    def build(mart: Mart) -> StoredTable:
-        table = release.table(mart.name)
-        if not table.exists():
-            draft = table.draft(mart.build(shop.spark, shop))
-            declared = StructType.fromDDL(mart.schema.format(**dict(shop.table(ITEMS).dtypes)))
-            types = {field.name: [field.dataType.simpleString()] for field in declared}
-            files = draft.inspect()
-            require_types(mart.name, files, types)
-            require(files.columns == declared.names, f"{mart.name} has columns {files.columns}")
-            table.publish(draft, release.version)
-        return table
+    Products and customers are joined once, into a per-order table from which four of them follow.
+    """
+    item_types = dict(shop.table(ITEMS).dtypes)
+    lacking = [mart for mart in marts if not release.table(mart.name).exists()]
 
-    tables = run_together(shop.spark, [partial(build, mart) for mart in marts])
-    return {mart.name: table for mart, table in zip(marts, tables)}
+    def store(mart: Mart, define: Callable, source: Shop | DataFrame) -> None:
+        _store(release, mart.name, define(source), mart.schema.format(**item_types))
+
+    def from_carts() -> None:
+        if derived := [mart for mart in lacking if mart.from_carts]:
+            carts = materialize(order_carts(shop)).read()
+            run_together(shop.spark, [partial(store, m, m.from_carts, carts) for m in derived])
+
+    direct = [partial(store, mart, mart.view, shop) for mart in lacking if not mart.from_carts]
+    run_together(shop.spark, [from_carts, *direct])
+    return {mart.name: release.table(mart.name) for mart in marts}
 
 
 def item_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Rebuild and publish the seven marts over the item table's numbers; report their sizes."""
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
     release = Release(work / "marts/item_marts", shop.version(*ITEM_MART_INPUTS))
-    built = build_marts(shop, ITEM_MARTS, release)
+    built = build_item_marts(shop, ITEM_MARTS, release)
     release.publish(built)
     sizes = [(name, table.rows) for name, table in built.items()]
     return small_frame(spark, sizes, "mart string, row_count bigint")
 
 
-def count_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
-    """Rebuild the six counting marts and publish them if their types and totals hold."""
+def count_marts_rebuild(
+    spark: SparkSession, source: Source, work_dir: WorkDir = None, *, wide_counts: bool = False
+) -> DataFrame:
+    """Rebuild the six counting marts and publish them if their types and totals hold.
+
+    A count beyond 32 bits stops the job. A shop with that many orders needs ``wide_counts``.
+    """
     shop, work = open_shop(spark, source), work_folder(spark, work_dir)
-    release = Release(work / "marts/count_marts", shop.version(*ORDER_TABLES))
+    version = shop.version(*ORDER_TABLES) + "-wide" * wide_counts
+    release = Release(work / "marts/count_marts", version)
+
+    def store(mart: Mart) -> None:
+        if not release.table(mart.name).exists():
+            schema = re.sub(r"\bint\b", "bigint", mart.schema) if wide_counts else mart.schema
+            _store(release, mart.name, mart.build(spark, shop, wide_counts=wide_counts), schema)
+
     # Five of the marts start from one of these two, and Spark finds them in its cache.
     with cached(order_activity(shop)), cached(basket_sizes(shop)):
-        built = build_marts(shop, COUNT_MARTS, release)
+        run_together(spark, [partial(store, mart) for mart in COUNT_MARTS])
 
+    built = {mart.name: release.table(mart.name) for mart in COUNT_MARTS}
     stored = {mart: built[mart.name].read() for mart in COUNT_MARTS}
     orders = {mart.name: rows.selectExpr(f"{mart.counts[0]} AS n") for mart, rows in stored.items()}
     counted = dict.fromkeys(built, 0)
@@ -78,8 +95,17 @@ def count_marts_rebuild(spark: SparkSession, source: Source, work_dir: WorkDir =
     report = []
     for mart, rows in stored.items():
         counts_are_int = all(kind == "int" for name, kind in rows.dtypes if name in mart.counts)
-        require(counts_are_int, f"{mart.name} stores counts that are not 32-bit integers")
         report.append((mart.name, built[mart.name].rows, counted[mart.name], counts_are_int))
     release.publish(built)
     ddl = "mart string, row_count bigint, orders_counted bigint, counts_are_int boolean"
     return small_frame(spark, report, ddl)
+
+
+def _store(release: Release, name: str, rows: DataFrame, schema: str) -> None:
+    """Store a mart in the release, once its files are shown to have the declared schema."""
+    table, declared = release.table(name), StructType.fromDDL(schema)
+    draft = table.draft(rows)
+    files = draft.inspect()
+    require_types(name, files, {field.name: [field.dataType.simpleString()] for field in declared})
+    require(files.columns == declared.names, f"{name} has columns {files.columns}")
+    table.publish(draft, release.version)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from feira.plans.rules import delay_days, delivery_days
 from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import ORDER_MOMENTS, ORDERS
 from feira.sources.shop import Source, open_shop
-from feira.sources.tables import StoredTable
+from feira.sources.tables import StoredTable, by_month
 
 _PAYMENT_METHODS = "IF(size(payment_types) > 0, array_join(payment_types, ', '), NULL)"
 
@@ -42,7 +44,7 @@ def sales_mart_columns() -> list[Column]:
         valor_total_pedido_calculado=totals["faturamento_produtos"] + totals["custo_frete"],
         valor_efetivamente_pago=totals["valor_efetivamente_pago"],
         formas_pagamento=_PAYMENT_METHODS,
-        numero_max_parcelas=as_int("max_installments"),
+        numero_max_parcelas="try_cast(max_installments AS int)",
     )
 
 
@@ -56,10 +58,19 @@ def sales_analytics(spark: SparkSession, source: Source) -> DataFrame:
     return complete_orders(open_shop(spark, source)).select(*sales_mart_columns())
 
 
-def sales_mart_build(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
-    """Store the sales mart, once incomplete orders are shown to explain every missing row."""
+def sales_mart_build(
+    spark: SparkSession,
+    source: Source,
+    work_dir: WorkDir = None,
+    *,
+    months: Sequence[str] | None = None,
+) -> DataFrame:
+    """Store the sales mart, once incomplete orders are shown to explain every missing row.
+
+    All of it is stored, by month of purchase; ``months`` (``yyyy-MM``) picks some to read back.
+    """
     shop = open_shop(spark, source)
-    mart = StoredTable(work_folder(spark, work_dir) / "marts/sales_mart")
+    mart = StoredTable(work_folder(spark, work_dir) / "marts/sales_mart", by_month("data_compra"))
     version = shop.version(*ORDER_TABLES)
     if not mart.holds(version):
         left_out = Observation()
@@ -68,7 +79,7 @@ def sales_mart_build(spark: SparkSession, source: Source, work_dir: WorkDir = No
         gap, incomplete = shop.table(ORDERS).count() - draft.rows, left_out.get["orders"]
         require(gap == incomplete, f"the mart lacks {gap} orders, but {incomplete} are incomplete")
         mart.publish(draft, version)
-    return mart.read()
+    return mart.read(months)
 
 
 def sales_mart_true_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feira.operators.frames import small_frame, stack_labelled, unpivot_figures
 from feira.plans.marts.catalogue import item_marts_using
-from feira.plans.marts.releases import ITEM_MART_INPUTS, build_marts
+from feira.plans.marts.releases import ITEM_MART_INPUTS, build_item_marts
 from feira.plans.migrations.checklist import Migration, all_passed
 from feira.session import run_together
 from feira.sources.folders import WorkDir, work_folder
@@ -49,7 +49,9 @@ def items_type_migration(
     if all_passed(report):
         frames = {spec.name: shop.table(spec) for spec in ITEM_MART_INPUTS}
         migrated = Shop(spark, {**frames, ITEMS.name: migration.publish("double")})
-        marts.publish(build_marts(migrated, dependents, marts))
+        marts.publish(build_item_marts(migrated, dependents, marts))
+    else:
+        migration.refuse()
     return report
 
 
@@ -76,6 +78,8 @@ def payments_type_migration(
     report = migration.store("report", migration.compare(narrowed))
     if published := all_passed(report):
         migration.publish("int")
+    else:
+        migration.refuse()
     return report.withColumn("published", F.lit(published))
 
 
@@ -115,6 +119,8 @@ def products_type_round_trip(
         if all_passed(report.where(F.col("stage") == stage)):
             migration.publish(stage)
             break
+    else:
+        migration.refuse()
     return report
 
 

@@ -55,6 +55,11 @@ class Migration:
         self._release.publish({"in_force": copy})
         return copy.read()
 
+    def refuse(self) -> None:
+        """Make the input, with the types it came in, the table ``migrations/<table>/in_force``."""
+        self.store("original", self.original)
+        self.publish("original")
+
 
 def all_passed(report: DataFrame) -> bool:
     """Whether every row of a stored report has passed."""

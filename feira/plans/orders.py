@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
 from feira.functions.money import sum_cents
-from feira.operators.joins import join_lookup
+from feira.operators.joins import join_lookup, join_optional
 from feira.plans.rules import counts_as_purchase
 from feira.sources.schemas import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from feira.sources.shop import Shop
@@ -30,17 +30,12 @@ IS_COMPLETE = "(has_customer AND has_items AND has_payments)"
 
 def item_totals(items: DataFrame, **more: Column | str) -> DataFrame:
     """Per order: its item rows, those with a position (``units``), and their sums."""
-    return items.groupBy("order_id").agg(
-        *named(
-            item_rows="count(*)",
-            units="count(order_item_id)",
-            goods="sum(price)",
-            freight="sum(freight_value)",
-            goods_cents=sum_cents("price"),
-            freight_cents=sum_cents("freight_value"),
-            **more,
-        )
-    )
+    return items.groupBy("order_id").agg(*named(**_item_measures(), **more))
+
+
+def category_measures() -> dict[str, Column | str]:
+    """The aggregates over items from which a category's revenue and mean price follow."""
+    return {"goods": "sum(price)", "goods_cents": sum_cents("price"), "prices": "count(price)"}
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -67,8 +62,9 @@ def categorised_items(shop: Shop, how: str = "inner") -> DataFrame:
 def orders_paid_or_not(shop: Shop) -> DataFrame:
     """Every order with its customer row and payment totals, and flags for whether it has them."""
     orders, customers, payments = shop.tables(*PURCHASE_TABLES)
+    buyers = customers.selectExpr("* EXCEPT (customer_zip_code_prefix)", "true AS _matched")
     return (
-        orders.join(customers.selectExpr("*", "true AS _matched"), "customer_id", "left")
+        join_optional(orders, buyers, "customer_id", "order_id")
         .join(payment_totals(payments), "order_id", "left")
         .selectExpr(
             "* EXCEPT (_matched)",
@@ -100,6 +96,41 @@ def complete_orders(shop: Shop) -> DataFrame:
     return all_orders(shop).where(IS_COMPLETE)
 
 
+def order_carts(shop: Shop) -> DataFrame:
+    """Every order that has items, with all that the marts on carts and categories need of it.
+
+    ``units`` and ``goods_cents`` cover all its items. The struct ``listed`` has the totals of those
+    with a catalogued product, if there are any, and ``by_category`` splits these up.
+    """
+    items, products = shop.tables(ITEMS, PRODUCTS)
+    categories = named(categoria_produto="product_category_name", is_listed="true")
+    catalogue = products.select("product_id", *categories)
+    measures = {**_item_measures(), **category_measures(), "products": "count(DISTINCT product_id)"}
+    of_listed = "FILTER (WHERE is_listed)"
+    sums = {name: f"sum({name}) {of_listed}" for name in ("units", "goods", "freight", "products")}
+    listed = F.struct(*named(**sums, categories="count(categoria_produto)"))
+    category = f"struct(categoria_produto, {', '.join(category_measures())})"
+    carts = (
+        join_lookup(items, catalogue, "product_id", "left")
+        .groupBy("order_id", "is_listed", "categoria_produto")
+        .agg(*named(**measures))
+        .groupBy("order_id")
+        .agg(
+            *named(
+                units="sum(units)",
+                goods_cents="sum(goods_cents)",
+                listed=F.when(F.bool_or("is_listed"), listed),
+                by_category=f"collect_list({category}) {of_listed}",
+            )
+        )
+    )
+    buyer = ("customer_id", "customer_unique_id", "has_customer")
+    orders = orders_paid_or_not(shop).select(
+        "order_id", "status_pedido", "data_compra", *buyer, "paid", "paid_cents", "has_payments"
+    )
+    return orders.join(carts, "order_id")
+
+
 def paired_totals() -> dict[str, Column]:
     """The sales mart's totals, which run over every pairing of an order's items and payments.
 
@@ -107,10 +138,19 @@ def paired_totals() -> dict[str, Column]:
     products of the two sides' own. A side without rows pairs as one row of nulls.
     """
     return {
-        "total_itens_comprados": as_int(
-            "try_multiply(coalesce(units, 0), coalesce(payment_rows, 1))"
-        ),
+        "total_itens_comprados": as_int("double(coalesce(units, 0)) * coalesce(payment_rows, 1)"),
         "faturamento_produtos": F.expr("goods * coalesce(payment_rows, 1)"),
         "custo_frete": F.expr("freight * coalesce(payment_rows, 1)"),
         "valor_efetivamente_pago": F.expr("paid * coalesce(item_rows, 1)"),
     }
+
+
+def _item_measures() -> dict[str, Column | str]:
+    return {
+        "item_rows": "count(*)",
+        "units": "count(order_item_id)",
+        "goods": "sum(price)",
+        "freight": "sum(freight_value)",
+        "goods_cents": sum_cents("price"),
+        "freight_cents": sum_cents("freight_value"),
+    }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import MONEY, sum_cents, to_money
+from feira.functions.money import sum_cents, to_money, whole_cents
 from feira.functions.text import to_moment
 from feira.operators.frames import latest_per_key, stack
 from feira.plans.orders import complete_orders
@@ -16,25 +16,34 @@ from feira.sources.shop import Source, open_shop
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders that were paid more or less than goods plus freight, or lack one of the sides."""
+    """The orders that were paid more or less than goods plus freight, or lack one of the sides.
+
+    The finding is made on the cents, so it also holds where a total is too large to be shown.
+    """
     items, payments = open_shop(spark, source).tables(ITEMS, PAYMENTS)
-    # A side's total is null exactly when the order has no row on that side.
+    # A side's cents are null exactly when the order has no row on that side.
     bills = items.selectExpr("order_id", "zeroifnull(price) + zeroifnull(freight_value) AS billed")
     receipts = payments.selectExpr("order_id", "zeroifnull(payment_value) AS paid")
+    finding = """
+        CASE WHEN billed IS NULL THEN 'no_items'
+             WHEN paid IS NULL THEN 'no_payments'
+             WHEN paid > billed THEN 'overpaid'
+             ELSE 'underpaid'
+        END"""
     return (
         stack([bills, receipts])
         .groupBy("order_id")
         .agg(*named(billed=sum_cents("billed"), paid=sum_cents("paid")))
-        .withColumns({"billed": to_money("billed"), "paid": to_money("paid")})
+        .withColumns({"billed": whole_cents("billed"), "paid": whole_cents("paid")})
         .where("billed IS DISTINCT FROM paid")
-        .selectExpr(
-            "*",
-            f"CAST(coalesce(paid, 0) - coalesce(billed, 0) AS {MONEY}) AS difference",
-            """CASE WHEN billed IS NULL THEN 'no_items'
-                    WHEN paid IS NULL THEN 'no_payments'
-                    WHEN paid > billed THEN 'overpaid'
-                    ELSE 'underpaid'
-               END AS finding""",
+        .select(
+            "order_id",
+            *named(
+                billed=to_money("billed"),
+                paid=to_money("paid"),
+                difference=to_money("zeroifnull(paid) - zeroifnull(billed)"),
+                finding=finding,
+            ),
         )
     )
 

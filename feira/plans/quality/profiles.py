@@ -41,10 +41,9 @@ _WATCHED_COLUMNS = {
 def numeric_profile(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Profile every numeric silver column and add the snapshot to the stored earlier ones."""
     shop = open_shop(spark, source)
-    version = shop.version(*_NUMERIC_COLUMNS)
     snapshot = _profiles(_NUMERIC_COLUMNS, shop.tables(*_NUMERIC_COLUMNS))
     history = StoredTable(work_folder(spark, work_dir) / "checks/numeric_profiles")
-    history.extend(history.draft(snapshot.withColumn("taken_at", F.now())), version)
+    history.append(snapshot.withColumn("taken_at", F.now()), f"snapshot: {history.commits}")
     return history.latest_part().drop("taken_at")
 
 

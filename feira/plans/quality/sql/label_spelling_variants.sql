@@ -1,4 +1,4 @@
--- The labels with several spellings that differ only in case, outer spaces or accents.
+-- The spellings that differ from a more frequent one only in case, spaces or accents.
 WITH written (column_name, spelling) AS (
     SELECT 'status_pedido', status_pedido FROM orders_silver
     UNION ALL SELECT 'customer_city', customer_city FROM order_customers
@@ -7,11 +7,11 @@ WITH written (column_name, spelling) AS (
     UNION ALL SELECT 'product_category_name', product_category_name FROM products_silver
 )
 SELECT column_name,
-       strip_accents(lower(trim(spelling, ' '))) AS label,
-       count(*) AS spellings,
-       first(spelling ORDER BY uses DESC, spelling) AS usual_spelling,
-       max(uses) AS usual_rows,
-       (sum(uses) - max(uses))::BIGINT AS stray_rows
+       strip_accents(lower(trim(regexp_replace(spelling, '[\s\v\pZ]+', ' ', 'g')))) AS label,
+       spelling,
+       uses AS row_count,
+       first(spelling) OVER by_use AS usual_spelling,
+       first(uses) OVER by_use AS usual_rows
 FROM (SELECT column_name, spelling, count(*) AS uses FROM written GROUP BY ALL)
-GROUP BY column_name, label
-HAVING count(*) > 1
+WINDOW by_use AS (PARTITION BY column_name, label ORDER BY uses DESC, spelling)
+QUALIFY spelling <> usual_spelling

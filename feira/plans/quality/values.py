@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
@@ -36,17 +36,19 @@ def order_timeline_check(spark: SparkSession, source: Source) -> DataFrame:
     """Count the orders whose times contradict each other or their status, with an example each.
 
     The marts take these as they are: a delivery before the purchase lowers the mean delivery time,
-    and a delivered order without a promised date is never late.
+    and a delivered order without a promised date is never late. Every two steps are compared, so
+    a missing step between them hides nothing.
     """
-    sequence = [*pairwise(_STEPS), ("bought", "delivered")]
+    arrived = "data_entrega_cliente IS NOT NULL"
+    says_so = f"lower(trim(status_pedido)) <=> '{DELIVERED}'"
     faults = {
-        **{f"{b}_before_{a}": f"{_STEPS[b]} < {_STEPS[a]}" for a, b in sequence},
+        **{f"{b}_before_{a}": f"{_STEPS[b]} < {_STEPS[a]}" for a, b in combinations(_STEPS, 2)},
+        "promised_before_bought": "date(prazo_estimado_entrega) < date(data_compra)",
         "no_purchase_time": "data_compra IS NULL",
-        "no_delivery_time": f"status_pedido = '{DELIVERED}' AND data_entrega_cliente IS NULL",
-        "no_promised_date": "data_entrega_cliente IS NOT NULL AND prazo_estimado_entrega IS NULL",
-        "status_not_delivered": (
-            f"data_entrega_cliente IS NOT NULL AND status_pedido IS DISTINCT FROM '{DELIVERED}'"
-        ),
+        "no_delivery_time": f"{says_so} AND NOT {arrived}",
+        "no_promised_date": f"{arrived} AND prazo_estimado_entrega IS NULL",
+        "status_not_delivered": f"{arrived} AND NOT {says_so}",
+        "status_misspelt": f"{says_so} AND status_pedido <> '{DELIVERED}'",
     }
     figures = {
         name: {
@@ -60,7 +62,7 @@ def order_timeline_check(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Statuses, places, payment types and categories that are written in more than one way.
+    """Each stray spelling of a status, place, payment type or category, beside the usual one.
 
     The marts group by text as written, so each variant in case, spaces or accents takes rows away
     from the usual spelling, which is the most frequent one.
@@ -70,16 +72,19 @@ def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
         column: shop.table(spec).groupBy(F.col(column).alias("spelling")).count()
         for column, spec in _LABELS.items()
     }
+    by_use = Window.partitionBy("column_name", "label").orderBy(F.desc("count"), "spelling")
     return (
         stack_labelled(spellings, "column_name")
-        .groupBy("column_name", *named(label=folded("spelling")))
-        .agg(
+        .withColumn("label", folded("spelling"))
+        .select(
+            "column_name",
+            "label",
+            "spelling",
             *named(
-                spellings="count(*)",
-                usual_spelling="min_by(spelling, struct(-count, spelling))",
-                usual_rows="max(count)",
-                stray_rows="sum(count) - max(count)",
-            )
+                row_count="count",
+                usual_spelling=F.first("spelling").over(by_use),
+                usual_rows=F.first("count").over(by_use),
+            ),
         )
-        .where("spellings > 1")
+        .where("spelling <> usual_spelling")
     )

@@ -53,15 +53,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
-
-
-@contextmanager
-def measured(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like ``cached``, but computed at once.
-
-    Spark then knows the frame's real size when it plans a join, and if that is small enough
-    broadcasts it instead of shuffling the large table on the other side.
-    """
-    with cached(frame):
-        frame.count()
-        yield frame

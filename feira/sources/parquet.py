@@ -7,11 +7,15 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions.columns import named
 from feira.sources.folders import Folder, scratch_folder
 
+# Rows that have this column are written in one subfolder for each of its values.
+PARTITION = "_partition"
+
 
 @dataclass(frozen=True)
 class Written:
@@ -30,6 +34,10 @@ class Written:
         """The rows as stored."""
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
 
+    def rows_by_partition(self) -> dict[str, int]:
+        """How many rows each partition got; only the files' footers are read."""
+        return dict(self.read().groupBy(PARTITION).count().collect()) if self.rows else {}
+
     def inspect(self) -> DataFrame:
         """The rows with the types that the files themselves declare."""
         return self.folder.spark.read.parquet(self.folder.path)
@@ -42,9 +50,11 @@ def write_parquet(
 
     They are taken by the writing tasks themselves, of which Spark counts only one attempt each.
     """
-    taken = Observation()
-    observed = frame.observe(taken, *named(rows="count(*)", **figures))
-    observed.write.options(**(options or {})).parquet(folder.path)
+    taken, partitions = Observation(), [name for name in frame.columns if name == PARTITION]
+    # Rebalancing gives each partition a few well-filled files instead of one from every task.
+    laid_out = frame.hint("rebalance", F.col(PARTITION)) if partitions else frame
+    observed = laid_out.observe(taken, *named(rows="count(*)", **figures))
+    observed.write.options(**(options or {})).parquet(folder.path, partitionBy=partitions or None)
     return Written(folder, frame.schema, taken.get)
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.sources.folders import Folder
-from feira.sources.tables import KeyedTable, Manifest, StoredTable
+from feira.sources.tables import Manifest, StoredTable
 
 _logger = logging.getLogger(__name__)
 
@@ -31,21 +31,41 @@ class Release:
 
     def publish(self, tables: Mapping[str, StoredTable]) -> None:
         """Let ``read_table`` find these of its tables as ``<folder>/<name>``, in one commit."""
-        links = {name: self._location(table.folder.name) for name, table in tables.items()}
-        manifest = Manifest(self._folder)
-        if manifest.latest.get("links") != links:
-            manifest.commit(links=links)
-            _logger.info("%s: put in force %s", self._folder.path, ", ".join(links.values()))
+        put_in_force(self._folder, tables)
 
     def _location(self, name: str) -> str:
         return f"release-{quote(self.version, safe='')}/{name}"
 
 
-def read_table(spark: SparkSession, path: str | os.PathLike) -> DataFrame:
-    """The current rows of the table published at ``path``, without the jobs' own ``_`` columns."""
-    folder = Folder(spark, path)
-    if link := Manifest(folder.parent).latest.get("links", {}).get(folder.name):
-        folder = folder.parent / link
-    key = Manifest(folder).latest.get("key")
-    rows = (KeyedTable(folder, key) if key else StoredTable(folder)).read()
+def put_in_force(folder: Folder, tables: Mapping[str, StoredTable]) -> None:
+    """Let ``read_table`` find tables below ``folder``, as they now are, as ``<folder>/<name>``."""
+    links = {
+        name: [table.folder.path.removeprefix(f"{folder.path}/"), table.commits]
+        for name, table in tables.items()
+    }
+    manifest = Manifest(folder)
+    if manifest.latest.get("links") != links:
+        manifest.commit(links=links)
+        _logger.info("%s: put in force %s", folder.path, links)
+
+
+def tables_in_force(folder: Folder) -> dict[str, StoredTable]:
+    """The tables that were last put in force in a folder, as they were then."""
+    links = Manifest(folder).latest.get("links", {})
+    return {name: StoredTable.open(folder / path, commit) for name, (path, commit) in links.items()}
+
+
+def published_table(folder: Folder) -> StoredTable:
+    """The table that lies in a folder, or that has been put in force under its name."""
+    return tables_in_force(folder.parent).get(folder.name) or StoredTable.open(folder)
+
+
+def read_table(
+    spark: SparkSession, path: str | os.PathLike, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """The current rows of the table published at ``path``, without the jobs' own ``_`` columns.
+
+    Of a table that is stored by month, ``partitions=["2018-03"]`` reads only that month's files.
+    """
+    rows = published_table(Folder(spark, path)).read(partitions)
     return rows.select(*[name for name in rows.columns if not name.startswith("_")])

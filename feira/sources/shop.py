@@ -4,26 +4,36 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from feira.functions.columns import named
 from feira.operators.frames import stack_labelled
 from feira.session import run_together
+from feira.sources.folders import Folder
 from feira.sources.schemas import TableSpec
 
+# The formats of catalog tables that Spark can read as streams.
+_STREAMING_FORMATS = {"parquet", "orc", "json", "csv", "delta", "iceberg"}
+
 
 class Shop:
     """The shop's tables as DataFrames, by table name, from any source that Spark can read.
 
-    ``version`` names the state of the data. A restartable job reuses stored work only if it was
-    made from the same version, so without one nothing is reused across ``Shop`` objects.
+    ``version`` names the state of the data, as a whole or by table name. A restartable job reuses
+    stored work only if it was made from the same version of the tables that it reads, so without
+    one nothing is reused across ``Shop`` objects.
     """
 
     def __init__(
-        self, spark: SparkSession, frames: Mapping[str, DataFrame], version: str | None = None
+        self,
+        spark: SparkSession,
+        frames: Mapping[str, DataFrame],
+        version: str | Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self._frames = dict(frames)
@@ -47,10 +57,12 @@ class Shop:
 
     def version(self, *specs: TableSpec) -> str:
         """A text that changes whenever one of these tables does."""
-        return self._version
+        if isinstance(self._version, str):
+            return self._version
+        return _digest(f"{spec.name} {self._version[spec.name]}" for spec in specs)
 
-    def path(self, spec: TableSpec) -> str | None:
-        """Where the table lies as Parquet, if that is known."""
+    def follow(self, spec: TableSpec, reader: DataStreamReader) -> DataFrame | None:
+        """The table as a stream that later rows will reach, if its source allows that."""
         return None
 
     def _open(self, spec: TableSpec) -> DataFrame:
@@ -60,7 +72,8 @@ class Shop:
 class CatalogShop(Shop):
     """Tables in a namespace of any Spark catalog, such as a metastore or a JDBC database.
 
-    ``names`` gives the tables that are called otherwise there.
+    ``names`` gives the tables that are called otherwise there. Unless a ``version`` is given, a
+    table that is made of files is known by their names.
     """
 
     def __init__(
@@ -73,9 +86,31 @@ class CatalogShop(Shop):
         super().__init__(spark, {}, version)
         self._namespace = namespace
         self._names = dict(names or {})
+        self._is_named = version is not None
+        self._digests: dict[str, str] = {}
+
+    def version(self, *specs: TableSpec) -> str:
+        if self._is_named:
+            return super().version(*specs)
+        for spec, table in zip(specs, self.as_stored(*specs)):
+            if spec.name not in self._digests:
+                files = [] if self._is_view(spec) else table.inputFiles()
+                self._digests[spec.name] = _digest(files) if files else super().version(spec)
+        return _digest(self._digests[spec.name] for spec in specs)
+
+    def follow(self, spec: TableSpec, reader: DataStreamReader) -> DataFrame | None:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self._name(spec)}").collect()
+        providers = {row.data_type.lower() for row in details if row.col_name == "Provider"}
+        return reader.table(self._name(spec)) if providers & _STREAMING_FORMATS else None
 
     def _open(self, spec: TableSpec) -> DataFrame:
-        return self.spark.table(f"{self._namespace}.{self._names.get(spec.name, spec.name)}")
+        return self.spark.table(self._name(spec))
+
+    def _name(self, spec: TableSpec) -> str:
+        return f"{self._namespace}.{self._names.get(spec.name, spec.name)}"
+
+    def _is_view(self, spec: TableSpec) -> bool:
+        return self.spark.catalog.getTable(self._name(spec)).tableType in ("VIEW", "TEMPORARY")
 
 
 class ParquetShop(Shop):
@@ -105,7 +140,13 @@ class ParquetShop(Shop):
                 self._digests.setdefault(name, dict(found).get(name, 0))
         return f"{sum(self._digests[spec.name] for spec in specs) % 2**64:016x}"
 
+    def follow(self, spec: TableSpec, reader: DataStreamReader) -> DataFrame | None:
+        if not Folder(self.spark, self.path(spec)).exists():
+            return None
+        return reader.schema(self.table(spec).schema).parquet(self.path(spec))
+
     def path(self, spec: TableSpec) -> str:
+        """Where the table lies."""
         return f"{self._data_dir}/{spec.name}.parquet"
 
     def _open(self, spec: TableSpec) -> DataFrame:
@@ -122,3 +163,7 @@ Source = str | os.PathLike | Shop
 def open_shop(spark: SparkSession, source: Source) -> Shop:
     """The tables behind a job's ``source`` argument."""
     return source if isinstance(source, Shop) else ParquetShop(spark, source)
+
+
+def _digest(texts: Iterable[str]) -> str:
+    return sha256("\n".join(sorted(texts)).encode()).hexdigest()[:16]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cached_property
 from typing import Any
 
@@ -18,30 +18,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.operators.frames import stack
-from feira.operators.joins import join_null_safe
+from feira.operators.joins import join_null_safe, restrict
 from feira.sources.folders import Folder
-from feira.sources.parquet import Written, write_parquet
+from feira.sources.parquet import PARTITION, Written, write_parquet
 
-# Marks a row of a keyed table that only says that its key has no rows any more.
+# Marks a row of a keyed table that readers do not get, such as one that only says its key has left.
 REMOVED = "_removed"
 
-# A table that has grown to so many folders is rewritten as one.
-_MAX_PARTS = 16
-_REMEMBERED_BATCHES = 1000
+_PART = "_part"
+_MOVED = "_moved"
+_UNPARTITIONED = ""
+_KEY_BUCKETS = 16
+
+# So many recent parts of a partition are merged into one.
+_MERGED_AT_ONCE = 8
+
+# Some of a table's partitions, each with some of its parts, oldest first.
+_Selection = Mapping[str, Sequence[str]]
 
 _logger = logging.getLogger(__name__)
 
 
+def by_month(moment: str) -> str:
+    """The partitioning by the calendar month of a column, written ``yyyy-MM``."""
+    return f"coalesce(date_format(date({moment}), 'yyyy-MM'), 'undated')"
+
+
+def by_bucket(key: str) -> str:
+    """The partitioning by a hash of a column."""
+    return f"string(pmod(xxhash64({key}), {_KEY_BUCKETS}))"
+
+
 class Manifest:
     """Numbered JSON files in a folder, of which the last is in force. One run writes at a time."""
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, as_of: int | None = None) -> None:
         self._folder = folder / "_manifest"
+        self._as_of = as_of
 
     @cached_property
     def latest(self) -> dict[str, Any]:
-        """The content in force; empty before the first commit."""
-        names = [name for name in self._folder.names() if name.endswith(".json")]
+        """The content in force, or that of commit ``as_of``; empty before the first commit."""
+        names = [name for name in self._folder.names() if name.endswith(".json")][: self._as_of]
         return json.loads(self._folder.read_text(names[-1])) if names else {}
 
     def commit(self, **content: Any) -> None:
@@ -52,74 +70,114 @@ class Manifest:
 
 
 class StoredTable:
-    """A table made of the Parquet folders ("parts") that its manifest lists."""
+    """A table made of the Parquet folders ("parts") that its manifest lists.
+
+    ``partitioning`` is SQL for a short text, by which Spark partitions every part. A batch named
+    ``series: mark`` takes the place of the series' last one in the manifest, and a mark that is a
+    number also stands for all lower ones. So the list stays short, and no such batch is forgotten.
+    """
 
-    def __init__(self, folder: Folder) -> None:
+    def __init__(self, folder: Folder, partitioning: str | None = None) -> None:
         self.folder = folder
+        self.partitioning = partitioning
         self.key: list[str] = []
         self._manifest = Manifest(folder)
 
+    @staticmethod
+    def open(folder: Folder, as_of: int | None = None) -> StoredTable:
+        """Whatever table lies in a folder, for reading; by default as of its latest commit."""
+        manifest = Manifest(folder, as_of)
+        key = manifest.latest.get("key")
+        table = KeyedTable(folder, key) if key else StoredTable(folder)
+        table._manifest = manifest
+        return table
+
+    @property
+    def partitions(self) -> dict[str, dict[str, int]]:
+        """For each partition the parts that have rows in it, oldest first, and how many."""
+        return self._manifest.latest.get("partitions", {})
+
     @property
-    def parts(self) -> dict[str, int]:
-        """The names of the parts, oldest first, with their numbers of rows."""
-        return self._manifest.latest.get("parts", {})
+    def parts(self) -> list[str]:
+        """The names of the parts, oldest first."""
+        return sorted({part for parts in self.partitions.values() for part in parts})
 
     @property
     def rows(self) -> int:
-        """How many rows the parts hold."""
-        return sum(self.parts.values())
+        """How many rows the table has."""
+        return sum(sum(parts.values()) for parts in self.partitions.values())
 
     @property
     def commits(self) -> int:
         """How many commits the table has had."""
         return self._manifest.latest.get("number", 0)
 
+    @property
+    def version(self) -> str:
+        """A text that changes whenever the table does."""
+        return f"{self.folder.path} at commit {self.commits}"
+
     @property
     def batches(self) -> list[str]:
-        """The batch that last replaced the table, then the recent ones that were added to it."""
+        """The batch that last replaced the table, then those that were added to it."""
         return self._manifest.latest.get("batches", [])
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self.parts)
+        return "schema" in self._manifest.latest
 
     def holds(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
-        return batch in self.batches
+        series, _, mark = batch.partition(": ")
+        return batch in self.batches or mark.isdigit() and int(mark) <= self.high_water(series)
+
+    def high_water(self, series: str) -> int:
+        """The number of the last batch of a numbered series, or -1."""
+        marks = dict(name.partition(": ")[::2] for name in self.batches)
+        return int(marks.get(series, -1))
 
-    def read(self) -> DataFrame:
-        """The table as of its latest commit."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as of its latest commit."""
         if not self.exists():
             raise FileNotFoundError(f"no table has been published at {self.folder.path}")
-        return self._content()
-
-    def scan(self, *parts: str) -> DataFrame:
-        """The rows of these parts as they were written."""
-        schema = StructType.fromJson(self._manifest.latest["schema"])
-        paths = [(self.folder / name).path for name in parts]
-        return self.folder.spark.read.schema(schema).parquet(*paths)
+        return self._content(self._selected(partitions))
 
     def latest_part(self) -> DataFrame:
-        """The rows that the latest batch wrote."""
-        return self.scan(list(self.parts)[-1])
+        """The rows that the latest commit wrote."""
+        return self._content(dict.fromkeys(self.partitions, self.parts[-1:]))
+
+    def matching(
+        self, keys: DataFrame, count: int, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows that agree with one of at most ``count`` rows of ``keys``, removed ones too.
+
+        Only the given partitions are read, and a small batch drops the other rows at the scan.
+        """
+        return self._content(self._selected(partitions), lambda rows: restrict(rows, keys, count))
 
     def draft(
         self, frame: DataFrame, options: Mapping | None = None, /, **figures: Column | str
     ) -> Written:
         """Write rows beside the table, to be checked before they are published."""
-        return write_parquet(frame, self.folder.new_child("part"), options, **figures)
+        if self.partitioning and PARTITION not in frame.columns:
+            frame = frame.withColumn(PARTITION, F.expr(self.partitioning))
+        part = self.folder.new_child(f"{_PART}={self.commits + 1:010d}")
+        return write_parquet(frame, part, options, **figures)
 
     def publish(self, draft: Written, *batches: str) -> None:
         """Make a draft of these batches the whole content, unless they are that already."""
         if self.batches != list(batches):
-            self._commit({}, draft, list(batches))
+            self._commit(draft, self._selected(), list(batches))
+
+    def rewrite(self, draft: Written) -> None:
+        """Make a draft the whole content, as another form of the same batches."""
+        self._commit(draft, self._selected(), self.batches)
 
     def extend(self, draft: Written, batch: str) -> None:
         """Add a draft to the table."""
-        if len(self.parts) >= _MAX_PARTS:
-            self.compact()
-        batches = self.batches[:1] + self.batches[1:][-_REMEMBERED_BATCHES:] + [batch]
-        self._commit(self.parts, draft, batches)
+        series = batch.partition(": ")[0]
+        others = [name for name in self.batches if name.partition(": ")[0] != series]
+        self._commit(draft, {}, [*others, batch])
 
     def replace(self, frame: DataFrame, batch: str) -> DataFrame:
         """Make ``frame`` the whole content, unless ``batch`` is there; give the table as stored."""
@@ -134,63 +192,113 @@ class StoredTable:
     def append(self, frame: DataFrame, batch: str) -> None:
         """Add rows, unless ``batch`` is there already."""
         if not self.holds(batch):
+            self._merge_small_parts()
             self.extend(self.draft(frame), batch)
 
-    def compact(self) -> None:
-        """Rewrite the table as one part, which pays off before it is read many times."""
-        if len(self.parts) > 1:
-            self._commit({}, self.draft(self._content()), self.batches)
-
-    def _content(self) -> DataFrame:
-        return self.scan(*self.parts)
-
-    def _commit(self, kept: dict[str, int], draft: Written, batches: list[str]) -> None:
-        parts, schema = {**kept, draft.folder.name: draft.rows}, draft.schema.jsonValue()
-        self._manifest.commit(batches=batches, parts=parts, key=self.key, schema=schema)
+    def _merge_small_parts(self) -> None:
+        """Where a partition has many recent parts, rewrite just those as one.
+
+        An older part only joins in once the later ones have caught up with its size. So a row is
+        rewritten a logarithmic number of times, and small batches never rewrite a large base.
+        """
+        crowded = {}
+        for partition, sizes in self.partitions.items():
+            parts, rows = list(sizes), list(sizes.values())
+            for first in range(len(parts) - _MERGED_AT_ONCE + 1):
+                if rows[first] <= sum(rows[first + 1 :]):
+                    crowded[partition] = parts[first:]
+                    break
+        if crowded:
+            self._commit(self.draft(self._merged(crowded)), crowded, self.batches)
+
+    def _selected(self, partitions: Collection[str] | None = None) -> _Selection:
+        wanted = self.partitions if partitions is None else partitions
+        return {name: list(parts) for name, parts in self.partitions.items() if name in wanted}
+
+    def _content(self, selection: _Selection, narrow: Callable = lambda rows: rows) -> DataFrame:
+        rows = self._merged(selection, narrow).drop(PARTITION)
+        return rows.where(F.isnull(_MOVED)).drop(_MOVED) if self.key else rows
+
+    def _merged(self, selection: _Selection, narrow: Callable = lambda rows: rows) -> DataFrame:
+        return narrow(self._scan(selection)).drop(_PART)
+
+    def _scan(self, selection: _Selection) -> DataFrame:
+        """The selected rows as written. Spark takes part and partition from the folders' names."""
+        by_part: dict[str, list[str]] = {}
+        for partition, parts in selection.items():
+            for part in parts:
+                by_part.setdefault(part, []).append(partition)
+        schema = StructType.fromJson(self._manifest.latest["schema"])
+        if self.key:
+            schema.add(_MOVED, "boolean")
+        schema.add(_PART, "string")
+        if partitioned := _UNPARTITIONED not in self.partitions:
+            schema.add(PARTITION, "string")
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*[(self.folder / part).path for part in by_part])
+        cells = (
+            f"{_PART} = '{part.partition('=')[2]}' AND {PARTITION} IN ({', '.join(map(repr, own))})"
+            for part, own in by_part.items()
+        )
+        return rows.where(" OR ".join(cells) or "false") if partitioned else rows
+
+    def _commit(self, draft: Written, replaced: _Selection, batches: list[str]) -> None:
+        partitions: dict[str, dict[str, int]] = {}
+        for name, parts in self.partitions.items():
+            if kept := {part: n for part, n in parts.items() if part not in replaced.get(name, ())}:
+                partitions[name] = kept
+        sizes = draft.rows_by_partition() if self.partitioning else {_UNPARTITIONED: draft.rows}
+        for name, rows in sizes.items():
+            partitions.setdefault(name, {})[draft.folder.name] = rows
+        schema = StructType([f for f in draft.schema if f.name not in (PARTITION, _MOVED)])
+        self._manifest.commit(
+            batches=batches, partitions=partitions, key=self.key, schema=schema.jsonValue()
+        )
         _logger.info("%s: committed %d rows (%s)", self.folder.path, draft.rows, batches[-1])
 
 
 class KeyedTable(StoredTable):
     """A stored table in which a batch takes the place of all earlier rows with its keys.
 
-    A merge writes only the changed rows; superseded ones are left out on reading.
+    A merge writes only the changed rows. Superseded ones are left out on reading, which takes a
+    join only in the partitions that have several parts.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str]) -> None:
-        super().__init__(folder)
+    def __init__(self, folder: Folder, key: Sequence[str], partitioning: str | None = None) -> None:
+        super().__init__(folder, partitioning)
         self.key = list(key)
 
-    def upsert(self, frame: DataFrame, batch: str) -> None:
-        """Insert or replace the rows' keys. A row whose ``REMOVED`` is true removes its key."""
+    @property
+    def rows(self) -> int:
+        return self.read().count()
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        rows = super().read(partitions)
+        return rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows
+
+    def upsert(self, frame: DataFrame, batch: str, former: DataFrame | None = None) -> None:
+        """Insert or replace the rows' keys.
+
+        Where a key can change its partition, give the ``former`` rows of these keys, so that they
+        are struck out where they lie.
+        """
+        if former is not None:
+            partition = f"{self.partitioning} AS {PARTITION}"
+            struck_out = former.selectExpr(*self.key, partition, f"true AS {_MOVED}")
+            frame = stack([frame.selectExpr("*", partition), struck_out])
         self.append(frame, batch)
 
-    def read(self) -> DataFrame:
-        return _without_removals(super().read())
-
-    def all_versions(self) -> DataFrame:
-        """Every stored row, removals and rows that a later batch superseded included."""
-        return self.scan(*self.parts)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows with the keys of ``keys``; the others are dropped at the scan."""
-        return _without_removals(self._content(keys.select(*self.key)))
+    def _merged(self, selection: _Selection, narrow: Callable = lambda rows: rows) -> DataFrame:
+        """The selected rows whose key no later part of their partition has."""
 
-    def _content(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows whose key no later part has, of all keys or just of ``keys``."""
-        parts = [self.scan(name).withColumn("_part", F.lit(n)) for n, name in enumerate(self.parts)]
+        def rows(which: slice) -> DataFrame:
+            return narrow(self._scan({name: parts[which] for name, parts in selection.items()}))
 
-        def wanted(some: list[DataFrame]) -> DataFrame:
-            rows = stack(some)
-            return rows if keys is None else join_null_safe(rows, keys, self.key, "left_semi")
-
-        current = wanted(parts[-1:])
-        if len(parts) > 1:
-            later = wanted(parts[1:]).selectExpr(*self.key, "_part AS _later_part")
-            superseded = F.expr("_later_part > _part")
-            kept = join_null_safe(wanted(parts[:-1]), later, self.key, "left_anti", superseded)
+        current = rows(slice(-1, None))
+        if any(len(parts) > 1 for parts in selection.values()):
+            key = [name for name in (*self.key, PARTITION) if name in current.columns]
+            later = rows(slice(1, None)).selectExpr(*key, f"{_PART} AS _later_part")
+            superseded = F.expr(f"_later_part > {_PART}")
+            kept = join_null_safe(rows(slice(-1)), later, key, "left_anti", superseded)
             current = stack([kept, current])
-        return current.drop("_part")
-
-
-def _without_removals(rows: DataFrame) -> DataFrame:
-    return rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows
+        return current.drop(_PART)

@@ -1,5 +1,6 @@
 """Jobs that keep a stored result current as rows arrive, on Structured Streaming."""
 
+from feira.streaming.completeness import stream_incomplete_orders
 from feira.streaming.customers import (
     stream_customer_rfm,
     stream_reviews_upsert,
@@ -18,6 +19,7 @@ __all__ = [
     "stream_customer_rfm",
     "stream_delay_impact",
     "stream_feed_quality",
+    "stream_incomplete_orders",
     "stream_orders_by_hour_state",
     "stream_outlier_alerts",
     "stream_reviews_upsert",

@@ -2,23 +2,23 @@
 
 from __future__ import annotations
 
-from functools import cache
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import as_int, named
-from feira.functions.moments import days, moment, month_label
+from feira.functions.moments import days, moment
 from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import stack
+from feira.operators.joins import restrict
 from feira.plans.rules import VIP_ORDERS, counts_as_purchase, has_buyer, is_dated_sale
-from feira.session import measured
 from feira.sources.folders import WorkDir
-from feira.sources.parquet import materialize
 from feira.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
 from feira.sources.shop import Source
-from feira.sources.tables import REMOVED
+from feira.sources.tables import REMOVED, StoredTable, by_month
 from feira.streaming.runner import StreamJob
+from feira.streaming.totals import Batch, looked_up
 
 SILENCE_DAYS = 90
 
@@ -36,17 +36,19 @@ def stream_reviews_upsert(
     job = StreamJob(spark, source, work_dir, "reviews")
     key = ["review_id", "order_id"]
     current = job.keyed_table("current", key)
-    # The least such struct is the winner; each "IS NULL" makes a null lose to any value.
-    precedence = """struct(
-        updated_at IS NULL, TIMESTAMP_NTZ '1970-01-01' - updated_at,
-        review_score IS NULL, review_score,
-        review_comment_message IS NULL, review_comment_message,
-        review_comment_title IS NULL, review_comment_title,
-        updated_at)"""
+    precedence = [
+        F.desc_nulls_last("updated_at"),
+        *map(F.asc_nulls_last, ["review_score", "review_comment_message", "review_comment_title"]),
+    ]
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*precedence))
+
+    def step(versions: DataFrame, batch: str) -> None:
+        known = Batch(versions, current).with_earlier(*key)
+        winners = known.withColumn("rank", rank).where("rank = 1 AND is_new")
+        current.upsert(winners.select(*versions.columns), batch)
+
     shown = ("review_score", "review_comment_title", "review_comment_message", "updated_at")
-    versions = job.stream(REVIEWS, *key, *shown)
-    winners = versions.groupBy(*key).agg(*named(winner=f"min({precedence})"))
-    job.run_aggregation(winners.select(*key, *[f"winner.{name}" for name in shown]), current)
+    job.run(job.stream(REVIEWS, *key, *shown), step)
     return current.read()
 
 
@@ -56,13 +58,12 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
     Every payment adds to the spend, but only an order's first makes it a purchase.
     """
     job = StreamJob(spark, source, work_dir, "customer_rfm")
-    paid, gold = job.log("paid_orders"), job.keyed_table("gold", [_PERSON])
+    paid = job.table("paid_orders", by_month("last_purchase"))
+    gold = job.keyed_table("gold", [_PERSON])
     orders, customers = job.shop.tables(ORDERS, CUSTOMERS)
-    people = customers.where(has_buyer())
-    standing = orders.where(is_dated_sale()).select(
-        "order_id",
-        "customer_id",
-        *named(last_purchase="data_compra", month=month_label("data_compra")),
+    people = customers.where(has_buyer()).select("customer_id", _PERSON)
+    standing = orders.where(is_dated_sale()).selectExpr(
+        "order_id", "customer_id", "data_compra AS last_purchase"
     )
     # The last two are the unrounded sums, from which the next batch goes on.
     measures = named(
@@ -74,25 +75,16 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
         _cents="sum(_cents)",
     )
 
-    def step(payments: DataFrame, batch: str) -> None:
-        totals = payments.groupBy("order_id").agg(*named(paid_cents=sum_cents("payment_value")))
-        entries = (
-            paid.with_history(totals.join(standing, "order_id"), batch, "order_id", period="month")
-            .groupBy(*standing.columns)
-            .agg(
-                *named(
-                    is_new="any(is_new)",
-                    _purchases="int(every(is_new))",
-                    _cents="sum(paid_cents) FILTER (WHERE is_new)",
-                )
-            )
-            .where("is_new")
-            .join(people, "customer_id")
-        )
-        with measured(entries.groupBy(_PERSON).agg(*measures)) as changed:
-            if gold.exists():
-                changed = stack([changed, gold.lookup(changed)]).groupBy(_PERSON).agg(*measures)
-            gold.upsert(changed, batch)
+    def step(payments: DataFrame, name: str) -> None:
+        totals = payments.groupBy("order_id").agg(*named(_cents=sum_cents("payment_value")))
+        own = restrict(standing, payments.select("order_id"), payments.count())
+        batch = Batch(totals.join(own, "order_id"), paid)
+        repeats = batch.earlier("order_id").selectExpr("order_id", "0 AS _purchases")
+        entries = Batch(batch.rows.join(repeats, "order_id", "left").fillna({"_purchases": 1}))
+        by_person = looked_up(entries.rows, entries.count, people, "customer_id").groupBy(_PERSON)
+        changed = Batch(by_person.agg(*measures), gold).with_earlier(_PERSON)
+        gold.upsert(changed.groupBy(_PERSON).agg(*measures), name)
+        paid.append(entries.rows.where("_purchases = 1").select("order_id", "last_purchase"), name)
 
     job.run(job.stream(PAYMENTS, "order_id", "payment_value"), step)
     return gold.read().drop("_purchases", "_cents")
@@ -108,35 +100,46 @@ def stream_vip_silence_alerts(
     bought in it or whose 90 days it made run out, and so withdraws what a late order disproves.
     """
     job = StreamJob(spark, source, work_dir, "vip_silence_alerts")
-    activity, alerts = job.table("activity"), job.keyed_table("alerts", [_PERSON])
+    activity, clock = job.table("activity", by_month("latest")), job.table("clock")
+    alerts = job.keyed_table("alerts", [_PERSON])
     customers, payments = job.shop.tables(CUSTOMERS, PAYMENTS)
-    due = F.col("latest") + days(SILENCE_DAYS)
-
-    @cache
-    def paid() -> DataFrame:
-        return materialize(payments.select("order_id").distinct()).read()
 
-    def step(orders: DataFrame, batch: str) -> None:
+    def step(orders: DataFrame, name: str) -> None:
+        count = orders.count()
+        paid = restrict(payments.select("order_id"), orders.select("order_id"), count).distinct()
         months = (
-            orders.join(paid(), "order_id")
-            .join(customers, "customer_id")
+            looked_up(orders, count, customers, "customer_id")
+            .join(paid, "order_id")
             .where(counts_as_purchase())
             .groupBy(_PERSON, *named(month="trunc(date(data_compra), 'month')"))
             .agg(*named(bought="count(*)", earliest="min(data_compra)", latest="max(data_compra)"))
         )
-        activity.append(months.withColumn("batch", F.lit(batch)), batch)
-
-        history, is_new = activity.read(), F.col("batch") == batch
-        clock = history.agg(F.max(F.when(~is_new, F.col("latest"))), F.max("latest")).first()
-        before, now = map(moment, clock)
-        affected = history.where(is_new | ((due > before) & (due <= now))).select(_PERSON)
-        with measured(affected.distinct()) as people:
-            alerts.upsert(_silences(history.join(people, _PERSON, "left_semi"), now), batch)
+        batch = Batch(months, latest="max(latest)")
+        before = clock.read().first().now if clock.exists() else None
+        now = max(filter(None, [before, batch.figures["latest"]]), default=None)
+        if not alerts.holds(name):
+            history = batch.rows
+            if before:
+                affected = stack([batch.rows, _run_out(activity, before, now)])
+                people = Batch(affected.select(_PERSON).distinct())
+                history = stack([history, activity.matching(people.rows, people.count)])
+            alerts.upsert(_silences(history, moment(now)), name)
+        activity.append(batch.rows, name)
+        clock.replace(spark.range(1, numPartitions=1).select(moment(now).alias("now")), name)
 
     job.run(job.stream(ORDERS, "order_id", "customer_id", "status_pedido", "data_compra"), step)
     return alerts.read()
 
 
+def _run_out(activity: StoredTable, before: datetime, now: datetime) -> DataFrame:
+    """The summaries whose 90 days end after ``before`` and by ``now``, from their months alone."""
+    silence = timedelta(SILENCE_DAYS)
+    first, last = (max(time, datetime.min + silence) - silence for time in (before, now))
+    months = [m for m in activity.partitions if first.isoformat()[:7] <= m <= last.isoformat()[:7]]
+    due = F.col("latest") + days(SILENCE_DAYS)
+    return activity.read(months).where((due > moment(before)) & (due <= moment(now)))
+
+
 def _silences(history: DataFrame, now: Column) -> DataFrame:
     """These people's alerts. Each VIP gets a row, if only a removal, to replace the old ones."""
     by_month = Window.partitionBy(_PERSON).orderBy("month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
@@ -10,10 +10,12 @@ from feira.functions.text import tidy, to_moment
 from feira.plans.ingest.feeds import ORDER_FEED, VERSION
 from feira.plans.rules import punctuality
 from feira.sources.folders import WorkDir
+from feira.sources.parquet import materialize
 from feira.sources.schemas import ORDER_CHANGES, ORDER_MOMENTS
 from feira.sources.shop import Source
+from feira.sources.tables import by_month
 from feira.streaming.runner import StreamJob
-from feira.streaming.totals import added_up
+from feira.streaming.totals import Batch, added_up
 
 LATE_HOURS = 48
 
@@ -25,23 +27,22 @@ def stream_delay_impact(spark: SparkSession, source: Source, work_dir: WorkDir =
     counted afresh. A change that is older than its order's last known state does nothing.
     """
     job = StreamJob(spark, source, work_dir, "delay_impact")
-    states, counts = job.log("order_states"), job.table("counts")
+    states, counts = job.keyed_table("order_states", ["order_id"]), job.table("counts")
     cell = {"status_pedido": "status_pedido", "situacao_logistica": punctuality()}
-    # An order has at most one logged state per batch, however often it changes.
-    latest_first = Window.partitionBy("order_id").orderBy(F.desc(VERSION), "is_new")
 
-    def step(screened: DataFrame, batch: str) -> None:
+    def step(screened: DataFrame, name: str) -> None:
         latest = ORDER_FEED.latest(screened).withColumn("cell", F.struct(*named(**cell)))
+        batch = Batch(latest.select("order_id", VERSION, "cell"), states)
+        known = batch.earlier("order_id").select("order_id", *named(was=VERSION, left="cell"))
+        newer = batch.rows.join(known, "order_id", "left").where(f"was IS NULL OR {VERSION} > was")
+        changes = materialize(newer).read()
         moves = (
-            states.with_history(latest.select("order_id", VERSION, "cell"), batch, "order_id")
-            .withColumn("place", F.row_number().over(latest_first))
-            .withColumn("previous", F.lead("cell").over(latest_first))
-            .where("is_new AND place = 1")
-            .selectExpr("stack(2, cell, 1, previous, -1) AS (cell, total_pedidos)")
+            changes.selectExpr("stack(2, cell, 1, left, -1) AS (cell, total_pedidos)")
             .where("cell IS NOT NULL")
             .select("cell.*", "total_pedidos")
         )
-        counts.replace(added_up(counts, moves, list(cell)).where("total_pedidos > 0"), batch)
+        counts.replace(added_up(counts, moves, list(cell)).where("total_pedidos > 0"), name)
+        states.upsert(changes.select(*batch.rows.columns), name)
 
     job.run(ORDER_FEED.screen(job.stream(ORDER_CHANGES)), step)
     return counts.read()
@@ -50,7 +51,7 @@ def stream_delay_impact(spark: SparkSession, source: Source, work_dir: WorkDir =
 def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Keep daily counts of the feed's repeats, late changes, faulty keys and faulty dates."""
     job = StreamJob(spark, source, work_dir, "feed_quality")
-    seen, figures = job.log("seen_changes"), job.table("figures")
+    seen, figures = job.table("seen_changes", by_month("load_day")), job.table("figures")
     unreadable = [tidy(name).isNotNull() & to_moment(tidy(name)).isNull() for name in ORDER_MOMENTS]
     faults = {
         "late": f"loaded_at - changed_at > INTERVAL {LATE_HOURS} HOURS",
@@ -60,14 +61,17 @@ def stream_feed_quality(spark: SparkSession, source: Source, work_dir: WorkDir =
     }
 
     def step(rows: DataFrame, batch: str) -> None:
-        increments = (
-            seen.with_history(rows, batch, "change_id", period="load_day")
-            .groupBy(*rows.columns)
-            .agg(*named(row_count="count_if(is_new)", changes="int(every(is_new))"))
-            .withColumns({name: F.expr(f"IF({name}, changes, 0)") for name in faults})
-            .selectExpr("date(load_day) AS load_day", "row_count", "changes", *faults)
+        counted = Batch(rows.groupBy(*rows.columns).agg(*named(row_count="count(*)")), seen)
+        repeats = counted.earlier("change_id").selectExpr("change_id", "0 AS changes")
+        judged = materialize(counted.rows.join(repeats, "change_id", "left").fillna({"changes": 1}))
+        increments = judged.read().selectExpr(
+            "date(load_day) AS load_day",
+            "row_count",
+            "changes",
+            *[f"IF({name}, changes, 0) AS {name}" for name in faults],
         )
         figures.replace(added_up(figures, increments, ["load_day"]), batch)
+        seen.append(judged.read().where("changes = 1").select("change_id", "load_day"), batch)
 
     judged = job.stream(ORDER_CHANGES).select(
         "change_id", *named(load_day="string(date(loaded_at))", **faults)

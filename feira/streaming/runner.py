@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader
 
 from feira.errors import require
-from feira.sources.folders import Folder, WorkDir, work_folder
+from feira.sources.folders import WorkDir, work_folder
 from feira.sources.schemas import TableSpec
 from feira.sources.shop import Source, open_shop
-from feira.sources.tables import KeyedTable, StoredTable
-from feira.streaming.totals import BatchLog
+from feira.sources.tables import KeyedTable, StoredTable, by_bucket
 
 # A backlog is worked off in at least so many batches, of at most so many files.
 _BATCHES = 3
@@ -23,15 +21,6 @@ _MOST_FILES_PER_BATCH = 2000
 # Small row groups let many tasks share a replayed batch of few files.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
-# No row may be dropped for being late, so no watermark expires state; RocksDB keeps it off-heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 BatchStep = Callable[[DataFrame, str], None]
 
 
@@ -46,69 +35,42 @@ class StreamJob:
         self.shop = open_shop(spark, source)
         self._folder = work_folder(spark, work_dir) / "streams" / name
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, partitioning: str | None = None) -> StoredTable:
         """One of the job's tables."""
-        return StoredTable(self._folder / name)
-
-    def log(self, name: str) -> BatchLog:
-        """One of the job's tables in which it remembers earlier batches."""
-        return BatchLog(self._folder / name)
+        return StoredTable(self._folder / name, partitioning)
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        """One of the job's tables into which batches are merged by ``key``."""
-        return KeyedTable(self._folder / name, key)
+    def keyed_table(
+        self, name: str, key: Sequence[str], partitioning: str | None = None
+    ) -> KeyedTable:
+        """One of the job's tables into which batches are merged by ``key``; by default bucketed."""
+        return KeyedTable(self._folder / name, key, partitioning or by_bucket(key[0]))
 
     def stream(self, spec: TableSpec, *columns: str) -> DataFrame:
         """An input table, or some of its ``columns``, as a stream under the declared schema.
 
-        A folder is watched, so files added to it are taken in by the next run. Any other table is
-        a fixed history, and is replayed from a copy that is cut into several files.
+        A folder or a catalog's table is followed, so rows added to it are taken in by the next run.
+        Anything else is a fixed history, and is replayed from a copy in several files.
         """
-        spark, path = self.shop.spark, self.shop.path(spec)
         columns = columns or tuple(spec.columns)
-        if path is not None and Folder(spark, path).exists():
-            table = self.shop.table(spec).select(*columns)
-        else:
-            copy = self._replayable_copy(spec, columns)
-            (part,) = copy.parts
-            table, path = copy.read(), (copy.folder / part).path
-        per_batch = min(max(round(len(table.inputFiles()) / _BATCHES), 1), _MOST_FILES_PER_BATCH)
-        reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", per_batch)
-        # By default a file is ignored if it was written a week before the newest one.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        followed = self.shop.follow(spec, _reader(self.shop.table(spec)))
+        if followed is not None:
+            return followed.select(*columns)
+        copy = self._replayable_copy(spec, columns)
+        (part,), table = copy.parts, copy.read()
+        return _reader(table).schema(table.schema).parquet((copy.folder / part).path)
 
     def run(self, rows: DataFrame, step: BatchStep) -> None:
-        """Hand each batch of a stream without state to ``step``, with the batch's name."""
-        _await(self._start(rows, step, "append"))
-
-    def run_aggregation(
-        self, totals: DataFrame, table: KeyedTable, then: BatchStep | None = None
-    ) -> None:
-        """Merge the groups that each batch changes in a streaming aggregation into ``table``.
-
-        ``then`` is handed those groups as stored.
-        """
-
-        def step(changed: DataFrame, batch: str) -> None:
-            # Spark saves its state as the rows are computed, so also a repeated batch is written.
-            draft = table.draft(changed)
-            if not table.holds(batch):
-                table.extend(draft, batch)
-            if then:
-                then(draft.read(), batch)
-
-        with _unless_set(self.shop.spark, _STATE_SETTINGS):
-            query = self._start(totals, step, "update")
-        _await(query)
-
-    def _start(self, stream: DataFrame, step: BatchStep, mode: str) -> StreamingQuery:
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(lambda rows, number: step(rows, f"batch {number}"))
+        """Hand each batch of a stream to ``step``, with the batch's name."""
+        query = (
+            rows.writeStream.foreachBatch(lambda batch, number: step(batch, f"batch: {number}"))
             .option("checkpointLocation", (self._folder / "checkpoint").path)
             .trigger(availableNow=True)
             .start()
         )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def _replayable_copy(self, spec: TableSpec, columns: Sequence[str]) -> StoredTable:
         copy, version = self.table(f"arrivals/{spec.name}"), self.shop.version(spec)
@@ -127,21 +89,7 @@ class StreamJob:
         return copy
 
 
-def _await(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session lacks; a query copies them when it starts."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _reader(table: DataFrame) -> DataStreamReader:
+    per_batch = min(max(round(len(table.inputFiles()) / _BATCHES), 1), _MOST_FILES_PER_BATCH)
+    # By default a file is ignored if it was written a week before the newest one.
+    return table.sparkSession.readStream.options(maxFilesPerTrigger=per_batch, maxFileAge="36500d")

@@ -9,17 +9,19 @@ from feira.functions.columns import named
 from feira.functions.moments import month_label
 from feira.functions.text import csv_fields, csv_value, to_amount
 from feira.operators.frames import stack
-from feira.operators.joins import join_lookup
+from feira.operators.joins import join_lookup, join_optional, restrict
 from feira.plans.ingest.feeds import ITEM_EXPORT
 from feira.plans.marts.outliers import ItemFences
 from feira.plans.orders import paired_totals
 from feira.plans.rules import is_delivered
 from feira.session import run_together
 from feira.sources.folders import WorkDir
+from feira.sources.parquet import materialize
 from feira.sources.schemas import CUSTOMERS, ITEMS, LANDING, ORDERS, PAYMENTS, PRODUCTS
 from feira.sources.shop import Source
+from feira.sources.tables import REMOVED, by_month
 from feira.streaming.runner import StreamJob
-from feira.streaming.totals import added_up
+from feira.streaming.totals import Batch, added_up, looked_up
 
 
 def stream_orders_by_hour_state(
@@ -30,13 +32,18 @@ def stream_orders_by_hour_state(
     The stored counts are all the state there is, and the calendar bounds their number.
     """
     job = StreamJob(spark, source, work_dir, "orders_by_hour_state")
-    counts, customers = job.table("counts"), job.shop.table(CUSTOMERS)
     hour = F.window("data_compra", "1 hour")
     cell = {"hour_start": hour.start, "estado_cliente": "customer_state"}
+    counts = job.keyed_table("counts", list(cell), by_month("hour_start"))
+    customers = job.shop.table(CUSTOMERS)
+
+    def per_cell(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*cell).agg(*named(quantidade_pedidos="sum(quantidade_pedidos)"))
 
     def step(orders: DataFrame, batch: str) -> None:
-        new = orders.join(customers, "customer_id").select(*named(**cell, quantidade_pedidos="1"))
-        counts.replace(added_up(counts, new, list(cell)), batch)
+        placed = looked_up(orders, orders.count(), customers, "customer_id")
+        new = per_cell(placed.select(*named(**cell, quantidade_pedidos="1")))
+        counts.upsert(per_cell(Batch(new, counts).with_earlier(*cell)), batch)
 
     job.run(job.stream(ORDERS, "customer_id", "data_compra"), step)
     return counts.read()
@@ -46,11 +53,12 @@ def stream_sales_mart(spark: SparkSession, source: Source, work_dir: WorkDir = N
     """Keep the sales mart's totals current while orders, items and payments arrive separately.
 
     The three streams are not joined, which would keep every row forever. They feed one running
-    aggregate per order, and an order is published, or revised, once it has all three parts.
+    total per order, kept in hidden columns of the mart's own row, which readers get once the order
+    has all its parts.
     """
     job = StreamJob(spark, source, work_dir, "sales_mart")
     mart = job.keyed_table("mart", ["id_pedido"])
-    people = job.shop.table(CUSTOMERS).select("customer_id", "customer_unique_id")
+    people = job.shop.table(CUSTOMERS).selectExpr("customer_id", "customer_unique_id", "1 AS known")
     orders, items, payments = run_together(
         spark,
         [
@@ -59,34 +67,39 @@ def stream_sales_mart(spark: SparkSession, source: Source, work_dir: WorkDir = N
             lambda: job.stream(PAYMENTS, "order_id", "payment_value"),
         ],
     )
-    events = stack(
-        [orders, items.selectExpr("*", "true AS item"), payments.selectExpr("*", "true AS payment")]
-    )
-    totals = events.groupBy("order_id").agg(
-        *named(
-            customer_id="max(customer_id)",
-            status_pedido="max(status_pedido)",
-            item_rows="count(item)",
-            units="count(order_item_id)",
-            goods="sum(price)",
-            freight="sum(freight_value)",
-            payment_rows="count(payment)",
-            paid="sum(payment_value)",
-        )
+    items = items.select(
+        "order_id",
+        *named(item_rows="1", units="int(order_item_id IS NOT NULL)"),
+        *named(goods="price", freight="freight_value"),
     )
+    payments = payments.select("order_id", *named(payment_rows="1", paid="payment_value"))
+    running = {
+        **{name: f"max({name})" for name in ("customer_id", "status_pedido")},
+        **{name: f"sum({name})" for name in (*items.columns[1:], *payments.columns[1:])},
+    }
     columns = named(
-        id_pedido="order_id",
+        id_pedido="id_pedido",
         id_unico_cliente="customer_unique_id",
         status_pedido="status_pedido",
         **paired_totals(),
+        _running=F.struct(*running),
+        **{REMOVED: "known IS NULL OR item_rows IS NULL OR payment_rows IS NULL"},
     )
 
-    def publish(changed: DataFrame, batch: str) -> None:
-        complete = changed.where("item_rows > 0 AND payment_rows > 0")
-        mart.upsert(complete.join(people, "customer_id").select(*columns), batch)
+    def per_order(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("id_pedido").agg(*named(**running))
+
+    def step(events: DataFrame, name: str) -> None:
+        batch = Batch(per_order(events.withColumnRenamed("order_id", "id_pedido")), mart)
+        if mart.exists():
+            earlier = batch.earlier("id_pedido").select("id_pedido", "_running.*")
+            batch = Batch(per_order(stack([batch.rows, earlier])))
+        buyers = restrict(people, batch.rows.select("customer_id"), batch.count)
+        joined = join_optional(batch.rows, buyers, "customer_id", "id_pedido")
+        mart.upsert(joined.select(*columns), name)
 
-    job.run_aggregation(totals, job.keyed_table("order_totals", ["order_id"]), publish)
-    return mart.read()
+    job.run(stack([orders, items, payments]), step)
+    return mart.read().drop("_running")
 
 
 def stream_category_revenue(
@@ -98,7 +111,7 @@ def stream_category_revenue(
     earlier batch had such an item of it, however long ago that was.
     """
     job = StreamJob(spark, source, work_dir, "category_revenue")
-    seen, revenue = job.log("seen_items"), job.table("revenue")
+    seen, revenue = job.table("seen_items", "coalesce(ano_mes, 'undated')"), job.table("revenue")
     cell = ["ano_mes", "categoria_produto"]
     orders, products = job.shop.tables(ORDERS, PRODUCTS)
     categories = products.selectExpr("product_id", "product_category_name AS categoria_produto")
@@ -107,12 +120,14 @@ def stream_category_revenue(
     )
 
     def step(items: DataFrame, batch: str) -> None:
-        sold = join_lookup(items, categories, "product_id").join(delivered, "order_id")
+        count = items.count()
+        wanted = materialize(restrict(categories, items.select("product_id"), count)).read()
+        months = restrict(delivered, items.select("order_id"), count)
+        sold = join_lookup(items, wanted, "product_id").join(months, "order_id")
+        distinct = Batch(sold, seen).with_earlier("order_id").groupBy(*sold.columns)
+        rows = materialize(distinct.agg(*named(is_new="every(is_new)"))).read()
         increments = (
-            seen.with_history(sold, batch, "order_id", period="ano_mes")
-            .groupBy(*sold.columns)
-            .agg(*named(is_new="every(is_new)"))
-            .groupBy("order_id", *cell)
+            rows.groupBy("order_id", *cell)
             .agg(
                 *named(
                     items="count_if(is_new)",
@@ -123,6 +138,7 @@ def stream_category_revenue(
             .drop("order_id")
         )
         revenue.replace(added_up(revenue, increments, cell), batch)
+        seen.append(rows.where("is_new").drop("is_new"), batch)
 
     job.run(job.stream(ITEMS), step)
     return revenue.read()

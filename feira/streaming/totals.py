@@ -1,50 +1,56 @@
-"""Running totals to which a row may contribute only once, or in place of an earlier one.
+"""A stream's batch, and what it needs of lookups, of its own history and of its running totals.
 
-Spark's own state cannot keep these: ``dropDuplicates`` sends all copies of a row to one task, and
-a streaming aggregate does not tell what a group held before. So a job logs each batch, sees it
-beside the earlier rows with the same keys, and adds just the difference to its stored totals.
+The streams keep their state in their stored tables, each fact in one place. Spark's own state
+would not do: ``dropDuplicates`` sends all copies of a row to one task, a streaming aggregate does
+not tell what a group held before, and either would be a second copy of the published table.
+
+Where a batch changes several tables, the one that records it as seen is committed last. A batch
+that comes again after a stop then meets the same history as the first time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.frames import stack, stack_labelled
-from feira.operators.joins import prefilter
+from feira.operators.joins import restrict
+from feira.sources.parquet import materialize
 from feira.sources.tables import StoredTable
 
-# Below this share of the log, broadcasting a batch's keys costs less than shuffling the log.
-_SMALL_BATCH = 0.4
-
-
-class BatchLog(StoredTable):
-    """What a stream has to remember of the batches so far."""
-
-    def with_history(
-        self, rows: DataFrame, batch: str, key: str, period: str | None = None
-    ) -> DataFrame:
-        """Log a batch's rows, and give them (``is_new``) with all earlier rows of the same ``key``.
-
-        Earlier rows of other keys may come along, so callers group or rank by the key. ``period``
-        names a text column with a day or month that all rows of a key share. Only the batch's own
-        periods are then read, so the work does not grow with the age of the stream.
-        """
-        self.append(rows, batch)
-        *earlier_parts, latest = self.parts
-        new = self.scan(latest)
-        if not earlier_parts:
-            return stack_labelled({True: new}, "is_new")
-        earlier = self.scan(*earlier_parts)
-        if period:
-            periods = {row[0] for row in new.select(period).distinct().collect()}
-            undated = F.isnull(period) & F.lit(None in periods)
-            earlier = earlier.where(F.col(period).isin(periods - {None}) | undated)
-        if self.parts[latest] < _SMALL_BATCH * self.rows:
-            earlier = prefilter(earlier, new, self.parts[latest], key)
-        return stack_labelled({True: new, False: earlier}, "is_new")
+
+class Batch:
+    """Rows whose number is known, so that large tables can be cut down to their keys.
+
+    ``history`` is the table that holds the earlier rows of this kind, if there is one.
+    """
+
+    def __init__(
+        self, rows: DataFrame, history: StoredTable | None = None, **figures: Column | str
+    ) -> None:
+        if history:
+            figures["partitions"] = f"collect_set({history.partitioning})"
+        written = materialize(rows, **figures)
+        self.rows, self.count, self.figures = written.read(), written.rows, written.figures
+        self._history = history
+
+    def earlier(self, *key: str) -> DataFrame:
+        """The history's rows with the batch's keys, read from the batch's partitions alone."""
+        if not self._history.exists():
+            return self.rows.limit(0)
+        keys = self.rows.select(*key)
+        return self._history.matching(keys, self.count, self.figures["partitions"])
+
+    def with_earlier(self, *key: str) -> DataFrame:
+        """The batch's rows, which are ``is_new``, and the earlier ones with their keys."""
+        return stack_labelled({True: self.rows, False: self.earlier(*key)}, "is_new")
+
+
+def looked_up(rows: DataFrame, count: int, lookup: DataFrame, key: str) -> DataFrame:
+    """At most ``count`` rows joined to a lookup, of which only their own keys get past the scan."""
+    return rows.join(restrict(lookup, rows.select(key), count), key)
 
 
 def added_up(table: StoredTable, increments: DataFrame, key: Sequence[str]) -> DataFrame:

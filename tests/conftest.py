@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from feira import build_session
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import awkward_tables, bearable_tables
 from tests.support.shops import write_shop
 
 
@@ -33,11 +33,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+class _Shops(dict):
+    """Only the cases on the usual shop need a folder of test data, and are skipped without one."""
+
+    def __missing__(self, name: str) -> Path:
+        pytest.skip(f"the {name} shop lies in TEST_DATA_DIR, which is not set")
+
+
 @pytest.fixture(scope="session")
 def shops(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     """Folders with a few thousand realistic orders, with every kind of odd row, and with none."""
-    return {
-        "usual": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
-        "awkward": write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_shop(tmp_path_factory.mktemp("empty")),
-    }
+    found = _Shops(
+        awkward=write_shop(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        bearable=write_shop(tmp_path_factory.mktemp("bearable"), **bearable_tables()),
+        empty=write_shop(tmp_path_factory.mktemp("empty")),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        found["usual"] = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return found

@@ -37,6 +37,9 @@ _ODD_NUMBER_TEXTS = [
     *["2147483648", "-2147483648.5", "9223372036854775808", "0" * 40 + "1", "9" * 400],
 ]
 
+# These tables are too broken for the whole flow's checks, unless it is told to accept anything.
+UNGATED = {"tolerance": 1.0, "most_incomplete": 1.0}
+
 
 @cache
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -44,6 +47,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     return _Maker(seed).tables()
 
 
+def bearable_tables() -> dict[str, list[dict]]:
+    """The same without the landed amounts that no report could show, and no gold table accepts."""
+    tables, absurd = awkward_tables(), [text for text in _ODD_NUMBER_TEXTS if len(text) > 16]
+
+    def is_absurd(record: dict) -> bool:
+        holds_one = any(number in (record["csv_text"] or "") for number in absurd)
+        return holds_one and record["dataset"] in ("items", "payments")
+
+    return {**tables, "landing_records": [r for r in tables["landing_records"] if not is_absurd(r)]}
+
+
 class _Maker(random.Random):
     def tables(self) -> dict[str, list[dict]]:
         self.order_ids, self.customer_ids = self.keys(420), self.keys(380)

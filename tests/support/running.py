@@ -1,14 +1,16 @@
-"""Running the cases of a test side by side, since a job on small tables leaves most cores idle."""
+"""Running the cases of a test side by side, and looking at what a job planned and did."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 @contextmanager
@@ -36,3 +38,48 @@ def physical_plan(frame: DataFrame) -> str:
 def files_in(folder: Path) -> dict[Path, int]:
     """Every file under the folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@dataclass
+class Work:
+    """What Spark's event log shows of some jobs: rows by what was done to them, and plan nodes."""
+
+    read: int = 0
+    shuffled: int = 0
+    written: int = 0
+    nodes: list[str] = field(default_factory=list)
+
+    def add(self, event: dict) -> None:
+        if metrics := event.get("Task Metrics"):
+            self.read += metrics["Input Metrics"]["Records Read"]
+            self.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.written += metrics["Output Metrics"]["Records Written"]
+        plans = [event["sparkPlanInfo"]] if event["Event"].endswith("SQLExecutionStart") else []
+        for plan in plans:
+            self.nodes.append(plan["simpleString"])
+            plans.extend(plan["children"])
+
+
+@contextmanager
+def logged_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Keep an event log in a new folder for the block; the figures are there once it has ended."""
+    folder.mkdir()
+    jvm, context, work = spark._jvm, spark._jsc.sc(), Work()
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(folder.as_uri()),
+        settings.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for line in (folder / "log").read_text().splitlines():
+        work.add(json.loads(line))

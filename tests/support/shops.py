@@ -14,6 +14,20 @@ from feira.sources.schemas import RAW_TABLES, SILVER_TABLES
 TABLES = {spec.name: spec for spec in SILVER_TABLES + RAW_TABLES}
 START = datetime(2017, 1, 1)
 
+# The tables that each streaming job follows; it takes the others as fixed.
+STREAMED_TABLES = {
+    "stream_category_revenue": ["order_items"],
+    "stream_customer_rfm": ["order_payments"],
+    "stream_delay_impact": ["orders_raw"],
+    "stream_feed_quality": ["orders_raw"],
+    "stream_incomplete_orders": [spec.name for spec in SILVER_TABLES[:4]],
+    "stream_orders_by_hour_state": ["orders_silver"],
+    "stream_outlier_alerts": ["landing_records"],
+    "stream_reviews_upsert": ["order_reviews"],
+    "stream_sales_mart": ["orders_silver", "order_items", "order_payments"],
+    "stream_vip_silence_alerts": ["orders_silver"],
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "smallint": pa.int16(),

@@ -7,14 +7,14 @@ from feira.errors import CheckFailed
 from feira.plans.end_to_end import raw_to_gold_run
 from feira.sources.folders import Folder
 from feira.sources.tables import StoredTable
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import UNGATED, bearable_tables
 from tests.support.compare import assert_same, expected
 from tests.support.running import files_in
-from tests.support.shops import deliver, landed
+from tests.support.shops import day, deliver, landed, paid_orders
 
 
 def test_the_flow_takes_in_what_is_new_and_stops_at_a_failed_check(spark, tmp_path):
-    shop, work = deliver(tmp_path / "shop", **awkward_tables()), tmp_path / "work"
+    shop, work = deliver(tmp_path / "shop", **bearable_tables()), tmp_path / "work"
 
     def table(name):
         return StoredTable(Folder(spark, work / name))
@@ -23,7 +23,7 @@ def test_the_flow_takes_in_what_is_new_and_stops_at_a_failed_check(spark, tmp_pa
         items = read_table(spark, work / "silver/order_items")
         assert_same(items, expected("items_silver_merge", shop))
 
-    report = raw_to_gold_run(spark, shop, work)
+    report = raw_to_gold_run(spark, shop, work, **UNGATED)
     sizes = {(row.layer, row.table_name): row.row_count for row in report.collect()}
     assert_items_are_merged()
     orders = read_table(spark, work / "silver/orders_silver")
@@ -58,3 +58,28 @@ def test_the_flow_takes_in_what_is_new_and_stops_at_a_failed_check(spark, tmp_pa
     assert_items_are_merged()
     assert table("checks/orphan_reconciliation").commits == 2
     assert table("marts/sales_mart").commits == 1
+
+
+def test_a_load_writes_only_what_it_reaches_and_a_bad_one_is_refused(spark, tmp_path):
+    tables = paid_orders(*[(f"person{n % 9}", day(n), 1.0 + n) for n in range(30)])
+    nothing = dict.fromkeys(["order_reviews", "orders_raw", "landing_records"], [])
+    shop, work = deliver(tmp_path / "shop", **tables, **nothing), tmp_path / "work"
+    raw_to_gold_run(spark, shop, work)
+    assert ("payment_sequential", "int") in read_table(spark, work / "silver/order_payments").dtypes
+    assert ("order_item_id", "double") in read_table(spark, work / "silver/order_items").dtypes
+
+    before = files_in(work)
+    deliver(shop, landing_records=landed("items", "o1,2,p,s,,5.00,1.00"))
+    raw_to_gold_run(spark, shop, work)
+    written = {path.relative_to(work).parts for path in files_in(work).keys() - before}
+    assert {path[2] for path in written if path[:2] == ("silver", "staged")} == {"order_items"}
+    assert not {path for path in written if path[0] in ("models", "quarantine") or "rfm" in path}
+    mart = read_table(spark, work / "marts/sales_mart").collect()
+    assert sum(order.total_itens_comprados for order in mart) == 31
+
+    unlisted = [f"o{n},3,unlisted,s,,5.00,1.00" for n in range(9)]
+    deliver(shop, landing_records=landed("items", *unlisted, file=2))
+    with pytest.raises(CheckFailed, match="refused for items_products"):
+        raw_to_gold_run(spark, shop, work)
+    assert read_table(spark, work / "silver/order_items").count() == 31
+    assert read_table(spark, work / "silver/staged/order_items").count() == 40

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feira.functions import text
@@ -80,7 +81,13 @@ def test_months_follow_the_calendar_year(check):
 
 def test_narrowing_rounds_to_even_and_never_wraps(check):
     check(lambda v: retyped(v, "double", "int"), {2.5: 2, 2.7: 3, -3.5: -4, 3e9: None}, "double")
-    check(as_int, {2**31 - 1: 2**31 - 1, 2**31: None}, "bigint")
+
+
+def test_a_count_beyond_32_bits_stops_the_job_unless_counts_are_wide(check):
+    check(as_int, {2**31 - 1: 2**31 - 1, None: None}, "bigint")
+    check(lambda count: as_int(count, wide=True), {2**31: 2**31}, "bigint")
+    with pytest.raises(PySparkException, match="does not fit 32 bits: 2147483648"):
+        check(as_int, {2**31: None}, "bigint")
 
 
 def test_moments_have_exactly_one_spelling(check):

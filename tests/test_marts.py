@@ -110,7 +110,7 @@ def test_marts_can_be_queried_as_views(spark, shops):
 def with_faulty_summary(monkeypatch, fault):
     """Make the last of the counting marts come out wrong."""
 
-    def basket_size_summary(spark, source):
+    def basket_size_summary(spark, source, wide_counts):
         return marts.basket_size_summary(spark, source).withColumn("total_pedidos", F.expr(fault))
 
     faulty = replace(MARTS["basket_size_summary"], build=basket_size_summary)
@@ -141,3 +141,12 @@ def test_marts_that_disagree_are_not_published(spark, shops, tmp_path, monkeypat
         marts.count_marts_rebuild(spark, shops["empty"], tmp_path)
     with pytest.raises(FileNotFoundError):
         read_table(spark, tmp_path / "marts/count_marts/delay_impact")
+
+
+def test_counts_can_be_stored_in_64_bits(spark, shops, tmp_path):
+    report = marts.count_marts_rebuild(spark, shops["awkward"], tmp_path, wide_counts=True)
+    narrow = expected("count_marts_rebuild", shops["awkward"]).rows
+    assert sorted(report.collect()) == sorted((*row[:3], False) for row in narrow)
+    for mart in COUNT_MARTS:
+        types = dict(read_table(spark, tmp_path / "marts/count_marts" / mart.name).dtypes)
+        assert {types[name] for name in mart.counts} == {"bigint"}

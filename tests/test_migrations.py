@@ -16,11 +16,8 @@ from tests.support.shops import write_shop
 
 
 def published_type(spark, work, spec, columns):
-    """The one type that the columns have in the published table; None if there is none."""
-    try:
-        table = read_table(spark, work / "migrations" / spec.name / "in_force")
-    except FileNotFoundError:
-        return None
+    """The one type that the columns have in the published table."""
+    table = read_table(spark, work / "migrations" / spec.name / "in_force")
     (kind,) = {kind for name, kind in table.dtypes if name in columns}
     return kind
 
@@ -41,7 +38,7 @@ def test_only_marts_that_use_a_column_depend_on_it():
     assert item_marts_using(ITEM_NUMBERS) == list(ITEM_MARTS)
 
 
-@pytest.mark.parametrize(("number", "lost", "kind"), [(2**31 - 1, 0, "int"), (2**31, 1, None)])
+@pytest.mark.parametrize(("number", "lost", "kind"), [(2**31 - 1, 0, "int"), (2**31, 1, "bigint")])
 def test_payment_counts_are_narrowed_only_if_they_fit(spark, tmp_path, number, lost, kind):
     payments = [{"order_id": "o", "payment_sequential": number}, {"order_id": "o"}]
     shop = write_shop(tmp_path / "shop", order_payments=payments)
@@ -52,7 +49,9 @@ def test_payment_counts_are_narrowed_only_if_they_fit(spark, tmp_path, number, l
     assert read_table(spark, losses).count() == lost
 
 
-@pytest.mark.parametrize(("weight", "kind"), [(9, "int"), (2**40, "double"), (2**53 + 1, None)])
+@pytest.mark.parametrize(
+    ("weight", "kind"), [(9, "int"), (2**40, "double"), (2**53 + 1, "bigint")]
+)
 def test_the_last_lossless_stage_of_the_round_trip_is_in_force(spark, tmp_path, weight, kind):
     products = [{"product_id": "p", "product_weight_g": weight}]
     shop = write_shop(tmp_path / "shop", products_silver=products)

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from feira.operators import joins
 from feira.operators.frames import latest_per_key, rows_per_key, small_frame
-from feira.operators.joins import join_lookup, prefilter
+from feira.operators.joins import join_lookup, join_optional, restrict
 from feira.operators.profiles import compare_profiles, profile
-from feira.operators.quantiles import exact_quantiles, median_by
+from feira.operators.quantiles import exact_quantiles, quantiles_by
 from feira.operators.ranking import with_position
 from tests.support.compare import assert_same
 from tests.support.running import physical_plan
@@ -55,10 +55,12 @@ def test_a_column_without_values_has_no_quantiles(spark):
     assert exact_quantiles(frame, ["a", "b"], [0.5]) == {"a": [None], "b": [4]}
 
 
-def test_medians_by_group_are_exact(spark):
+def test_quantiles_by_group_are_exact(spark):
     frame = skewed_facts(spark).selectExpr("key", "IF(id % 7 > 0, id * 37 % 999 / 99 - 3, NULL) v")
-    wanted = frame.groupBy("key").agg(F.median("v").alias("median"))
-    assert_same(median_by(frame, "key", "v", "median"), wanted)
+    fractions = {"least": 0.0, "q1": 0.25, "median": 0.5, "p90": 0.9, "greatest": 1.0}
+    figures = [F.percentile("v", fraction).alias(name) for name, fraction in fractions.items()]
+    wanted = frame.groupBy("key").agg(*figures)
+    assert_same(quantiles_by(frame, "key", "v", **fractions), wanted)
 
 
 def test_positions_run_on_across_tasks(no_broadcasts):
@@ -88,10 +90,26 @@ def test_a_lookup_is_broadcast_only_if_its_files_are_small(no_broadcasts, tmp_pa
     assert "Broadcast" not in physical_plan(join_lookup(facts, stored, "key"))
 
 
-def test_only_a_small_batch_filters_a_table_at_the_scan(spark):
-    table, batch = lookup_rows(spark), small_frame(spark, [("7",), ("7",)], "key string")
-    assert prefilter(table, batch, 2, "key").collect() == [("7", 14)]
-    assert prefilter(table, batch, 10**9, "key") is table
+@pytest.mark.parametrize("count", [3, 10**9])
+def test_the_size_of_a_batch_chooses_only_how_a_table_is_cut_down(no_broadcasts, count):
+    table = small_frame(no_broadcasts, [(1, None), (None, 1), (1, 1), (2, 2)], "a int, b int")
+    keys = small_frame(no_broadcasts, [(1, None), (2, 2), (2, 2)], "a int, b int")
+    restricted = restrict(table, keys, count)
+    assert sorted(restricted.collect()) == [(1, None), (2, 2)]
+    assert ("Broadcast" in physical_plan(restricted)) == (count == 3)
+
+
+def test_evenly_spread_keys_are_not_salted(no_broadcasts):
+    facts = no_broadcasts.range(300_000).selectExpr("string(id % 500) AS key")
+    assert "INSET" not in physical_plan(join_lookup(facts, lookup_rows(no_broadcasts), "key"))
+
+
+def test_facts_without_a_key_match_nothing_and_are_spread(no_broadcasts):
+    facts = no_broadcasts.range(4000).selectExpr("string(id)", "IF(id = 9, '7', NULL) AS key")
+    joined = join_optional(facts, lookup_rows(no_broadcasts), "key", "id")
+    assert joined.dropna(thresh=2).collect() == [("9", "7", 14)]
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 and max(per_task) < 1000
 
 
 def test_old_versions_are_dropped_before_the_shuffle(spark):

@@ -47,7 +47,7 @@ def test_no_pairs_no_python_and_no_table_in_one_task(plan_of, job):
         assert "partial_" in feeding_one_task
 
 
-@pytest.mark.parametrize("name", sorted(set(MARTS) - {"product_price_distribution"}))
+@pytest.mark.parametrize("name", MARTS)
 def test_a_mart_reads_just_the_item_columns_that_it_declares(shop, name):
     plan = physical_plan(MARTS[name].build(shop.spark, shop))
     assert columns_read(plan, "order_items") - {"order_id"} == set(MARTS[name].item_columns)
@@ -55,7 +55,7 @@ def test_a_mart_reads_just_the_item_columns_that_it_declares(shop, name):
 
 def test_the_sales_mart_shuffles_each_table_once_and_the_orders_twice(shop):
     plan = physical_plan(marts.sales_analytics(shop.spark, shop))
-    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)#", plan)
     assert sorted(keys) == ["customer_id"] * 2 + ["order_id"] * 3
     assert "LeftOuter" not in plan
 

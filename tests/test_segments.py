@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 
 from feira import read_table
+from feira.errors import CheckFailed
 from feira.operators import clustering
 from feira.operators.frames import small_frame
 from feira.operators.seeding import Grid
@@ -209,3 +210,10 @@ def test_no_customers_give_no_rows(spark, shops, job):
 def test_without_customers_the_fixed_centres_stay(spark, shops):
     rows = segments.rfm_kmeans_fixed_start(spark, shops["empty"]).collect()
     assert [row[1:] for row in rows] == [(0, *start) for start in STARTING_PROFILES.values()]
+
+
+def test_a_fit_that_has_not_settled_is_not_returned(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 1)
+    monkeypatch.setattr(Grid, "starting_centres", lambda *_: np.array([[0.0], [0.1]]))
+    with pytest.raises(CheckFailed, match="not settled after 1 passes"):
+        clustering.fit_kmeans(spark.range(100).selectExpr("id / 10 AS x"), [2])

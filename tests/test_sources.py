@@ -65,7 +65,7 @@ def test_a_table_that_was_never_published_cannot_be_read(folder):
 
 
 def test_a_keyed_table_follows_a_dictionary_through_many_batches(spark, folder):
-    dice, table, model = random.Random(0), KeyedTable(folder, ["key"]), {}
+    dice, table, model = random.Random(0), KeyedTable(folder, ["key"], "string(key <=> 1)"), {}
     for number in range(19):
         keys = dice.sample([None, *range(25)], 20 if number == 0 else 2)
         rows = [(key, number, dice.random() < 0.3) for key in keys]
@@ -75,10 +75,32 @@ def test_a_keyed_table_follows_a_dictionary_through_many_batches(spark, folder):
     assert len(table.parts) < 19
     assert set(read_table(spark, folder).collect()) == wanted
     some = small_frame(spark, [(None,), (1,), (2,)], "key int")
-    assert set(table.lookup(some).collect()) == {row for row in wanted if row[0] in (None, 1, 2)}
-    table.compact()
-    assert len(table.parts) == 1
-    assert sorted(map(tuple, table.read().collect()), key=repr) == sorted(wanted, key=repr)
+    found = table.matching(some, 3).where(f"NOT {REMOVED}").drop(REMOVED)
+    assert set(found.collect()) == {row for row in wanted if row[0] in (None, 1, 2)}
+    assert table.rows == len(wanted)
+
+
+def test_forty_small_batches_never_rewrite_the_base_and_none_is_forgotten(spark, folder):
+    table = StoredTable(folder, "string(id % 2)")
+    table.append(spark.range(1000), "batch: 0")
+    (base,) = table.parts
+    for number in range(1, 41):
+        table.append(spark.range(1, numPartitions=1), f"batch: {number}")
+    assert table.partitions["1"] == {base: 500}
+    assert table.partitions["0"][base] == 500 and len(table.partitions["0"]) < 16
+    assert table.batches == ["batch: 40"]
+    table.append(spark.range(7), "batch: 3")
+    assert table.rows == table.read().count() == 1040
+
+
+def test_a_key_that_moves_between_partitions_is_in_one_at_a_time(spark, folder):
+    table = KeyedTable(folder, ["id"], "place")
+    table.upsert(spark.range(3).selectExpr("id", "'home' AS place"), "batch: 0")
+    for number, place in enumerate(["away", "home"] * 5, 1):
+        moved = small_frame(spark, [(1, place)], "id bigint, place string")
+        table.upsert(moved, f"batch: {number}", table.matching(moved.select("id"), 1))
+        assert sorted(table.read().collect()) == [(0, "home"), (1, place), (2, "home")]
+    assert read_table(spark, folder, ["away"]).isEmpty()
 
 
 def test_the_size_of_a_folder_is_that_of_its_files(folder):

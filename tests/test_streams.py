@@ -5,29 +5,15 @@ from datetime import datetime
 
 import pytest
 
-from feira import streaming
+from feira import read_table, streaming
+from feira.__main__ import main
 from feira.errors import CheckFailed
 from feira.jobs import JOBS
 from feira.operators import joins
-from feira.operators.frames import small_frame
-from feira.sources.folders import Folder
-from feira.streaming.totals import BatchLog
 from tests.support.awkward import awkward_tables
 from tests.support.compare import Result, assert_same, expected
-from tests.support.running import physical_plan, side_by_side
-from tests.support.shops import day, deliver, paid_orders, write_shop
-
-STREAMED_TABLES = {
-    "stream_category_revenue": ["order_items"],
-    "stream_customer_rfm": ["order_payments"],
-    "stream_delay_impact": ["orders_raw"],
-    "stream_feed_quality": ["orders_raw"],
-    "stream_orders_by_hour_state": ["orders_silver"],
-    "stream_outlier_alerts": ["landing_records"],
-    "stream_reviews_upsert": ["order_reviews"],
-    "stream_sales_mart": ["orders_silver", "order_items", "order_payments"],
-    "stream_vip_silence_alerts": ["orders_silver"],
-}
+from tests.support.running import side_by_side
+from tests.support.shops import STREAMED_TABLES, day, deliver, paid_orders, write_shop
 
 
 @pytest.fixture(scope="module")
@@ -65,19 +51,15 @@ def test_batches_too_large_to_broadcast_give_the_same(spark, shops, monkeypatch,
     assert_same(JOBS[job](spark, shops["awkward"]), expected(job, shops["awkward"]))
 
 
-def test_a_large_batch_reads_only_its_own_periods_of_the_log(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    log = BatchLog(Folder(spark, tmp_path))
-
-    def earlier_rows(batch, *rows):
-        new = small_frame(spark, rows, "key int, month string")
-        return log.with_history(new, batch, "key", "month").where("NOT is_new").select("key")
-
-    assert earlier_rows("a", (1, "2017-01"), (2, "2017-02"), (3, None)).isEmpty()
-    february = earlier_rows("b", (2, "2017-02"))
-    assert february.collect() == [(2,)]
-    assert "EqualTo(month,2017-02)" in physical_plan(february)
-    assert earlier_rows("c", (3, None)).collect() == [(3,)]
+def test_a_stream_follows_a_catalog_table_from_the_command_line(spark, shops, tmp_path):
+    reviews = spark.read.parquet(str(shops["awkward"] / "order_reviews.parquet"))
+    spark.sql("CREATE NAMESPACE followed")
+    for turn in range(3):
+        arriving = reviews.where(f"pmod(hash(review_id, updated_at), 2) = {turn}")
+        arriving.write.saveAsTable("followed.order_reviews", mode="append")
+        main(["run", "stream_reviews_upsert", "--namespace", "followed", "--work", str(tmp_path)])
+    current = read_table(spark, tmp_path / "streams/reviews/current")
+    assert_same(current, expected("stream_reviews_upsert", shops["awkward"]))
 
 
 def test_a_repeat_is_recognised_on_a_day_that_old_calendars_lack(spark, tmp_path):
