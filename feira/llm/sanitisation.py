@@ -118,7 +118,8 @@ def disclosures(texts: DataFrame, mentions: DataFrame) -> DataFrame:
     pairs = pairs.join(in_texts.agg(F.sum("copies").alias("beside")), ["entity", "term"])
     entities = mentions.groupBy("entity").agg(contexts).toDF("entity", "mentioned")
     terms = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
-    terms = terms.join(near.select("term").distinct(), "term", "left_semi")
+    # Catalyst would move a semi join below the count, and so shuffle every term of every text.
+    terms = terms.join(near.select("term").distinct(), "term")
 
     prior = F.col("mentioned") / (F.col("mentioned") + texts.count())
     posterior = F.expr("contexts / (contexts + greatest(count - beside, 0))")
