@@ -26,15 +26,18 @@ _SALTS = 1000
 _ESTIMATED_ON = 0.01
 
 
-def join_lookup(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: int | None = None
+) -> DataFrame:
     """Join many facts to a lookup with one row per key, however hot some keys are.
 
-    The lookup has to stem from one table, and is broadcast if that table's files hold at most
-    ``BROADCAST_BYTES``. Otherwise the hot keys are salted: their facts are spread over many tasks
-    and their lookup rows are repeated in each. Finding them takes a pass over the facts' keys, so
-    ``facts`` should be little more than a scan. ``how`` is "inner" or "left".
+    The lookup is broadcast if its ``size`` in memory is at most ``BROADCAST_BYTES``. Without a size
+    it has to stem from one table, whose files are measured. Otherwise the hot keys are salted:
+    their facts are spread over many tasks and their lookup rows are repeated in each. Finding them
+    takes a pass over the facts' keys, so ``facts`` should be little more than a scan. ``how`` is
+    "inner" or "left".
     """
-    if _files_fit(lookup, BROADCAST_BYTES):
+    if _files_fit(lookup, BROADCAST_BYTES) if size is None else size <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), key, how)
     is_hot = F.col(key).isin(_hot_keys(facts, key))
     # Unlike a hash of the row, the number of its partition also spreads identical rows.

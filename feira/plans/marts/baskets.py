@@ -150,5 +150,5 @@ def _with_listed_items(shop: Shop, **measures: str) -> DataFrame:
 
 def _paid_carts(carts: DataFrame) -> DataFrame:
     """The orders with a customer and a payment, with the totals of their catalogued items."""
-    paid = carts.where("has_customer AND has_payments AND listed IS NOT NULL")
+    paid = carts.where("has_customer AND has_payments AND listed.units IS NOT NULL")
     return paid.drop("units", "goods_cents").select("*", "listed.*")

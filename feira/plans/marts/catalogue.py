@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 
@@ -37,6 +38,11 @@ class Mart:
         """The name under which the mart is stored."""
         return self.build.__name__
 
+    @property
+    def wide_schema(self) -> str:
+        """The schema with counts of 64 bits."""
+        return re.sub(rf"\b({'|'.join(self.counts)}) int\b", r"\1 bigint", self.schema)
+
     def view(self, shop: Shop) -> DataFrame:
         """The mart as one query, which holds no figure that was computed beforehand."""
         return self.live(shop) if self.live else self.build(shop.spark, shop)
@@ -101,6 +107,7 @@ ITEM_MARTS = (
         products.product_price_distribution,
         "media double, mediana double, q1 double, q3 double, minimo double, maximo double",
         item_columns=("product_id", "price"),
+        live=products.live_price_distribution,
     ),
 )
 

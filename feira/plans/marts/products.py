@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.functions.money import to_money
-from feira.operators.quantiles import APPROXIMATE_ACCURACY, quantiles_by
+from feira.operators.frames import small_frame
+from feira.operators.quantiles import APPROXIMATE_ACCURACY, exact_quantiles, quantiles_by
 from feira.plans.marts.outliers import ItemFences
 from feira.plans.orders import categorised_items, category_measures
 from feira.plans.rules import is_delivered
+from feira.sources.parquet import materialize
 from feira.sources.schemas import ITEMS, ORDERS, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
 
@@ -64,9 +66,26 @@ def category_revenue_without_outliers(spark: SparkSession, source: Source) -> Da
 
 def product_price_distribution(spark: SparkSession, source: Source) -> DataFrame:
     """Mean, exact quartiles and range of the products' prices; best-sellers weigh no more."""
-    prices = _product_prices(open_shop(spark, source).table(ITEMS)).withColumn("all", F.lit(True))
+    prices = materialize(
+        _product_prices(open_shop(spark, source).table(ITEMS)).select("price"),
+        mean="avg(price)",
+        least="min(price)",
+        greatest="max(price)",
+    )
+    q1, median, q3 = exact_quantiles(prices.read(), ["price"], _QUARTILES)["price"]
+    figures = prices.figures
+    return small_frame(
+        spark,
+        [(figures["mean"], median, q1, q3, figures["least"], figures["greatest"])],
+        "media double, mediana double, q1 double, q3 double, minimo double, maximo double",
+    )
+
+
+def live_price_distribution(shop: Shop) -> DataFrame:
+    """``product_price_distribution`` as a single query, so that it follows a changing table."""
+    prices = _product_prices(shop.table(ITEMS))
     fractions = {"mediana": 0.5, "q1": 0.25, "q3": 0.75, "minimo": 0, "maximo": 1}
-    spread = quantiles_by(prices, "all", "price", **fractions)
+    spread = quantiles_by(prices.unpivot([], "price", "of", "value"), "of", "value", **fractions)
     one_row = spread.agg(*[F.max(name).alias(name) for name in fractions])
     return one_row.select(prices.agg(F.avg("price")).scalar().alias("media"), "*")
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -76,7 +75,7 @@ def count_marts_rebuild(
 
     def store(mart: Mart) -> None:
         if not release.table(mart.name).exists():
-            schema = re.sub(r"\bint\b", "bigint", mart.schema) if wide_counts else mart.schema
+            schema = mart.wide_schema if wide_counts else mart.schema
             _store(release, mart.name, mart.build(spark, shop, wide_counts=wide_counts), schema)
 
     # Five of the marts start from one of these two, and Spark finds them in its cache.

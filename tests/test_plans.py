@@ -55,7 +55,7 @@ def test_a_mart_reads_just_the_item_columns_that_it_declares(shop, name):
 
 def test_the_sales_mart_shuffles_each_table_once_and_the_orders_twice(shop):
     plan = physical_plan(marts.sales_analytics(shop.spark, shop))
-    keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)#", plan)
+    keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\(|_right_)?(\w+)#", plan)
     assert sorted(keys) == ["customer_id"] * 2 + ["order_id"] * 3
     assert "LeftOuter" not in plan
 
