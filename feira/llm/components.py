@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.corpus import stored
-from feira.sources.parquet import materialize
+from feira.sources.parquet import Written, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -38,5 +38,5 @@ def with_root(frame: DataFrame, roots: DataFrame, node: str, name: str) -> DataF
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _least_neighbours(edges: DataFrame):
+def _least_neighbours(edges: DataFrame) -> Written:
     return materialize(edges.groupBy("node").agg(F.min("root").alias("least")))

@@ -25,6 +25,9 @@ T = TypeVar("T")
 # Tasks work on this much text at a time, which bounds their memory whatever Spark hands them.
 PORTION_BYTES = 1 << 20
 
+# What a broadcast row takes beside its values.
+_ROW_BYTES = 32
+
 
 def text_portions(
     batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
@@ -66,16 +69,25 @@ def text_key() -> Column:
     return F.unhex(F.substring(F.sha2("text", 256), 1, 32))
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join documents to what was found out about some of them, which has one row per ``key``.
+
+    The findings are stored and measured uncompressed. The texts stay where they are if that is
+    small enough to broadcast; otherwise they are shuffled, with hot keys spread over many tasks.
+    """
+    size = f"coalesce(sum({_ROW_BYTES} + octet_length(to_json(struct(*)))), 0)"
+    written = materialize(findings, size=size)
+    return join_lookup(docs, written.read(), key, how, written.figures["size"])
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> tuple[DataFrame, str]:
     """Give each document what ``facts`` holds under its text's ``key``, or null.
 
-    ``facts`` is a stored table with one row per key and one more column, which is added under the
-    returned name. The texts stay where they are if the table's files are small enough to
-    broadcast; otherwise they are shuffled, with large groups of copies spread over many tasks.
+    ``facts`` has one row per key and one more column, which is added under the returned name.
     """
     key, name = unused_name(docs, "text_key"), unused_name(docs, "facts")
     lookup = facts.select("key", *facts.drop("key").columns).toDF(key, name)
-    return join_lookup(docs.withColumn(key, text_key()), lookup, key, "left").drop(key), name
+    return join_findings(docs.withColumn(key, text_key()), lookup, key, "left").drop(key), name
 
 
 def stored(frame: DataFrame) -> DataFrame:

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, lists, merge_spans, owners, ranges, sliding_minimum
-from feira.llm.corpus import stored, text_key, with_computed, with_facts
+from feira.llm.corpus import join_findings, stored, text_key, with_computed, with_facts
 from feira.llm.texts import ALPHANUMERIC, Texts, Words
-from feira.operators.joins import join_lookup
 
 # A seed is a fingerprint of an item with all words that a window around it can reach: ``before``
 # of them precede its ``gram`` words, and ``needed`` consecutive ones make a match.
@@ -47,11 +46,11 @@ def find_contamination(
 
     prints = with_computed(docs.select("text"), partial(_fingerprints, widths), "own array<bigint>")
     keyed = prints.select(text_key().alias("key"), "own")
-    wanted = stored(seeds.select("fingerprint").distinct())
+    wanted = seeds.select("fingerprint").distinct()
     posted = keyed.selectExpr("key", "explode(own) AS fingerprint")
-    met = join_lookup(posted, wanted, "fingerprint").distinct().join(seeds, "fingerprint")
+    met = join_findings(posted, wanted, "fingerprint").distinct().join(seeds, "fingerprint")
     by_text = met.groupBy("key").agg(F.collect_list(F.struct(*seeds.columns)).alias("seeds"))
-    joined, name = with_facts(docs, stored(by_text))
+    joined, name = with_facts(docs, by_text)
     result = (
         "n_words bigint, n_hit bigint, hit_spans array<struct<start: int, end: int>>, "
         "items array<string>"

@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, lists, owners, portions, ranges
 from feira.llm.components import connected_components, with_root
-from feira.llm.corpus import stored, text_portions, with_computed
+from feira.llm.corpus import join_findings, stored, text_portions, with_computed
 from feira.llm.parcels import SHARD_RECORDS, records_with_shared_keys
 from feira.llm.partenum import ShingleSets, signatures
 from feira.llm.texts import Texts
 from feira.operators.frames import latest_per_key
-from feira.operators.joins import join_lookup
 from feira.sources.parquet import materialize
 
 _SIGNING_BYTES = 4 << 20
@@ -61,7 +60,7 @@ def group_near_duplicates(
 
     # An id that is a copy through one of its texts may still stand for another.
     spared = copies.select("doc_id").subtract(firsts.select("first")).selectExpr("*", "1 AS copy")
-    originals = join_lookup(docs.dropna(), stored(spared), "doc_id", "left").where("copy IS NULL")
+    originals = join_findings(docs.dropna(), spared, "doc_id", "left").where("copy IS NULL")
     signed = records_with_shared_keys(
         originals,
         partial(_sign, words, percent),
@@ -69,7 +68,7 @@ def group_near_duplicates(
         members.figures["shingles"],
     )
     buckets = _with_enough_signatures(stored(signed))
-    candidates = join_lookup(docs, stored(buckets.select("doc_id").distinct()), "doc_id")
+    candidates = join_findings(docs, buckets.select("doc_id").distinct(), "doc_id")
     shingled = with_computed(candidates, partial(_shingle, words), "shingles array<bigint>")
     sets = stored(shingled.select("doc_id", "shingles").where("size(shingles) > 0").distinct())
 
@@ -91,7 +90,7 @@ def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80)
     counted = grouped.groupBy("doc_id", F.expr("doc_id = component_id AS first")).count()
     unusual = stored(counted.where("count > 1 OR NOT first").drop("count"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = join_lookup(rows, unusual, "doc_id", "left")
+    marked = join_findings(rows, unusual, "doc_id", "left")
     kept = marked.where("first IS NULL")
     if not unusual.where("first").isEmpty():
         kept = kept.union(latest_per_key(marked.where("first"), ["doc_id"], "row.text"))

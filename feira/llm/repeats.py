@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, task_bytes: int = 1 <<
     texts = docs.select(F.col("text").cast("binary")).where(F.length("text") >= length)
     spans = _repeated_spans(texts, length, grams, task_bytes)
     by_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined, name = with_facts(docs, stored(by_text))
+    joined, name = with_facts(docs, by_text)
     result = f"n_bytes bigint, n_removed bigint, removed_spans {_SPANS}, kept binary"
     return with_computed(joined, _cut_out, result, name).drop(name)
 
@@ -124,7 +124,7 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     """The distinct rows (bucket, crowded, text) for some places in the texts."""
     places = F.collect_list(F.struct("place.start", "place.end", "bucket", "crowded"))
     by_text = wanted.groupBy(F.col("place.key").alias("key")).agg(places.alias("places"))
-    joined, name = with_facts(texts, stored(by_text))
+    joined, name = with_facts(texts, by_text)
 
     def compute(own: Texts, places: pa.Array) -> list:
         pairs = zip(own.each(), places.to_pylist())

@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.llm.corpus import stored, text_key, with_facts
+from feira.llm.corpus import join_findings, stored, text_key, with_facts
 from feira.operators.frames import stack
-from feira.operators.joins import join_lookup
 
 # The entities by kind. The guards at the front and the possessive repeats change no match; they
 # keep the search linear and off the stack in very long runs of letters or digits.
@@ -69,17 +68,17 @@ def sanitise(
     risky = beside.select("key", "term", "disclosure")
     removable = risks.where(F.col("disclosure") >= remove_from)
     confirmed = removable.where(F.col("contexts") >= min_contexts)
-    everywhere = stored(confirmed.groupBy("term").agg(F.max("disclosure").alias("disclosure")))
-    if not everywhere.isEmpty():
+    everywhere = confirmed.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
+    if not confirmed.isEmpty():
         keyed = texts.withColumn("key", text_key())
         terms = keyed.select("key", F.explode(_terms("text")).alias("term"))
-        risky = risky.unionByName(join_lookup(terms, everywhere, "term"))
+        risky = risky.unionByName(join_findings(terms, everywhere, "term"))
     risky = stored(risky.groupBy("key", "term").agg(F.max("disclosure").alias("disclosure")))
 
     mask = F.concat(F.lit("["), F.upper("kind"), F.lit("]")).alias("substitute")
     edits = mentions.select("key", "kind", *_PLACE, mask)
     edits = edits.unionByName(_term_edits(texts, risky, remove_from))
-    joined, name = with_facts(docs, stored(_edits_by_text(edits, [*patterns, "term"])))
+    joined, name = with_facts(docs, _edits_by_text(edits, [*patterns, "term"]))
     spans = F.expr(f"coalesce(transform({name}, e -> struct(e.kind, e.start, e.end)), array())")
     rewritten = F.when(F.isnull(name), F.col("text")).otherwise(_rewrite(F.col(name)))
     return joined.withColumns({"spans": spans, "sanitised": rewritten}).drop(name)
@@ -181,7 +180,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 def _term_edits(texts: DataFrame, risky: DataFrame, remove_from: float) -> DataFrame:
     """Every occurrence of the risky terms (key, term, disclosure), with what takes its place."""
-    keys = stored(risky.select("key", F.lit(True).alias("is_risky")).distinct())
+    keys = risky.select("key", F.lit(True).alias("is_risky")).distinct()
     joined, name = with_facts(texts, keys)
     touched = joined.where(F.col(name)).select("text").distinct().withColumn("key", text_key())
     terms = _locate(touched, _TERM).withColumn("term", F.lower("value"))
