@@ -1,9 +1,9 @@
 """Sorted arrays of 64-bit hashes with values, in Arrow files that workers map into memory.
 
-The upper half of a hash picks a slot, for which a directory lists a stretch of about eight sorted
-lower halves; an absent hash is mistaken for one of them about twice in a billion lookups. Values
-are counts and mostly alike, so an entry only names its row in a table of the distinct ones. That
-makes about six bytes an entry, and a lookup touches three pages.
+The upper half of a hash picks a slot, for which a directory lists a stretch of about sixteen sorted
+keys. A key is the whole hash or just its lower half, which an absent hash matches four times in a
+billion lookups. Values are counts and mostly alike, so an entry only names its row in a table of
+the distinct ones. That makes about six bytes an entry, and a lookup touches three pages.
 """
 
 from __future__ import annotations
@@ -18,27 +18,27 @@ from pyarrow import fs
 
 from feira.llm.arrays import bounds_of, hash_rows, lists
 
-_SLOT_ENTRIES = 8
+_SLOT_ENTRIES = 16
 
 
 class HashArray(NamedTuple):
     """A read-only map from hashes to rows of integers."""
 
     directory: np.ndarray
-    halves: np.ndarray
+    keys: np.ndarray
     codes: np.ndarray
     values: np.ndarray
 
     @classmethod
-    def of(cls, hashes: np.ndarray, values: np.ndarray) -> HashArray:
+    def of(cls, hashes: np.ndarray, values: np.ndarray, key_type: type = np.uint32) -> HashArray:
         """From distinct hashes and their values (field, entry)."""
         slots = len(hashes) // _SLOT_ENTRIES + 1
-        slot, halves = _split(hashes, slots)
-        order = np.argsort(slot << 32 | halves, kind="stable")
+        slot, keys = _slot_of(hashes, slots), hashes.astype(key_type)
+        order = np.argsort(keys if key_type is np.uint64 else slot << 32 | keys, kind="stable")
         _, first, codes = np.unique(hash_rows(values), return_index=True, return_inverse=True)
         return cls(
             bounds_of(np.bincount(slot, minlength=slots)).astype(np.uint32),
-            halves[order],
+            keys[order],
             codes[order].astype(np.min_scalar_type(len(first))),
             values[:, first].ravel().astype(np.int64),
         )
@@ -66,12 +66,12 @@ class HashArray(NamedTuple):
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The entry of each hash, or -1; all binary searches advance together."""
-        slot, halves = _split(hashes, len(self.directory) - 1)
+        slot, keys = _slot_of(hashes, len(self.directory) - 1), hashes.astype(self.keys.dtype)
         low, end = self.directory[slot].astype(np.int64), self.directory[slot + 1]
         for bit in reversed(range(int((end - low).max(initial=0)).bit_length())):
             probe = low + ((1 << bit) - 1)
-            low += ((probe < end) & (self.halves.take(probe, mode="clip") < halves)) * (1 << bit)
-        return np.where((low < end) & (self.halves.take(low, mode="clip") == halves), low, -1)
+            low += ((probe < end) & (self.keys.take(probe, mode="clip") < keys)) * (1 << bit)
+        return np.where((low < end) & (self.keys.take(low, mode="clip") == keys), low, -1)
 
     def values_at(self, entries: np.ndarray, fields: int) -> np.ndarray:
         """The values (field, entry) of some entries, and zeros for -1."""
@@ -84,5 +84,5 @@ def mounted_path(url: str) -> str | None:
     return {"": url, "file": parts.path}.get(parts.scheme)
 
 
-def _split(hashes: np.ndarray, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    return ((hashes >> 32) * slots >> 32).view(np.int64), hashes.astype(np.uint32)
+def _slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
+    return ((hashes >> 32) * slots >> 32).view(np.int64)

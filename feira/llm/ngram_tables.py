@@ -171,7 +171,7 @@ def _count_words(texts: DataFrame, layout: Layout) -> int:
         records = unpack(shard["parcel"], 2)
         (hashes,), counts, _ = _sum_rows(records[:1], records[1:])
         name = _file_name("words", 1, shard["shard"][0].as_py())
-        HashArray.of(hashes, counts).write(f"{layout.folder}/{_prefix(layout)}{name}")
+        HashArray.of(hashes, counts, np.uint64).write(f"{layout.folder}/{_prefix(layout)}{name}")
         return pa.table({"tokens": [int(counts.sum())]})
 
     shards = texts.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(finish, "tokens bigint")

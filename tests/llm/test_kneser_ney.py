@@ -67,13 +67,15 @@ def test_the_textbook_probabilities_add_up_to_one():
         assert total == pytest.approx(1)
 
 
-def test_a_hash_array_survives_writing_and_mapping(tmp_path):
+@pytest.mark.parametrize("key_type", [np.uint32, np.uint64])
+def test_a_hash_array_survives_writing_and_mapping(tmp_path, key_type):
     rng = np.random.default_rng(0)
     hashes, values = rng.integers(0, 2**64, 20_000, np.uint64), rng.integers(1, 30, (2, 20_000))
     values[:, 10_000:] = 0
-    HashArray.of(hashes[:10_000], values[:, :10_000]).write(f"file://{tmp_path}/new/array")
+    built = HashArray.of(hashes[:10_000], values[:, :10_000], key_type)
+    built.write(f"file://{tmp_path}/new/array")
     array = HashArray.map(f"{tmp_path}/new/array")
-    assert not array.halves.flags.owndata
+    assert not array.keys.flags.owndata
     assert (array.values_at(array.find(hashes), 2) == values).all()
 
 
