@@ -1,6 +1,6 @@
 """The exact Jaccard self-join of word shingle sets, resolved into groups of near duplicates.
 
-Documents that share a PartEnum signature form a bucket, and every similar pair lies in one. As
+Documents that share a PartEnum signature form a bucket, and every similar pair lies in one. Where
 only the groups are wanted, a pair that is already connected need not be compared:
 
 1. Documents with equal sets are represented by one of them.
@@ -15,11 +15,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, lists, owners, portions, ranges
@@ -34,6 +35,15 @@ from feira.sources.parquet import materialize
 _SIGNING_BYTES = 4 << 20
 
 
+class _Candidates(NamedTuple):
+    """All rows' set sizes, each copy with its ``first``, and the candidates' buckets and sets."""
+
+    sizes: DataFrame
+    copies: DataFrame
+    buckets: DataFrame
+    sets: DataFrame
+
+
 def group_near_duplicates(
     docs: DataFrame, *, words: int = 5, percent: int = 80, tile_shingles: int = 1 << 18
 ) -> DataFrame:
@@ -48,6 +58,58 @@ def group_near_duplicates(
     without id, whose component is null. Rows that share an id are one document, which links
     through any of its texts. Other columns are ignored, and no documents give no rows.
     """
+    sizes, copies, buckets, sets = _find_candidates(docs, words, percent)
+    roots = connected_components(_links_to_leaders(buckets, sets, percent))
+    links = copies.union(roots)
+    if undecided := _undecided(with_root(buckets, roots, "doc_id", "component"), sets, percent):
+
+        def connect(tile: pa.Table) -> pa.Table:
+            return _spanning_links(tile, percent)
+
+        tiles = _tiles(undecided, tile_shingles)
+        links = links.union(tiles.applyInArrow(connect, "a bigint, b bigint"))
+    return with_root(sizes, connected_components(links), "doc_id", "component_id")
+
+
+def similar_pairs(
+    docs: DataFrame, *, words: int = 5, percent: int = 80, tile_shingles: int = 1 << 18
+) -> DataFrame:
+    """The links of ``group_near_duplicates`` as ``doc_id``, a smaller ``other_id`` and ``jaccard``.
+
+    Documents with equal sets are only paired with the first of them, which stands for them in all
+    other pairs. Every link between different sets is listed, so a huge group of near copies gives
+    as many rows as it has pairs; ask for the groups if those are all that is needed.
+    """
+    _, copies, buckets, sets = _find_candidates(docs, words, percent)
+    pairs = copies.selectExpr("doc_id", "first AS other_id", "1D AS jaccard")
+    if undecided := _undecided(buckets.withColumn("component", F.col("doc_id")), sets, percent):
+
+        def compare(tile: pa.Table) -> pa.Table:
+            return _all_links(tile, percent)
+
+        result = "doc_id bigint, other_id bigint, jaccard double"
+        pairs = pairs.union(_tiles(undecided, tile_shingles).applyInArrow(compare, result))
+    return pairs.groupBy("doc_id", "other_id").agg(F.max("jaccard").alias("jaccard"))
+
+
+def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that have the smallest id of their group, with all their columns.
+
+    Of rows that share that id, one with the greatest text stays. Rows without id or words belong
+    to no group and stay.
+    """
+    grouped = group_near_duplicates(docs, words=words, percent=percent).dropna()
+    counted = grouped.groupBy("doc_id", F.expr("doc_id = component_id AS first")).count()
+    unusual = stored(counted.where("count > 1 OR NOT first").drop("count"))
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    marked = join_findings(rows, unusual, "doc_id", "left")
+    kept = marked.where("first IS NULL")
+    if not unusual.where("first").isEmpty():
+        kept = kept.union(latest_per_key(marked.where("first"), ["doc_id"], "row.text"))
+    return kept.select("row.*")
+
+
+def _find_candidates(docs: DataFrame, words: int, percent: int) -> _Candidates:
     if words < 1 or not 0 < percent <= 100:
         raise ValueError("a shingle needs a word, and the similarity must be 1 to 100 percent")
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -71,30 +133,7 @@ def group_near_duplicates(
     candidates = join_findings(docs, buckets.select("doc_id").distinct(), "doc_id")
     shingled = with_computed(candidates, partial(_shingle, words), "shingles array<bigint>")
     sets = stored(shingled.select("doc_id", "shingles").where("size(shingles) > 0").distinct())
-
-    roots = connected_components(_links_to_leaders(buckets, sets, percent))
-    links = copies.union(roots)
-    if undecided := _undecided(with_root(buckets, roots, "doc_id", "component"), sets, percent):
-        links = links.union(_links_across_groups(undecided, percent, tile_shingles))
-    sizes = members.read().select("doc_id", "n_shingles")
-    return with_root(sizes, connected_components(links), "doc_id", "component_id")
-
-
-def drop_near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` that have the smallest id of their group, with all their columns.
-
-    Of rows that share that id, one with the greatest text stays. Rows without id or words belong
-    to no group and stay.
-    """
-    grouped = group_near_duplicates(docs, words=words, percent=percent).dropna()
-    counted = grouped.groupBy("doc_id", F.expr("doc_id = component_id AS first")).count()
-    unusual = stored(counted.where("count > 1 OR NOT first").drop("count"))
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    marked = join_findings(rows, unusual, "doc_id", "left")
-    kept = marked.where("first IS NULL")
-    if not unusual.where("first").isEmpty():
-        kept = kept.union(latest_per_key(marked.where("first"), ["doc_id"], "row.text"))
-    return kept.select("row.*")
+    return _Candidates(members.read().select("doc_id", "n_shingles"), copies, buckets, sets)
 
 
 def _describe(words: int, texts: Texts) -> tuple:
@@ -175,11 +214,10 @@ def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             yield rows["shingles"].flatten().to_numpy(), *(np.repeat(v, own) for v in per_set)
 
 
-def _links_across_groups(undecided: DataFrame, percent: int, tile_shingles: int) -> DataFrame:
-    """Pairs of components that hold similar sets, enough to connect all that belong together.
+def _tiles(undecided: DataFrame, tile_shingles: int) -> GroupedData:
+    """Each family dealt into blocks, and grouped into tiles of a ``low`` and a ``high`` block.
 
-    A family is dealt into blocks, and a tile compares two of them. The blocks of the family's
-    largest component come last and are not compared with each other.
+    The blocks of the family's largest component come last and share no tile with each other.
     """
     weights = undecided.groupBy("family", "component").agg(F.expr("sum(size(shingles)) AS weight"))
     layouts = weights.groupBy("family").agg(
@@ -191,33 +229,46 @@ def _links_across_groups(undecided: DataFrame, percent: int, tile_shingles: int)
     outer, inner = F.col("outer"), F.col("inner")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     others = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    tiled = (
+    return (
         undecided.join(stored(layouts), "family")
         .select("family", "component", "shingles", block.alias("block"), F.explode(others))
         .selectExpr("*", "least(block, col) AS low", "greatest(block, col) AS high")
+        .groupBy("family", "low", "high")
     )
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, percent)
-
-    return tiled.groupBy("family", "low", "high").applyInArrow(compare, "a bigint, b bigint")
-
 
-def _compare_tile(tile: pa.Table, percent: int) -> pa.Table:
-    """Look up each set of the low block in an inverted index of the high block."""
+def _compare(tile: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of the low block with its similar rows in the high block, and their similarity."""
     column = tile["shingles"].combine_chunks()
     shingles, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(int)
     bounds, block = bounds_of(sizes), tile["block"].to_numpy()
     indexed = np.flatnonzero(np.repeat(block == tile["high"].to_numpy(), sizes))
     indexed = indexed[np.argsort(shingles[indexed])]
     keys, holders = shingles[indexed], owners(bounds)[indexed]
-    before = tile["component"].to_numpy()
-    after = before.copy()
     for row in np.flatnonzero(block == tile["low"].to_numpy()):
         own = shingles[bounds[row] : bounds[row + 1]]
         starts, ends = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
         common = np.bincount(holders[ranges(starts, ends - starts)], minlength=len(sizes))
-        similar = 100 * common >= percent * (sizes + sizes[row] - common)
-        if similar.any():
-            after[np.isin(after, after[similar])] = after[row]
+        union = sizes + sizes[row] - common
+        if len(similar := np.flatnonzero(100 * common >= percent * union)):
+            yield row, similar, common[similar] / union[similar]
+
+
+def _spanning_links(tile: pa.Table, percent: int) -> pa.Table:
+    """One link for each component of a tile, enough to connect all that belong together."""
+    before = tile["component"].to_numpy()
+    after = before.copy()
+    for row, similar, _ in _compare(tile, percent):
+        after[np.isin(after, after[similar])] = after[row]
     return pa.table(list(np.unique(np.stack([before, after]), axis=1).copy()), ["a", "b"])
+
+
+def _all_links(tile: pa.Table, percent: int) -> pa.Table:
+    ids = tile["component"].to_numpy()
+    found = [(ids[:0], ids[:0], np.zeros(0))]
+    for row, similar, jaccard in _compare(tile, percent):
+        own, others = ids[row], ids[similar]
+        found.append((np.maximum(own, others), np.minimum(own, others), jaccard))
+    later, earlier, jaccard = map(np.concatenate, zip(*found))
+    links = pa.table({"doc_id": later, "other_id": earlier, "jaccard": jaccard})
+    return links.filter(later != earlier)

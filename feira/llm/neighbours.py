@@ -6,7 +6,8 @@ file of each. A query reads only the files of its own pivots, ranks the vectors
 distance between the two orders, and measures true distances from the top of that ranking down.
 
 The index is split into shards of equal size by a hash of the rows, so neither a popular pivot nor
-a mass of copies makes a large one. Queries visit the shards in blocks.
+a mass of copies makes a large one. Queries visit every shard, in blocks, so the work grows with
+the number of queries times the number of shards.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from feira.llm.arrays import bounds_of, lists, ranges
 from feira.llm.corpus import stored
 from feira.llm.parcels import shards_for
 
-_BLOCK_QUERIES = 1024
+_BLOCK_QUERIES = 8192
 _ORDERED_AT_ONCE = 2048
 
 

@@ -11,7 +11,7 @@ import pytest
 from feira.llm import queries, statements
 from feira.llm.arrays import bounds_of
 from feira.llm.components import connected_components
-from feira.llm.jaccard import drop_near_duplicates, group_near_duplicates
+from feira.llm.jaccard import drop_near_duplicates, group_near_duplicates, similar_pairs
 from feira.llm.partenum import ShingleSets, signatures
 from feira.operators import joins
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, text, with_clashing_columns
@@ -79,6 +79,19 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, bro
     assert list(map(tuple, by_id(found))) == brute_force(texts, width, percent)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    texts = [*drifting_copies(1), None, ""]
+    sets = list(map(shingles, texts))
+    firsts = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    expected = {(number, first, 1.0) for number, first in enumerate(firsts) if first != number}
+    for a, b in combinations(sorted(set(firsts)), 2):
+        common, union = len(sets[a] & sets[b]), len(sets[a] | sets[b])
+        if common and 100 * common >= 80 * union:
+            expected.add((b, a, common / union))
+    found = similar_pairs(documents(spark, texts), tile_shingles=1500).collect()
+    assert sorted(found) == sorted(expected)
+
+
 def test_null_and_repeated_ids(spark):
     one, other, third = text(1, 30), text(2, 30), text(3, 30)
     rows = [(None, one), (5, one), (5, other), (3, other), (9, one), *[(7, third)] * 2, (8, None)]
