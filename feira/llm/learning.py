@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.corpus import stored
+from feira.llm.corpus import join_findings, stored
 from feira.llm.texts import Texts
 from feira.operators.frames import small_frame
 
@@ -35,14 +36,17 @@ def training_sample(
     drawn = sizes.distinct().join(known, "doc_id").drop("doc_id").distinct()
     order = ["draw", "label"]
     if max_per_label:
-        turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-        drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= max_per_label)
+        # Draws are spread evenly, so scaling one by its label's count estimates its rank.
+        drawn = stored(drawn)
+        counted = join_findings(drawn, drawn.groupBy("label").count(), "label")
+        drawn = counted.withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
         order = ["turn", *order]
-    chosen, room = [], max_bytes
+    chosen, room, taken = [], max_bytes, Counter()
     for row in drawn.orderBy(*order).take(max_documents):
-        if row.size <= room:
+        if row.size <= room and taken[row.label] != max_per_label:
             chosen.append(row)
             room -= row.size
+            taken[row.label] += 1
     wanted = small_frame(docs.sparkSession, [(row.draw,) for row in chosen], "draw bigint")
     found = docs.select(draw, "text").join(F.broadcast(wanted), "draw", "left_semi")
     table = stored(found.dropDuplicates(["draw"])).toArrow()
