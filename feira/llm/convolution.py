@@ -20,6 +20,7 @@ from feira.llm.texts import ALPHANUMERIC, Texts, Words, hash_slices
 
 _STEM_BYTES = 6
 _BATCH = 32
+_FOLDS = 8
 
 # Filters run over so many words at a time, which bounds the memory for a very long text.
 _STRETCH = 1 << 14
@@ -50,19 +51,26 @@ class ConvolutionalClassifier:
         """Train on whole texts with labels 0 and 1, with so many ``filters`` of each width."""
         random = np.random.default_rng(seed)
         hashed = [own for portion in texts.portions(PORTION_BYTES) for own in _hash_words(portion)]
-        buckets, evidence = _evidence(hashed, labels)
+        buckets, counts = _count_texts(hashed, labels)
+        evidence = _evidence(counts.sum(axis=0))
         weights = initial_weights(random, evidence, widths, filters, dimensions)
-        model = cls(pd.Index(buckets), weights)
         if not hashed:
-            return cls(model.buckets, {name: 0 * value for name, value in weights.items()})
+            return cls(buckets, {name: 0 * value for name, value in weights.items()})
+
+        # A text is shown with the evidence of the other folds only, as an unseen text will be.
+        without = [_evidence(counts.sum(axis=0) - own) - evidence for own in counts[: len(hashed)]]
+        model, embeddings = cls(buckets, weights), weights["embeddings"]
         optimiser, within_width = Adam(weights), weights["filters"] != 0
         for step in range(steps):
-            batch = random.integers(len(hashed), size=_BATCH)
+            fold = step % len(without)
+            batch = random.choice(np.arange(fold, len(hashed), _FOLDS), _BATCH)
             rows = [model._rows(hashed[text]) for text in batch]
+            embeddings[1:, 0] += without[fold]
             _, gradients, touched = loss_and_gradients(weights, rows, labels[batch])
+            embeddings[1:, 0] -= without[fold]
             rate = 0.02 * (1 - step / steps)
             # Plain steps move a word as far as errors ask; Adam's would learn rare ones by heart.
-            weights["embeddings"][touched] -= rate * gradients.pop("embeddings")
+            embeddings[touched] -= rate * gradients.pop("embeddings")
             optimiser.step({**gradients, "filters": gradients["filters"] * within_width}, rate)
         return model
 
@@ -137,29 +145,37 @@ def _hash_words(texts: Texts) -> list[np.ndarray]:
     return np.split(np.column_stack([words.hashes, stems]).astype(np.uint32), words.bounds[1:-1])
 
 
-def _evidence(hashed: Sequence[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets met in two texts, and from -1 to 1 how surely each goes with a label.
+def _count_texts(hashed: Sequence[np.ndarray], labels: np.ndarray) -> tuple[pd.Index, np.ndarray]:
+    """The buckets met in two texts, and in how many by (fold, label, bucket).
 
-    That is the log likelihood ratio of its split between the labels, on the scale of the largest
-    that chance would give among so many buckets. A phrase that texts of label 1 share counts once,
-    or every rare word of a text with near copies would seem telling.
+    A phrase that texts of label 1 share counts once, or every rare word of a text with near copies
+    would seem telling.
     """
-    met: tuple[list, list] = [np.zeros(0, np.uint32)], [np.zeros(0, np.uint32)]
-    quoted: set[int] = set()
+    met, quoted = [], set()
     for own, label in zip(hashed, labels):
         if label:
             phrases = hash_rows(np.roll(own[:, 0], shift) for shift in range(-2, 3)).tolist()
             own = own[np.array([phrase not in quoted for phrase in phrases], bool)]
             quoted.update(phrases)
-        met[int(label)].append(pd.unique(own.ravel()))
-    zeros, ones = (np.sort(np.concatenate(side)) for side in met)
-    buckets, total = np.unique(np.concatenate([zeros, ones]), return_counts=True)
-    buckets, total = buckets[total > 1], total[total > 1]
-    positive = np.searchsorted(ones, buckets, "right") - np.searchsorted(ones, buckets)
-    expected = total * (len(ones) + 1) / (len(ones) + len(zeros) + 2)
-    splits = (positive, expected), (total - positive, total - expected)
-    ratio = sum(seen * np.log(np.maximum(seen, 1) / due) for seen, due in splits)
-    return buckets, np.sign(positive - expected) * np.tanh((ratio / np.log(len(buckets) + 2)) ** 2)
+        met.append(pd.unique(own.ravel()))
+    buckets, texts = np.unique(np.concatenate([np.zeros(0, np.uint32), *met]), return_counts=True)
+    buckets = pd.Index(buckets[texts > 1])
+    counts = np.zeros((_FOLDS, 2, len(buckets) + 1), np.int32)
+    for number, (own, label) in enumerate(zip(met, labels)):
+        counts[number % _FOLDS, int(label), buckets.get_indexer(own)] += 1
+    return buckets, counts[:, :, :-1]
+
+
+def _evidence(counts: np.ndarray) -> np.ndarray:
+    """From -1 to 1, how surely each bucket goes with a label, given its texts (label, bucket).
+
+    That is the log likelihood ratio of its split between the labels, on the scale of the largest
+    that chance would give among so many buckets.
+    """
+    shares = (counts.sum(axis=1, keepdims=True) + 1) / (counts.sum() + 2)
+    expected = shares * np.maximum(counts.sum(axis=0), 1)
+    ratio = np.sum(counts * np.log(np.maximum(counts, 1) / expected), axis=0)
+    return np.sign(counts[1] - expected[1]) * np.tanh((ratio / np.log(len(ratio) + 2)) ** 2)
 
 
 def _peaks(weights: Weights, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
