@@ -142,13 +142,13 @@ def cart_average_of(carts: DataFrame) -> DataFrame:
 
 
 def _with_listed_items(shop: Shop, **measures: str) -> DataFrame:
-    """As much of ``order_carts`` as one mart needs: the totals and ``measures`` in ``listed``."""
+    """As much of ``order_carts`` as one mart needs: totals and ``measures`` of the listed items."""
     totals = item_totals(categorised_items(shop), **measures)
-    listed = totals.select("order_id", F.struct(*totals.columns[1:]).alias("listed"))
+    listed = totals.toDF("order_id", *[f"listed_{name}" for name in totals.columns[1:]])
     return orders_paid_or_not(shop).join(listed, "order_id")
 
 
 def _paid_carts(carts: DataFrame) -> DataFrame:
     """The orders with a customer and a payment, with the totals of their catalogued items."""
-    paid = carts.where("has_customer AND has_payments AND listed.units IS NOT NULL")
-    return paid.drop("units", "goods_cents").select("*", "listed.*")
+    paid = carts.where("has_customer AND has_payments AND listed_units IS NOT NULL").drop("units")
+    return paid.toDF(*[name.removeprefix("listed_") for name in paid.columns])

@@ -99,16 +99,15 @@ def complete_orders(shop: Shop) -> DataFrame:
 def order_carts(shop: Shop) -> DataFrame:
     """Every order that has items, with all that the marts on carts and categories need of it.
 
-    ``units`` and ``goods_cents`` cover all its items. The struct ``listed`` has the totals of those
-    with a catalogued product, if there are any, and ``by_category`` splits these up.
+    ``units`` and ``goods_cents`` cover all its items. The ``listed_`` totals cover those with a
+    catalogued product, and ``by_category`` splits these up.
     """
     items, products = shop.tables(ITEMS, PRODUCTS)
     categories = named(categoria_produto="product_category_name", is_listed="true")
     catalogue = products.select("product_id", *categories)
     measures = {**_item_measures(), **category_measures(), "products": "count(DISTINCT product_id)"}
     of_listed = "FILTER (WHERE is_listed)"
-    sums = {name: f"sum({name}) {of_listed}" for name in ("units", "goods", "freight", "products")}
-    listed = F.struct(*named(**sums, categories="count(categoria_produto)"))
+    summed = ("units", "goods", "freight", "products")
     category = f"struct(categoria_produto, {', '.join(category_measures())})"
     carts = (
         join_lookup(items, catalogue, "product_id", "left")
@@ -119,7 +118,8 @@ def order_carts(shop: Shop) -> DataFrame:
             *named(
                 units="sum(units)",
                 goods_cents="sum(goods_cents)",
-                listed=F.when(F.bool_or("is_listed"), listed),
+                **{f"listed_{name}": f"sum({name}) {of_listed}" for name in summed},
+                listed_categories="count(categoria_produto)",
                 by_category=f"collect_list({category}) {of_listed}",
             )
         )

@@ -49,7 +49,7 @@ def test_no_pairs_no_python_and_no_table_in_one_task(plan_of, job):
 
 @pytest.mark.parametrize("name", MARTS)
 def test_a_mart_reads_just_the_item_columns_that_it_declares(shop, name):
-    plan = physical_plan(MARTS[name].build(shop.spark, shop))
+    plan = physical_plan(MARTS[name].view(shop))
     assert columns_read(plan, "order_items") - {"order_id"} == set(MARTS[name].item_columns)
 
 
