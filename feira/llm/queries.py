@@ -22,6 +22,19 @@ from feira.llm.repeats import remove_repeats
 from feira.llm.sanitisation import PATTERNS, sanitise
 from feira.llm.word_vectors import learn_word_vectors
 
+__all__ = [
+    "benchmark_overlap",
+    "jaccard_groups",
+    "language_id",
+    "length_batches",
+    "nearest_neighbours",
+    "ngram_perplexity",
+    "personal_data",
+    "quality_scores",
+    "repeated_strings",
+    "toxicity_scores",
+]
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a corpus folder."""

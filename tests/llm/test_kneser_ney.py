@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from feira.llm import queries
+from feira.llm import ngram_tables, queries
 from feira.llm.hash_arrays import HashArray
 from feira.llm.kneser_ney import discounts, fit_ngram_model, score_texts
 from tests.llm import support
@@ -92,6 +92,13 @@ def test_scores_equal_the_textbook(spark, tmp_path, order, shard_records):
     support.assert_own_columns_kept(rows, {"score", "n_tokens"})
 
 
+def test_spark_hands_out_tables_that_cannot_be_mapped_in_place(spark, monkeypatch):
+    monkeypatch.setattr(ngram_tables, "mounted_path", lambda url: None)
+    texts = [text(n, 20) for n in range(10)]
+    docs = documents(spark, texts)
+    assert_scores(by_id(score_texts(docs, fit_ngram_model(docs))), Textbook(texts, 3), texts)
+
+
 def test_empty_tables(spark):
     model = fit_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, ["a b"]), model).first()[2:] == (3, 0, 0.0, 0.0, 1.0)

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from feira.llm import queries
+from feira.llm.__main__ import main
 from feira.llm.neighbours import build_index, search
 from tests.llm.support import read, table, with_clashing_columns
 
@@ -49,7 +49,8 @@ def test_empty_tables_and_a_single_vector(spark):
         assert search(build_index(indexed), asked).collect() == []
 
 
-def test_the_report(spark, corpus):
+def test_the_report_from_the_command_line(spark, corpus, tmp_path):
     vectors = np.array([row["embedding"] for row in read(corpus, "embeddings")])
-    found = queries.nearest_neighbours(spark, corpus).collect()
+    main(["nearest_neighbours", "--data", corpus, "--output", f"{tmp_path}/found"])
+    found = spark.read.parquet(f"{tmp_path}/found").collect()
     assert recall(found, vectors, range(0, len(vectors), 100)) >= 0.9
