@@ -57,6 +57,7 @@ def restrict(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     if count * _HASH_ROW_BYTES > BROADCAST_BYTES:
         return join_null_safe(table, keys.distinct(), keys.columns, "left_semi")
     names = keys.columns
+    keys = keys.select(*[F.col(name).cast(table.schema[name].dataType) for name in names])
     # Two hashes make 128 bits. As a hash skips nulls, it is told where they are.
     hashes = [F.xxhash64(F.lit(seed), *names, *map(F.isnull, names)) for seed in range(2)]
     wanted = F.broadcast(keys.select(*hashes).toDF("_hash", "_check"))

@@ -124,7 +124,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return "schema" in self._manifest.latest
+        return "partitions" in self._manifest.latest
 
     def holds(self, batch: str) -> bool:
         """Whether the batch of this name is part of the table."""
@@ -152,6 +152,7 @@ class StoredTable:
         """The rows that agree with one of at most ``count`` rows of ``keys``, removed ones too.
 
         Only the given partitions are read, and a small batch drops the other rows at the scan.
+        In a keyed table, a value that is looked for must not change in later rows of its key.
         """
         return self._content(self._selected(partitions), lambda rows: restrict(rows, keys, count))
 
