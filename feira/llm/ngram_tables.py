@@ -15,13 +15,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, group_by_label, hash_rows, mix, moved_to, ranges, run_bounds
@@ -66,6 +66,14 @@ class Layout:
     word_shards: int
     gram_shards: int = 1
 
+    def subfolder(self, kind: str) -> str:
+        """Spark knows distributed folders by their names alone, so these repeat the model's."""
+        return f"{self.folder.rpartition('/')[2]}-{'words' if kind == 'words' else 'ngrams'}"
+
+    def file(self, kind: str, length: int, shard: int) -> str:
+        """Where a shard lies within the folder."""
+        return f"{self.subfolder(kind)}/{kind}{length}-{shard}.arrow"
+
     def shards_of(self, kind: str, ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         """The shard of each row of ids (word, row) of an n-gram or context table."""
         if kind == "grams" and len(ids) == 1:
@@ -103,7 +111,7 @@ def count_ngrams(
     sums = [F.sum(F.col("tally")[field]) for field in range(_TALLY_FIELDS)]
     tallies = {length: tally for length, *tally in mail.groupBy("length").agg(*sums).collect()}
     if tokens:
-        _distribute(texts, layout, "ngrams")
+        _distribute(texts.sparkSession, layout, "grams")
     return layout, tokens, [tallies.get(n, [0] * _TALLY_FIELDS) for n in range(1, order + 1)]
 
 
@@ -112,7 +120,7 @@ class Tables:
 
     def __init__(self, layout: Layout) -> None:
         self.layout = layout
-        self._shard = lru_cache(_MAPPED_FILES)(lambda name: _map(layout, name))
+        self._shard = lru_cache(_MAPPED_FILES)(partial(_map, layout))
 
     def tokenise(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: the ids (word, token) of its n-gram and its count; the texts' bounds."""
@@ -148,7 +156,7 @@ class Tables:
         (by_shard,) = moved_to(places, hashes[None])
         found = np.zeros((fields + (kind == "words"), len(hashes)), np.int64)
         for shard, own in slices.items():
-            if array := self._shard(_file_name(kind, length, shard)):
+            if array := self._shard(kind, length, shard):
                 found[fields:, own] = entries = array.find(by_shard[own])
                 found[:fields, own] = array.values_at(entries, fields)
         return found.take(places, axis=1)
@@ -170,14 +178,14 @@ def _count_words(texts: DataFrame, layout: Layout) -> int:
     def finish(shard: pa.Table) -> pa.Table:
         records = unpack(shard["parcel"], 2)
         (hashes,), counts, _ = _sum_rows(records[:1], records[1:])
-        name = _file_name("words", 1, shard["shard"][0].as_py())
-        HashArray.of(hashes, counts, np.uint64).write(f"{layout.folder}/{_prefix(layout)}{name}")
+        name = layout.file("words", 1, shard["shard"][0].as_py())
+        HashArray.of(hashes, counts, np.uint64).write(f"{layout.folder}/{name}")
         return pa.table({"tokens": [int(counts.sum())]})
 
     shards = texts.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(finish, "tokens bigint")
     tokens = shards.agg(F.sum("tokens")).first()[0] or 0
     if tokens:
-        _distribute(texts, layout, "words")
+        _distribute(texts.sparkSession, layout, "words")
     return tokens
 
 
@@ -204,7 +212,7 @@ def _finish_shard(
     # Marks before the first one only fill an n-gram up; its shorter form is the real one.
     real = ids[1] != _BEGIN_ID if length > 1 else np.ones(len(counts), bool)
     if real.any():
-        url = f"{layout.folder}/{_prefix(layout)}{_file_name(kind, length, shard)}"
+        url = f"{layout.folder}/{layout.file(kind, length, shard)}"
         HashArray.of(hashes[real], values[:, real]).write(url)
     if kind == "contexts":
         return
@@ -240,24 +248,14 @@ def _sum_rows(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return ids.take(order[starts], axis=1), sums, hashes[order[starts]]
 
 
-def _prefix(layout: Layout) -> str:
-    """Spark knows distributed folders by their names alone, so those repeat the model's."""
-    return f"{layout.folder.rpartition('/')[2]}-"
-
-
-def _file_name(kind: str, length: int, shard: int) -> str:
-    return f"{'words' if kind == 'words' else 'ngrams'}/{kind}{length}-{shard}.arrow"
-
-
-def _distribute(texts: DataFrame, layout: Layout, part: str) -> None:
-    """Have Spark hand the executors a part of the tables, unless they can map it in place."""
+def _distribute(spark: SparkSession, layout: Layout, kind: str) -> None:
+    """Have Spark hand the executors a folder of the tables, unless they can map it in place."""
     if not mounted_path(layout.folder):
-        context = texts.sparkSession.sparkContext
-        context.addFile(f"{layout.folder}/{_prefix(layout)}{part}", recursive=True)
+        spark.sparkContext.addFile(f"{layout.folder}/{layout.subfolder(kind)}", recursive=True)
 
 
-def _map(layout: Layout, name: str) -> HashArray | None:
+def _map(layout: Layout, kind: str, length: int, shard: int) -> HashArray | None:
     """A shard; one that got no rows has no file."""
     folder = mounted_path(layout.folder) or SparkFiles.getRootDirectory()
-    path = f"{folder}/{_prefix(layout)}{name}"
+    path = f"{folder}/{layout.file(kind, length, shard)}"
     return HashArray.map(path) if os.path.exists(path) else None

@@ -74,27 +74,33 @@ def _repeated_spans(
     texts: DataFrame, length: int, grams: Sequence[int], task_bytes: int
 ) -> DataFrame:
     """Rows (key, start, end) that together cover the repeated strings of the texts."""
-    cut = with_computed(texts, partial(_cut_into_pieces, length, grams[0]), _PIECES)
-    pieces = stored(cut.select(text_key().alias("key"), "pieces").select("key", F.inline("pieces")))
-    sizes = pieces.groupBy("bucket").agg(F.expr("count(*) > 1 OR any(echo) AS open"))
-    pieces = stored(pieces.join(stored(sizes.where("open")), "bucket", "left_semi"))
+    pieces = _pieces_with_company(texts, length, grams[0])
     kinds = stored(
         pieces.groupBy("bucket", "digest", F.expr("end - start AS size")).agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place")
         )
     )
-    found = kinds.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")
+    copied = kinds.where("copies > 1").selectExpr("digest", "0 AS start", "size AS end")
 
+    # A bucket needs sorting only if it has a piece without a copy. Each kind of piece goes once.
     loads = kinds.groupBy("bucket").agg(
         F.expr("min(copies) = 1 AS open"),
         ((F.sum("size") > task_bytes) & F.lit(len(grams) > 1)).alias("crowded"),
     )
     wanted = kinds.join(stored(loads.where("open")), "bucket")
-    found = found.union(_sort_excerpts(_excerpts(texts, wanted), length, grams[1:], task_bytes))
+    found = copied.union(_sort_excerpts(_excerpts(texts, wanted), length, grams[1:], task_bytes))
     placed = pieces.join(stored(found.toDF("digest", "first", "last")), "digest")
     return placed.selectExpr("key", "start + first AS start", "start + last AS end").distinct()
 
 
+def _pieces_with_company(texts: DataFrame, length: int, gram: int) -> DataFrame:
+    """The texts' pieces, without their bytes, but for those whose q-gram occurs only once."""
+    cut = with_computed(texts, partial(_cut_into_pieces, length, gram), _PIECES)
+    pieces = stored(cut.select(text_key().alias("key"), "pieces").select("key", F.inline("pieces")))
+    buckets = pieces.groupBy("bucket").agg(F.expr("count(*) > 1 OR any(echo) AS recurs"))
+    return stored(pieces.join(stored(buckets.where("recurs")), "bucket", "left_semi"))
+
+
 def _sort_excerpts(
     excerpts: DataFrame, length: int, longer_grams: Sequence[int], task_bytes: int
 ) -> DataFrame:
@@ -126,9 +132,11 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     by_text = wanted.groupBy(F.col("place.key").alias("key")).agg(places.alias("places"))
     joined, name = with_facts(texts, by_text)
 
+    def excerpts_of(text: bytes, places: list[dict]) -> list[dict]:
+        return [{**place, "text": text[place["start"] : place["end"]]} for place in places]
+
     def compute(own: Texts, places: pa.Array) -> list:
-        pairs = zip(own.each(), places.to_pylist())
-        return [[[{**p, "text": text[p["start"] : p["end"]]} for p in ps] for text, ps in pairs]]
+        return [list(map(excerpts_of, own.each(), places.to_pylist()))]
 
     result = "excerpts array<struct<bucket: bigint, crowded: boolean, text: binary>>"
     cut = with_computed(joined.dropna(subset=name), compute, result, name)
