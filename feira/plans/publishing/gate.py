@@ -17,7 +17,7 @@ from feira.plans.orders import ORDER_TABLES, all_orders
 from feira.plans.publishing.silver import merge_feeds, merged_shop
 from feira.session import run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.releases import put_in_force, tables_in_force
+from feira.sources.releases import Release, put_in_force, tables_in_force
 from feira.sources.schemas import ITEMS, PAYMENTS, PRODUCTS
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import StoredTable
@@ -64,7 +64,10 @@ def pass_gate(
     def faults(when: str, shop: Shop) -> dict[str, tuple[int, int]]:
         amounts = StoredTable(work / f"checks/amounts_{when}").replace(_amounts(shop), version)
         missing = amounts.selectExpr("column_name AS check_name", "row_count", "nulls AS faulty")
-        return {name: figures for name, *figures in stack([_orphans(shop), missing]).collect()}
+        # Stored by version, one load's orphans after it serve as the next one's before it.
+        counts = Release(work / "checks/orphans", shop.version(*_JUDGED_TABLES))
+        orphans = counts.table("counts").refresh(partial(_orphans, shop), counts.version)
+        return {name: figures for name, *figures in stack([orphans, missing]).collect()}
 
     def judge() -> DataFrame:
         sides = [partial(faults, "before", _in_force(given, work)), partial(faults, "after", after)]
