@@ -31,6 +31,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def url(self) -> str:
+        """The full location. A path without a scheme lies on the cluster's default file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     @property
     def parent(self) -> Folder:
         """The folder that holds this one."""

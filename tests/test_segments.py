@@ -5,6 +5,7 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -189,11 +190,13 @@ def test_few_distinct_customers_limit_the_segment_counts(spark, tmp_path):
     assert (trials[1].inertia, trials[1].silhouette) == pytest.approx((0, 1))
 
 
-def test_a_reseller_beyond_32_bits_is_still_segmented(spark):
+def test_a_reseller_beyond_32_bits_is_segmented_but_not_published_as_null(spark):
     rows = [(0, frequency, 1.0) for frequency in (1, 2, 3, 2**33)]
     rfm = small_frame(spark, rows, "recency_days int, frequency bigint, monetary double")
-    scored = as_published(SegmentModel.train(rfm, 2).score(rfm))
-    assert dict(scored.select("frequency", "segment").collect()) == {1: 0, 2: 0, 3: 0, None: 1}
+    scored = SegmentModel.train(rfm, 2).score(rfm)
+    assert dict(scored.select("frequency", "segment").collect()) == {1: 0, 2: 0, 3: 0, 2**33: 1}
+    with pytest.raises(PySparkException, match="does not fit 32 bits"):
+        as_published(scored).collect()
 
 
 def test_a_centre_without_points_is_moved_to_where_it_is_needed(spark, monkeypatch):
