@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import uuid
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -80,8 +79,8 @@ class HashArray(NamedTuple):
 
 def mounted_path(url: str) -> str | None:
     """The path under which the operating system reaches a location, if it does."""
-    parts = urlparse(url)
-    return {"": url, "file": parts.path}.get(parts.scheme)
+    scheme, _, path = url.partition(":")
+    return f"/{path.lstrip('/')}" if scheme == "file" else None
 
 
 def _slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:

@@ -52,7 +52,7 @@ def fit_ngram_model(
     spark = docs.sparkSession
     parent = scratch_folder(spark) if folder is None else Folder(spark, folder)
     own = parent.new_child("model")
-    return NgramModel(*count_ngrams(docs.select("text"), own.path, order, shard_records))
+    return NgramModel(*count_ngrams(docs.select("text"), own.url, order, shard_records))
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
