@@ -25,10 +25,23 @@ T = TypeVar("T")
 # Tasks work on this much text at a time, which bounds their memory whatever Spark hands them.
 PORTION_BYTES = 1 << 20
 
+# Just under a power of two, at which Arrow's buffers would double once more.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 # What a broadcast row takes beside its values.
 _ROW_BYTES = 32
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of a few megabytes, unless a size has been set.
+
+    Its default is made for narrow rows. With documents, the buffers for a batch on both sides would
+    take hundreds of megabytes outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_portions(
     batches: Iterable[pa.RecordBatch], size: int = PORTION_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Texts]]:
@@ -38,6 +51,9 @@ def text_portions(
         for first, last in portions(bounds_of(lengths), size):
             rows = batch.slice(first, last - first)
             yield rows, Texts.of(rows["text"])
+    # The worker lives on for other tasks, and would keep the most memory that any of them took.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_computed(
@@ -48,6 +64,7 @@ def with_computed(
     portion: int = PORTION_BYTES,
 ) -> DataFrame:
     """Add the columns ``ddl``, which ``compute(texts, *inputs)`` gives for a portion of rows."""
+    use_small_batches(docs.sparkSession)
     schema = StructType.fromDDL(ddl)
     fields = list(to_arrow_schema(schema))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, group_by_label, hash_rows, mix, moved_to, ranges, run_bounds
-from feira.llm.corpus import text_portions
+from feira.llm.corpus import text_portions, use_small_batches
 from feira.llm.hash_arrays import HashArray, mounted_path
 from feira.llm.parcels import PARCELS, as_records, deal, shards_for, unpack
 from feira.llm.texts import Texts, Words
@@ -92,6 +92,7 @@ def count_ngrams(
     The tally of each length from 1 has how many n-grams have a count of 1, 2, 3 and 4, how many
     there are, and the sum of their counts.
     """
+    use_small_batches(texts.sparkSession)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     word_shards = shards_for(size // _BYTES_PER_WORD_RECORD, shard_records)
     layout = Layout(folder, order, shard_records // 2, word_shards)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import owners
-from feira.llm.corpus import text_portions
+from feira.llm.corpus import text_portions, use_small_batches
 from feira.llm.parcels import PARCELS, pack, unpack
 from feira.llm.texts import Texts, Words
 
@@ -57,6 +57,7 @@ def learn_word_vectors(
         total = sum(unpack([parcel], 1) for parcel in parts["parcel"])
         return pa.table({"shard": parts["shard"][:1], "parcel": [pack(total)]})
 
+    use_small_batches(docs.sparkSession)
     sums = docs.select("text").mapInArrow(accumulate, PARCELS)
     teams = sums.withColumn("team", F.floor(F.spark_partition_id() / _TASKS_TOGETHER))
     sums = teams.groupBy("shard", "team").applyInArrow(add_up, PARCELS)
