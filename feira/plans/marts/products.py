@@ -126,6 +126,7 @@ def _product_prices(items: DataFrame) -> DataFrame:
 def _delivered_sales(shop: Shop, **measures: Column | str) -> DataFrame:
     """``measures`` per delivered order and category; counting these rows counts distinct orders."""
     delivered = shop.table(ORDERS).where(is_delivered())
-    sold = categorised_items(shop).join(delivered, "order_id", "left_semi")
+    # Catalyst would move a semi join below the products, and then shuffle by order a second time.
+    sold = categorised_items(shop).join(delivered.select("order_id"), "order_id")
     cell = ["order_id", *named(categoria_produto="product_category_name")]
     return sold.groupBy(*cell).agg(*named(**measures))

@@ -7,6 +7,7 @@ import pytest
 
 from feira import Shop
 from feira.jobs import JOBS
+from feira.operators import joins
 from feira.plans import gold, marts
 from feira.plans.marts.catalogue import MARTS
 from feira.sources.schemas import PRODUCTS, SILVER_TABLES
@@ -60,6 +61,13 @@ def test_the_sales_mart_shuffles_each_table_once_and_the_orders_twice(shop):
     assert "LeftOuter" not in plan
 
 
+@pytest.mark.parametrize(("job", "tables"), [(marts.category_revenue, 2), (marts.cart_profile, 3)])
+def test_items_go_by_product_and_then_by_order_only_once(shop, monkeypatch, job, tables):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    plan = physical_plan(job(shop.spark, shop))
+    assert plan.count("Exchange hashpartitioning(order_id") == tables
+
+
 @pytest.mark.parametrize("job", [marts.category_revenue, gold.customer_category_features])
 def test_products_of_unknown_size_are_not_broadcast(shop, job):
     frames = {spec.name: shop.table(spec) for spec in SILVER_TABLES}
