@@ -36,6 +36,9 @@ NGRAM_PORTION_BYTES = 4 << 20
 _UNKNOWN_ID, _BEGIN_ID = 0, 1
 _END_HASH = np.uint64(0x5555555555555555)
 
+# So many of a shard's commonest words get its smallest ids, which take the least room in parcels.
+_RANKED_WORDS = 4096
+
 # Summed within its portion, text leaves about one word record for so many bytes.
 _BYTES_PER_WORD_RECORD = 32
 _MAPPED_FILES = 16_384
@@ -53,7 +56,7 @@ _MAIL = pa.schema(
 )
 _MAIL_DDL = f"kind string, length bigint, {PARCELS}, tally array<bigint>"
 _TALLY_FIELDS = 6
-_VALUE_FIELDS = {"words": 1, "grams": 1, "contexts": 4}
+_VALUE_FIELDS = {"words": 2, "grams": 1, "contexts": 4}
 
 
 @dataclass(frozen=True)
@@ -128,8 +131,9 @@ class Tables:
         hashes, bounds = _tokens(texts)
         which, words = pd.factorize(hashes)
         shards, before = words % self.layout.word_shards, self.layout.order - 1
-        counts, entries = self._look_up("words", 1, words, shards)
-        number = 1 + entries * self.layout.word_shards + shards.view(np.int64)
+        counts, ranks, entries = self._look_up("words", 1, words, shards)
+        in_shard = np.where(ranks, ranks, _RANKED_WORDS + 1 + entries)
+        number = in_shard * self.layout.word_shards + shards.view(np.int64)
         own = np.where(counts, 2 * number + (counts > self.layout.frequent_above), _UNKNOWN_ID)
         places = ranges(bounds_of(np.diff(bounds) + before)[:-1] + before, np.diff(bounds))
         padded = np.full(len(which) + before * texts.size, _BEGIN_ID, np.uint64)
@@ -180,7 +184,9 @@ def _count_words(texts: DataFrame, layout: Layout) -> int:
         records = unpack(shard["parcel"], 2)
         (hashes,), counts, _ = _sum_rows(records[:1], records[1:])
         name = layout.file("words", 1, shard["shard"][0].as_py())
-        HashArray.of(hashes, counts, np.uint64).write(f"{layout.folder}/{name}")
+        ranks = np.argsort(np.argsort(~counts[0], kind="stable")) + 1
+        values = as_records([counts[0], np.where(ranks <= _RANKED_WORDS, ranks, 0)])
+        HashArray.of(hashes, values, np.uint64).write(f"{layout.folder}/{name}")
         return pa.table({"tokens": [int(counts.sum())]})
 
     shards = texts.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(finish, "tokens bigint")

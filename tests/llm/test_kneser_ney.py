@@ -80,7 +80,8 @@ def test_a_hash_array_survives_writing_and_mapping(tmp_path, key_type):
 
 
 @pytest.mark.parametrize(("order", "shard_records"), [(1, 500), (2, 500), (3, 1 << 20), (4, 500)])
-def test_scores_equal_the_textbook(spark, tmp_path, order, shard_records):
+def test_scores_equal_the_textbook(spark, tmp_path, monkeypatch, order, shard_records):
+    monkeypatch.setattr(ngram_tables, "_RANKED_WORDS", 20)
     training = [*(text(n % 150, n % 70) for n in range(240)), *ODD_TEXTS[:-1], "KA ka " * 400]
     texts = [*training[::5], *(text(f"new{n}", n) for n in range(30)), *ODD_TEXTS]
     model = fit_ngram_model(
