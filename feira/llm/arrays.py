@@ -57,17 +57,16 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def group_by_label(labels: np.ndarray) -> tuple[np.ndarray, dict[int, slice]]:
-    """Where each value goes in a stable sort by small non-negative labels, and each label's slice.
+def group_by_label(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each value goes in a stable sort by non-negative labels; those labels; their bounds.
 
     Moving values to those places, or fetching them from there, runs through memory in order.
     """
     narrow = labels.astype(np.min_scalar_type(int(labels.max(initial=0))))
     order, places = np.argsort(narrow, kind="stable"), np.empty(len(labels), np.int32)
     places[order] = np.arange(len(labels), dtype=np.int32)
-    bounds = run_bounds(narrow[order]).tolist()
-    slices = {int(narrow[order[a]]): slice(a, b) for a, b in zip(bounds, bounds[1:])}
-    return places.astype(np.intp), slices
+    bounds = run_bounds(narrow[order])
+    return places.astype(np.intp), narrow[order[bounds[:-1]]].astype(np.int64), bounds
 
 
 def moved_to(places: np.ndarray, columns: np.ndarray) -> np.ndarray:

@@ -157,10 +157,10 @@ class Tables:
         self, kind: str, length: int, hashes: np.ndarray, shards: np.ndarray
     ) -> np.ndarray:
         """The values (field, row) of some hashes; for words, also their entries in their shards."""
-        fields, (places, slices) = _VALUE_FIELDS[kind], group_by_label(shards)
+        fields, (places, asked, bounds) = _VALUE_FIELDS[kind], group_by_label(shards)
         (by_shard,) = moved_to(places, hashes[None])
         found = np.zeros((fields + (kind == "words"), len(hashes)), np.int64)
-        for shard, own in slices.items():
+        for shard, own in zip(asked.tolist(), map(slice, bounds, bounds[1:])):
             if array := self._shard(kind, length, shard):
                 found[fields:, own] = entries = array.find(by_shard[own])
                 found[:fields, own] = array.values_at(entries, fields)

@@ -7,13 +7,16 @@ packs all records that go to one shard into one row, which Spark groups like any
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
 from feira.llm.arrays import group_by_label, hash_rows, moved_to, run_bounds
+from feira.llm.texts import Texts
 
 PARCELS = "shard bigint, parcel binary"
 
@@ -23,6 +26,9 @@ SHARD_RECORDS = 1 << 20
 # A key with more records than this in one portion is common, and they need not meet.
 _COMMON = 8
 
+# Parcels with fewer records than this on average are not worth compressing one by one.
+_WORTH_PACKING = 32
+
 
 def shards_for(records: int, per_shard: int = SHARD_RECORDS) -> int:
     """How many shards so many records need."""
@@ -36,19 +42,31 @@ def pack(records: np.ndarray) -> bytes:
 
 
 def unpack(parcels: pa.ChunkedArray, fields: int) -> np.ndarray:
-    """The records (field, record) of some parcels."""
-    planes = [np.frombuffer(zstandard.decompress(one.as_buffer()), np.uint8) for one in parcels]
-    joined = np.concatenate([one.reshape(fields, 8, -1) for one in planes], axis=2)
-    return joined.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    """The records (field, record) of some parcels, those of the compressed ones first."""
+    is_plain = pc.starts_with(parcels, "\0")
+    planes = [np.zeros((fields, 8, 0), np.uint8)]
+    for number in np.flatnonzero(pc.invert(is_plain)):
+        data = zstandard.decompress(parcels[number].as_buffer())
+        planes.append(np.frombuffer(data, np.uint8).reshape(fields, 8, -1))
+    records = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    plain = Texts.of(parcels.filter(is_plain).combine_chunks())
+    values = np.delete(np.frombuffer(plain.data, np.uint64), plain.bounds[:-1] // 8)
+    return np.hstack([records, values.reshape(-1, fields).T]) if plain.size else records
 
 
 def deal(records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each shard that gets records, which keep their order."""
-    places, slices = group_by_label(shards)
+    """One parcel for each shard that gets records, which keep their order.
+
+    A large corpus has so many shards that each gets only a few records of a portion. Such parcels
+    stay plain, so the work per record does not grow with the number of shards.
+    """
+    places, addressed, bounds = group_by_label(shards)
     by_shard = moved_to(places, records)
-    parcels = {shard: pack(by_shard[:, own]) for shard, own in slices.items()}
-    columns = [pa.array(parcels.keys(), pa.int64()), pa.array(parcels.values(), pa.binary())]
-    return pa.record_batch(columns, ["shard", "parcel"])
+    if len(shards) >= _WORTH_PACKING * len(addressed):
+        parcels = pa.array([pack(by_shard[:, a:b]) for a, b in pairwise(bounds)], pa.binary())
+    else:
+        parcels = _plain_parcels(by_shard, bounds)
+    return pa.record_batch([addressed, parcels], ["shard", "parcel"])
 
 
 def as_records(fields: Sequence[np.ndarray]) -> np.ndarray:
@@ -93,3 +111,12 @@ def records_with_shared_keys(
 
     schema = ", ".join(f"{name} bigint" for name in names)
     return source.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(meet, schema)
+
+
+def _plain_parcels(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of records cut from one array, each behind a zero, which opens no compressed parcel."""
+    starts = bounds * len(records)
+    data = np.insert(records.T.ravel(), starts[:-1], 0)
+    offsets = (8 * (starts + np.arange(len(starts)))).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

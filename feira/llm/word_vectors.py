@@ -54,7 +54,7 @@ def learn_word_vectors(
         yield pa.record_batch({"shard": range(_SLICES), "parcel": parcels})
 
     def add_up(parts: pa.Table) -> pa.Table:
-        total = sum(unpack([parcel], 1) for parcel in parts["parcel"])
+        total = sum(unpack(parts["parcel"][n : n + 1], 1) for n in range(len(parts)))
         return pa.table({"shard": parts["shard"][:1], "parcel": [pack(total)]})
 
     use_small_batches(docs.sparkSession)
