@@ -45,17 +45,25 @@ class HashArray(NamedTuple):
     @classmethod
     def map(cls, path: str) -> HashArray:
         """Map a file; its pages are read on demand and shared by all processes of a machine."""
-        with pa.memory_map(path) as file:
+        return cls._read(pa.memory_map(path))
+
+    @classmethod
+    def open(cls, url: str) -> HashArray | None:
+        """Map the file at a location, or read it if that is not mounted; None if there is none."""
+        system, path = _locate(url)
+        if system.get_file_info(path).type == fs.FileType.NotFound:
+            return None
+        return cls.map(path) if mounted_path(url) else cls._read(system.open_input_file(path))
+
+    @classmethod
+    def _read(cls, file: pa.NativeFile) -> HashArray:
+        with file:
             columns = pa.ipc.open_file(file).get_batch(0).columns
         return cls(*(column.values.to_numpy() for column in columns))
 
     def write(self, url: str) -> None:
         """Write a file that appears whole or not at all, so a task may safely run twice."""
-        path = mounted_path(url)
-        if path:
-            system = fs.LocalFileSystem()
-        else:
-            system, path = fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+        system, path = _locate(url)
         batch = pa.record_batch([lists([0, len(part)], part) for part in self], list(self._fields))
         system.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -83,5 +91,11 @@ def mounted_path(url: str) -> str | None:
     return f"/{path.lstrip('/')}" if scheme == "file" else None
 
 
+def _locate(url: str) -> tuple[fs.FileSystem, str]:
+    if path := mounted_path(url):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(url.replace("s3a://", "s3://", 1))
+
+
 def _slot_of(hashes: np.ndarray, slots: int) -> np.ndarray:
     return ((hashes >> 32) * slots >> 32).view(np.int64)

@@ -7,17 +7,25 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from feira.llm.corpus import with_computed
-from feira.llm.ngram_tables import NGRAM_PORTION_BYTES, Layout, Tables, count_ngrams
+from feira.llm.corpus import stored, with_computed
+from feira.llm.ngram_counts import count_ngrams
+from feira.llm.ngram_excerpts import apply_with_excerpts
+from feira.llm.ngram_tables import NGRAM_PORTION_BYTES, Layout, Tables
 from feira.llm.parcels import SHARD_RECORDS
 from feira.llm.texts import Texts
+from feira.operators.frames import unused_name
 from feira.sources.folders import Folder, scratch_folder
 
 # What is taken off counts of 0, 1, 2 and more where the corpus is too small to estimate it.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 
+_FIGURES = ("n_tokens", "n_known", "base_score", "score", "perplexity")
+_FIGURES_DDL = "{} bigint, {} bigint, {} double, {} double, {} double".format(*_FIGURES)
+
 
 @dataclass(frozen=True)
 class NgramModel:
@@ -39,6 +47,7 @@ def fit_ngram_model(
     order: int = 3,
     folder: str | os.PathLike | None = None,
     shard_records: int = SHARD_RECORDS,
+    mapped_bytes: int = 4 << 30,
 ) -> NgramModel:
     """Count every n-gram of up to ``order`` tokens in all texts; nothing is pruned.
 
@@ -46,13 +55,17 @@ def fit_ngram_model(
     end token. A null text is empty, and a repeated row counts again. The tables go to a new
     subfolder of ``folder``, which all executors must share; without one they last as long as the
     application. ``shard_records`` bounds a task's memory and does not change the model.
+
+    Every worker maps the tables if they take at most ``mapped_bytes``. Larger ones stay where they
+    are, and lookups are shuffled to their shards; that is slower and gives the same results.
     """
     if order < 1:
         raise ValueError("an n-gram has at least one token")
     spark = docs.sparkSession
     parent = scratch_folder(spark) if folder is None else Folder(spark, folder)
     own = parent.new_child("model")
-    return NgramModel(*count_ngrams(docs.select("text"), own.url, order, shard_records))
+    counted = count_ngrams(docs.select("text"), own.url, order, shard_records, mapped_bytes)
+    return NgramModel(*counted)
 
 
 def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
@@ -61,23 +74,19 @@ def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
     Also adds ``n_tokens``; ``n_known``, those seen in training; and ``base_score``, the log10
     probability under add-one word frequencies, as a bar for the model. A null or empty text is
     its end token alone. All unseen words count as one further word of the vocabulary, so a model
-    of no texts gives every text probability 1. Texts are not shuffled: workers map the tables.
+    of no texts gives every text probability 1. Texts are shuffled only if the model is too large
+    for every worker to map.
     """
+    if not model.layout.mapped_whole:
+        return _score_with_excerpts(docs, model)
     opened: list[Tables] = []
 
     def compute(texts: Texts) -> tuple:
         if not opened:
             opened.append(Tables(model.layout))
-        ids, counts, bounds = opened[0].tokenise(texts)
-        base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
-        smoothed = np.log10(_probabilities(model, opened[0], ids))
-        known, base, score = (
-            np.add.reduceat(values, bounds[:-1]) for values in (np.sign(counts), base, smoothed)
-        )
-        return np.diff(bounds), known, base, score, 10 ** (-score / np.diff(bounds))
+        return _figures(model, opened[0], texts)
 
-    result = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
-    return with_computed(docs, compute, result, portion=NGRAM_PORTION_BYTES)
+    return with_computed(docs, compute, _FIGURES_DDL, portion=NGRAM_PORTION_BYTES)
 
 
 def discounts(with_count: Sequence[int]) -> np.ndarray:
@@ -89,6 +98,29 @@ def discounts(with_count: Sequence[int]) -> np.ndarray:
     return np.array([0.0, *estimates] if min(estimates) > 0 else _FALLBACK_DISCOUNTS)
 
 
+def _score_with_excerpts(docs: DataFrame, model: NgramModel) -> DataFrame:
+    def score(tables: Tables, texts: Texts, serials: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([serials, *_figures(model, tables, texts)], ["serial", *_FIGURES])
+
+    rows = stored(docs.select(F.monotonically_increasing_id(), F.struct("*")).toDF("serial", "row"))
+    texts, result = rows.select("serial", "row.text"), f"serial bigint, {_FIGURES_DDL}"
+    needs = [Tables.words_needed, Tables.ngrams_needed]
+    figures = apply_with_excerpts(texts, model.layout, needs, score, result, "serial")
+    name = unused_name(docs, "figures")
+    joined = rows.join(stored(figures), "serial").select("row.*", F.struct(*_FIGURES).alias(name))
+    return joined.withColumns({figure: F.col(name)[figure] for figure in _FIGURES}).drop(name)
+
+
+def _figures(model: NgramModel, tables: Tables, texts: Texts) -> tuple[np.ndarray, ...]:
+    ids, counts, bounds = tables.tokenise(texts)
+    base = np.log10((counts + 1) / (model.tokens + model.vocabulary + 1))
+    smoothed = np.log10(_probabilities(model, tables, ids))
+    known, base, score = (
+        np.add.reduceat(values, bounds[:-1]) for values in (np.sign(counts), base, smoothed)
+    )
+    return np.diff(bounds), known, base, score, 10 ** (-score / np.diff(bounds))
+
+
 def _probabilities(model: NgramModel, tables: Tables, ids: np.ndarray) -> np.ndarray:
     """Each token's probability, interpolated from the uniform one to its longest known context."""
     probability = np.full(ids.shape[1], 1 / (model.vocabulary + 1))

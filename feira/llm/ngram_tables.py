@@ -1,13 +1,9 @@
-"""Counting a corpus's n-grams in Spark into sharded hash arrays, and looking them up.
+"""The tables of an n-gram model as sharded hash arrays, and looking things up in them.
 
 The table ``words`` counts the tokens and gives each a small id. ``grams<n>`` holds the counts that
 Kneser-Ney smoothing uses: occurrences for the longest n-grams and for those that open a text, and
 otherwise the number of different words seen before. ``contexts<n>`` holds, for the n-grams that
 continue n given words, the sum of their counts and how many have a count of 1, of 2 and of more.
-
-An n-gram is sharded by the last word of its context, which its shorter forms and all their contexts
-share, so one task derives them all. Under a frequent word each row is dealt by its own hash
-instead, and what follows from it is summed in further, much smaller shuffles.
 """
 
 from __future__ import annotations
@@ -16,36 +12,34 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from feira.llm.arrays import bounds_of, group_by_label, hash_rows, mix, moved_to, ranges, run_bounds
-from feira.llm.corpus import text_portions, use_small_batches
+from feira.llm.arrays import bounds_of, group_by_label, hash_rows, mix, moved_to, ranges
 from feira.llm.hash_arrays import HashArray, mounted_path
-from feira.llm.parcels import PARCELS, as_records, deal, shards_for, unpack
+from feira.llm.parcels import PARCELS, as_records
 from feira.llm.texts import Texts, Words
+from feira.sources.folders import Folder
 
 NGRAM_PORTION_BYTES = 4 << 20
 
 # The lowest bit of an id says that its word is frequent, as the mark before a text always is.
-_UNKNOWN_ID, _BEGIN_ID = 0, 1
+_UNKNOWN_ID, BEGIN_ID = 0, 1
 _END_HASH = np.uint64(0x5555555555555555)
 
 # So many of a shard's commonest words get its smallest ids, which take the least room in parcels.
 _RANKED_WORDS = 4096
 
-# Summed within its portion, text leaves about one word record for so many bytes.
-_BYTES_PER_WORD_RECORD = 32
 _MAPPED_FILES = 16_384
 
 # A row of the shuffles carries either a parcel for a shard or the tally of a finished one: how
 # many of its n-grams have a count of 1, 2, 3 and 4, how many there are, and the sum of the counts.
-_MAIL = pa.schema(
+MAIL = pa.schema(
     {
         "kind": pa.string(),
         "length": pa.int64(),
@@ -54,20 +48,33 @@ _MAIL = pa.schema(
         "tally": pa.list_(pa.int64()),
     }
 )
-_MAIL_DDL = f"kind string, length bigint, {PARCELS}, tally array<bigint>"
-_TALLY_FIELDS = 6
-_VALUE_FIELDS = {"words": 2, "grams": 1, "contexts": 4}
+MAIL_DDL = f"kind string, length bigint, {PARCELS}, tally array<bigint>"
+SHARD_KEY = ("kind", "length", "shard")
+
+# How many values an entry stores, and how many a lookup gives: a word also tells its entry.
+VALUE_FIELDS = {"words": 2, "grams": 1, "contexts": 4}
+ANSWER_FIELDS = VALUE_FIELDS | {"words": 3}
+
+
+class Question(NamedTuple):
+    """Hashes to look up in one table, and the shard of each."""
+
+    kind: str
+    length: int
+    hashes: np.ndarray
+    shards: np.ndarray
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the tables lie and how their rows are dealt into shards."""
+    """Where the tables lie, how they are sharded, and whether every worker may map them all."""
 
     folder: str
     order: int
     frequent_above: int
     word_shards: int
     gram_shards: int = 1
+    mapped_whole: bool = True
 
     def subfolder(self, kind: str) -> str:
         """Spark knows distributed folders by their names alone, so these repeat the model's."""
@@ -87,182 +94,101 @@ class Layout:
         return address % self.gram_shards + frequent * self.gram_shards
 
 
-def count_ngrams(
-    texts: DataFrame, folder: str, order: int, shard_records: int
-) -> tuple[Layout, int, list[list[int]]]:
-    """Write all tables to ``folder``; gives their layout, the number of tokens, and the tallies.
-
-    The tally of each length from 1 has how many n-grams have a count of 1, 2, 3 and 4, how many
-    there are, and the sum of their counts.
-    """
-    use_small_batches(texts.sparkSession)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    word_shards = shards_for(size // _BYTES_PER_WORD_RECORD, shard_records)
-    layout = Layout(folder, order, shard_records // 2, word_shards)
-    tokens = _count_words(texts, layout)
-    layout = replace(layout, gram_shards=shards_for(tokens, shard_records))
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = Tables(layout)
-        for _, portion in text_portions(batches, NGRAM_PORTION_BYTES):
-            ids = tables.tokenise(portion)[0]
-            mail = _address(layout, "grams", ids, np.ones((1, ids.shape[1]), np.uint64))
-            yield pa.RecordBatch.from_pylist(mail, _MAIL)
-
-    mail = texts.mapInArrow(send, _MAIL_DDL)
-    for length in range(order, 0, -1):
-        mail = _finish_length(mail, layout, length)
-    sums = [F.sum(F.col("tally")[field]) for field in range(_TALLY_FIELDS)]
-    tallies = {length: tally for length, *tally in mail.groupBy("length").agg(*sums).collect()}
-    if tokens:
-        _distribute(texts.sparkSession, layout, "grams")
-    return layout, tokens, [tallies.get(n, [0] * _TALLY_FIELDS) for n in range(1, order + 1)]
-
-
 class Tables:
     """A task's view of the tables; a shard is mapped when it is first needed."""
 
     def __init__(self, layout: Layout) -> None:
         self.layout = layout
-        self._shard = lru_cache(_MAPPED_FILES)(partial(_map, layout))
+        self._shard = lru_cache(_MAPPED_FILES if layout.mapped_whole else 1)(partial(_open, layout))
 
     def tokenise(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: the ids (word, token) of its n-gram and its count; the texts' bounds."""
-        hashes, bounds = _tokens(texts)
+        hashes, bounds = token_hashes(texts)
         which, words = pd.factorize(hashes)
         shards, before = words % self.layout.word_shards, self.layout.order - 1
-        counts, ranks, entries = self._look_up("words", 1, words, shards)
+        counts, ranks, entries = self.look_up(Question("words", 1, words, shards))
         in_shard = np.where(ranks, ranks, _RANKED_WORDS + 1 + entries)
         number = in_shard * self.layout.word_shards + shards.view(np.int64)
         own = np.where(counts, 2 * number + (counts > self.layout.frequent_above), _UNKNOWN_ID)
         places = ranges(bounds_of(np.diff(bounds) + before)[:-1] + before, np.diff(bounds))
-        padded = np.full(len(which) + before * texts.size, _BEGIN_ID, np.uint64)
+        padded = np.full(len(which) + before * texts.size, BEGIN_ID, np.uint64)
         padded[places] = own[which]
         return padded[places + np.arange(-before, 1)[:, None]], counts[which], bounds
 
     def values(self, kind: str, ids: np.ndarray) -> np.ndarray:
         """The values (field, row) of rows of ids in "grams" or "contexts"; zeros if unseen."""
-
-        def of(rows: np.ndarray) -> np.ndarray:
-            hashes = hash_rows(rows)
-            return self._look_up(kind, len(rows), hashes, self.layout.shards_of(kind, rows, hashes))
-
         if len(ids) > 1:
-            return of(ids)
+            return self.look_up(self._about(kind, ids))
         # Single words recur so often that it pays to look each up only once.
         which, words = pd.factorize(ids[0])
-        return of(words[None]).take(which, axis=1)
-
-    def _look_up(
-        self, kind: str, length: int, hashes: np.ndarray, shards: np.ndarray
-    ) -> np.ndarray:
-        """The values (field, row) of some hashes; for words, also their entries in their shards."""
-        fields, (places, asked, bounds) = _VALUE_FIELDS[kind], group_by_label(shards)
+        return self.look_up(self._about(kind, words[None])).take(which, axis=1)
+
+    def words_needed(self, texts: Texts) -> Iterator[Question]:
+        """What ``tokenise`` looks up for these texts."""
+        words = pd.unique(token_hashes(texts)[0])
+        yield Question("words", 1, words, words % self.layout.word_shards)
+
+    def ngrams_needed(self, texts: Texts) -> Iterator[Question]:
+        """The n-grams of every length in these texts, and their contexts."""
+        ids = self.tokenise(texts)[0]
+        for length in range(1, len(ids) + 1):
+            yield self._about("grams", ids[-length:])
+            if length > 1:
+                yield self._about("contexts", ids[-length:-1])
+
+    def look_up(self, question: Question) -> np.ndarray:
+        """The answer (field, hash), which is zeros for a hash that the table lacks."""
+        kind, length, hashes, shards = question
+        fields, (places, asked, bounds) = VALUE_FIELDS[kind], group_by_label(shards)
         (by_shard,) = moved_to(places, hashes[None])
-        found = np.zeros((fields + (kind == "words"), len(hashes)), np.int64)
+        found = np.zeros((ANSWER_FIELDS[kind], len(hashes)), np.int64)
         for shard, own in zip(asked.tolist(), map(slice, bounds, bounds[1:])):
             if array := self._shard(kind, length, shard):
                 found[fields:, own] = entries = array.find(by_shard[own])
                 found[:fields, own] = array.values_at(entries, fields)
         return found.take(places, axis=1)
 
+    def _about(self, kind: str, ids: np.ndarray) -> Question:
+        hashes = hash_rows(ids)
+        return Question(kind, len(ids), hashes, self.layout.shards_of(kind, ids, hashes))
+
 
-def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def token_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's words and of its end, and the texts' bounds in them."""
     words = Words.of(texts)
     hashes = np.insert(words.hashes, words.bounds[1:], _END_HASH)
     return hashes, words.bounds + np.arange(texts.size + 1)
 
 
-def _count_words(texts: DataFrame, layout: Layout) -> int:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, portion in text_portions(batches, 2 * NGRAM_PORTION_BYTES):
-            records = as_records(np.unique(_tokens(portion)[0], return_counts=True))
-            yield deal(records, records[0] % layout.word_shards)
-
-    def finish(shard: pa.Table) -> pa.Table:
-        records = unpack(shard["parcel"], 2)
-        (hashes,), counts, _ = _sum_rows(records[:1], records[1:])
-        name = layout.file("words", 1, shard["shard"][0].as_py())
-        ranks = np.argsort(np.argsort(~counts[0], kind="stable")) + 1
-        values = as_records([counts[0], np.where(ranks <= _RANKED_WORDS, ranks, 0)])
-        HashArray.of(hashes, values, np.uint64).write(f"{layout.folder}/{name}")
-        return pa.table({"tokens": [int(counts.sum())]})
-
-    shards = texts.mapInArrow(send, PARCELS).groupBy("shard").applyInArrow(finish, "tokens bigint")
-    tokens = shards.agg(F.sum("tokens")).first()[0] or 0
-    if tokens:
-        _distribute(texts.sparkSession, layout, "words")
-    return tokens
-
-
-def _finish_length(mail: DataFrame, layout: Layout, length: int) -> DataFrame:
-    """Finish the shards with rows of this length, whose parcels have all arrived by now."""
-
-    def finish(shard: pa.Table) -> pa.Table:
-        kind, own_length, number = (shard[name][0].as_py() for name in _MAIL.names[:3])
-        if kind == "tally" or own_length != length:
-            return shard
-        records = unpack(shard["parcel"], length + _VALUE_FIELDS[kind])
-        onward = _finish_shard(layout, kind, number, records[:length], records[length:])
-        return pa.Table.from_pylist(list(onward), _MAIL)
-
-    return mail.groupBy(*_MAIL.names[:3]).applyInArrow(finish, _MAIL_DDL)
-
-
-def _finish_shard(
-    layout: Layout, kind: str, shard: int, ids: np.ndarray, values: np.ndarray
-) -> Iterator[dict]:
-    """Write a shard and derive what follows from it; gives tallies and parcels for other tasks."""
-    ids, values, hashes = _sum_rows(ids, values)
-    length, counts = len(ids), values[0]
-    # Marks before the first one only fill an n-gram up; its shorter form is the real one.
-    real = ids[1] != _BEGIN_ID if length > 1 else np.ones(len(counts), bool)
-    if real.any():
-        url = f"{layout.folder}/{layout.file(kind, length, shard)}"
-        HashArray.of(hashes[real], values[:, real]).write(url)
-    if kind == "contexts":
-        return
-    own = counts[real]
-    tally = [*(int(np.sum(own == count)) for count in range(1, 5)), len(own), int(own.sum())]
-    yield {"kind": "tally", "length": length, "shard": shard, "tally": tally}
-    if length == 1:
-        return
-    by_count = as_records([counts, counts == 1, counts == 2, counts > 2])
-    seen_after = np.where(ids[1] == _BEGIN_ID, values, 1)
-    for derived, rows, sums in (("contexts", ids[:-1], by_count), ("grams", ids[1:], seen_after)):
-        if shard < layout.gram_shards and (derived == "contexts" or length > 2):
-            yield from _finish_shard(layout, derived, shard, rows, sums)
-        else:
-            yield from _address(layout, derived, rows, sums)
-
-
-def _address(layout: Layout, kind: str, ids: np.ndarray, values: np.ndarray) -> list[dict]:
-    """Sum equal rows and pack them for their shards, sorted so that they compress well."""
-    ids, values, hashes = _sum_rows(ids, values)
-    order = np.argsort(ids[-2:][0] << 32 | ids[-1])
-    records = np.concatenate([ids, values]).take(order, axis=1)
-    parcels = deal(records, layout.shards_of(kind, ids, hashes)[order])
-    return [{"kind": kind, "length": len(ids), **parcel} for parcel in parcels.to_pylist()]
-
-
-def _sum_rows(ids: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct rows of ids, the sums of their values, and their hashes."""
-    hashes = hash_rows(ids)
-    order = np.argsort(hashes)
-    starts = run_bounds(hashes[order])[:-1]
-    sums = np.add.reduceat(values.take(order, axis=1), starts, axis=1)
-    return ids.take(order[starts], axis=1), sums, hashes[order[starts]]
-
-
-def _distribute(spark: SparkSession, layout: Layout, kind: str) -> None:
-    """Have Spark hand the executors a folder of the tables, unless they can map it in place."""
+def word_array(hashes: np.ndarray, counts: np.ndarray) -> HashArray:
+    """A shard of ``words``, from distinct tokens and their counts."""
+    ranks = np.argsort(np.argsort(~counts, kind="stable")) + 1
+    values = as_records([counts, np.where(ranks <= _RANKED_WORDS, ranks, 0)])
+    return HashArray.of(hashes, values, np.uint64)
+
+
+def as_mail(kind: str, length: int, parcels: pa.RecordBatch) -> pa.RecordBatch:
+    """Parcels marked with the table that they belong to."""
+    table = [pa.repeat(value, len(parcels)) for value in (kind, length)]
+    no_tally = pa.nulls(len(parcels), MAIL.field("tally").type)
+    return pa.record_batch([*table, *parcels.columns, no_tally], schema=MAIL)
+
+
+def distribute(spark: SparkSession, layout: Layout, kind: str, mapped_bytes: int) -> Layout:
+    """Let all workers map a finished subfolder, if the tables so far take at most so many bytes.
+
+    Spark hands it to the executors unless they can map it in place.
+    """
+    if Folder(spark, layout.folder).size() > mapped_bytes:
+        return replace(layout, mapped_whole=False)
     if not mounted_path(layout.folder):
         spark.sparkContext.addFile(f"{layout.folder}/{layout.subfolder(kind)}", recursive=True)
+    return layout
 
 
-def _map(layout: Layout, kind: str, length: int, shard: int) -> HashArray | None:
+def _open(layout: Layout, kind: str, length: int, shard: int) -> HashArray | None:
     """A shard; one that got no rows has no file."""
-    folder = mounted_path(layout.folder) or SparkFiles.getRootDirectory()
-    path = f"{folder}/{layout.file(kind, length, shard)}"
-    return HashArray.map(path) if os.path.exists(path) else None
+    folder = layout.folder
+    if layout.mapped_whole and not mounted_path(folder):
+        folder = f"file:{os.path.abspath(SparkFiles.getRootDirectory())}"
+    return HashArray.open(f"{folder}/{layout.file(kind, length, shard)}")

@@ -7,7 +7,7 @@ from math import log10
 import numpy as np
 import pytest
 
-from feira.llm import ngram_tables, queries
+from feira.llm import hash_arrays, ngram_excerpts, ngram_tables, queries
 from feira.llm.hash_arrays import HashArray
 from feira.llm.kneser_ney import discounts, fit_ngram_model, score_texts
 from tests.llm import support
@@ -100,6 +100,29 @@ def test_spark_hands_out_tables_that_cannot_be_mapped_in_place(spark, monkeypatc
     assert_scores(by_id(score_texts(docs, fit_ngram_model(docs))), Textbook(texts, 3), texts)
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(ngram_excerpts, "NGRAM_PORTION_BYTES", 40_000)
+    training = [*(text(n % 150, n % 70) for n in range(240)), *ODD_TEXTS[:-1], *["ka to"] * 150]
+    texts = [*training[::5], *(text(f"new{n}", n) for n in range(30)), *ODD_TEXTS]
+    model = fit_ngram_model(documents(spark, training), shard_records=1000, mapped_bytes=0)
+    rows = by_id(score_texts(support.with_clashing_columns(documents(spark, texts)), model))
+    assert not model.layout.mapped_whole
+    assert_scores(rows, Textbook(training, 3), texts)
+    support.assert_own_columns_kept(rows, {"score", "n_tokens"})
+    assert score_texts(documents(spark, []), model).collect() == []
+
+
+def test_only_the_vocabulary_is_handed_out_if_the_ngrams_do_not_fit(spark, monkeypatch):
+    for module in (ngram_tables, hash_arrays):
+        monkeypatch.setattr(module, "mounted_path", lambda url: None)
+    texts = [text(n, 200) for n in range(100)]
+    docs = documents(spark, texts)
+    model = fit_ngram_model(docs, mapped_bytes=120_000)
+    handed_out = [url for url in spark.sparkContext.listFiles if model.layout.folder in url]
+    assert [url.rstrip("/").rpartition("-")[2] for url in handed_out] == ["words"]
+    assert_scores(by_id(score_texts(docs, model)), Textbook(texts, 3), texts)
+
+
 def test_empty_tables(spark):
     model = fit_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, ["a b"]), model).first()[2:] == (3, 0, 0.0, 0.0, 1.0)
