@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import ranges, run_bounds
@@ -82,8 +83,7 @@ def fit_language_model(
     of ``max_bytes`` in all. Rows without ``doc_id``, text or language teach nothing. ``hidden`` is
     the size of each direction's state; raise it and ``steps`` for more than about ten languages.
     """
-    labels = docs.select("doc_id", F.col("lang").alias("label"))
-    texts, names = training_sample(docs, labels, max_documents, max_bytes, max_per_language)
+    texts, names = training_sample(docs, "lang", max_documents, max_bytes, max_per_language)
     if not names:
         return LanguageModel((), {})
     languages, label, counts = np.unique(names, return_inverse=True, return_counts=True)
@@ -111,16 +111,20 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     learned no language. Ties go to the first language in alphabetical order. Nothing is shuffled.
     """
 
-    def compute(texts: Texts, has_letter) -> tuple:
+    def compute(texts: Texts, lettered: pa.Array) -> tuple:
         if not model.languages:
             return [UNDETERMINED] * texts.size, np.zeros(texts.size)
-        known = has_letter.fill_null(False).to_numpy(zero_copy_only=False)
+        known = lettered.fill_null(False).to_numpy(zero_copy_only=False)
         pooled = model.pool(texts)
         best = np.array(model.languages, object)[pooled.argmax(axis=1)]
         return np.where(known, best, UNDETERMINED), pooled.max(axis=1) * known
 
-    has_letter = F.col("text").rlike(r"\p{L}")
-    return with_computed(docs, compute, "lang_pred string, score double", has_letter)
+    return with_computed(docs, compute, "lang_pred string, score double", has_letter())
+
+
+def has_letter() -> Column:
+    """Whether the column ``text`` has a letter of any script, without which it has no language."""
+    return F.col("text").rlike(r"\p{L}")
 
 
 def label_language_spans(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,42 +7,40 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.corpus import join_findings, stored
 from feira.llm.texts import Texts
 from feira.operators.frames import small_frame
+from feira.sources.parquet import materialize
 
 Weights = dict[str, np.ndarray]
 
 
 def training_sample(
     docs: DataFrame,
-    labels: DataFrame,
+    labels: DataFrame | str,
     max_documents: int,
     max_bytes: int,
     max_per_label: int | None = None,
 ) -> tuple[Texts, list]:
     """Whole texts with their labels, at most so many and so long together, in random order.
 
-    ``labels`` has ``doc_id`` and ``label``. Null labels and empty texts are left out, and copies
-    count once for each label that they carry. Texts are drawn by their hashes, so the sample
-    depends neither on ids nor on how the rows are laid out.
+    ``labels`` is a table of ``doc_id`` and ``label``, or names a column of ``docs``. Rows without
+    id or label and empty texts are left out, and copies count once for each label that they carry.
+    Texts are drawn by their hashes, so the sample depends neither on ids nor on the rows' layout.
     """
-    draw = F.xxhash64("text").alias("draw")
-    sizes = docs.select("doc_id", draw, F.octet_length("text").alias("size")).where("size > 0")
-    known = labels.select("doc_id", "label").dropna().distinct()
-    drawn = sizes.distinct().join(known, "doc_id").drop("doc_id").distinct()
-    order = ["draw", "label"]
-    if max_per_label:
-        # Draws are spread evenly, so scaling one by its label's count estimates its rank.
-        drawn = stored(drawn)
-        counted = join_findings(drawn, drawn.groupBy("label").count(), "label")
-        drawn = counted.withColumn("turn", (F.col("draw") / 2.0**64 + 0.5) * F.col("count"))
-        order = ["turn", *order]
+    draw, size = F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size")
+    if isinstance(labels, str):
+        labelled = docs.select("doc_id", draw, size, F.col(labels).alias("label"))
+    else:
+        known = labels.select("doc_id", "label").distinct()
+        labelled = docs.select("doc_id", draw, size).distinct().join(known, "doc_id")
+    drawn = labelled.dropna().where("size > 0").drop("doc_id").distinct()
     chosen, room, taken = [], max_bytes, Counter()
-    for row in drawn.orderBy(*order).take(max_documents):
+    in_turn = _front_runners(drawn, max_documents, max_per_label).orderBy("turn", "draw", "label")
+    for row in in_turn.take(max_documents):
         if row.size <= room and taken[row.label] != max_per_label:
             chosen.append(row)
             room -= row.size
@@ -55,6 +53,31 @@ def training_sample(
     return Texts.of(texts.combine_chunks()), [row.label for row in chosen]
 
 
+def turn_of(draw: Column, count: Column | int) -> Column:
+    """About which of ``count`` rows this one is by its hash ``draw``, as hashes spread evenly."""
+    return (draw / 2.0**64 + 0.5) * count
+
+
+def may_be_among(turn: Column, first: int) -> Column:
+    """Whether a row of this ``turn`` can be among the ``first``, with a wide margin for chance.
+
+    Taking the first rows of a table gathers as many from every task. Behind this filter all tasks
+    together send hardly more than are wanted.
+    """
+    return turn <= first + 8 * first**0.5 + 32
+
+
+def _front_runners(drawn: DataFrame, in_all: int, per_label: int | None) -> DataFrame:
+    """The rows (draw, label) that may get into the sample, with their ``turn``."""
+    written = materialize(drawn)
+    if per_label:
+        counted = join_findings(written.read(), written.read().groupBy("label").count(), "label")
+    else:
+        counted = written.read().withColumn("count", F.lit(written.rows))
+    in_turn = counted.withColumn("turn", turn_of(F.col("draw"), F.col("count")))
+    return in_turn.where(may_be_among(F.col("turn"), min(in_all, per_label or in_all)))
+
+
 class Adam:
     """The Adam optimiser with decoupled weight decay; it changes the weights in place."""
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from feira.llm.arrays import bounds_of, lists, ranges
 from feira.llm.corpus import stored
+from feira.llm.learning import may_be_among, turn_of
 from feira.llm.parcels import shards_for
 
 _BLOCK_QUERIES = 8192
@@ -64,12 +65,15 @@ def build_index(
     components, or have another length than the most common one. Repeated rows count once.
     ``shard_values`` is how many components a shard holds.
     """
-    usable = stored(_usable(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+    usable, draw = stored(_usable(vectors)), F.xxhash64("embedding")
+    lengths = usable.groupBy(F.size("embedding").alias("length")).agg(
+        F.count("*").alias("count"), F.approx_count_distinct(draw)
+    )
+    length, count, distinct = lengths.orderBy(F.desc("count"), "length").first() or (1, 0, 0)
     usable = usable.where(F.size("embedding") == length)
-    drawn = usable.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots)
-    chosen = _matrix(drawn.toArrow(), length)
+    # Half the estimate is safely below the true number, which lets more rows pass and not fewer.
+    early = usable.where(may_be_among(turn_of(draw, distinct // 2), pivots)).select("embedding")
+    chosen = _matrix(early.distinct().orderBy(draw).limit(pivots).toArrow(), length)
     prefix, shard_count = min(prefix, len(chosen)), shards_for(count * length, shard_values)
 
     def post(shard: pa.Table) -> pa.Table:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feira.llm import convolution, quality, queries, toxicity
-from feira.llm.learning import fit_temperature, sigmoid, training_sample
+from feira.llm.learning import fit_temperature, may_be_among, sigmoid, training_sample, turn_of
 from feira.llm.texts import Texts
 from feira.llm.word_vectors import learn_word_vectors, pool_word_vectors
 from tests.llm import support
@@ -51,6 +51,20 @@ def test_the_sample_is_bounded_whole_and_independent_of_the_layout(spark):
     assert sorted(training_sample(docs, labels, 99, 10**6, 12)[1]) == [0] * 10 + [1] * 12
 
 
+def test_only_few_rows_more_than_the_sample_leave_their_tasks(spark):
+    draws = spark.range(1_000_000).select(F.xxhash64("id").alias("draw"))
+    early = sorted(draws.where(may_be_among(turn_of(F.col("draw"), 1_000_000), 1000)).collect())
+    assert len(early) < 1500
+    assert early[:1000] == draws.orderBy("draw").take(1000)
+
+
+def test_rows_that_share_an_id_keep_their_own_label(spark):
+    rows = [(1, "ka", "aa"), (1, "sch", "bb"), (2, "to", None), (None, "mi", "aa"), (3, "", "aa")]
+    docs = table(spark, rows, "doc_id bigint, text string, lang string")
+    sample, marks = training_sample(docs, "lang", 10, 100)
+    assert sorted(zip(sample.each(), marks)) == [(b"ka", "aa"), (b"sch", "bb")]
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(0, 2, 20_000)
