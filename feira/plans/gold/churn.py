@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.functions.moments import days, moment, whole_days
-from feira.functions.money import to_money
+from feira.functions.money import whole_cents
 from feira.operators.frames import small_frame
 from feira.operators.quantiles import exact_quantiles
 from feira.operators.ranking import with_position
@@ -107,7 +107,7 @@ def vip_churn_risk(
     """The VIPs who have stayed away longer than the typical customer, biggest spenders first."""
     at_risk = vips_at_risk(customer_rfm(purchases(open_shop(spark, source))), vip_orders, quantile)
     by_spend = [F.desc("monetary"), "customer_unique_id"]
-    return with_position(as_published(at_risk), by_spend, "priority")
+    return as_published(with_position(at_risk, by_spend, "priority"))
 
 
 def churn_backtest(
@@ -162,7 +162,7 @@ def _customers_at_cutoff(shop: Shop, horizon_days: int) -> DataFrame:
             *named(
                 recency_days=whole_days("max(data_compra) FILTER (WHERE known)", cutoff),
                 frequency="count_if(known)",
-                monetary=to_money("coalesce(sum(paid_cents) FILTER (WHERE known), 0)"),
+                monetary=whole_cents("coalesce(sum(paid_cents) FILTER (WHERE known), 0)") / 100,
                 churned="every(known)",
             )
         )

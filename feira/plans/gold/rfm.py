@@ -65,19 +65,20 @@ class Scaling:
         return rfm.select("*", *named(**standardized))
 
 
-def customer_rfm(bought: DataFrame, *more: str) -> DataFrame:
+def customer_rfm(bought: DataFrame) -> DataFrame:
     """The RFM measures of everyone with a purchase in ``bought``, materialized for reuse.
 
     Recency runs to the latest of these purchases, so the same data give the same answer any day.
-    ``more`` may ask for ``cents``, the spend in a type that holds any amount.
+    Frequency and spend have types that hold any value; ``as_published`` narrows them.
     """
     histories = materialize(_histories(bought).drop("first_purchase"), latest="max(last_purchase)")
-    return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS, *more)
+    return _with_recency(histories.read(), histories.figures["latest"]).select(*RFM_COLUMNS)
 
 
 def as_published(customers: DataFrame) -> DataFrame:
-    """Narrow ``frequency`` to its published type, once all rules and models have seen it whole."""
-    return customers.withColumn("frequency", as_int("frequency"))
+    """Narrow frequency and spend to their published types, once rules and models have seen them."""
+    narrowed = {"frequency": as_int("frequency"), "monetary": to_money("monetary * 1e2")}
+    return customers.withColumns(narrowed)
 
 
 def rfm_gold_build(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
@@ -133,15 +134,15 @@ def rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
         """From the worst up, the rank of the last customer in each of the lower four fifths."""
         return [(fifths * customers - 1) // 5 for fifths in _QUINTILES] if customers else []
 
-    rfm = customer_rfm(purchases(open_shop(spark, source)), "cents")
-    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "cents"}
+    rfm = customer_rfm(purchases(open_shop(spark, source)))
+    merits = {"r_score": "-recency_days", "f_score": "frequency", "m_score": "monetary"}
     ranked = values_at_ranks(rfm.select(*named(**merits)), list(merits), border_ranks)
 
     def score(name: str) -> str:
         borders = [sql_double(ranked[name].at[rank]) for rank in border_ranks(ranked[name].count)]
         return " + ".join(["1", *[f"int(double({merits[name]}) > {border})" for border in borders]])
 
-    scored = rfm.select("*", *named(**{name: score(name) for name in merits})).drop("cents")
+    scored = rfm.select("*", *named(**{name: score(name) for name in merits}))
     return as_published(scored).selectExpr("*", "concat(r_score, f_score, m_score) AS rfm_code")
 
 
@@ -157,7 +158,7 @@ def approx_rfm_cutoffs(spark: SparkSession, source: Source) -> DataFrame:
     cutoffs = {
         "recency_days": F.transform(times, lambda time: whole_days(time, "max(last_purchase)")),
         "frequency": borders("frequency", fractions),
-        "monetary": borders("cents / 100", fractions),
+        "monetary": borders("monetary", fractions),
     }
     figures = {
         measure: {"customers": "count(*)", "cutoffs": values.cast("array<double>")}
@@ -200,8 +201,7 @@ def _histories(bought: DataFrame, *also_by: str) -> DataFrame:
             first_purchase="min(data_compra)",
             last_purchase="max(data_compra)",
             frequency="count(*)",
-            monetary=to_money("coalesce(sum(paid_cents), 0)"),
-            cents=whole_cents("coalesce(sum(paid_cents), 0)"),
+            monetary=whole_cents("coalesce(sum(paid_cents), 0)") / 100,
         )
     )
 

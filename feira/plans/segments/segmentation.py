@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.functions.columns import named
-from feira.functions.money import MONEY
+from feira.functions.money import sum_cents, to_money
 from feira.operators.clustering import iterate_from
 from feira.operators.frames import small_frame
 from feira.plans.gold.churn import Timeline
@@ -68,16 +68,17 @@ def segment_profiles(
 
 def describe_segments(customers: DataFrame, *by: str) -> DataFrame:
     """Groups of customers, given with their RFM measures, in business terms."""
-    return customers.groupBy(*by).agg(
+    described = customers.groupBy(*by).agg(
         *named(
             customers="count(*)",
             vips=f"count_if(frequency >= {VIP_ORDERS})",
             mean_recency_days="avg(recency_days)",
             mean_frequency="avg(frequency)",
-            mean_monetary="double(sum(monetary)) / count(*)",
-            revenue=f"try_cast(sum(monetary) AS {MONEY})",
+            cents=sum_cents("monetary"),
         )
     )
+    spend = named(mean_monetary="cents / 100 / customers", revenue=to_money("cents"))
+    return described.select("*", *spend).drop("cents")
 
 
 def segment_scoring(
@@ -87,16 +88,7 @@ def segment_scoring(
 
     Nothing is refitted for today's data, so a change of segment is a change in the customer.
     """
-    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
-    version = shop.version(*PURCHASE_TABLES)
-    timeline = Timeline.of(shop)
-    earlier = timeline.purchases.where(F.col("data_compra") <= timeline.days_back(SCORING_LAG_DAYS))
-    then, now = run_together(
-        spark, [lambda: customer_rfm(earlier), lambda: customer_rfm(timeline.purchases)]
-    )
-    model = _saved_model(work / "models/earlier_segments", then, k, version)
-    before = model.score(then, "segment_then").select("customer_unique_id", "segment_then")
-    return as_published(model.score(now.join(before, "customer_unique_id", "left"), "segment_now"))
+    return as_published(_then_and_now(spark, source, work_dir, k))
 
 
 def segment_transitions(
@@ -107,7 +99,7 @@ def segment_transitions(
     ``share`` is of the earlier segment, which is null for new customers.
     """
     return (
-        describe_segments(segment_scoring(spark, source, work_dir, k=k), *_THEN_AND_NOW)
+        describe_segments(_then_and_now(spark, source, work_dir, k), *_THEN_AND_NOW)
         .select(*_THEN_AND_NOW, "customers", "vips", "revenue")
         .selectExpr("*", "customers / sum(customers) OVER (PARTITION BY segment_then) AS share")
     )
@@ -130,6 +122,19 @@ def rfm_kmeans_fixed_start(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _then_and_now(spark: SparkSession, source: Source, work_dir: WorkDir, k: int) -> DataFrame:
+    shop, work = open_shop(spark, source), work_folder(spark, work_dir)
+    version = shop.version(*PURCHASE_TABLES)
+    timeline = Timeline.of(shop)
+    earlier = timeline.purchases.where(F.col("data_compra") <= timeline.days_back(SCORING_LAG_DAYS))
+    then, now = run_together(
+        spark, [lambda: customer_rfm(earlier), lambda: customer_rfm(timeline.purchases)]
+    )
+    model = _saved_model(work / "models/earlier_segments", then, k, version)
+    before = model.score(then, "segment_then").select("customer_unique_id", "segment_then")
+    return model.score(now.join(before, "customer_unique_id", "left"), "segment_now")
+
+
 def _saved_model(folder: Folder, rfm: DataFrame, k: int, version: str) -> SegmentModel:
     """The k-segment model of this version of the data as loaded, trained first if need be."""
     saved = StoredTable(folder).refresh(

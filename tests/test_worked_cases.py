@@ -260,3 +260,12 @@ def test_job_gives_what_was_worked_out_by_hand(result_of, job):
 def test_a_spend_that_cannot_be_shown_is_not_published(spark, tmp_path):
     with pytest.raises(CheckFailed, match="too large"):
         JOBS["rfm_gold_build"](spark, write_shop(tmp_path, **BUYERS))
+
+
+def test_a_spend_that_cannot_be_shown_still_counts_as_the_largest(spark, tmp_path):
+    shop = write_shop(tmp_path, **BUYERS)
+    scaled = JOBS["rfm_scaled_features"](spark, shop).orderBy("z_monetary").collect()
+    assert [row.customer_unique_id for row in scaled] == ["caio", "ana", "bia"]
+    profiles = JOBS["segment_profiles"](spark, shop).orderBy("segment").collect()
+    assert [row.mean_monetary for row in profiles] == pytest.approx([1e17, 50, 5])
+    assert [row.revenue for row in profiles] == [None, 50, 5]
