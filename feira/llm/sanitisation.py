@@ -1,7 +1,7 @@
 """Information-theoretic sanitisation of personal data, in Spark's own functions throughout.
 
 Patterns find the protected entities: email addresses, IP addresses, card and phone numbers. Masking
-them is not enough if a word next to them, such as a rare surname, gives them away. An entity c
+them is not enough if a word in their text, such as a rare surname, gives them away. An entity c
 that few documents mention holds IC(c) = -log p(c) bits, and a term t reveals
 PMI(c; t) = log p(c | t) / p(c) of them. The corpus supplies both probabilities, and a term's
 disclosure is the revealed share PMI / IC: 0 if it says nothing, and 1 if it occurs only with c.
@@ -46,26 +46,32 @@ def sanitise(
     """Add ``sanitised``, the text without personal data, and ``spans``, what was taken out.
 
     Each entity becomes its kind, such as ``[EMAIL]``; ``protected`` names further entities, of kind
-    "name". A term co-occurs with an entity if it stands within ``reach`` characters. In documents
-    that mention the entity, terms with a disclosure of ``generalise_from`` become their class
-    (``[NUMBER]``, ``[PROPER_NOUN]`` or ``[WORD]``), and those of ``remove_from`` are removed. One
-    of the latter that ``min_contexts`` different contexts confirm goes from all documents.
+    "name". A term co-occurs with an entity in every text that holds both, however far apart. Any
+    rare word does so by chance, so a link needs ``min_contexts`` different texts, or one in which
+    the term stands within ``reach`` characters. In documents that mention the entity, linked terms
+    with a disclosure of ``generalise_from`` become their class (``[NUMBER]``, ``[PROPER_NOUN]`` or
+    ``[WORD]``), and those of ``remove_from`` are removed. One of the latter that ``min_contexts``
+    different texts confirm goes from all documents.
 
     ``spans`` lists (kind, start, end) in code points, by start and then by kind as in ``PATTERNS``;
     terms have the kind "term". Entities of different kinds may overlap, and are masked together.
     A text without findings, also a null or empty one, stays as it is and has no spans. Copies are
-    treated alike and are no evidence: a context that is repeated word for word counts once.
+    treated alike and are no evidence: a text that is repeated word for word confirms a link once.
     """
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, protected), key=len, reverse=True):
         choice = "|".join(map(re.escape, names))
         patterns["name"] = f"(?<!{_LETTER})(?iu:{choice})(?!{_LETTER})"
     texts = docs.select("text")
-    mentions = find_mentions(texts, patterns, reach)
-    risks = stored(disclosures(texts, mentions).where(F.col("disclosure") >= generalise_from))
-
-    beside = mentions.select("key", "entity").distinct().join(risks, "entity")
-    risky = beside.select("key", "term", "disclosure")
+    holding = texts_with_matches(texts, patterns)
+    mentions = find_mentions(holding, patterns, reach)
+    together = find_cooccurrences(holding, mentions)
+    links = disclosures(texts, together, min_contexts)
+    risks = stored(links.where(F.col("disclosure") >= generalise_from))
+
+    pair = F.concat_ws(" ", "entity", "term").alias("pair")
+    held = together.select(pair, "key", "term")
+    risky = join_findings(held, risks.select(pair, "disclosure"), "pair").drop("pair")
     removable = risks.where(F.col("disclosure") >= remove_from)
     confirmed = removable.where(F.col("contexts") >= min_contexts)
     everywhere = confirmed.groupBy("term").agg(F.max("disclosure").alias("disclosure"))
@@ -84,13 +90,17 @@ def sanitise(
     return joined.withColumns({"spans": spans, "sanitised": rewritten}).drop(name)
 
 
-def find_mentions(texts: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
-    """The valid entities in each distinct text, with their places and the terms around them."""
+def texts_with_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Each distinct ``text`` in which a pattern matches, with its ``key``."""
     holding = texts.where(F.col("text").rlike("|".join(patterns.values())))
-    distinct = stored(holding.groupBy("text").agg(F.count("*").alias("copies")))
-    keyed = distinct.withColumn("key", text_key())
+    distinct = holding.groupBy("text").agg(F.count("*").alias("copies"))
+    return stored(distinct.withColumn("key", text_key()))
+
+
+def find_mentions(holding: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
+    """The valid entities in each distinct text, with their places and the terms around them."""
     found = stack(
-        _locate(keyed, pattern, reach).withColumn("kind", F.lit(kind))
+        _locate(holding, pattern, reach).withColumn("kind", F.lit(kind))
         for kind, pattern in patterns.items()
     )
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
@@ -104,27 +114,49 @@ def find_mentions(texts: DataFrame, patterns: Mapping[str, str], reach: int) ->
     return stored(found.where(valid).withColumn("entity", F.concat_ws(":", kind, entity)))
 
 
-def disclosures(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each ``entity`` and co-occurring ``term``, with its ``contexts`` and ``disclosure``.
+def find_cooccurrences(holding: DataFrame, mentions: DataFrame) -> DataFrame:
+    """A row for each ``entity``, ``key`` of a text that mentions it, and ``term`` of that text.
 
-    p(c | t) is the pair's distinct contexts over those plus the documents that hold the term but
-    not beside the entity. p(c) is the entity's distinct contexts over those plus all documents.
+    ``near`` says whether the term is within reach there, and ``mentioned`` counts the entity's
+    texts. Entities with the very same texts have the same counts, so the first stands for them all
+    and a long list of addresses is not multiplied by its words.
     """
-    contexts = F.count_distinct(F.xxhash64("context")).alias("contexts")
-    near = mentions.select("entity", "key", "copies", "context", F.explode("context").alias("term"))
-    in_texts = near.drop("context").distinct().groupBy("entity", "term")
-    pairs = near.groupBy("entity", "term").agg(contexts)
-    pairs = pairs.join(in_texts.agg(F.sum("copies").alias("beside")), ["entity", "term"])
-    entities = mentions.groupBy("entity").agg(contexts).toDF("entity", "mentioned")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "key")) for seed in range(2)))
+    by_entity = mentions.select("entity", "key").distinct().groupBy("entity")
+    entities = by_entity.agg(F.count("*").alias("mentioned"), digest.alias("texts"))
+    first = F.min("entity").over(Window.partitionBy("texts")).alias("first")
+    grouped = join_findings(mentions, entities.select("entity", "mentioned", first), "entity")
+    around = grouped.groupBy("key", F.col("first").alias("entity"), "mentioned").agg(
+        F.flatten(F.collect_set("context")).alias("context")
+    )
+    whole = around.join(holding, "key").withColumn("terms", _terms("text"))
+    near, far = F.array_intersect("terms", "context"), F.array_except("terms", "context")
+    kept = ["key", "entity", "mentioned", "copies"]
+    listed = whole.select(*kept, F.size(near).alias("n_near"), F.concat(near, far).alias("terms"))
+    each = stored(listed).select(*kept, "n_near", F.posexplode("terms").alias("pos", "term"))
+    return each.selectExpr(*kept, "term", "pos < n_near AS near")
+
+
+def disclosures(texts: DataFrame, together: DataFrame, min_contexts: int) -> DataFrame:
+    """Each linked ``entity`` and ``term``, with their shared texts (``contexts``) and ``disclosure``.
+
+    p(c | t) is the pair's distinct texts over those plus the documents that hold the term but not
+    the entity. p(c) is the entity's distinct texts over those plus all documents.
+    """
+    # The far terms of an entity's only text can neither make a link nor add to one.
+    telling = together.where(F.col("near") | (F.col("mentioned") >= min(2, min_contexts)))
+    pairs = telling.groupBy("entity", "mentioned", "term").agg(
+        *named(contexts="count(*)", near="any(near)", beside="sum(copies)")
+    )
+    pairs = stored(pairs.where(F.col("near") | (F.col("contexts") >= min_contexts)))
     terms = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
     # Catalyst would move a semi join below the count, and so shuffle every term of every text.
-    terms = terms.join(near.select("term").distinct(), "term")
+    terms = terms.join(pairs.select("term").distinct(), "term")
 
     prior = F.col("mentioned") / (F.col("mentioned") + texts.count())
-    posterior = F.expr("contexts / (contexts + greatest(count - beside, 0))")
+    posterior = F.expr("contexts / (contexts + count - beside)")
     disclosure = (1 - F.log(posterior) / F.log(prior)).alias("disclosure")
-    counted = pairs.join(stored(terms), "term").join(stored(entities), "entity")
-    return counted.select("entity", "term", "contexts", disclosure)
+    return pairs.join(stored(terms), "term").select("entity", "term", "contexts", disclosure)
 
 
 def _terms(text: Column | str) -> Column:

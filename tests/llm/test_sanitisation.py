@@ -11,7 +11,14 @@ from math import log
 import pytest
 
 from feira.llm import queries
-from feira.llm.sanitisation import PATTERNS, disclosures, find_mentions, sanitise
+from feira.llm.sanitisation import (
+    PATTERNS,
+    disclosures,
+    find_cooccurrences,
+    find_mentions,
+    sanitise,
+    texts_with_matches,
+)
 from feira.operators import joins
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, read, table
@@ -45,6 +52,11 @@ def entities(content):
     return sorted(found, key=lambda span: span[1])
 
 
+def cooccurrences(texts):
+    holding = texts_with_matches(texts, PATTERNS)
+    return find_cooccurrences(holding, find_mentions(holding, PATTERNS, 40))
+
+
 def test_entities_are_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
     parts = [*"..@+-  _(a0😀\n", "a@b.c", "1.2.3.4", "255", "256", "007", "+1 555 010 0199"]
@@ -85,10 +97,30 @@ def test_terms_go_by_what_they_disclose(spark, monkeypatch, broadcast):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = documents(spark, [*["rare a@b.c"] * 50, *["rare"] * 3, *["other"] * 46]).select("text")
-    found = disclosures(texts, find_mentions(texts, PATTERNS, 40)).collect()
+    found = disclosures(texts, cooccurrences(texts), 3).collect()
     assert found == [("email:a@b.c", "rare", 1, pytest.approx(log(0.25 / 0.01) / -log(0.01)))]
 
 
+def test_terms_count_however_far_from_the_entity_they_stand(spark):
+    gap = " write to or ask at room number" * 3
+    cases = {}
+    for n in range(3):
+        cases[f"{n} Quillfeather{gap} jq@example.org"] = f"{n} {gap} [EMAIL]"
+    for n in range(2):
+        cases[f"{n} Chanceword{gap} jq@example.org"] = f"{n} Chanceword{gap} [EMAIL]"
+    cases["Oxmoor o@example.org"] = " [EMAIL]"
+    cases[f"Oxmoor{gap} o@example.org"] = f"{gap} [EMAIL]"
+    rows = by_id(sanitise(documents(spark, [*cases, *EVERYDAY])))
+    assert [row.sanitised for row in rows[: len(cases)]] == list(cases.values())
+    assert not any(row.spans for row in rows[len(cases) :])
+
+
+def test_a_list_of_addresses_is_not_multiplied_by_its_words(spark):
+    listed = " ".join(f"name{n}@example.org" for n in range(300))
+    texts = documents(spark, [f"edition{n} {listed}" for n in range(3)]).select("text")
+    assert cooccurrences(texts).count() == 3 * 303
+
+
 def test_named_entities_are_protected_too(spark):
     docs = documents(spark, ["ask ADA PELL-VOSS or Tinwhistle", *EVERYDAY])
     found = by_id(sanitise(docs, protected=["Ada Pell-Voss", "Ada", "umber"]))
