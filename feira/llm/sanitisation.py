@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from feira.functions.columns import named
 from feira.llm.corpus import join_findings, stored, text_key, with_facts
 from feira.operators.frames import stack
+from feira.sources.parquet import materialize
 
 # The entities by kind. The guards at the front and the possessive repeats change no match; they
 # keep the search linear and off the stack in very long runs of letters or digits.
@@ -56,7 +57,7 @@ def sanitise(
     ``spans`` lists (kind, start, end) in code points, by start and then by kind as in ``PATTERNS``;
     terms have the kind "term". Entities of different kinds may overlap, and are masked together.
     A text without findings, also a null or empty one, stays as it is and has no spans. Copies are
-    treated alike and are no evidence: a text that is repeated word for word confirms a link once.
+    treated alike and are no evidence: all counts, for a link and against it, are of distinct texts.
     """
     patterns = dict(PATTERNS)
     if names := sorted(filter(None, protected), key=len, reverse=True):
@@ -93,8 +94,7 @@ def sanitise(
 def texts_with_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """Each distinct ``text`` in which a pattern matches, with its ``key``."""
     holding = texts.where(F.col("text").rlike("|".join(patterns.values())))
-    distinct = holding.groupBy("text").agg(F.count("*").alias("copies"))
-    return stored(distinct.withColumn("key", text_key()))
+    return stored(holding.distinct().withColumn("key", text_key()))
 
 
 def find_mentions(holding: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
@@ -131,32 +131,45 @@ def find_cooccurrences(holding: DataFrame, mentions: DataFrame) -> DataFrame:
     )
     whole = around.join(holding, "key").withColumn("terms", _terms("text"))
     near, far = F.array_intersect("terms", "context"), F.array_except("terms", "context")
-    kept = ["key", "entity", "mentioned", "copies"]
+    kept = ["key", "entity", "mentioned"]
     listed = whole.select(*kept, F.size(near).alias("n_near"), F.concat(near, far).alias("terms"))
     each = stored(listed).select(*kept, "n_near", F.posexplode("terms").alias("pos", "term"))
     return each.selectExpr(*kept, "term", "pos < n_near AS near")
 
 
 def disclosures(texts: DataFrame, together: DataFrame, min_contexts: int) -> DataFrame:
-    """Each linked ``entity`` and ``term``, with their shared texts (``contexts``) and ``disclosure``.
+    """Each linked ``entity`` and ``term``, with the texts they share (``contexts``).
 
-    p(c | t) is the pair's distinct texts over those plus the documents that hold the term but not
-    the entity. p(c) is the entity's distinct texts over those plus all documents.
+    Their ``disclosure`` goes by distinct texts throughout: p(c | t) is the share of those with the
+    term that mention the entity, and p(c) that share of all. An entity that every text mentions
+    holds no information, so nothing discloses it.
     """
     # The far terms of an entity's only text can neither make a link nor add to one.
     telling = together.where(F.col("near") | (F.col("mentioned") >= min(2, min_contexts)))
     pairs = telling.groupBy("entity", "mentioned", "term").agg(
-        *named(contexts="count(*)", near="any(near)", beside="sum(copies)")
+        *named(contexts="count(*)", near="any(near)")
     )
     pairs = stored(pairs.where(F.col("near") | (F.col("contexts") >= min_contexts)))
-    terms = texts.select(F.explode(_terms("text")).alias("term")).groupBy("term").count()
+    copies = materialize(texts.dropna().groupBy(text_key().alias("key")).count())
     # Catalyst would move a semi join below the count, and so shuffle every term of every text.
-    terms = terms.join(pairs.select("term").distinct(), "term")
+    terms = _texts_by_term(texts, copies.read()).join(pairs.select("term").distinct(), "term")
 
-    prior = F.col("mentioned") / (F.col("mentioned") + texts.count())
-    posterior = F.expr("contexts / (contexts + count - beside)")
-    disclosure = (1 - F.log(posterior) / F.log(prior)).alias("disclosure")
-    return pairs.join(stored(terms), "term").select("entity", "term", "contexts", disclosure)
+    prior = F.col("mentioned") / copies.rows
+    posterior = F.col("contexts") / F.col("count")
+    disclosure = F.when(prior < 1, 1 - F.log(posterior) / F.log(prior)).otherwise(0.0)
+    counted = pairs.join(stored(terms), "term")
+    return counted.select("entity", "term", "contexts", disclosure.alias("disclosure"))
+
+
+def _texts_by_term(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """The ``count`` of distinct texts with each ``term``, given the ``copies`` (key, count).
+
+    The copies of a text share one vote, so texts need not be brought together to be counted once.
+    """
+    joined, name = with_facts(texts, copies.where("count > 1"))
+    weighted = joined.select("text", (1 / F.coalesce(name, F.lit(1))).alias("vote"))
+    votes = weighted.select("vote", F.explode(_terms("text")).alias("term"))
+    return votes.groupBy("term").agg(F.rint(F.sum("vote")).alias("count"))
 
 
 def _terms(text: Column | str) -> Column:

@@ -29,7 +29,7 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-EVERYDAY = [f"write to or ask at room number {n % 3}" for n in range(2000)]
+EVERYDAY = [f"write to or ask at room number {n % 3}{'.' * (n // 3)}" for n in range(2000)]
 
 
 def is_valid(kind, value):
@@ -96,9 +96,41 @@ def test_terms_go_by_what_they_disclose(spark, monkeypatch, broadcast):
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    texts = documents(spark, [*["rare a@b.c"] * 50, *["rare"] * 3, *["other"] * 46]).select("text")
+    others = [f"other {n}" for n in range(98)]
+    texts = documents(spark, [*["rare a@b.c"] * 50, *["rare"] * 3, *others * 2]).select("text")
     found = disclosures(texts, cooccurrences(texts), 3).collect()
-    assert found == [("email:a@b.c", "rare", 1, pytest.approx(log(0.25 / 0.01) / -log(0.01)))]
+    assert found == [("email:a@b.c", "rare", 1, pytest.approx(log(0.5 / 0.01) / -log(0.01)))]
+
+
+def test_texts_that_share_a_passage_each_count_and_copies_do_not_outvote_them(spark):
+    gap = " write to or ask at room number" * 2
+    mails = [f"{EVERYDAY[n]}{gap} Quillfeather q@example.org{gap}" for n in range(50)]
+    rows = by_id(sanitise(documents(spark, [*mails, *["ask Quillfeather"] * 300, *EVERYDAY])))
+    masked = [mail.replace("Quillfeather q@example.org", " [EMAIL]") for mail in mails]
+    assert [row.sanitised for row in rows] == [*masked, *["ask "] * 300, *EVERYDAY]
+
+
+def test_disclosures_equal_a_plain_count_over_distinct_texts(spark):
+    rng = random.Random(0)
+    words = [[f"w{rng.randrange(150)}" for _ in range(30)] for _ in range(60)]
+    places = [f"10.0.0.{n % 7}" if n < 30 else "" for n in range(60)]
+    contents = [" ".join([*own, place]) for own, place in zip(words, places, strict=True)]
+    copied = [content for content in contents for _ in range(rng.randint(1, 7))]
+    texts = documents(spark, copied).select("text")
+    terms = [set(re.findall(r"\w+", content)) for content in contents]
+    expected = {}
+    for place, own in zip(places[:30], terms):
+        for term in own:
+            beside = [other for other, held in zip(places, terms) if term in held]
+            posterior, prior = beside.count(place) / len(beside), places.count(place) / 60
+            expected[f"ip:{place}", term] = log(posterior / prior) / -log(prior)
+    found = disclosures(texts, cooccurrences(texts), 1).collect()
+    assert {row[:2]: row.disclosure for row in found} == pytest.approx(expected)
+
+
+def test_nothing_discloses_an_entity_that_every_text_mentions(spark):
+    texts = documents(spark, ["ask a@b.c", "or a@b.c"]).select("text")
+    assert {row.disclosure for row in disclosures(texts, cooccurrences(texts), 3).collect()} == {0}
 
 
 def test_terms_count_however_far_from_the_entity_they_stand(spark):
