@@ -21,7 +21,7 @@ from feira.llm.arrays import bounds_of
 from feira.llm.corpus import share, stored, with_computed
 from feira.llm.texts import Texts
 from feira.operators.frames import small_frame
-from feira.operators.joins import join_null_safe
+from feira.operators.joins import join_lookup, join_null_safe
 from feira.operators.ranking import with_position
 
 # How byte-level BPE vocabularies split a text before merging. White space is taken 1,000
@@ -30,6 +30,9 @@ _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,100
 
 _SEQUENCE = "token_start: bigint, n_tokens: int, tokens_crc32: bigint"
 
+# What a broadcast row of the plan takes: nine figures, its null flags and its place in the table.
+_PLAN_ROW_BYTES = 104
+
 
 def load_tokenizer(path: str | os.PathLike | None = None) -> tiktoken.Encoding:
     """Read a file of BPE ranks, by default the 50,000 in the folder ``$TOKENIZER_DIR``."""
@@ -48,6 +51,7 @@ def plan_batches(
     buckets: int = 16,
     batch_tokens: int = 65_536,
     seed: int = 0,
+    with_tokens: bool = False,
 ) -> DataFrame:
     """Give every sequence of the documents (doc_id, text) its place in a batch.
 
@@ -58,11 +62,14 @@ def plan_batches(
     One row per sequence: ``doc_id``, ``token_start``, ``n_tokens``, ``tokens_crc32``, ``bucket``,
     ``padded_length``, ``batch_id`` and ``slot``, the last two counted from 0. A bucket's sequences
     are shuffled by ``seed``, and all its batches but the last hold as many as ``batch_tokens``
-    allows. Only these figures are shuffled, never texts or tokens.
+    allows. Only these figures are sorted, never texts or tokens.
+
+    ``with_tokens`` adds each sequence's unpadded ``tokens``, so that ``gather_batches`` needs the
+    documents no more. Tokens are shuffled, once, only if the plan is too large to broadcast.
     """
     if buckets < 1 or not 1 <= max_length <= batch_tokens:
         raise ValueError("there must be a bucket, and a batch must hold the longest sequence")
-    cut = _sequences(docs, tokenizer, max_length, with_tokens=False)
+    cut = _sequences(docs, tokenizer, max_length, with_tokens)
     sequences = stored(cut.withColumn("serial", F.monotonically_increasing_id()))
     histogram = sorted(sequences.groupBy("n_tokens").count().collect())
     lengths, counts = np.array(histogram, np.int64).reshape(-1, 2).T
@@ -79,26 +86,41 @@ def plan_batches(
         "n_tokens int, bucket int, padded_length int, capacity int, first bigint, batch bigint",
     )
 
-    bucketed = sequences.join(F.broadcast(by_length), "n_tokens")
+    bucketed = sequences.drop("tokens").join(F.broadcast(by_length), "n_tokens")
     draw = F.xxhash64("doc_id", "token_start", "tokens_crc32", F.lit(seed))
-    return with_position(bucketed, ["bucket", draw, "serial"], "position").selectExpr(
-        *cut.columns,
+    plan = with_position(bucketed, ["bucket", draw, "serial"], "position").selectExpr(
+        "serial",
+        *cut.drop("tokens").columns,
         "bucket",
         "padded_length",
         "batch + (position - first) div capacity AS batch_id",
         "int((position - first) % capacity) AS slot",
     )
+    if with_tokens:
+        tokens, size = sequences.select("serial", "tokens"), int(counts.sum()) * _PLAN_ROW_BYTES
+        plan = join_lookup(tokens, plan, "serial", size=size).select(*plan.columns, "tokens")
+    return plan.drop("serial")
 
 
 def fill_batches(
     docs: DataFrame, plan: DataFrame, tokenizer: tiktoken.Encoding, *, max_length: int = 8192
 ) -> DataFrame:
-    """The batches of a plan as ``batch_id``, ``lengths`` and ``tokens``, padded with end tokens."""
+    """Like ``gather_batches``, for a plan without tokens and the documents it was made from.
+
+    A sequence that the documents do not hold, as after a change to its text, is an error.
+    """
     key = ["doc_id", "token_start", "n_tokens", "tokens_crc32"]
     sequences = _sequences(docs, tokenizer, max_length, with_tokens=True).dropDuplicates(key)
+    joined = join_null_safe(plan.drop("tokens"), sequences, key, "left")
+    missing = F.raise_error(F.lit("the plan has a sequence that the documents do not hold"))
+    return gather_batches(joined.withColumn("tokens", F.coalesce("tokens", missing)), tokenizer)
+
+
+def gather_batches(plan: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
+    """A plan with tokens as rows of ``batch_id``, ``lengths`` and ``tokens``, padded with ends."""
     padding = F.array_repeat(F.lit(tokenizer.eot_token), F.expr("padded_length - n_tokens"))
     row = F.struct("slot", "n_tokens", F.concat("tokens", padding).alias("tokens"))
-    batches = join_null_safe(plan, sequences, key).groupBy("batch_id")
+    batches = plan.groupBy("batch_id")
     return batches.agg(F.sort_array(F.collect_list(row)).alias("rows")).selectExpr(
         "batch_id", "rows.n_tokens AS lengths", "rows.tokens AS tokens"
     )

@@ -138,8 +138,9 @@ def ngram_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def length_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """The length bucket and batch of every token sequence of the documents."""
-    return plan_batches(read_corpus_table(spark, folder, "documents"), load_tokenizer())
+    """Every sequence of the documents, with its tokens, its length bucket and its batch."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return plan_batches(docs, load_tokenizer(), with_tokens=True)
 
 
 def _folded(spark: SparkSession, folder: str, folds: int, held_out: int) -> DataFrame:

@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from feira.llm import queries
+from feira.llm import batching, queries
 from feira.llm.batching import fill_batches, load_tokenizer, optimal_borders, plan_batches
+from feira.operators import joins
 from tests.llm.support import ODD_TEXTS, documents, read, table, text, with_clashing_columns
 
 
@@ -60,6 +61,25 @@ def test_batches_are_full_within_budget_and_spell_the_texts(spark, tokenizer):
     assert found == Counter((doc_id, content or "") for doc_id, content in rows)
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_plan_with_tokens_needs_no_documents(spark, tokenizer, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    docs = table(spark, [(1, text(1, 40)), (1, text(1, 40)), (1, "ka"), (None, "to"), (2, None)])
+    sizes = {"max_length": 32, "batch_tokens": 128}
+    plan = plan_batches(docs, tokenizer, **sizes)
+    filled = fill_batches(docs, plan, tokenizer, max_length=32).collect()
+    whole = plan_batches(docs, tokenizer, **sizes, with_tokens=True)
+    assert whole.columns == [*plan.columns, "tokens"]
+    assert sorted(batching.gather_batches(whole, tokenizer).collect()) == sorted(filled)
+
+
+def test_filling_a_plan_from_changed_texts_is_an_error(spark, tokenizer):
+    plan = plan_batches(documents(spark, ["ka", "to"]), tokenizer)
+    with pytest.raises(Exception, match="documents do not hold"):
+        fill_batches(documents(spark, ["ka", "mi"]), plan, tokenizer).collect()
+
+
 def test_no_documents_and_impossible_budgets(spark, tokenizer):
     assert plan_batches(documents(spark, []), tokenizer).collect() == []
     with pytest.raises(ValueError, match="longest sequence"):
