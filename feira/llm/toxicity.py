@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +13,29 @@ from pyspark.sql import functions as F
 from feira.llm.convolution import ConvolutionalClassifier
 from feira.llm.corpus import share, stored, with_computed
 from feira.llm.learning import training_sample
+from feira.operators.frames import small_frame
 from feira.operators.joins import join_lookup
 
 DEFAULT_THRESHOLD = 0.5
 
-# One in so many texts is kept from the network and sets the thresholds, in steps of 1 / _STEPS.
+# One in so many texts is kept from the network, so that a small corpus has some left for thresholds.
 _CALIBRATION_EVERY = 8
+
+# Thresholds are tried in steps of 1 / _STEPS.
 _STEPS = 100
 
 # Moving a threshold all the way to 0 or 1 must save so many errors, so one example moves it little.
 _ERRORS_TO_SAVE = 2
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A network, and the SHA-256 digests of the texts that it has ``seen`` in training."""
+
+    network: ConvolutionalClassifier
+    seen: frozenset[str]
+
+
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
@@ -34,39 +47,41 @@ def fit_toxicity_model(
     max_documents: int = 12_000,
     max_bytes: int = 32 << 20,
     seed: int = 0,
-) -> ConvolutionalClassifier:
+) -> ToxicityModel:
     """Train on documents (doc_id, text) and ``labels`` (doc_id, label), where 1 is toxic.
 
     The network sees a sample of at most ``max_documents`` whole texts of ``max_bytes`` in all, and
-    none of those that ``calibrate_thresholds`` uses. Null labels, labels without a document and
+    leaves all others to ``calibrate_thresholds``. Null labels, labels without a document and
     empty texts teach nothing; with nothing to learn from, every text scores 0.5.
     """
     texts, marks = training_sample(docs.where(~_calibrates()), labels, max_documents, max_bytes)
     toxic = (np.array(marks) == 1).astype(np.float32)
-    return ConvolutionalClassifier.fit(texts, toxic, widths, filters, dimensions, steps, seed)
+    network = ConvolutionalClassifier.fit(texts, toxic, widths, filters, dimensions, steps, seed)
+    return ToxicityModel(network, frozenset(sha256(text).hexdigest() for text in texts.each()))
 
 
-def score_toxicity(docs: DataFrame, model: ConvolutionalClassifier) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic; only the text goes into it.
 
     A text that is null or has no words gets the lowest score that the model gives. Nothing is
     shuffled.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, model.network)
     return with_computed(docs, lambda texts: [shared().probabilities(texts)], "score double")
 
 
-def calibrate_thresholds(
-    docs: DataFrame, labels: DataFrame, model: ConvolutionalClassifier
-) -> DataFrame:
-    """For each ``lang`` the ``threshold`` with the fewest errors on all labelled texts kept aside.
+def calibrate_thresholds(docs: DataFrame, labels: DataFrame, model: ToxicityModel) -> DataFrame:
+    """For each ``lang`` the ``threshold`` with the fewest errors on all unseen labelled rows.
 
-    A language with few training examples gets timid scores, and so a lower threshold. Of equally
-    good thresholds the one nearest to 0.5 is taken, and then the lower.
+    Only the texts that the network was trained on are left out, with their copies, as it is too
+    sure of them. A language with few training examples gets timid scores, and so a lower threshold.
+    Of equally good thresholds the one nearest to 0.5 is taken, and then the lower.
     """
-    aside = docs.select("doc_id", "lang", "text").where(_calibrates()).dropna()
+    seen = small_frame(docs.sparkSession, [(digest,) for digest in model.seen], "digest string")
+    rows = docs.select("doc_id", "lang", "text").dropna()
+    unseen = rows.join(F.broadcast(seen), F.sha2("text", 256) == F.col("digest"), "left_anti")
     known = labels.select("doc_id", "label").dropna().distinct()
-    scored = score_toxicity(aside, model).drop("text").join(known, "doc_id")
+    scored = score_toxicity(unseen, model).drop("text").join(known, "doc_id")
     return best_thresholds(scored)
 
 
@@ -95,5 +110,5 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _calibrates() -> Column:
-    """Whether a text is kept aside; going by the text keeps its copies on the same side."""
+    """Whether a text is kept from the network; going by the text keeps its copies with it."""
     return F.crc32(F.col("text").cast("binary")) % _CALIBRATION_EVERY == 0

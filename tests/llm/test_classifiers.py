@@ -138,6 +138,24 @@ def test_each_language_gets_its_own_threshold(spark):
     assert [row.flagged for row in flagged] == [True, False, False, False, False]
 
 
+def test_thresholds_go_by_every_labelled_row_outside_the_sample(spark, monkeypatch):
+    texts = [text(n, 20) for n in range(100)] * 2
+    docs, labels = labelled(spark, [], texts)
+    docs, samples = docs.withColumn("lang", F.lit("aa")), []
+
+    def recorded(*arguments):
+        samples.append(training_sample(*arguments))
+        return samples[-1]
+
+    monkeypatch.setattr(toxicity, "training_sample", recorded)
+    monkeypatch.setattr(toxicity, "best_thresholds", lambda scored: scored)
+    model = toxicity.fit_toxicity_model(docs, labels, steps=1, max_documents=30)
+    seen = {one.decode() for one in samples[0][0].each()}
+    used = [row.doc_id for row in by_id(toxicity.calibrate_thresholds(docs, labels, model))]
+    assert len(used) == 140
+    assert used == [n for n, content in enumerate(texts) if content not in seen]
+
+
 def test_empty_tables(spark):
     nothing, labels, one = documents(spark, []), table(spark, [], LABELS), documents(spark, ["a"])
     vectors = learn_word_vectors(nothing)
