@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from feira.llm import queries, statements
+from feira.llm import jaccard, queries, statements
 from feira.llm.arrays import bounds_of
 from feira.llm.components import connected_components
 from feira.llm.jaccard import drop_near_duplicates, group_near_duplicates, similar_pairs
@@ -16,6 +16,7 @@ from feira.llm.partenum import ShingleSets, signatures
 from feira.operators import joins
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, table, text, with_clashing_columns
 from tests.support.compare import Result, assert_same, run_sql
+from tests.support.running import own_scratch
 
 
 def shingles(content, width=5):
@@ -92,6 +93,17 @@ def test_every_link_between_different_sets_is_listed(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_chance_candidates_change_no_group_and_only_the_groups_stay_on_disk(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(jaccard, "_SPARE_BITS", 0)
+    texts = drifting_copies(3)
+    with own_scratch(spark, tmp_path):
+        found = group_near_duplicates(documents(spark, texts))
+    assert len(list(tmp_path.glob("*/scratch-*"))) == 1
+    assert list(map(tuple, by_id(found))) == brute_force(texts)
+
+
 def test_null_and_repeated_ids(spark):
     one, other, third = text(1, 30), text(2, 30), text(3, 30)
     rows = [(None, one), (5, one), (5, other), (3, other), (9, one), *[(7, third)] * 2, (8, None)]

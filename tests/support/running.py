@@ -12,6 +12,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from feira.sources import folders
+
 
 @contextmanager
 def side_by_side(
@@ -83,3 +85,11 @@ def logged_work(spark: SparkSession, folder: Path) -> Iterator[Work]:
         listener.stop()
     for line in (folder / "log").read_text().splitlines():
         work.add(json.loads(line))
+
+
+@contextmanager
+def own_scratch(spark: SparkSession, folder: Path) -> Iterator[Callable[[], int]]:
+    """Put the block's scratch tables in a folder; gives a function that tells their bytes."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(folders, "shared_folder", lambda _: folders.Folder(spark, folder))
+        yield lambda: sum(path.stat().st_size for path in folder.rglob("*.parquet"))
