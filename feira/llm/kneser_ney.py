@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.corpus import stored, with_computed
+from feira.llm.corpus import join_findings, text_key, with_computed
 from feira.llm.ngram_counts import count_ngrams
 from feira.llm.ngram_excerpts import apply_with_excerpts
 from feira.llm.ngram_tables import NGRAM_PORTION_BYTES, Layout, Tables
@@ -99,15 +99,16 @@ def discounts(with_count: Sequence[int]) -> np.ndarray:
 
 
 def _score_with_excerpts(docs: DataFrame, model: NgramModel) -> DataFrame:
-    def score(tables: Tables, texts: Texts, serials: pa.Array) -> pa.RecordBatch:
-        return pa.record_batch([serials, *_figures(model, tables, texts)], ["serial", *_FIGURES])
-
-    rows = stored(docs.select(F.monotonically_increasing_id(), F.struct("*")).toDF("serial", "row"))
-    texts, result = rows.select("serial", "row.text"), f"serial bigint, {_FIGURES_DDL}"
-    needs = [Tables.words_needed, Tables.ngrams_needed]
-    figures = apply_with_excerpts(texts, model.layout, needs, score, result, "serial")
-    name = unused_name(docs, "figures")
-    joined = rows.join(stored(figures), "serial").select("row.*", F.struct(*_FIGURES).alias(name))
+    def score(tables: Tables, texts: Texts, keys: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch([keys, *_figures(model, tables, texts)], ["key", *_FIGURES])
+
+    key, name = unused_name(docs, "text_key"), unused_name(docs, "figures")
+    keyed = docs.withColumn(key, F.coalesce(text_key(), F.lit(b"")))
+    words = [] if model.layout.mapped_words else [Tables.words_needed]
+    needs, result = [*words, Tables.ngrams_needed], f"key binary, {_FIGURES_DDL}"
+    figures = apply_with_excerpts(keyed, model.layout, needs, score, result, key)
+    by_text = figures.dropDuplicates(["key"]).select("key", F.struct(*_FIGURES)).toDF(key, name)
+    joined = join_findings(keyed, by_text, key, "left").drop(key)
     return joined.withColumns({figure: F.col(name)[figure] for figure in _FIGURES}).drop(name)
 
 
@@ -130,10 +131,10 @@ def _probabilities(model: NgramModel, tables: Tables, ids: np.ndarray) -> np.nda
         if length == 1:
             freed = discount[1:] @ [*with_count[:2], distinct - sum(with_count[:2])]
         else:
-            context = tables.values("contexts", ids[-length:-1].take(rows, axis=1))
+            context = tables.values("contexts", ids[-length:-1]).take(rows, axis=1)
             seen = context[0] > 0
             rows, total, freed = rows[seen], context[0, seen], (discount[1:] @ context[1:])[seen]
-        (count,) = tables.values("grams", ids[-length:].take(rows, axis=1))
+        (count,) = tables.values("grams", ids[-length:]).take(rows, axis=1)
         kept = count - discount[np.minimum(count, 3)]
         probability[rows] = (kept + freed * probability[rows]) / total
     return probability

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import hash_rows, run_bounds
-from feira.llm.corpus import text_portions, use_small_batches
+from feira.llm.corpus import stored, text_portions, use_small_batches
 from feira.llm.hash_arrays import HashArray
 from feira.llm.ngram_excerpts import apply_with_excerpts
 from feira.llm.ngram_tables import (
@@ -35,11 +35,21 @@ from feira.llm.ngram_tables import (
 )
 from feira.llm.parcels import PARCELS, as_records, deal, shards_for, unpack
 from feira.llm.texts import Texts
+from feira.operators.frames import stack
+from feira.session import shuffles_released
+from feira.sources.folders import scratch_folder, scratch_scope
 
 # Summed within its portion, text leaves about one word record for so many bytes.
 _BYTES_PER_WORD_RECORD = 32
 _TALLY_FIELDS = 6
 
+# The shards of a large model are written in up to so many waves.
+_WAVES = 8
+_SHARDS_PER_WAVE = 64
+
+# Parcels are large values that are compressed already.
+_MAIL_FILES = {"compression": "none", "parquet.block.size": 16 << 20}
+
 
 def count_ngrams(
     texts: DataFrame, folder: str, order: int, shard_records: int, mapped_bytes: int
@@ -54,15 +64,17 @@ def count_ngrams(
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     word_shards = shards_for(size // _BYTES_PER_WORD_RECORD, shard_records)
     layout = Layout(folder, order, shard_records // 2, word_shards)
-    tokens, tallies = _count_words(texts, layout), {}
+    with shuffles_released(spark):
+        tokens, tallies = _count_words(texts, layout), {}
     if tokens:
         layout = replace(layout, gram_shards=shards_for(tokens, shard_records))
         layout = distribute(spark, layout, "words", mapped_bytes)
-        mail = _send_ngrams(texts, layout)
-        for length in range(order, 0, -1):
-            mail = _finish_length(mail, layout, length)
-        sums = [F.sum(F.col("tally")[field]) for field in range(_TALLY_FIELDS)]
-        tallies = {length: tally for length, *tally in mail.groupBy("length").agg(*sums).collect()}
+        with scratch_scope(), shuffles_released(spark):
+            mail = _finish_longest(texts, layout)
+            for length in range(order - 1, 0, -1):
+                mail = _finish_length(mail, layout, length)
+            sums = [F.sum(F.col("tally")[field]) for field in range(_TALLY_FIELDS)]
+            tallies = {n: tally for n, *tally in mail.groupBy("length").agg(*sums).collect()}
         layout = distribute(spark, layout, "grams", mapped_bytes)
     return layout, tokens, [tallies.get(n, [0] * _TALLY_FIELDS) for n in range(1, order + 1)]
 
@@ -101,6 +113,24 @@ def _send_ngrams(texts: DataFrame, layout: Layout) -> DataFrame:
     return apply_with_excerpts(texts, layout, [Tables.words_needed], send, MAIL_DDL)
 
 
+def _finish_longest(texts: DataFrame, layout: Layout) -> DataFrame:
+    """Finish the shards of the longest n-grams; each wave's parcels make room for its shards."""
+    waves = min(_WAVES, shards_for(layout.gram_shards, _SHARDS_PER_WAVE))
+    if waves == 1:
+        return _finish_length(_send_ngrams(texts, layout), layout, layout.order)
+    spark, onward = texts.sparkSession, []
+    folder = scratch_folder(spark) / "mail"
+    with scratch_scope():
+        sent = _send_ngrams(texts, layout).withColumn("wave", F.col("shard") % waves)
+        sent.write.options(**_MAIL_FILES).parquet(folder.path, partitionBy="wave")
+    for wave in range(waves):
+        if (own := folder / f"wave={wave}").exists():
+            mail = spark.read.schema(MAIL_DDL).parquet(own.path)
+            onward.append(stored(_finish_length(mail, layout, layout.order)))
+            own.remove()
+    return stack(onward)
+
+
 def _finish_length(mail: DataFrame, layout: Layout, length: int) -> DataFrame:
     """Finish the shards with rows of this length, whose parcels have all arrived by now."""
 

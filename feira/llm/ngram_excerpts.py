@@ -2,13 +2,17 @@
 
 The texts are dealt into portions. A portion sends the distinct hashes that it needs to their
 shards, where a task maps one shard at a time and answers. The answers meet the portion again as its
-excerpt of the model, which is no larger than the portion itself asks for.
+excerpt of the model. They keep the order of the questions, so no hash has to travel back.
+
+The questions take several times the room of their texts. The texts therefore go in a few waves,
+each of which leaves only its results on disk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,41 +21,59 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feira.llm.arrays import run_bounds
+from feira.llm.arrays import group_by_label, moved_to, run_bounds
 from feira.llm.corpus import stored, use_small_batches
 from feira.llm.ngram_tables import (
     ANSWER_FIELDS,
-    MAIL_DDL,
     NGRAM_PORTION_BYTES,
     SHARD_KEY,
     Layout,
     Question,
     Tables,
-    as_mail,
 )
-from feira.llm.parcels import as_records, deal, shards_for, unpack
+from feira.llm.parcels import shards_for
 from feira.llm.texts import Texts
-from feira.operators.frames import small_frame
-from feira.sources.parquet import materialize
+from feira.operators.frames import small_frame, stack
+from feira.sources.parquet import materialize, only_result
 
 Needs = Callable[[Tables, Texts], Iterator[Question]]
 
-# What a row weighs in a portion beside its text, so that empty texts fill portions too.
-_ROW_BYTES = 16
+# A row weighs a little beside its text, so that empty texts fill portions too.
+_WEIGHT = "coalesce(sum(16 + coalesce(octet_length(text), 0)), 0)"
+
+# Every wave scans the texts and the model, so their number does not grow beyond this.
+_WAVES = 12
+_PORTIONS_PER_WAVE = 48
+
+# A much-asked shard answers so many portions in one task.
+_PORTIONS_PER_TASK = 256
+
+# Answers are a byte for each value. This byte says that the value is the next of the large ones.
+_LARGE = 255
+
+_ADDRESS = (*SHARD_KEY, "portion")
+_ADDRESS_DDL = "kind string, length bigint, shard bigint, portion bigint"
+_QUESTIONS_DDL = f"{_ADDRESS_DDL}, hashes binary"
+_ANSWERS_DDL = f"{_ADDRESS_DDL}, small binary, large binary"
 
 
 class _Excerpt(Tables):
-    """The tables as far as one portion has asked for them."""
+    """The tables as far as they are mapped, or one portion has asked for them."""
 
     def __init__(self, layout: Layout, answers: pa.Table) -> None:
         super().__init__(layout)
         self._answers = answers
 
     def look_up(self, question: Question) -> np.ndarray:
+        if self.layout.is_mapped(question.kind):
+            return super().look_up(question)
         of_table = (pc.field("kind") == question.kind) & (pc.field("length") == question.length)
-        known = unpack(self._answers.filter(of_table)["parcel"], 1 + ANSWER_FIELDS[question.kind])
-        values = np.pad(known[1:].view(np.int64), [(0, 0), (0, 1)])
-        return values.take(pd.Index(known[0]).get_indexer(question.hashes), axis=1)
+        answers = self._answers.filter(of_table).sort_by("shard")
+        small, large = (Texts.of(answers[n].combine_chunks()).data for n in ("small", "large"))
+        values = np.frombuffer(small, np.uint8).astype(np.int64)
+        values[values == _LARGE] = np.frombuffer(large, np.int64)
+        places, hashes, _, _ = _in_order_of_asking(question)
+        return values.reshape(len(hashes), ANSWER_FIELDS[question.kind]).take(places, axis=0).T
 
 
 def apply_with_excerpts(
@@ -64,52 +86,86 @@ def apply_with_excerpts(
 ) -> DataFrame:
     """The rows ``ddl`` that ``function(tables, texts, *inputs)`` gives for each portion of rows.
 
-    ``needs`` say what it will look up; each may use the answers to those before it. Portions
-    follow stored row numbers, so they spread copies evenly and are the same when a task runs again.
+    ``needs`` put the very questions that it will put to the tables that are not mapped, one for
+    each table; each may use the answers to those before it. Portions follow stored row numbers, so
+    they spread copies evenly and are the same when a task runs again. Every wave reads ``rows``,
+    which should be little more than a scan.
     """
     spark = rows.sparkSession
     use_small_batches(spark)
-    numbered = rows.select("text", *inputs, F.monotonically_increasing_id().alias("portion"))
-    size = f"coalesce(sum({_ROW_BYTES} + coalesce(octet_length(text), 0)), 0)"
-    written = materialize(numbered, size=size)
-    count = shards_for(written.figures["size"], NGRAM_PORTION_BYTES)
-    dealt = written.read().withColumn("portion", F.pmod(F.xxhash64("portion"), F.lit(count)))
-    answers = small_frame(spark, [], MAIL_DDL)
-
-    def visit(work: Callable, result: str, *columns: str) -> DataFrame:
-        def run(portion: pa.Table, excerpt: pa.Table) -> pa.Table:
-            texts, *others = (portion[name].combine_chunks() for name in ("text", *columns))
-            return pa.table(work(_Excerpt(layout, excerpt), Texts.of(texts), *others))
-
-        return dealt.groupBy("portion").cogroup(answers.groupBy("shard")).applyInArrow(run, result)
-
-    for needed in needs:
-        questions = stored(visit(partial(_ask, needed), MAIL_DDL, "portion"))
-        # Unlike a group, a sort cuts the questions to a much-asked shard into many tasks.
-        in_order = questions.orderBy(*SHARD_KEY, F.xxhash64("parcel"))
-        answers = answers.union(stored(in_order.mapInArrow(partial(_answer, layout), MAIL_DDL)))
-    return visit(function, ddl, *inputs)
+    size = rows.selectExpr(_WEIGHT).first()[0]
+    waves = min(_WAVES, shards_for(size, _PORTIONS_PER_WAVE * NGRAM_PORTION_BYTES))
+
+    def wave(number: int) -> DataFrame:
+        own = rows.where(F.pmod(F.xxhash64("text"), F.lit(waves)) == number)
+        numbered = own.select("text", *inputs, F.monotonically_increasing_id().alias("serial"))
+        written = materialize(numbered, size=_WEIGHT)
+        count = shards_for(written.figures["size"], NGRAM_PORTION_BYTES)
+        answers = small_frame(spark, [], _ANSWERS_DDL)
+
+        def visit(work: Callable, result: str, *columns: str) -> DataFrame:
+            def run(portion: pa.Table, excerpt: pa.Table) -> pa.Table:
+                portion = portion.sort_by("serial")
+                texts, *others = (portion[name].combine_chunks() for name in ("text", *columns))
+                return pa.table(work(_Excerpt(layout, excerpt), Texts.of(texts), *others))
+
+            dealt = written.read().withColumn("portion", F.pmod(F.xxhash64("serial"), F.lit(count)))
+            met = dealt.groupBy("portion").cogroup(answers.groupBy("portion"))
+            return met.applyInArrow(run, result)
+
+        for needed in needs:
+            questions = visit(partial(_ask, needed), _QUESTIONS_DDL, "portion")
+            by_shard = questions.repartition(
+                *SHARD_KEY, F.expr(f"portion div {_PORTIONS_PER_TASK}")
+            ).sortWithinPartitions("shard", "length", "kind")
+            answered = by_shard.mapInArrow(partial(_answer, layout), _ANSWERS_DDL)
+            answers = answers.union(stored(answered))
+        return visit(function, ddl, *inputs)
+
+    return stack(only_result(spark, partial(wave, number)) for number in range(waves))
+
+
+def _in_order_of_asking(question: Question) -> tuple[np.ndarray, ...]:
+    """Each hash's place among the distinct ones; these, by shard; their shards; their bounds."""
+    which, hashes = pd.factorize(question.hashes)
+    shards = np.empty(len(hashes), question.shards.dtype)
+    shards[which] = question.shards
+    places, asked, bounds = group_by_label(shards)
+    return places[which], moved_to(places, hashes[None])[0], asked, bounds
 
 
 def _ask(needed: Needs, tables: Tables, texts: Texts, portion: pa.Array) -> pa.Table:
     mail = []
-    for kind, length, hashes, shards in needed(tables, texts):
-        distinct, first = np.unique(hashes, return_index=True)
-        records = as_records([np.full(len(distinct), portion[0].as_py()), distinct])
-        mail.append(as_mail(kind, length, deal(records, shards[first])))
+    for question in needed(tables, texts):
+        _, hashes, shards, bounds = _in_order_of_asking(question)
+        shared = question.kind, question.length, portion[0]
+        kind, length, asker = (pa.repeat(value, len(shards)) for value in shared)
+        columns = [kind, length, shards, asker, _as_binary(hashes, bounds)]
+        mail.append(pa.record_batch(columns, [*_ADDRESS, "hashes"]))
     return pa.Table.from_batches(mail)
 
 
 def _answer(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The entries that sorted questions ask for, with the portion that asked as their shard."""
+    """For each row of sorted questions, the values of its hashes, one after the other."""
     tables = Tables(layout)
     for batch in batches:
         keys = [batch["kind"].dictionary_encode().indices, batch["length"], batch["shard"]]
-        bounds = run_bounds(*(key.to_numpy() for key in keys))
-        for first, last in zip(bounds, bounds[1:]):
+        answers = []
+        for first, last in pairwise(run_bounds(*(key.to_numpy() for key in keys))):
             kind, length, shard = (batch[name][first].as_py() for name in SHARD_KEY)
-            portions, hashes = unpack(pa.chunked_array([batch["parcel"][first:last]]), 2)
-            values = tables.look_up(Question(kind, length, hashes, np.full(len(hashes), shard)))
-            held = values[0] > 0
-            records = as_records([hashes[held], *values[:, held]])
-            yield as_mail(kind, length, deal(records, portions[held]))
+            asked = Texts.of(batch["hashes"][first:last])
+            hashes = np.frombuffer(asked.data, np.uint64)
+            values = tables.look_up_in(kind, length, shard, hashes).T.ravel().view(np.uint64)
+            bounds = asked.bounds // hashes.itemsize * ANSWER_FIELDS[kind]
+            at = np.flatnonzero(values >= _LARGE)
+            small = _as_binary(np.minimum(values, _LARGE).astype(np.uint8), bounds)
+            answers.append((small, _as_binary(values[at], np.searchsorted(at, bounds))))
+        columns = [*(batch[name] for name in _ADDRESS), *map(pa.concat_arrays, zip(*answers))]
+        yield pa.record_batch(columns, [*_ADDRESS, "small", "large"])
+
+
+def _as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of each run of values."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -67,15 +67,20 @@ class Question(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the tables lie, how they are sharded, and whether every worker may map them all."""
+    """Where the tables lie, how they are sharded, and which of them every worker may map."""
 
     folder: str
     order: int
     frequent_above: int
     word_shards: int
     gram_shards: int = 1
+    mapped_words: bool = True
     mapped_whole: bool = True
 
+    def is_mapped(self, kind: str) -> bool:
+        """Whether every worker may map the tables of this kind."""
+        return self.mapped_words if kind == "words" else self.mapped_whole
+
     def subfolder(self, kind: str) -> str:
         """Spark knows distributed folders by their names alone, so these repeat the model's."""
         return f"{self.folder.rpartition('/')[2]}-{'words' if kind == 'words' else 'ngrams'}"
@@ -139,15 +144,21 @@ class Tables:
     def look_up(self, question: Question) -> np.ndarray:
         """The answer (field, hash), which is zeros for a hash that the table lacks."""
         kind, length, hashes, shards = question
-        fields, (places, asked, bounds) = VALUE_FIELDS[kind], group_by_label(shards)
+        places, asked, bounds = group_by_label(shards)
         (by_shard,) = moved_to(places, hashes[None])
         found = np.zeros((ANSWER_FIELDS[kind], len(hashes)), np.int64)
         for shard, own in zip(asked.tolist(), map(slice, bounds, bounds[1:])):
-            if array := self._shard(kind, length, shard):
-                found[fields:, own] = entries = array.find(by_shard[own])
-                found[:fields, own] = array.values_at(entries, fields)
+            found[:, own] = self.look_up_in(kind, length, shard, by_shard[own])
         return found.take(places, axis=1)
 
+    def look_up_in(self, kind: str, length: int, shard: int, hashes: np.ndarray) -> np.ndarray:
+        """Like ``look_up``, for hashes that all belong to one shard."""
+        fields, found = VALUE_FIELDS[kind], np.zeros((ANSWER_FIELDS[kind], len(hashes)), np.int64)
+        if array := self._shard(kind, length, shard):
+            found[fields:] = entries = array.find(hashes)
+            found[:fields] = array.values_at(entries, fields)
+        return found
+
     def _about(self, kind: str, ids: np.ndarray) -> Question:
         hashes = hash_rows(ids)
         return Question(kind, len(ids), hashes, self.layout.shards_of(kind, ids, hashes))
@@ -180,7 +191,8 @@ def distribute(spark: SparkSession, layout: Layout, kind: str, mapped_bytes: int
     Spark hands it to the executors unless they can map it in place.
     """
     if Folder(spark, layout.folder).size() > mapped_bytes:
-        return replace(layout, mapped_whole=False)
+        mapped_words = layout.mapped_words and kind != "words"
+        return replace(layout, mapped_words=mapped_words, mapped_whole=False)
     if not mounted_path(layout.folder):
         spark.sparkContext.addFile(f"{layout.folder}/{layout.subfolder(kind)}", recursive=True)
     return layout
@@ -189,6 +201,6 @@ def distribute(spark: SparkSession, layout: Layout, kind: str, mapped_bytes: int
 def _open(layout: Layout, kind: str, length: int, shard: int) -> HashArray | None:
     """A shard; one that got no rows has no file."""
     folder = layout.folder
-    if layout.mapped_whole and not mounted_path(folder):
+    if layout.is_mapped(kind) and not mounted_path(folder):
         folder = f"file:{os.path.abspath(SparkFiles.getRootDirectory())}"
     return HashArray.open(f"{folder}/{layout.file(kind, length, shard)}")

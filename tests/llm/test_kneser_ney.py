@@ -7,11 +7,12 @@ from math import log10
 import numpy as np
 import pytest
 
-from feira.llm import hash_arrays, ngram_excerpts, ngram_tables, queries
+from feira.llm import hash_arrays, ngram_counts, ngram_excerpts, ngram_tables, queries
 from feira.llm.hash_arrays import HashArray
 from feira.llm.kneser_ney import discounts, fit_ngram_model, score_texts
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, by_id, documents, read, text
+from tests.support.running import own_scratch
 
 
 def tokens(content):
@@ -123,6 +124,22 @@ def test_only_the_vocabulary_is_handed_out_if_the_ngrams_do_not_fit(spark, monke
     assert_scores(by_id(score_texts(docs, model)), Textbook(texts, 3), texts)
 
 
+def test_a_large_model_is_built_and_asked_in_waves_that_leave_only_scores(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(ngram_excerpts, "NGRAM_PORTION_BYTES", 100_000)
+    monkeypatch.setattr(ngram_excerpts, "_PORTIONS_PER_WAVE", 2)
+    monkeypatch.setattr(ngram_counts, "_SHARDS_PER_WAVE", 2)
+    texts = [*(text(n % 50, 900) for n in range(60)), None, ""]
+    docs = documents(spark, texts)
+    with own_scratch(spark, tmp_path) as scratch_bytes:
+        model = fit_ngram_model(docs, shard_records=15_000, mapped_bytes=200_000)
+        rows = by_id(score_texts(docs, model))
+    assert model.layout.mapped_words and not model.layout.mapped_whole
+    assert scratch_bytes() < sum(map(len, texts[:-2])) / 4
+    assert_scores(rows, Textbook(texts, 3), texts)
+
+
 def test_empty_tables(spark):
     model = fit_ngram_model(documents(spark, []))
     assert score_texts(documents(spark, ["a b"]), model).first()[2:] == (3, 0, 0.0, 0.0, 1.0)
