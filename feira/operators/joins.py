@@ -17,6 +17,10 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 # What one broadcast row with a 128-bit hash takes.
 _HASH_ROW_BYTES = 64
 
+# A Bloom filter has a 64-bit word for so many keys if that fits. Beyond the most it is of no use.
+_KEYS_PER_WORD = 4
+_MOST_KEYS_PER_WORD = 32
+
 # A key with over a hundredth of the rows is spread over so many tasks. Any other key is left to
 # Spark's own handling of skewed joins.
 _HOT_KEYS = 100
@@ -52,17 +56,42 @@ def restrict(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
     """The rows of ``table`` that agree with one of at most ``count`` rows of ``keys``.
 
     Keys that are few enough are broadcast as hashes, so that a small batch drops the other rows at
-    the scan and shuffles no large table. More keys give the same rows through a shuffle.
+    the scan and shuffles no large table. With more keys, the rows that may agree are shuffled.
     """
+    rows = narrowed(table, keys, count)
     if count * _HASH_ROW_BYTES > BROADCAST_BYTES:
-        return join_null_safe(table, keys.distinct(), keys.columns, "left_semi")
+        return join_null_safe(rows, keys.distinct(), keys.columns, "left_semi")
+    return rows
+
+
+def narrowed(table: DataFrame, keys: DataFrame, count: int) -> DataFrame:
+    """At least the rows of ``restrict``, without a shuffle of the table; for use before a join."""
+    return split_by_keys(table, keys, count)[0]
+
+
+def split_by_keys(table: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of at most ``count`` rows of ``keys``, and all others.
+
+    Rows with equal keys stay together, and the table is not shuffled. Keys that are too many to be
+    broadcast as hashes go as a Bloom filter of no greater size, which lets some other rows pass.
+    """
+    most_rows = BROADCAST_BYTES // _HASH_ROW_BYTES
+    if count > most_rows * _MOST_KEYS_PER_WORD:
+        return table, table.limit(0)
     names = keys.columns
     keys = keys.select(*[F.col(name).cast(table.schema[name].dataType) for name in names])
     # Two hashes make 128 bits. As a hash skips nulls, it is told where they are.
     hashes = [F.xxhash64(F.lit(seed), *names, *map(F.isnull, names)) for seed in range(2)]
-    wanted = F.broadcast(keys.select(*hashes).toDF("_hash", "_check"))
-    same = (hashes[0] == F.col("_hash")) & (hashes[1] == F.col("_check"))
-    return table.join(wanted, same, "left_semi")
+    if count <= most_rows:
+        wanted = keys.select(*hashes)
+        same = (hashes[0] == F.col("_hash")) & (hashes[1] == F.col("_check"))
+    else:
+        word = F.pmod(hashes[0], F.lit(min(most_rows, count // _KEYS_PER_WORD + 1)))
+        bits = _three_bits(hashes[1])
+        wanted = keys.groupBy(word).agg(F.bit_or(bits))
+        same = (word == F.col("_hash")) & (bits.bitwiseAND(F.bitwise_not("_check")) == 0)
+    wanted = F.broadcast(wanted.toDF("_hash", "_check"))
+    return table.join(wanted, same, "left_semi"), table.join(wanted, same, "left_anti")
 
 
 def join_optional(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
@@ -89,6 +118,13 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def _three_bits(hashed: Column) -> Column:
+    """A word in which a hash has set up to three bits."""
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.expr("1L"), at) for at in places)
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _files_fit(frame: DataFrame, limit: int) -> bool:
     """Whether ``frame`` reads files of at most ``limit`` bytes; other sources tell no size."""
     files = frame.inputFiles()

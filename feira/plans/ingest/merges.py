@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from feira.errors import require
 from feira.functions.columns import is_misfit, named
 from feira.operators.frames import stack
-from feira.operators.joins import restrict
+from feira.operators.joins import split_by_keys
 from feira.operators.profiles import compare_profiles, profile
 from feira.plans.ingest.backlog import new_batches
 from feira.plans.ingest.feeds import ITEM_EXPORT, ORDER_FEED, VERSION, Feed, newer_than_stored
 from feira.session import cached, run_together
 from feira.sources.folders import Folder, WorkDir, work_folder
-from feira.sources.parquet import Written, materialize
+from feira.sources.parquet import COMPACT, Written, materialize
 from feira.sources.schemas import policy_type
 from feira.sources.shop import Shop, Source, open_shop
 from feira.sources.tables import KeyedTable, StoredTable, by_bucket, by_month
@@ -87,7 +87,8 @@ class MergedTable:
         types = dict(self._original.dtypes)
         latest = self._feed.latest(screened).withColumns(_casts(types))
         misfits = {name: policy_misfits(name, kind) for name, kind in types.items()}
-        return materialize(latest, partitions=f"collect_set({self.table.partitioning})", **misfits)
+        partitions = f"collect_set({self.table.partitioning})"
+        return materialize(latest, COMPACT, partitions=partitions, **misfits)
 
     def _set_aside(self, screened: DataFrame, batch: str) -> None:
         rejects = self._feed.rejects(screened).distinct()
@@ -99,10 +100,12 @@ class MergedTable:
         self.quarantine.append(rejects, batch)
 
     def _merge_into_original(self, latest: Written, batch: str) -> None:
+        """Rows whose key the feed does not name go from the scan to their files unshuffled."""
         original = self._untouched(self._original.withColumn(VERSION, self._feed.silver_version()))
-        former = restrict(original, latest.read().select(*self._key), latest.rows)
-        changes = materialize(self._changes(latest.read(), former)).read()
-        draft = self.table.draft(stack([changes, original.join(changes, self._key, "left_anti")]))
+        former, others = split_by_keys(original, latest.read().select(*self._key), latest.rows)
+        changes = materialize(self._changes(latest.read(), former), COMPACT).read()
+        unbeaten = former.join(changes, self._key, "left_anti")
+        draft = self.table.draft(stack([changes, unbeaten, others]), gather=False)
         self.table.publish(draft, self._basis, batch)
 
     def _merge_changes(self, latest: Written, batch: str) -> None:
@@ -135,7 +138,7 @@ class MergedTable:
         """Rewrite the table with these types, if it has others and its profile survives that."""
         stored = self._stored_types()
         if changed := {name: kind for name, kind in types.items() if stored[name] != kind}:
-            draft = self.table.draft(self.table.read().withColumns(_casts(changed)))
+            draft = self.table.draft(self.table.read().withColumns(_casts(changed)), gather=False)
             before, after = (profile(rows, changed) for rows in (self.table.read(), draft.read()))
             harmed = compare_profiles(before, after).where("NOT passed").collect()
             require(not harmed, f"a change of type would alter {self._feed.target.name}: {harmed}")

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.functions.columns import named
@@ -17,6 +16,9 @@ from feira.sources.folders import Folder, scratch_folder, scratch_scope
 # Rows that have this column are written in one subfolder for each of its values.
 PARTITION = "_partition"
 
+# Options for rows that are mostly hexadecimal ids, which Parquet's default codec cannot shrink.
+COMPACT = {"compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -52,16 +54,16 @@ def write_parquet(
     They are taken by the writing tasks themselves, of which Spark counts only one attempt each.
     """
     taken, partitions = Observation(), [name for name in frame.columns if name == PARTITION]
-    # Rebalancing gives each partition a few well-filled files instead of one from every task.
-    laid_out = frame.hint("rebalance", F.col(PARTITION)) if partitions else frame
-    observed = laid_out.observe(taken, *named(rows="count(*)", **figures))
+    observed = frame.observe(taken, *named(rows="count(*)", **figures))
     observed.write.options(**(options or {})).parquet(folder.path, partitionBy=partitions or None)
     return Written(folder, frame.schema, taken.get)
 
 
-def materialize(frame: DataFrame, **figures: Column | str) -> Written:
+def materialize(
+    frame: DataFrame, options: Mapping | None = None, /, **figures: Column | str
+) -> Written:
     """Put an intermediate result on shared storage, where it outlives any executor."""
-    return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows", **figures)
+    return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows", options, **figures)
 
 
 def only_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from feira.operators.frames import stack
 from feira.operators.joins import join_null_safe, restrict
 from feira.sources.folders import Folder
-from feira.sources.parquet import PARTITION, Written, write_parquet
+from feira.sources.parquet import COMPACT, PARTITION, Written, write_parquet
 
 # Marks a row of a keyed table that readers do not get, such as one that only says its key has left.
 REMOVED = "_removed"
@@ -157,13 +157,24 @@ class StoredTable:
         return self._content(self._selected(partitions), lambda rows: restrict(rows, keys, count))
 
     def draft(
-        self, frame: DataFrame, options: Mapping | None = None, /, **figures: Column | str
+        self,
+        frame: DataFrame,
+        options: Mapping | None = None,
+        /,
+        *,
+        gather: bool = True,
+        **figures: Column | str,
     ) -> Written:
-        """Write rows beside the table, to be checked before they are published."""
+        """Write rows beside the table, to be checked before they are published.
+
+        ``gather`` shuffles them, to give a partition a few files instead of one from each task.
+        """
         if self.partitioning and PARTITION not in frame.columns:
             frame = frame.withColumn(PARTITION, F.expr(self.partitioning))
+        if gather and PARTITION in frame.columns:
+            frame = frame.hint("rebalance", F.col(PARTITION))
         part = self.folder.new_child(f"{_PART}={self.commits + 1:010d}")
-        return write_parquet(frame, part, options, **figures)
+        return write_parquet(frame, part, {**COMPACT, **(options or {})}, **figures)
 
     def publish(self, draft: Written, *batches: str) -> None:
         """Make a draft of these batches the whole content, unless they are that already."""

@@ -8,6 +8,10 @@ from feira import read_table, streaming
 from feira.jobs import JOBS
 from feira.operators import joins
 from feira.plans import marts
+from feira.plans.publishing.silver import merge_feeds
+from feira.sources.folders import Folder
+from feira.sources.schemas import ITEMS
+from feira.sources.shop import open_shop
 from tests.support.compare import assert_same, expected
 from tests.support.running import files_in, logged_work, physical_plan, side_by_side
 from tests.support.shops import STREAMED_TABLES, day, deliver, landed, paid_orders, write_shop
@@ -117,3 +121,14 @@ def test_the_item_marts_share_their_joins_and_scans(session, tmp_path, monkeypat
     assert sum("product_id" in node for node in joined) == 1
     assert sum("customer_id" in node for node in joined) == 1
     assert work.read // 10_000 <= 6
+
+
+def test_a_first_merge_shuffles_only_what_the_feed_names(session, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    tables = busy_shop()
+    tables["landing_records"] = tables["landing_records"][:100]
+    shop = open_shop(session, write_shop(tmp_path / "shop", **tables))
+    with logged_work(session, tmp_path / "log") as work:
+        (items,) = merge_feeds(shop, Folder(session, tmp_path), [ITEMS], typed=True).values()
+    assert work.shuffled < ORDERS / 3
+    assert dict(items.read().groupBy("origin").count().collect()) == {"kept": ORDERS, "added": 100}

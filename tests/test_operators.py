@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from feira.operators import joins
 from feira.operators.frames import latest_per_key, rows_per_key, small_frame
-from feira.operators.joins import join_lookup, join_optional, restrict
+from feira.operators.joins import join_lookup, join_optional, restrict, split_by_keys
 from feira.operators.profiles import compare_profiles, profile
 from feira.operators.quantiles import exact_quantiles, quantiles_by
 from feira.operators.ranking import with_position
@@ -99,6 +99,16 @@ def test_the_size_of_a_batch_chooses_only_how_a_table_is_cut_down(no_broadcasts,
     assert ("Broadcast" in physical_plan(restricted)) == (count == 3)
 
 
+def test_keys_too_many_to_broadcast_still_spare_most_other_rows(no_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
+    table = no_broadcasts.range(10_000).selectExpr("id", "string(nullif(id, 0)) AS key")
+    keys, wanted = table.where("id % 20 = 0").select("key"), set(range(0, 10_000, 20))
+    near, others = ([row.id for row in part.collect()] for part in split_by_keys(table, keys, 500))
+    assert sorted(near + others) == list(range(10_000))
+    assert wanted <= set(near) and len(near) < 700
+    assert {row.id for row in restrict(table, keys, 500).collect()} == wanted
+
+
 def test_evenly_spread_keys_are_not_salted(no_broadcasts):
     facts = no_broadcasts.range(300_000).selectExpr("string(id % 500) AS key")
     assert "INSET" not in physical_plan(join_lookup(facts, lookup_rows(no_broadcasts), "key"))
