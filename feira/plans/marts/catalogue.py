@@ -167,14 +167,20 @@ def in_report_order(name: str, rows: DataFrame) -> DataFrame:
     return rows.orderBy(*map(_sort_key, order)) if order else rows
 
 
-def register_views(spark: SparkSession, source: Source, prefix: str = "") -> dict[str, str]:
+def register_views(
+    spark: SparkSession, source: Source, prefix: str = "", carts: DataFrame | None = None
+) -> dict[str, str]:
     """Make the sales mart and all other marts available to ``spark.sql``; give each one's view.
 
     No view holds rows or figures, not even fences or quantiles, and all read the same tables, so
-    they always describe the same data.
+    they always describe the same data. Given the source's ``order_carts``, the marts that can
+    follow from them do, which pays if the views are read together.
     """
     shop = open_shop(spark, source)
-    views = {name: mart.view(shop) for name, mart in MARTS.items()}
+    views = {
+        name: mart.from_carts(carts) if carts and mart.from_carts else mart.view(shop)
+        for name, mart in MARTS.items()
+    }
     views[sales.sales_analytics.__name__] = sales.sales_analytics(spark, shop)
     for name, rows in views.items():
         rows.createOrReplaceTempView(prefix + name)

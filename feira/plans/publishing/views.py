@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from feira.operators.frames import small_frame
 from feira.plans.marts.catalogue import refresh_views, register_views
 from feira.plans.marts.releases import ITEM_MART_INPUTS
+from feira.plans.orders import order_carts, orders_paid_or_not
 from feira.plans.publishing.silver import merge_feeds, merged_shop
-from feira.session import run_together
+from feira.session import cached, run_together
 from feira.sources.folders import WorkDir, work_folder
+from feira.sources.parquet import COMPACT
+from feira.sources.schemas import CUSTOMERS, ITEMS, PAYMENTS, TableSpec
 from feira.sources.shop import CatalogShop, Source, open_shop
 
 # The column whose sum shows at a glance whether a view has moved; the rest count total_pedidos.
@@ -30,6 +34,13 @@ _TELLING_COLUMNS = {
 # The report calls each view after the job that stores the same rows.
 _REPORTED_AS = {"sales_analytics": "sales_mart_build"}
 
+# Bucketed by the key on which the views group or join them, these tables need no shuffle for that.
+_BUCKET_KEYS = {ITEMS: "order_id", PAYMENTS: "order_id", CUSTOMERS: "customer_id"}
+_BUCKET_ROWS = 500_000
+
+# Each task writes a file to each bucket. With more buckets than this the rows are gathered first.
+_FILES_PER_TASK = 200
+
 
 def catalog_live_views(spark: SparkSession, source: Source, work_dir: WorkDir = None) -> DataFrame:
     """Publish silver in the catalog under fourteen views, load the feeds, and show how each moved.
@@ -43,19 +54,32 @@ def catalog_live_views(spark: SparkSession, source: Source, work_dir: WorkDir =
     given = dict(zip(ITEM_MART_INPUTS, shop.tables(*ITEM_MART_INPUTS)))
     names = {spec: f"{namespace}.{spec.name}" for spec in given}
     spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {location.path!r}")
-    run_together(spark, [partial(given[spec].write.saveAsTable, names[spec]) for spec in given])
-    views = register_views(spark, CatalogShop(spark, namespace), f"{namespace}_")
+    largest = max(given[spec].count() for spec in _BUCKET_KEYS)
+    buckets = max(spark.sparkContext.defaultParallelism, largest // _BUCKET_ROWS)
+
+    def writer(spec: TableSpec, rows: DataFrame) -> DataFrameWriter:
+        if spec in _BUCKET_KEYS and buckets > _FILES_PER_TASK:
+            rows = rows.repartition(buckets, _BUCKET_KEYS[spec])
+        return rows.write.options(**COMPACT)
+
+    def create(spec: TableSpec) -> None:
+        table, key = writer(spec, given[spec]), _BUCKET_KEYS.get(spec)
+        (table.bucketBy(buckets, key) if key else table).saveAsTable(names[spec])
 
-    before, merged = run_together(
-        spark, [partial(_figures, spark, views), partial(merge_feeds, shop, work, list(given))]
-    )
+    def load(spec: TableSpec, rows: DataFrame) -> None:
+        writer(spec, rows).insertInto(names[spec], overwrite=True)
+
+    run_together(spark, [partial(create, spec) for spec in given])
+    published = CatalogShop(spark, namespace)
+    carts = order_carts(published)
+    views = register_views(spark, published, f"{namespace}_", carts)
+    figures = partial(_figures, spark, views, [orders_paid_or_not(published), carts])
+
+    before, merged = run_together(spark, [figures, partial(merge_feeds, shop, work, list(given))])
     loaded = merged_shop(spark, merged)
-    run_together(
-        spark,
-        [partial(loaded.table(s).write.insertInto, names[s], overwrite=True) for s in given],
-    )
+    run_together(spark, [partial(load, spec, loaded.table(spec)) for spec in given])
     refresh_views(spark, views.values())
-    after = _figures(spark, views)
+    after = figures()
     rows = [
         (_REPORTED_AS.get(mart, mart), rows, after[mart][0], total, after[mart][1])
         for mart, (rows, total) in before.items()
@@ -64,12 +88,21 @@ def catalog_live_views(spark: SparkSession, source: Source, work_dir: WorkDir =
     return small_frame(spark, rows, f"view_name string, {figures}")
 
 
-def _figures(spark: SparkSession, views: Mapping[str, str]) -> dict[str, tuple]:
-    """For each mart, the number of rows in its view and the sum of its telling column."""
+def _figures(
+    spark: SparkSession, views: Mapping[str, str], shared: Sequence[DataFrame]
+) -> dict[str, tuple]:
+    """For each mart, the number of rows in its view and the sum of its telling column.
+
+    The ``shared`` joins under the views are computed once, and cached for this reading alone.
+    """
 
     def of(mart: str) -> tuple:
         column = _TELLING_COLUMNS.get(mart, "total_pedidos")
         figures = spark.sql(f"SELECT count(*), sum(double({column})) FROM {views[mart]}")
         return tuple(figures.first())
 
-    return dict(zip(views, run_together(spark, [partial(of, mart) for mart in views])))
+    with ExitStack() as reading:
+        # Only of a filled cache does Spark know that it is partitioned by order.
+        for frame in shared:
+            reading.enter_context(cached(frame)).count()
+        return dict(zip(views, run_together(spark, [partial(of, mart) for mart in views])))

@@ -132,3 +132,16 @@ def test_a_first_merge_shuffles_only_what_the_feed_names(session, tmp_path, monk
         (items,) = merge_feeds(shop, Folder(session, tmp_path), [ITEMS], typed=True).values()
     assert work.shuffled < ORDERS / 3
     assert dict(items.read().groupBy("origin").count().collect()) == {"kept": ORDERS, "added": 100}
+
+
+def shuffled_per_order(session, folder, job):
+    tables = busy_shop()
+    feeds = {name: tables[name][:5] for name in ("orders_raw", "landing_records")}
+    shop = write_shop(folder / "shop", **tables | feeds)
+    with logged_work(session, folder / "log") as work:
+        JOBS[job](session, shop).collect()
+    return work.shuffled / ORDERS
+
+
+def test_the_live_views_share_their_joins(session, tmp_path):
+    assert shuffled_per_order(session, tmp_path, "catalog_live_views") < 15
