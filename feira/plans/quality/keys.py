@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from feira.functions.columns import named
 from feira.operators.frames import small_frame, stack_labelled
+from feira.operators.joins import split_by_keys
+from feira.sources.parquet import materialize
 from feira.sources.schemas import (
     CUSTOMERS,
     ITEMS,
@@ -88,11 +90,16 @@ def repeated_keys_report(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _repeats(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    distinct_rows = table.groupBy(*table.columns).agg(*named(copies="count(*)"))
+    """Only rows whose key's hash repeats are shuffled; any other is its key's only row."""
+    hashed = table.withColumn("_key_hash", F.xxhash64(*map(F.expr, key)))
+    repeated = materialize(hashed.groupBy("_key_hash").count().where("count > 1").drop("count"))
+    suspects, lone = split_by_keys(hashed, repeated.read(), repeated.rows)
+    distinct_rows = suspects.groupBy(*table.columns).agg(*named(copies="count(*)"))
     per_key = distinct_rows.groupBy(*map(F.expr, key)).agg(
         *named(rows="sum(copies)", variants="count(*)")
     )
-    return per_key.agg(
+    all_keys = per_key.select("rows", "variants").union(lone.selectExpr("1L", "1L"))
+    return all_keys.agg(
         *named(
             row_count="coalesce(sum(rows), 0)",
             distinct_rows="coalesce(sum(variants), 0)",

@@ -145,3 +145,7 @@ def shuffled_per_order(session, folder, job):
 
 def test_the_live_views_share_their_joins(session, tmp_path):
     assert shuffled_per_order(session, tmp_path, "catalog_live_views") < 15
+
+
+def test_rows_whose_key_does_not_repeat_are_shuffled_as_one_hash(session, tmp_path):
+    assert shuffled_per_order(session, tmp_path, "repeated_keys_report") < 5
