@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.operators.frames import stack
-from feira.operators.joins import join_null_safe, restrict
+from feira.operators.joins import join_null_safe, narrowed, restrict
 from feira.sources.folders import Folder
 from feira.sources.parquet import COMPACT, PARTITION, Written, write_parquet
 
@@ -33,6 +33,9 @@ _KEY_BUCKETS = 16
 # So many recent parts of a partition are merged into one.
 _MERGED_AT_ONCE = 8
 
+# A batch is large if it has a key for every so many stored rows.
+_GOOD_SHARE = 16
+
 # Some of a table's partitions, each with some of its parts, oldest first.
 _Selection = Mapping[str, Sequence[str]]
 
@@ -156,6 +159,17 @@ class StoredTable:
         """
         return self._content(self._selected(partitions), lambda rows: restrict(rows, keys, count))
 
+    def around(
+        self, keys: DataFrame, count: int, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """Like ``matching``, for a caller to whom the current rows of other keys do no harm.
+
+        Where the keys are a good share of the table, this saves the shuffles that weed those out.
+        """
+        stored = sum(sum(parts.values()) for parts in self.partitions.values())
+        cut = narrowed if count * _GOOD_SHARE >= stored else restrict
+        return self._content(self._selected(partitions), lambda rows: cut(rows, keys, count))
+
     def draft(
         self,
         frame: DataFrame,
@@ -201,11 +215,11 @@ class StoredTable:
             self.publish(self.draft(build()), batch)
         return self.read()
 
-    def append(self, frame: DataFrame, batch: str) -> None:
+    def append(self, frame: DataFrame, batch: str, *, gather: bool = True) -> None:
         """Add rows, unless ``batch`` is there already."""
         if not self.holds(batch):
             self._merge_small_parts()
-            self.extend(self.draft(frame), batch)
+            self.extend(self.draft(frame, gather=gather), batch)
 
     def _merge_small_parts(self) -> None:
         """Where a partition has many recent parts, rewrite just those as one.
@@ -288,7 +302,9 @@ class KeyedTable(StoredTable):
         rows = super().read(partitions)
         return rows.where(f"NOT {REMOVED}").drop(REMOVED) if REMOVED in rows.columns else rows
 
-    def upsert(self, frame: DataFrame, batch: str, former: DataFrame | None = None) -> None:
+    def upsert(
+        self, frame: DataFrame, batch: str, former: DataFrame | None = None, *, gather: bool = True
+    ) -> None:
         """Insert or replace the rows' keys.
 
         Where a key can change its partition, give the ``former`` rows of these keys, so that they
@@ -298,7 +314,7 @@ class KeyedTable(StoredTable):
             partition = f"{self.partitioning} AS {PARTITION}"
             struck_out = former.selectExpr(*self.key, partition, f"true AS {_MOVED}")
             frame = stack([frame.selectExpr("*", partition), struck_out])
-        self.append(frame, batch)
+        self.append(frame, batch, gather=gather)
 
     def _merged(self, selection: _Selection, narrow: Callable = lambda rows: rows) -> DataFrame:
         """The selected rows whose key no later part of their partition has."""

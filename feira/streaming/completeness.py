@@ -50,21 +50,33 @@ def stream_incomplete_orders(
         paid_value="coalesce(sum(paid_value), 0)",
     )
 
+    # An order whose customer has been found once need not be joined to the customers again.
+    found_before = "coalesce(max(IF(has_customer, customer_id, NULL)) = max(customer_id), false)"
+    is_open = "customer_id IS NOT NULL AND NOT has_customer"
+    complete = f"has_customer AND item_rows > 0 AND payment_rows > 0 AS {REMOVED}"
+
     def step(events: DataFrame, name: str) -> None:
-        new = Batch(events.where("is_customer IS NULL").groupBy("order_id").agg(*parts), listed)
         buyers = Batch(events.where("is_customer").select("customer_id").distinct())
-        customers.append(buyers.rows, name)
-        earlier = new.earlier("order_id")
-        if buyers.count and listed.exists():
-            waiting = listed.matching(buyers.rows, buyers.count).where("NOT has_customer")
-            earlier = stack([earlier, waiting.join(new.rows, "order_id", "left_anti")])
-        touched = Batch(stack([new.rows, earlier]).groupBy("order_id").agg(*parts))
-        known = customers.matching(touched.rows.select("customer_id"), touched.count).distinct()
-        known = known.selectExpr("*", "true AS known")
-        judged = join_optional(touched.rows, known, "customer_id", "order_id")
-        complete = "known IS NOT NULL AND item_rows > 0 AND payment_rows > 0"
-        flags = named(has_customer="known IS NOT NULL", **{REMOVED: complete})
-        listed.upsert(judged.select(*touched.rows.columns, *flags), name)
+        customers.append(buyers.rows, name, gather=False)
+        rows = events.where("is_customer IS NULL").selectExpr("*", "false AS has_customer")
+        if listed.exists():
+            keys = rows.select("order_id")
+            if buyers.count:
+                waiting = listed.around(buyers.rows, buyers.count).where(is_open)
+                keys = keys.union(Batch(waiting.select("order_id")).rows)
+            extent = keys.selectExpr("count(*)", f"collect_set({listed.partitioning})").first()
+            rows = stack([rows, listed.around(keys, *extent)])
+        touched = Batch(
+            rows.groupBy("order_id").agg(*parts, *named(has_customer=found_before)),
+            open=f"count_if({is_open})",
+        )
+        asking = touched.rows.where(is_open).drop("has_customer")
+        known = customers.around(asking.select("customer_id"), touched.figures["open"]).distinct()
+        judged = join_optional(
+            asking, known.selectExpr("*", "true AS known"), "customer_id", "order_id"
+        ).selectExpr(*asking.columns, "known IS NOT NULL AS has_customer")
+        revised = stack([touched.rows.where(f"NOT ({is_open})"), judged])
+        listed.upsert(revised.selectExpr("*", complete), name, gather=False)
 
     job.run(stack(streams), step)
     return listed.read().select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from feira.operators.frames import stack, stack_labelled
 from feira.operators.joins import restrict
-from feira.sources.parquet import materialize
+from feira.sources.parquet import COMPACT, materialize
 from feira.sources.tables import StoredTable
 
 
@@ -32,7 +32,7 @@ class Batch:
     ) -> None:
         if history:
             figures["partitions"] = f"collect_set({history.partitioning})"
-        written = materialize(rows, **figures)
+        written = materialize(rows, COMPACT, **figures)
         self.rows, self.count, self.figures = written.read(), written.rows, written.figures
         self._history = history
 

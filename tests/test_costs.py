@@ -149,3 +149,7 @@ def test_the_live_views_share_their_joins(session, tmp_path):
 
 def test_rows_whose_key_does_not_repeat_are_shuffled_as_one_hash(session, tmp_path):
     assert shuffled_per_order(session, tmp_path, "repeated_keys_report") < 5
+
+
+def test_incomplete_orders_are_grouped_once_for_each_batch(session, tmp_path):
+    assert shuffled_per_order(session, tmp_path, "stream_incomplete_orders") < 7
