@@ -75,7 +75,7 @@ def sales_mart_build(
     if not mart.holds(version):
         left_out = Observation()
         facts = all_orders(shop).observe(left_out, *named(orders=f"count_if(NOT {IS_COMPLETE})"))
-        draft = mart.draft(facts.where(IS_COMPLETE).select(*sales_mart_columns()))
+        draft = mart.draft(facts.where(IS_COMPLETE).select(*sales_mart_columns()), gather=False)
         gap, incomplete = shop.table(ORDERS).count() - draft.rows, left_out.get["orders"]
         require(gap == incomplete, f"the mart lacks {gap} orders, but {incomplete} are incomplete")
         mart.publish(draft, version)

@@ -153,3 +153,7 @@ def test_rows_whose_key_does_not_repeat_are_shuffled_as_one_hash(session, tmp_pa
 
 def test_incomplete_orders_are_grouped_once_for_each_batch(session, tmp_path):
     assert shuffled_per_order(session, tmp_path, "stream_incomplete_orders") < 7
+
+
+def test_the_sales_mart_is_written_by_the_tasks_that_join_it(session, tmp_path):
+    assert shuffled_per_order(session, tmp_path, "sales_mart_build") < 5.5
