@@ -11,7 +11,7 @@ from feira.functions.columns import as_int, named
 from feira.functions.moments import days, moment
 from feira.functions.money import sum_cents, to_money
 from feira.operators.frames import stack
-from feira.operators.joins import restrict
+from feira.operators.joins import narrowed, restrict
 from feira.plans.rules import VIP_ORDERS, counts_as_purchase, has_buyer, is_dated_sale
 from feira.sources.folders import WorkDir
 from feira.sources.schemas import CUSTOMERS, ORDERS, PAYMENTS, REVIEWS
@@ -77,14 +77,20 @@ def stream_customer_rfm(spark: SparkSession, source: Source, work_dir: WorkDir =
 
     def step(payments: DataFrame, name: str) -> None:
         totals = payments.groupBy("order_id").agg(*named(_cents=sum_cents("payment_value")))
-        own = restrict(standing, payments.select("order_id"), payments.count())
-        batch = Batch(totals.join(own, "order_id"), paid)
-        repeats = batch.earlier("order_id").selectExpr("order_id", "0 AS _purchases")
-        entries = Batch(batch.rows.join(repeats, "order_id", "left").fillna({"_purchases": 1}))
-        by_person = looked_up(entries.rows, entries.count, people, "customer_id").groupBy(_PERSON)
-        changed = Batch(by_person.agg(*measures), gold).with_earlier(_PERSON)
-        gold.upsert(changed.groupBy(_PERSON).agg(*measures), name)
-        paid.append(entries.rows.where("_purchases = 1").select("order_id", "last_purchase"), name)
+        keys, count = payments.select("order_id"), payments.count()
+        seen = paid.around(keys, count) if paid.exists() else keys.limit(0)
+        repeats = seen.selectExpr("order_id", "0 AS _purchases")
+        own = totals.join(narrowed(standing, keys, count), "order_id")
+        entries = Batch(own.join(repeats, "order_id", "left").fillna({"_purchases": 1}))
+        by_person = looked_up(entries.rows, entries.count, people, "customer_id")
+        batch = Batch(by_person.drop("order_id", "customer_id"), gold)
+        changed = batch.rows
+        if gold.exists():
+            earlier = gold.around(changed.select(_PERSON), batch.count, batch.figures["partitions"])
+            changed = stack([changed, earlier])
+        gold.upsert(changed.groupBy(_PERSON).agg(*measures), name, gather=False)
+        first_paid = entries.rows.where("_purchases = 1").select("order_id", "last_purchase")
+        paid.append(first_paid, name, gather=False)
 
     job.run(job.stream(PAYMENTS, "order_id", "payment_value"), step)
     return gold.read().drop("_purchases", "_cents")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.operators.frames import stack, stack_labelled
-from feira.operators.joins import restrict
+from feira.operators.joins import narrowed
 from feira.sources.parquet import COMPACT, materialize
 from feira.sources.tables import StoredTable
 
@@ -49,8 +49,8 @@ class Batch:
 
 
 def looked_up(rows: DataFrame, count: int, lookup: DataFrame, key: str) -> DataFrame:
-    """At most ``count`` rows joined to a lookup, of which only their own keys get past the scan."""
-    return rows.join(restrict(lookup, rows.select(key), count), key)
+    """At most ``count`` rows joined to a lookup, of which few other keys get past the scan."""
+    return rows.join(narrowed(lookup, rows.select(key), count), key)
 
 
 def added_up(table: StoredTable, increments: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -157,3 +157,7 @@ def test_incomplete_orders_are_grouped_once_for_each_batch(session, tmp_path):
 
 def test_the_sales_mart_is_written_by_the_tasks_that_join_it(session, tmp_path):
     assert shuffled_per_order(session, tmp_path, "sales_mart_build") < 5.5
+
+
+def test_payments_meet_their_orders_and_their_history_in_one_shuffle(session, tmp_path):
+    assert shuffled_per_order(session, tmp_path, "stream_customer_rfm") < 7
