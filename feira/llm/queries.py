@@ -117,13 +117,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, what is left without the 400-byte strings that occur twice in the corpus."""
-    return remove_repeats(read_corpus_table(spark, folder, "documents")).selectExpr(
+    """Per document, what is left without the 400-byte strings that occur twice in the corpus.
+
+    ``n_passage_bytes`` counts the bytes in passages of 50 words or more that occur twice, whether
+    or not they are long enough to be cut.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    return remove_repeats(docs, passage_words=50).selectExpr(
         "doc_id",
         "n_bytes",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passage_spans, 0L, (n, span) -> n + span.end - span.start) AS n_passage_bytes",
     )
 
 

@@ -9,6 +9,8 @@ buckets get their bytes and are refined in tasks by bucket pointers, to a depth
 that is too large for a task, as at the edge of a very common passage, is spread over many. Each
 passes on one occurrence of every string it saw, to be dealt anew by longer q-grams, and at last by
 the whole strings.
+
+Repeated passages are found the same way, with a word's 64-bit hash in the place of a byte.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import partial
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.llm.arrays import (
@@ -36,7 +39,7 @@ from feira.llm.arrays import (
 from feira.llm.corpus import stored, text_key, with_computed, with_facts
 from feira.llm.parcels import shards_for
 from feira.llm.suffixes import sort_suffixes
-from feira.llm.texts import Texts, eight_bytes
+from feira.llm.texts import Texts, Words, eight_bytes
 from feira.sources.parquet import materialize
 
 # A piece holds at most so many suffixes, and q-grams are hashed so many at a time.
@@ -48,7 +51,46 @@ _PIECE = "start: int, end: int, bucket: bigint, digest: binary, echo: boolean"
 _PIECES = f"pieces array<struct<{_PIECE}>>"
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 400, task_bytes: int = 1 << 20) -> DataFrame:
+class _Symbols(NamedTuple):
+    """The bytes or the word hashes of some texts, end to end, and the texts' bounds among them."""
+
+    data: bytes | np.ndarray
+    bounds: np.ndarray
+    words: Words | None = None
+
+    def in_bytes(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where some non-empty ranges of symbols lie among the texts' bytes."""
+        if self.words is None:
+            return starts, ends
+        return self.words.starts[starts], self.words.ends[ends - 1]
+
+
+class _Repeat(NamedTuple):
+    """What must occur twice: ``length`` bytes in a row, or as many words."""
+
+    length: int
+    of_words: bool = False
+
+    @property
+    def grams(self) -> list[int]:
+        """The lengths of the q-grams by which suffixes are dealt, and dealt anew if crowded."""
+        return sorted({max(self.length // 4, 1), self.length - self.length // 12, self.length})
+
+    def symbols(self, texts: Texts) -> _Symbols:
+        """The texts in the unit of ``length``."""
+        if not self.of_words:
+            return _Symbols(texts.data, texts.bounds)
+        words = Words.of(texts, lower=False)
+        return _Symbols(words.hashes, words.bounds, words)
+
+
+def remove_repeats(
+    docs: DataFrame,
+    *,
+    length: int = 400,
+    passage_words: int | None = None,
+    task_bytes: int = 1 << 20,
+) -> DataFrame:
     """Cut out each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
     Texts are taken as UTF-8. The other place may be in any row, also in the same one and
@@ -58,23 +100,50 @@ def remove_repeats(docs: DataFrame, *, length: int = 400, task_bytes: int = 1 <<
     Adds ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal byte ranges) and ``kept``, the
     remaining bytes; these are binary, as a cut may fall inside a character. A null text is empty,
     a text shorter than ``length`` stays whole, and a longer one in a repeated row goes entirely.
+
+    A copied passage of short words may not fill ``length`` bytes. With ``passage_words``, a second
+    search adds ``passage_spans``: the maximal byte ranges of the input covered by that many words
+    in a row which also start elsewhere. Words are parted by any ASCII white space, and case counts.
+    These spans are only reported; they do not change what is cut.
     """
     if length < 1:
         raise ValueError("a repeated string has at least one byte")
-    grams = sorted({max(length // 4, 1), length - length // 12, length})
-    texts = docs.select(F.col("text").cast("binary")).where(F.length("text") >= length)
-    spans = _repeated_spans(texts, length, grams, task_bytes)
-    by_text = spans.groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined, name = with_facts(docs, by_text)
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("a repeated passage has at least one word")
+    spans = _maximal_spans(docs, _Repeat(length), task_bytes)
+    if passage_words:
+        spans = spans.union(_maximal_spans(docs, _Repeat(passage_words, of_words=True), task_bytes))
+    span, of_words = F.struct("start", "end"), F.col("of_words")
+    facts = F.struct(
+        F.collect_list(F.when(~of_words, span)).alias("strings"),
+        F.sort_array(F.collect_list(F.when(of_words, span))).alias("passages"),
+    )
+    joined, name = with_facts(docs, spans.groupBy("key").agg(facts.alias("spans")))
     result = f"n_bytes bigint, n_removed bigint, removed_spans {_SPANS}, kept binary"
-    return with_computed(joined, _cut_out, result, name).drop(name)
+    cut = with_computed(joined, _cut_out, result, F.col(name)["strings"])
+    if passage_words:
+        passages = F.coalesce(F.col(name)["passages"], F.array().cast(_SPANS))
+        cut = cut.withColumn("passage_spans", passages)
+    return cut.drop(name)
+
+
+def _maximal_spans(docs: DataFrame, repeat: _Repeat, task_bytes: int) -> DataFrame:
+    """Rows (key, start, end, of_words): the maximal byte ranges that repeats cover in a text."""
+    texts = docs.select(F.col("text").cast("binary")).where(F.length("text") >= repeat.length)
+    spans = _repeated_spans(texts, repeat, repeat.grams, task_bytes)
+    in_order = Window.partitionBy("key").orderBy("start", "end")
+    reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("gap", F.col("start") > reach)
+    runs = marked.withColumn("run", F.count_if("gap").over(in_order)).groupBy("key", "run")
+    merged = runs.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return merged.select("key", "start", "end", F.lit(repeat.of_words).alias("of_words"))
 
 
 def _repeated_spans(
-    texts: DataFrame, length: int, grams: Sequence[int], task_bytes: int
+    texts: DataFrame, repeat: _Repeat, grams: Sequence[int], task_bytes: int
 ) -> DataFrame:
     """Rows (key, start, end) that together cover the repeated strings of the texts."""
-    pieces = _pieces_with_company(texts, length, grams[0])
+    pieces = _pieces_with_company(texts, repeat, grams[0])
     kinds = stored(
         pieces.groupBy("bucket", "digest", F.expr("end - start AS size")).agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "start", "end")).alias("place")
@@ -88,27 +157,27 @@ def _repeated_spans(
         ((F.sum("size") > task_bytes) & F.lit(len(grams) > 1)).alias("crowded"),
     )
     wanted = kinds.join(stored(loads.where("open")), "bucket")
-    found = copied.union(_sort_excerpts(_excerpts(texts, wanted), length, grams[1:], task_bytes))
+    found = copied.union(_sort_excerpts(_excerpts(texts, wanted), repeat, grams[1:], task_bytes))
     placed = pieces.join(stored(found.toDF("digest", "first", "last")), "digest")
     return placed.selectExpr("key", "start + first AS start", "start + last AS end").distinct()
 
 
-def _pieces_with_company(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _pieces_with_company(texts: DataFrame, repeat: _Repeat, gram: int) -> DataFrame:
     """The texts' pieces, without their bytes, but for those whose q-gram occurs only once."""
-    cut = with_computed(texts, partial(_cut_into_pieces, length, gram), _PIECES)
+    cut = with_computed(texts, partial(_cut_into_pieces, repeat, gram), _PIECES)
     pieces = stored(cut.select(text_key().alias("key"), "pieces").select("key", F.inline("pieces")))
     buckets = pieces.groupBy("bucket").agg(F.expr("count(*) > 1 OR any(echo) AS recurs"))
     return stored(pieces.join(stored(buckets.where("recurs")), "bucket", "left_semi"))
 
 
 def _sort_excerpts(
-    excerpts: DataFrame, length: int, longer_grams: Sequence[int], task_bytes: int
+    excerpts: DataFrame, repeat: _Repeat, longer_grams: Sequence[int], task_bytes: int
 ) -> DataFrame:
     """Rows (digest, start, end) that cover the strings which recur among distinct pieces."""
 
     def refine(shard: pa.Table) -> pa.Table:
         pieces = Texts.of(shard["text"].combine_chunks())
-        return _refine(pieces, shard["crowded"].to_numpy(), length)
+        return _refine(pieces, shard["crowded"].to_numpy(), repeat)
 
     written = materialize(excerpts, size="coalesce(sum(length(text)), 0)")
     address = F.expr("if(crowded, xxhash64(text), bucket)")
@@ -120,7 +189,7 @@ def _sort_excerpts(
     if not refined.figures["stretches"]:
         return found
     stretches = refined.read().where("text IS NOT NULL")
-    inside = stored(_repeated_spans(stretches.select("text"), length, longer_grams, task_bytes))
+    inside = stored(_repeated_spans(stretches.select("text"), repeat, longer_grams, task_bytes))
     places = stretches.select(text_key().alias("key"), "digest", F.col("start").alias("offset"))
     placed = places.join(inside, "key").selectExpr("digest", "offset + start", "offset + end")
     return found.union(placed)
@@ -143,22 +212,26 @@ def _excerpts(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     return cut.select(F.inline("excerpts")).distinct()
 
 
-def _cut_into_pieces(length: int, gram: int, texts: Texts) -> list:
+def _cut_into_pieces(repeat: _Repeat, gram: int, texts: Texts) -> list:
     """Each text's runs of suffixes with the same least q-gram.
 
     Equal strings hold that q-gram at the same offset, so a piece can repeat a string within
     itself only if the q-gram recurs in it. ``echo`` says that it may.
     """
-    changes, least, recurs = _least_grams(texts.data, length, gram)
-    stops = texts.bounds[1:] - length + 1
-    borders = np.unique(np.concatenate([changes, texts.bounds[:-1], stops]))
-    owner = np.searchsorted(texts.bounds, borders[:-1], "right") - 1
+    symbols, length = repeat.symbols(texts), repeat.length
+    if len(symbols.data) < length:
+        return [[[]] * texts.size]
+    changes, least, recurs = _least_grams(symbols.data, length, gram)
+    stops = np.maximum(symbols.bounds[1:] - length + 1, symbols.bounds[:-1])
+    borders = np.unique(np.concatenate([changes, symbols.bounds[:-1], stops]))
+    owner = np.searchsorted(symbols.bounds, borders[:-1], "right") - 1
     parts = np.where(borders[:-1] < stops[owner], -(-np.diff(borders) // _PIECE_SUFFIXES), 0)
     run = np.repeat(np.arange(len(parts)), parts)
     starts = borders[run] + _PIECE_SUFFIXES * ranges(0, parts)
     ends = np.minimum(starts + _PIECE_SUFFIXES, borders[run + 1]) + length - 1
     change = np.searchsorted(changes, starts, "right") - 1
-    offset = texts.bounds[owner[run]]
+    bounds, offset = np.searchsorted(starts, symbols.bounds), texts.bounds[owner[run]]
+    starts, ends = symbols.in_bytes(starts, ends)
     pieces = pa.StructArray.from_arrays(
         [
             pa.array(starts - offset, pa.int32()),
@@ -169,10 +242,10 @@ def _cut_into_pieces(length: int, gram: int, texts: Texts) -> list:
         ],
         ["start", "end", "bucket", "digest", "echo"],
     )
-    return [lists(np.searchsorted(starts, texts.bounds), pieces)]
+    return [lists(bounds, pieces)]
 
 
-def _least_grams(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
+def _least_grams(data: bytes | np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
     """Where the least q-gram hash of the suffixes changes, to what, and whether it recurs."""
     width, bits, found = length - gram + 1, (_HASHED_AT_ONCE + length).bit_length(), []
     for start in range(0, len(data) - length + 1, _HASHED_AT_ONCE):
@@ -186,9 +259,12 @@ def _least_grams(data: bytes, length: int, gram: int) -> tuple[np.ndarray, ...]:
     return moves[runs[:-1]], least[runs[:-1]], origins[runs[:-1]] != origins[runs[1:] - 1]
 
 
-def _hash_grams(data: bytes, gram: int) -> np.ndarray:
-    covered = min(8, gram)
-    hashes = mix(eight_bytes(data)[: len(data) - covered + 1] << 8 * (8 - covered))
+def _hash_grams(data: bytes | np.ndarray, gram: int) -> np.ndarray:
+    if isinstance(data, np.ndarray):
+        covered, hashes = 1, data
+    else:
+        covered = min(8, gram)
+        hashes = mix(eight_bytes(data)[: len(data) - covered + 1] << 8 * (8 - covered))
     while covered < gram:
         step = min(covered, gram - covered)
         hashes = hashes[:-step] * ODD + hashes[step:]
@@ -202,15 +278,16 @@ def _digests(pieces: Iterable[bytes]) -> pa.Array:
     return pa.array([sha256(piece).digest()[:16] for piece in pieces], pa.binary())
 
 
-def _refine(pieces: Texts, crowded: np.ndarray, length: int) -> pa.Table:
+def _refine(pieces: Texts, crowded: np.ndarray, repeat: _Repeat) -> pa.Table:
     """The spans of some distinct pieces that their repeated strings cover, without a ``text``.
 
     Those with one are stretches that hold each distinct string of the crowded pieces once.
     """
-    _, pointers = sort_suffixes(pieces.data, length)
-    counts = np.diff(pieces.bounds) - length + 1
-    owner, offset = owners(bounds_of(counts)), ranges(0, counts).astype(np.int32)
-    bucket, number = pointers[pieces.bounds[owner] + offset], np.arange(len(owner))
+    symbols, length = repeat.symbols(pieces), repeat.length
+    _, pointers = sort_suffixes(symbols.data, length)
+    counts = np.diff(symbols.bounds) - length + 1
+    owner, position = owners(bounds_of(counts)), ranges(symbols.bounds[:-1], counts)
+    bucket, number = pointers[position], np.arange(len(owner))
     first = np.full(len(pointers) + 1, len(number))
     np.minimum.at(first, bucket, number)
     digests = _digests(pieces.each())
@@ -219,10 +296,11 @@ def _refine(pieces: Texts, crowded: np.ndarray, length: int) -> pa.Table:
         at = np.flatnonzero(chosen)
         runs = run_bounds(owner[at], at - np.arange(len(at)))
         opening, closing = at[runs[:-1]], at[runs[1:] - 1]
-        piece, starts, ends = owner[opening], offset[opening], offset[closing] + length
-        edges = zip(pieces.bounds[piece] + starts, pieces.bounds[piece] + ends)
+        starts, ends = symbols.in_bytes(position[opening], position[closing] + length)
+        piece, edges = owner[opening], zip(starts, ends)
         texts = pa.array([pieces.data[a:b] if with_text else None for a, b in edges], pa.binary())
-        columns = [digests.take(piece), starts, ends, texts]
+        within = (pa.array(edge - pieces.bounds[piece], pa.int32()) for edge in (starts, ends))
+        columns = [digests.take(piece), *within, texts]
         return pa.table(columns, ["digest", "start", "end", "text"])
 
     repeated = spans(np.bincount(bucket)[bucket] > 1, with_text=False)

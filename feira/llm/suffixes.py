@@ -1,4 +1,4 @@
-"""Sorting the suffixes of a byte string by bucket-pointer refinement."""
+"""Sorting the suffixes of a string of bytes or of word hashes by bucket-pointer refinement."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from feira.llm.arrays import run_bounds
 from feira.llm.texts import eight_bytes
 
 
-def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(data: bytes | np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The suffix array by the first ``depth`` bytes, and the bucket pointer of every position.
 
     A bucket is a stretch of the array whose suffixes are equal so far, and a position points just
@@ -16,9 +16,14 @@ def sort_suffixes(data: bytes, depth: int) -> tuple[np.ndarray, np.ndarray]:
     buckets that still have several members by the pointer found some bytes further on, and updates
     their pointers. The next pass reads the updated pointers, so the sorted depth doubles each time.
     In the end, whole strings of ``depth`` bytes are equal exactly if their pointers are.
+
+    An array of word hashes is sorted likewise, with ``depth`` in words and first buckets of one.
     """
-    sorted_to = min(8, depth)
-    keys = eight_bytes(data).byteswap() >> 8 * (8 - sorted_to)
+    if isinstance(data, np.ndarray):
+        sorted_to, keys = 1, data
+    else:
+        sorted_to = min(8, depth)
+        keys = eight_bytes(data).byteswap() >> 8 * (8 - sorted_to)
     suffixes, slots = np.argsort(keys), np.arange(len(data))
     keys = keys[suffixes]
     pointers = np.zeros(len(data) + depth, np.uint32)

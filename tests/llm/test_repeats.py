@@ -1,6 +1,7 @@
 """Suffix sorting against sorted slices, and removal against a count of all strings."""
 
 import random
+import re
 from collections import Counter
 from hashlib import sha256
 
@@ -14,7 +15,7 @@ from feira.llm.repeats import remove_repeats
 from feira.llm.suffixes import sort_suffixes
 from feira.operators import joins
 from tests.llm import support
-from tests.llm.support import ODD_TEXTS, by_id, documents, read, table, text
+from tests.llm.support import ODD_TEXTS, by_id, documents, prose, read, table, text
 
 
 def brute_force(texts, length):
@@ -30,6 +31,25 @@ def brute_force(texts, length):
         yield len(one), int(removed.sum()), list(zip(edges[::2], edges[1::2])), kept
 
 
+def brute_force_passages(texts, length):
+    encoded = [(one or "").encode() for one in texts]
+
+    def passages(one):
+        found = list(re.finditer(rb"\S+", one))
+        words = [match[0] for match in found]
+        for at, last in enumerate(found[length - 1 :]):
+            yield b" ".join(words[at : at + length]), found[at].start(), last.end()
+
+    counts = Counter(passage for one in encoded for passage, _, _ in passages(one))
+    for one in encoded:
+        inside = np.zeros(len(one), bool)
+        for passage, start, end in passages(one):
+            if counts[passage] > 1:
+                inside[start:end] = True
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False)).tolist()
+        yield list(zip(edges[::2], edges[1::2]))
+
+
 @given(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abababab"]), min_size=1), st.integers(1, 40))
 def test_suffixes_are_sorted_and_equal_strings_share_a_pointer(parts, depth):
     data = b"".join(parts)
@@ -63,6 +83,42 @@ def test_exactly_the_repeated_strings_go(spark, monkeypatch, length, task_bytes,
     support.assert_own_columns_kept(found, {"kept"})
 
 
+@pytest.mark.parametrize(
+    ("words", "task_bytes", "broadcast"), [(50, 1 << 20, True), (13, 1000, False)]
+)
+def test_exactly_the_repeated_passages_are_marked(spark, monkeypatch, words, task_bytes, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    common, other = prose("common", 70, "cc"), prose("other", 300)
+    texts = [*ODD_TEXTS, " " * 500, text(1, words), text(1, words), *[text(2, words - 1)] * 2]
+    texts += ["q " * words, "r " * (words + 1), f"{text('self', words)} | {text('self', words)}"]
+    texts += [" ".join([f"<{n}", *common[n % 3 * 9 :], f"{n}>", *prose(-n, n)]) for n in range(40)]
+    texts += [" ".join([mark, *other[: words - 1], mark]) for mark in "12"]
+    texts += [gap.join([str(len(gap)), *other[-words:]]) for gap in (" ", "\r\n\t")]
+    texts += [text("case", words), text("case", words).upper(), text("long", 40_000, "bb")]
+    texts += [f"{text(n, 3)} {'ab ' * (words + 7 * n)}{n}" for n in range(20)]
+    docs = support.with_clashing_columns(documents(spark, texts))
+    found = by_id(remove_repeats(docs, passage_words=words, task_bytes=task_bytes))
+    assert [row.passage_spans for row in found] == list(brute_force_passages(texts, words))
+    figures = [(row.n_bytes, row.n_removed, row.removed_spans, row.kept) for row in found]
+    assert figures == list(brute_force(texts, 400))
+    support.assert_own_columns_kept(found, {"kept"})
+
+
+def test_texts_of_too_few_words_hold_no_passage(spark):
+    docs = documents(spark, ["x" * 200, "x" * 200, " " * 200])
+    assert [row.passage_spans for row in by_id(remove_repeats(docs, passage_words=50))] == [[]] * 3
+
+
+def test_the_report_shows_a_shared_passage_that_is_too_short_to_cut(spark, tmp_path):
+    passage = " ".join(f"w{n}" for n in range(51))
+    texts = [f"{text(n, 30)} <{n} {passage} {n}>" for n in range(2)] + [text(2, 200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.repeated_strings(spark, str(tmp_path)))
+    assert [row.n_removed for row in found] == [0, 0, 0]
+    assert [row.n_passage_bytes for row in found] == [len(passage), len(passage), 0]
+
+
 def test_repeated_rows_go_entirely_and_need_no_id(spark):
     docs = table(spark, [(None, text(0, 200))] * 2)
     assert [row.kept for row in remove_repeats(docs).collect()] == [b"", b""]
@@ -73,8 +129,9 @@ def test_no_documents(spark):
 
 
 def test_the_report(spark, corpus):
-    expected = brute_force([row["text"] for row in read(corpus, "documents")], 400)
+    texts = [row["text"] for row in read(corpus, "documents")]
+    expected = zip(brute_force(texts, 400), brute_force_passages(texts, 50))
     assert [row[1:] for row in by_id(queries.repeated_strings(spark, corpus))] == [
-        (size, removed, len(spans), sha256(kept).hexdigest())
-        for size, removed, spans, kept in expected
+        (size, removed, len(spans), sha256(kept).hexdigest(), sum(b - a for a, b in passages))
+        for (size, removed, spans, kept), passages in expected
     ]
